@@ -1,0 +1,11 @@
+"""The closed hours of a change log that is read in one batch, in DuckDB SQL."""
+
+from starloom.plans.changes_sql import CHANGES
+
+CLOSED_HOUR_TOTALS = f"""
+WITH {CHANGES}
+SELECT hour_start AS window_start, count(*) AS line_count,
+       coalesce(sum(qtd), 0)::DECIMAL(28,4) AS quantity, coalesce(sum(line_gross), 0) AS gross
+FROM sold WHERE hour_start + INTERVAL 2 HOUR <= (SELECT max(commit_time) FROM sold)
+GROUP BY hour_start
+"""

@@ -1,0 +1,64 @@
+"""Plain folders and small control files, on whichever file system Spark reads the data from."""
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet to a folder that must not exist yet, and return the rows as stored."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
+@dataclass(frozen=True)
+class VersionedDocument:
+    """A JSON document kept as numbered files. Saving adds a file and never changes an old one."""
+
+    spark: SparkSession
+    folder: str
+
+    def load(self) -> tuple[int, dict]:
+        """The newest version's number and content; 0 and an empty dict if there is none."""
+        file_system, pattern = _locate(self.spark, f"{self.folder}/*.json")
+        versions = file_system.globStatus(pattern)
+        if not versions:
+            return 0, {}
+        newest = versions[len(versions) - 1].getPath()
+        stream = file_system.open(newest)
+        try:
+            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def save(self, version: int, content: dict) -> None:
+        """Add a version, whole or not at all. It fails if another writer took that number."""
+        file_system, target = _locate(self.spark, f"{self.folder}/{version:012d}.json")
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(f"another writer changed {self.folder}")
