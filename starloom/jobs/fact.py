@@ -66,6 +66,7 @@ class FactLoader:
     warehouse: Warehouse
     loaded_at: datetime | None = None
     null_discount_as_zero: bool = False
+    strict_keys: bool = False
 
     def load(
         self,
@@ -115,7 +116,12 @@ class FactLoader:
         fact, quarantine = self.warehouse.table(FACT), self.warehouse.create(QUARANTINE)
         loaded_at = load_time(self.loaded_at)
         priced = checkpoint(
-            priced_lines(self.source, years, null_discount_as_zero=self.null_discount_as_zero)
+            priced_lines(
+                self.source,
+                years,
+                null_discount_as_zero=self.null_discount_as_zero,
+                strict_keys=self.strict_keys,
+            )
         )
         rows, rejects, profiles = concurrently(
             self.warehouse.spark,

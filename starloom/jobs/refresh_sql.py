@@ -3,18 +3,26 @@
 from starloom.plans.dimensions_sql import CALENDAR, PRODUCTS
 from starloom.plans.fact_sql import FACT
 
-LOAD_COUNTS = f"""
-WITH {FACT}, {PRODUCTS}, {CALENDAR}, extracted(table_name, id) AS (
-    SELECT 'dim_tempo', tempo_id FROM calendar
-    UNION ALL SELECT 'dim_cliente', id_cliente FROM cliente
-    UNION ALL SELECT 'dim_fornecedor', fornecedor FROM fornecedores
-    UNION ALL SELECT 'dim_produto', id FROM catalogue
-    UNION ALL SELECT 'dim_produto_grupo', grupo FROM grupos
-    UNION ALL SELECT 'dim_vendedor', id_funcionario FROM funcionario
+_DIMENSION_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{dimension}' AS table_name, count(*) AS source_rows,
+           count(*) - count(DISTINCT {key}) AS duplicate_rows, 0::BIGINT AS rejected_rows,
+           count(DISTINCT {key}) AS stored_rows
+    FROM {extracted}
+    """
+    for dimension, extracted, key in (
+        ("dim_tempo", "calendar", "tempo_id"),
+        ("dim_cliente", "cliente", "id_cliente"),
+        ("dim_fornecedor", "fornecedores", "fornecedor"),
+        ("dim_produto", "catalogue", "id"),
+        ("dim_produto_grupo", "grupos", "grupo"),
+        ("dim_vendedor", "funcionario", "id_funcionario"),
+    )
 )
-SELECT table_name, count(*) AS source_rows, count(*) - count(DISTINCT id) AS duplicate_rows,
-       0::BIGINT AS rejected_rows, count(DISTINCT id) AS stored_rows
-FROM extracted GROUP BY table_name
+
+LOAD_COUNTS = f"""
+WITH {FACT}, {PRODUCTS}, {CALENDAR}
+{_DIMENSION_COUNTS}
 UNION ALL
 SELECT 'fato_vendas', count(*), 0, count(reason), count(*) - count(reason)
 FROM priced WHERE year(data_venda) = 2025

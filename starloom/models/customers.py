@@ -76,7 +76,8 @@ def segment_customers(fact: DataFrame, as_of: date, segments: int = 5) -> DataFr
     }
     habits = buying_habits(fact, as_of).withColumns(features)
     points = checkpoint(habits.select(CUSTOMER, *features))
-    if points.isEmpty():
+    point = F.struct(*features)
+    if not points.agg(F.min(point) < F.max(point)).first()[0]:
         return points.withColumn("segment", F.lit(0))
     steps = [
         VectorAssembler(inputCols=list(features), outputCol="raw"),

@@ -1,11 +1,10 @@
-"""Recommend products that a customer has not bought yet.
+"""Recommend products that a customer has not bought yet, by item-to-item collaborative filtering.
 
-A product's score is the chance that the customer's next new product comes from its group, times its
-share of that group's buyers. The first factor blends the customer's own groups with the shop's.
+Each product that the customer owns votes for the products that share its orders more often than
+chance would have it. A product's score is its votes plus a term for its popularity.
 
-No customer is scored against the whole catalogue. Within a group, and among the groups that the
-customer never bought from, scores follow popularity. So the exact best products are among the best
-sellers of the customer's own groups and of the shop, once what they already have is passed over.
+No customer is scored against the whole catalogue. Products without a vote rank by popularity alone,
+so the exact best are among those voted for and the first best sellers that the customer lacks.
 """
 
 from datetime import date
@@ -13,70 +12,73 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import total
+from starloom.operators.cooccurrence import frequent_pairs
+from starloom.operators.graphs import both_ways
 from starloom.operators.merging import best_per_key
-from starloom.operators.ordered import scan, sum_before
+from starloom.operators.ordered import number_rows
 from starloom.operators.skew import count_up, lookup
 from starloom.plans.fact import sales_fact
 from starloom.reports.customers import CUSTOMER
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, concurrently
 from starloom.sources.operational import FolderSource
 
-# The shop's taste counts as much as this many products of the customer's own.
-SHOP_WEIGHT = 10.0
+# Chosen by learning from the years to 2023 and counting hits in 2024.
+POPULARITY_WEIGHT = 10.0
+MIN_SHARED_ORDERS = 2
+MIN_VOTE = 0.025
 
 
 def recommend(fact: DataFrame, skus: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """The best ``places`` new products for each customer, from purchases before the cut-off."""
-    owned = checkpoint(_owned_products(fact, skus, cutoff))
-    products = owned.groupBy("produto").agg(F.min("grupo").alias("grupo"), F.count("*").alias("buyers"))
-    products = checkpoint(products)
-    # A shelf lists one group's products, or with a null id the whole shop's, best sellers first.
-    on_shelves = F.explode(F.array("grupo", F.lit(None))).alias("shelf")
-    shelves = _rank_shelves(products.select("*", on_shelves))
-
-    filed = lookup(owned.drop("grupo"), products, ["produto"]).select(CUSTOMER, on_shelves)
-    tastes = filed.groupBy(CUSTOMER, "shelf").agg(F.count("*").alias("owned"))
-    slots = count_up(tastes, F.col("owned") + places, "position")
-    own_weight = F.when(F.col("shelf").isNull(), 0).otherwise(F.col("owned"))
-    merit = own_weight * F.col("shelf_share") + SHOP_WEIGHT * F.col("shop_share")
-    candidates = lookup(slots, shelves, ["shelf", "position"], "inner").select(
-        CUSTOMER, "produto", merit.alias("merit")
+    purchases = checkpoint(_purchases(fact, skus, cutoff))
+    per_product = purchases.groupBy("item").agg(F.count("*").alias("orders"))
+    pairs, best_sellers, owned, (all_purchases, all_orders) = concurrently(
+        fact.sparkSession,
+        lambda: checkpoint(frequent_pairs(purchases.drop(CUSTOMER), MIN_SHARED_ORDERS)),
+        lambda: number_rows(per_product, [F.desc("orders"), "item"], "position"),
+        lambda: checkpoint(purchases.select(CUSTOMER, "item").distinct()),
+        purchases.agg(F.count("*"), F.count_distinct("basket")).first,
     )
-    # Owned products enter without a merit, which rules them out in the same aggregation.
-    new = (
-        candidates.unionByName(owned.drop("grupo"), allowMissingColumns=True)
-        .groupBy(CUSTOMER, "produto")
-        .agg(F.max("merit").alias("merit"), F.bool_and(F.col("merit").isNotNull()).alias("is_new"))
+    popularity = best_sellers.drop("position")
+    votes = lookup(owned, _votes(pairs, popularity, all_orders), ["item"], "inner")
+    slots = count_up(owned.groupBy(CUSTOMER).count(), F.col("count") + places, "position")
+    popular = lookup(slots, best_sellers, ["position"], "inner")
+    # Owned products enter with a null vote, which rules them out in the same aggregation.
+    candidates = (
+        votes.select(CUSTOMER, F.col("other").alias("item"), "vote")
+        .union(popular.select(CUSTOMER, "item", F.lit(0.0)))
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy(CUSTOMER, "item")
+        .agg(F.sum("vote").alias("votes"), F.bool_and(F.col("vote").isNotNull()).alias("is_new"))
         .where("is_new")
     )
-    best = best_per_key(new, [CUSTOMER], [F.desc("merit"), "produto"], places)
-    sizes = owned.groupBy(CUSTOMER).count()
-    score = F.col("merit") / (F.col("count") + SHOP_WEIGHT)
-    return best.join(sizes, CUSTOMER).select(CUSTOMER, "place", "produto", score.alias("score"))
+    score = F.col("votes") + POPULARITY_WEIGHT * F.col("orders") / max(all_purchases, 1)
+    scored = lookup(candidates, popularity, ["item"]).withColumn("score", score)
+    best = best_per_key(scored, [CUSTOMER], [F.desc("score"), "item"], places)
+    return best.select(CUSTOMER, "place", F.col("item").alias("produto"), "score")
 
 
-def _owned_products(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
+def _purchases(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
     bought = fact.where((F.col("quantidade_vendida") > 0) & (F.to_date("data_venda") < cutoff))
     parents = skus.select(F.col("sku").alias("fk_id_produto"), "produto").dropna()
-    return (
-        lookup(bought, parents, ["fk_id_produto"], "inner")
-        .groupBy(CUSTOMER, "produto")
-        .agg(F.min("fk_id_produto_grupo").alias("grupo"))
-    )
+    lines = lookup(bought, parents, ["fk_id_produto"], "inner")
+    return lines.select(CUSTOMER, "id_venda", "produto").toDF(CUSTOMER, "basket", "item").distinct()
 
 
-def _rank_shelves(entries: DataFrame) -> DataFrame:
-    buyers = F.col("buyers")
-    totals = entries.groupBy("shelf").agg(F.sum(buyers).alias("shelf_buyers"))
-    (shop_buyers,) = entries.where(F.col("shelf").isNull()).agg(total(buyers, "long")).first()
-    ranked = scan(entries, ["shelf"], [-buyers, "produto"], ahead=sum_before(F.lit(1)))
-    return lookup(ranked, totals, ["shelf"]).select(
-        *("shelf", "produto"),
-        (F.col("ahead") + 1).alias("position"),
-        (buyers / F.col("shelf_buyers")).alias("shelf_share"),
-        (buyers / max(shop_buyers, 1)).alias("shop_share"),
-    )
+def _votes(pairs: DataFrame, popularity: DataFrame, all_orders: int) -> DataFrame:
+    """The share of an ``item``'s orders that hold the ``other`` beyond chance.
+
+    An item's votes are scaled to add up to at most 1, so however many companions it has, at most
+    1 / ``MIN_VOTE`` of its votes are strong enough to count.
+    """
+    links = both_ways(pairs).withColumnRenamed("node", "item")
+    links = lookup(lookup(links, popularity, ["item"]), popularity.toDF("other", "others"), ["other"])
+    by_chance = F.col("orders") / max(all_orders, 1) * F.col("others")
+    links = links.withColumn("excess", F.col("baskets") - by_chance).where(F.col("excess") > 0)
+    totals = links.groupBy("item").agg(F.sum("excess").alias("total"))
+    vote = F.col("excess") / F.greatest("orders", "total")
+    strong = lookup(links, totals, ["item"]).where(vote >= MIN_VOTE)
+    return strong.select("item", "other", vote.alias("vote"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

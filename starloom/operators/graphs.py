@@ -9,7 +9,7 @@ from starloom.runtime import checkpoint
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def both_ways(links: DataFrame) -> DataFrame:
     """Each link between the first two columns, once from either end: ``node`` and ``other``."""
     one, two, *rest = links.columns
     ends = (
@@ -40,7 +40,7 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest of it and its neighbours."""
-    upward = _with_lowest(_both_ways(edges)).where(F.col("other") > F.col("node"))
+    upward = _with_lowest(both_ways(edges)).where(F.col("other") > F.col("node"))
     return upward.select("other", "lowest").toDF("node", "other")
 
 
@@ -53,7 +53,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that points down has that single link and no other."""
     points_down = F.bool_or(F.col("other") < F.col("node"))
-    nodes = _both_ways(edges).groupBy("node").agg((points_down & (F.count("*") > 1)).alias("open"))
+    nodes = both_ways(edges).groupBy("node").agg((points_down & (F.count("*") > 1)).alias("open"))
     return nodes.where("open").isEmpty()
 
 
@@ -62,7 +62,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Returns each linked ``node`` with its number of ``neighbours`` and its ``score``.
     """
-    edges = _both_ways(checkpoint(links))
+    edges = both_ways(checkpoint(links))
     nodes = checkpoint(
         edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, in_years, month_key, whole_seconds
-from starloom.functions.numbers import AMOUNT_LIMIT, PRODUCT_SUM, or_zero
+from starloom.functions.numbers import AMOUNT_LIMIT, PRODUCT_SUM, or_zero, require_unsigned
 from starloom.operators.allocation import join_headers, prorate
 from starloom.operators.skew import hot_keys
 from starloom.sources.operational import Source
@@ -110,15 +110,23 @@ def quarantined(priced: DataFrame) -> DataFrame:
 
 
 def priced_lines(
-    source: Source, years: Collection[int] | None = None, *, null_discount_as_zero: bool = False
+    source: Source,
+    years: Collection[int] | None = None,
+    *,
+    null_discount_as_zero: bool = False,
+    strict_keys: bool = False,
 ) -> DataFrame:
     """Join and price the source's lines.
 
     An order without a discount figure has no known net, so its lines load with a net of 0. With
-    ``null_discount_as_zero`` they load at their gross instead.
+    ``null_discount_as_zero`` they load at their gross instead. With ``strict_keys``, a key that is
+    null or outside its unsigned range fails the job rather than being quarantined or let through.
     """
     lines = order_lines(source, years)
-    return price_lines(lines.fillna({"desconto": 0}) if null_discount_as_zero else lines)
+    priced = price_lines(lines.fillna({"desconto": 0}) if null_discount_as_zero else lines)
+    if not strict_keys:
+        return priced
+    return priced.withColumns({key: require_unsigned(key, bits) for key, bits in KEY_BITS.items()})
 
 
 def sales_fact(source: Source, years: Collection[int] | None = None) -> DataFrame:

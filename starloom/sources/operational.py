@@ -77,8 +77,9 @@ class JdbcSource:
 
     def read_table(self, table: str, schema: str) -> DataFrame:
         """Read a table in ranges of the schema's first column. Filters reach the database."""
-        key = StructType.fromDDL(schema).names[0]
         stored = self._reader().option("dbtable", table).load()
+        spellings = {name.lower(): name for name in stored.columns}
+        key = spellings[conform(stored, schema).columns[0].lower()]
         low, high = self._bounds(table, key) if self.connections > 1 else (None, None)
         if low is not None:
             stored = self._reader().load(
@@ -95,7 +96,10 @@ class JdbcSource:
         return self.read_table(f"({query}) query_result", schema)
 
     def _bounds(self, table: str, key: str) -> tuple:
-        query = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}"
+        """Ask the database itself; Spark would fetch the whole column over one connection."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(key)
+        query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}"
         return self._reader().option("query", query).load().first()
 
     def _reader(self) -> DataFrameReader:

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.warehouse.files import VersionedDocument
 from starloom.warehouse.table import Table, Warehouse
 
-# Reading a table that merges gets slower with every write, so it is compacted after this many.
-COMPACT_AFTER_WRITES = 32
+# Once a stream has added this many folders to a table, they are rewritten as one. A table that
+# merges is then rewritten whole, which also clears out its superseded rows.
+COMPACT_AFTER_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,13 @@ class Batch:
     def append(self, table: Table, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add rows to the table unless it has this batch. Returns what the batch stored there."""
         if not self.is_in(table):
-            if table.spec.merge:
-                table.compact(COMPACT_AFTER_WRITES)
+            loose = table.notes.get(self.stream_id, {}).get("loose", [])
+            if len(loose) >= COMPACT_AFTER_FOLDERS:
+                table.compact(among=None if table.spec.merge else loose)
+                loose = []
             staged = table.stage(rows)
-            receipt = {"batch": self.number, "folders": staged.folders}
+            folders = list(staged.folders)
+            receipt = {"batch": self.number, "folders": folders, "loose": loose + folders}
             table.append(staged, {**(notes or {}), self.stream_id: receipt})
         return table.read_folders(self._own_folders(table))
 
@@ -52,7 +56,7 @@ class Batch:
         """Add and return one row for each key that the table has never held.
 
         The key's last column should rise with time, like an offset. Only stored row groups within
-        the batch's range of it are read, so the cost does not grow with the table's history.
+        the batch's range of it are read, not the table's whole history.
         """
         unseen = rows.dropDuplicates(list(key))
         if table.folders() and not self.is_in(table):

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans.messages import TIMED_PRODUCTS
 from starloom.sources.brokers import Broker, FolderBroker
 from starloom.sources.schemas import RECORD, RECORD_KEY
 from starloom.streaming.runner import Batch, consume
 from starloom.warehouse.table import TableSpec, Warehouse
 
+LINE_TOPIC = "produto_linhas"
+
 # Within one topic, this identifies a record.
 POSITION = ("msg_partition", "msg_offset")
 
@@ -62,8 +65,8 @@ def ingest_keyed_lines(
     target: Broker,
     warehouse: Warehouse,
     *,
-    topic: str = "produto_linhas",
-    target_topic: str = "dim_produto",
+    topic: str = LINE_TOPIC,
+    target_topic: str = TIMED_PRODUCTS.topic,
     separator: str = ":",
     every: str | None = None,
 ) -> None:
@@ -89,4 +92,4 @@ def keyed_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     console = FolderBroker.of_source_folder(spark, data_dir)
     ingest_keyed_lines(console, FolderBroker.scratch(spark), warehouse)
-    return warehouse.read(lines_of("produto_linhas"))
+    return warehouse.read(lines_of(LINE_TOPIC))

@@ -152,25 +152,14 @@ class Table:
             staged = Staged([*self.stage(staying).folders, *staged.folders])
         self._publish(staged, rewritten, notes)
 
-    def compact(self, min_writes: int = 2) -> None:
-        """Rewrite as one each partition that is spread over that many writes."""
-        folders = self.folders()
+    def compact(self, among: Collection[str] | None = None) -> None:
+        """Rewrite as one the folders of each partition that has several, or just those ``among``."""
+        folders = [folder for folder in self.folders() if among is None or folder in among]
         writes = Counter(map(_partition, folders))
-        scattered = [folder for folder in folders if writes[_partition(folder)] >= min_writes]
+        scattered = [folder for folder in folders if writes[_partition(folder)] > 1]
         if scattered:
             self._publish(self.stage(self.read_folders(scattered)), scattered)
 
-    def unused_paths(self) -> list[str]:
-        """Replaced and abandoned folders, for a retention job to remove while nothing runs."""
-        written = matching_names(self.spark, f"{self._data}/write=*")
-        if self.spec.partition_by:
-            written = [
-                f"{write}/{name}"
-                for write in written
-                for name in matching_names(self.spark, f"{self._data}/{write}/*=*")
-            ]
-        return [f"{self._data}/{folder}" for folder in sorted(set(written) - set(self.folders()))]
-
     def _publish(
         self, added: Staged, dropped: Collection[str] = (), notes: Mapping | None = None
     ) -> None:
@@ -208,3 +197,12 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of an existing table."""
         return self.table(spec).read()
+
+    def unused_paths(self, name: str) -> list[str]:
+        """A table's replaced and abandoned folders, which may be removed while no job runs."""
+        data, live = f"{self.root}/{name}/data", set(self.table(TableSpec(name, "")).folders())
+        unused = []
+        for write in set(matching_names(self.spark, f"{data}/write=*")) - live:
+            parts = {f"{write}/{part}" for part in matching_names(self.spark, f"{data}/{write}/*=*")}
+            unused += parts - live if parts & live else [write]
+        return [f"{data}/{folder}" for folder in sorted(unused)]

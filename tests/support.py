@@ -1,21 +1,28 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import io
 import math
 import os
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZType, TimestampType
 
 from starloom.sources.schemas import SOURCE_TABLES
+from starloom.warehouse.table import Table
 
 
 def sample_folder(scale: str) -> str:
@@ -23,8 +30,59 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_publishing(table: str) -> Iterator[None]:
+    """Expect a job to fail in the block, at the moment when it would add rows to that table."""
+    publish = Table._publish
+
+    def stop(self, added, *args, **kwargs):
+        if self.spec.name == table and added.folders:
+            raise RuntimeError("stopped for the test")
+        publish(self, added, *args, **kwargs)
+
+    with patch.object(Table, "_publish", stop), pytest.raises(Exception, match="stopped for the"):
+        yield
+
+
+@contextmanager
+def results_ahead(
+    spark: SparkSession, folder: str, request: pytest.FixtureRequest
+) -> Iterator[dict[Callable, Future]]:
+    """Run the ``query`` parameters of a module's selected tests, several at a time.
+
+    On small tables a query mostly waits for planning, so this saves most of the wall time.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    queries = dict.fromkeys(t.callspec.params["query"] for t in tests if "query" in t.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {q: pool.submit(lambda q=q: q(spark, folder).toArrow()) for q in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
-    """Rows given as tuples or dicts. Omitted columns are null; decimals may be numbers or text."""
+    """Rows given as tuples or dicts. Omitted columns are null; times and decimals may be text."""
     struct = StructType.fromDDL(schema)
     return pa.Table.from_pylist([_typed(row, struct) for row in rows], to_arrow_schema(struct))
 
@@ -35,6 +93,8 @@ def _typed(value, data_type: DataType):
     if isinstance(data_type, StructType):
         named = value if isinstance(value, Mapping) else dict(zip(data_type.names, value))
         return {field.name: _typed(named.get(field.name), field.dataType) for field in data_type}
+    if isinstance(data_type, TimestampType | TimestampNTZType) and isinstance(value, str):
+        return datetime.fromisoformat(value)
     return Decimal(str(value)) if isinstance(data_type, DecimalType) else value
 
 
