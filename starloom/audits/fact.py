@@ -56,7 +56,7 @@ def unbalanced_discounts(fact: DataFrame, orders: DataFrame) -> DataFrame:
         .join(headers, "id_venda")
         .where(~difference.eqNullSafe(0))
         .select(
-            *("id_venda", "line_count", "header_discount", "allocated"),
+            "id_venda", "line_count", "header_discount", "allocated",
             difference.alias("difference"),
             finding.alias("finding"),
         )

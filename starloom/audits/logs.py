@@ -70,7 +70,7 @@ def broken_chains(log: DataFrame) -> DataFrame:
 
 
 def product_drift(loaded: DataFrame, streamed: DataFrame) -> DataFrame:
-    """The products on which the loaded and the stream-fed dimension disagree, outer spaces aside."""
+    """The products on which the loaded and the streamed dimension differ, outer spaces aside."""
     status = (
         F.when(F.col("new").isNull(), "batch_only")
         .when(F.col("old").isNull(), "stream_only")

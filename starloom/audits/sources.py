@@ -23,7 +23,9 @@ FOREIGN_KEYS = {
     "skus.cor": "cores",
     "skus.unidade": "unidades",
 }
-MASTER_TABLES = ("cliente", "fornecedores", "funcionario", "produtos", "grupos", "cores", "unidades")
+MASTER_TABLES = (
+    "cliente", "fornecedores", "funcionario", "produtos", "grupos", "cores", "unidades"
+)
 
 
 def orphan_keys(source: Source) -> DataFrame:
@@ -82,7 +84,7 @@ def duplicate_keys(source: Source) -> DataFrame:
 
 
 def price_outliers(source: Source, factor: int = 3, min_lines: int = 5) -> DataFrame:
-    """The lines priced over ``factor`` times, or under 1/``factor`` of, their SKU's yearly median."""
+    """The lines whose price is off their SKU's median of the year by more than ``factor``."""
     price, median = F.col("preco"), F.col("median")
     years = source["pedidos"].select("pedido", F.year("data_venda").alias("ano")).dropna()
     lines = source["pedido_itens"].dropna(subset=["sku"]).where(price > 0).join(years, "pedido")
@@ -92,7 +94,7 @@ def price_outliers(source: Source, factor: int = 3, min_lines: int = 5) -> DataF
         lookup(lines, medians, ["sku", "ano"], "inner")
         .where(direction.isNotNull())
         .select(
-            *("pedido", "item", "sku", "ano", "preco"),
+            "pedido", "item", "sku", "ano", "preco",
             median.alias("median_price"),
             direction.alias("direction"),
         )

@@ -27,9 +27,14 @@ class LoadAudit:
     table_rows: int | None = None
     colliding_labels: int | None = None
 
+    @property
+    def processed_rows(self) -> int:
+        """The rows that were left to store."""
+        return self.source_rows - self.duplicate_rows - self.rejected_rows
+
     def verified(self) -> "LoadAudit":
         """This audit, unless a row is unaccounted for. Loads call it before they publish."""
-        if self.source_rows != self.duplicate_rows + self.rejected_rows + self.stored_rows:
+        if self.stored_rows != self.processed_rows:
             raise LoadError(f"row counts don't add up: {self}")
         return self
 

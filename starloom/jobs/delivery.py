@@ -29,7 +29,8 @@ def deliver_table(warehouse: Warehouse, spec: TableSpec, store: str, courier: Co
     and is expected to keep the latest by key, as a replacing table of a column store does.
     """
     table = warehouse.table(spec)
-    receipts = VersionedDocument(warehouse.spark, f"{warehouse.root}/_deliveries/{store}/{spec.name}")
+    receipt_folder = f"{warehouse.root}/_deliveries/{store}/{spec.name}"
+    receipts = VersionedDocument(warehouse.spark, receipt_folder)
     version, receipt = receipts.load()
     folders = table.folders()
     if not (undelivered := sorted(set(folders) - set(receipt.get("folders", ())))):

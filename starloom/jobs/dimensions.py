@@ -21,7 +21,7 @@ from starloom.operators.skew import lookup
 from starloom.plans import dimensions
 from starloom.plans.calendar import calendar
 from starloom.runtime import concurrently
-from starloom.sources.operational import FolderSource, Source
+from starloom.sources.operational import FolderSource, SnapshotSource, Source
 from starloom.warehouse import star
 from starloom.warehouse.table import Table, TableSpec, Warehouse
 
@@ -61,8 +61,7 @@ class DimensionLoader:
     def products(self) -> LoadAudit:
         """Insert new SKUs and replace known ones."""
 
-        def extract() -> _Extract:
-            source = self.source
+        def extract(source: Source) -> _Extract:
             return _Extract(dimensions.products(source), dimensions.catalogue_copies(source))
 
         return self._load(star.PRODUCTS, extract)
@@ -70,21 +69,21 @@ class DimensionLoader:
     def salespeople(
         self, method: str = dimensions.DEFAULT_PSEUDONYM, *, pseudonymise: bool = True
     ) -> LoadAudit:
-        """Append every employee under a pseudonym. Only ``pseudonymise=False`` stores real names."""
+        """Append every employee under a pseudonym; with ``pseudonymise=False``, as named."""
         if not pseudonymise:
             return self._load_master(star.SALESPEOPLE, dimensions.employees, "funcionario")
 
-        def extract() -> _Extract:
-            rows = dimensions.salespeople(self.source, method)
+        def extract(source: Source) -> _Extract:
+            rows = dimensions.salespeople(source, method)
             shared = rows.groupBy("label").count().where(F.col("count") > 1)
-            return _Extract(rows, _copies(self.source["funcionario"]), shared)
+            return _Extract(rows, _copies(source["funcionario"]), shared)
 
         return self._load(star.SALESPEOPLE, extract)
 
     def calendar(self, as_of: date, *, literal_weekdays: bool = False) -> LoadAudit:
         """Extend the calendar to two years after ``as_of``."""
 
-        def extract() -> _Extract:
+        def extract(_: Source) -> _Extract:
             days = calendar(self.warehouse.spark, as_of, literal_weekdays=literal_weekdays)
             return _Extract(days, _copies(days))
 
@@ -93,17 +92,17 @@ class DimensionLoader:
     def _load_master(
         self, spec: TableSpec, plan: Callable[[Source], DataFrame], table: str
     ) -> LoadAudit:
-        return self._load(spec, lambda: _Extract(plan(self.source), _copies(self.source[table])))
+        return self._load(spec, lambda source: _Extract(plan(source), _copies(source[table])))
 
-    def _load(self, spec: TableSpec, extract: Callable[[], _Extract]) -> LoadAudit:
+    def _load(self, spec: TableSpec, extract: Callable[[Source], _Extract]) -> LoadAudit:
         table = self.warehouse.create(spec)
         notes, was_empty = table.notes, not table.folders()
         if self.run_id is not None and notes.get("run_id") == self.run_id:
             audit = LoadAudit(**notes["audit"])
         else:
-            audit = self._store(table, extract())
+            audit = self._store(table, extract(SnapshotSource(self.source)))
         audit = replace(audit, table_rows=audit.stored_rows if was_empty else table.read().count())
-        log.info("%s", audit)
+        log.info("processed %d rows: %s", audit.processed_rows, audit)
         return audit
 
     def _store(self, table: Table, extract: _Extract) -> LoadAudit:

@@ -1,6 +1,12 @@
 """What the dimension loads store, in DuckDB SQL."""
 
-from starloom.plans.dimensions_sql import CUSTOMERS, PRODUCT_GROUPS, PRODUCTS, SALESPEOPLE, SUPPLIERS
+from starloom.plans.dimensions_sql import (
+    CUSTOMERS,
+    PRODUCT_GROUPS,
+    PRODUCTS,
+    SALESPEOPLE,
+    SUPPLIERS,
+)
 
 CUSTOMER_DIMENSION = f"WITH {CUSTOMERS} SELECT * FROM customers"
 SUPPLIER_DIMENSION = f"WITH {SUPPLIERS} SELECT * FROM suppliers"

@@ -35,8 +35,8 @@ def export_flat_sales(star: Star, folder: str) -> DataFrame:
     An unknown key gives a null name; no lookup drops or repeats a line.
     """
     flat = star[FACT].select(
-        *("id_venda", "numero_item", "data_venda"),
-        *("quantidade_vendida", "valor_desconto", "valor_liquido", "ano_mes"),
+        "id_venda", "numero_item", "data_venda",
+        "quantidade_vendida", "valor_desconto", "valor_liquido", "ano_mes",
         *_LOOKUPS,
     )
     for foreign_key, (spec, names) in _LOOKUPS.items():

@@ -20,7 +20,7 @@ from starloom.reports.sales import monthly_totals
 from starloom.runtime import checkpoint, concurrently, literal_frame
 from starloom.sources.operational import FolderSource, Source
 from starloom.warehouse.star import FACT, FACT_SORT_KEY, QUARANTINE, SUMMED_FACT
-from starloom.warehouse.table import Warehouse
+from starloom.warehouse.table import Staged, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,10 @@ class OnLoaded(StrEnum):
 
 @dataclass(frozen=True)
 class YearLoad:
-    """What a request did to one year. ``action`` is loaded, skipped or empty."""
+    """What a request did to one year. ``action`` is loaded, skipped or empty.
+
+    ``null_counts`` has the nulls per column among the extracted lines, before any were filled.
+    """
 
     year: int
     action: str
@@ -114,21 +117,7 @@ class FactLoader:
     ) -> list[YearLoad]:
         """Publish the years' lines in place of their stored rows, except for the ``kept`` years."""
         fact, quarantine = self.warehouse.table(FACT), self.warehouse.create(QUARANTINE)
-        loaded_at = load_time(self.loaded_at)
-        priced = checkpoint(
-            priced_lines(
-                self.source,
-                years,
-                null_discount_as_zero=self.null_discount_as_zero,
-                strict_keys=self.strict_keys,
-            )
-        )
-        rows, rejects, profiles = concurrently(
-            self.warehouse.spark,
-            lambda: fact.stage(stamp(loadable(priced), loaded_at)),
-            lambda: quarantine.stage(stamp(quarantined(priced), loaded_at)),
-            lambda: _profile_years(priced),
-        )
+        rows, rejects, profiles = self._stage(years, fact, quarantine)
         written = self._rows_per_year(rows.folders)
         loads = [
             YearLoad(
@@ -147,7 +136,7 @@ class FactLoader:
         replaced = [year for year in years if year not in kept]
         complete = [] if recreate else fact.notes.get("complete_years", [])
         notes = {
-            "complete_years": sorted({*complete, *years}),
+            "complete_years": sorted(set(complete) - set(replaced) | set(profiles)),
             "run_id": run_id,
             "loads": [asdict(load) for load in loads],
         }
@@ -155,6 +144,29 @@ class FactLoader:
         fact.replace(rows, None if recreate else month_keys(replaced), notes)
         return loads
 
+    def _stage(
+        self, years: list[int], fact: Table, quarantine: Table
+    ) -> tuple[Staged, Staged, dict[int, dict]]:
+        """Price the lines once, then write both tables and count each year's lines and nulls."""
+        priced = checkpoint(
+            priced_lines(
+                self.source,
+                years,
+                null_discount_as_zero=self.null_discount_as_zero,
+                strict_keys=self.strict_keys,
+            )
+        )
+        if priced.isEmpty():
+            return Staged(), Staged(), {}
+        loaded_at = load_time(self.loaded_at)
+        rows, rejects, profiles = concurrently(
+            self.warehouse.spark,
+            lambda: fact.stage(stamp(loadable(priced), loaded_at)),
+            lambda: quarantine.stage(stamp(quarantined(priced), loaded_at)),
+            lambda: _profile_years(priced),
+        )
+        return rows, rejects, profiles
+
     def _rows_per_year(self, folders: Collection[str]) -> Counter:
         if not folders:
             return Counter()

@@ -58,7 +58,7 @@ def order_history(log: DataFrame) -> DataFrame:
         closing=next_row("commit_time", "op"),
     )
     return chained.where(is_state).select(
-        *("pedido", "lsn"),
+        "pedido", "lsn",
         (F.col("states_before") + 1).cast("int").alias("version_num"),
         *ORDERS.values,
         F.col("commit_time").alias("valid_from"),

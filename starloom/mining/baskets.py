@@ -29,7 +29,8 @@ def product_pairs(source: Source, min_orders: int = 3) -> DataFrame:
     pairs = frequent_pairs(members, min_orders).toDF("produto_a", "produto_b", "pair_orders")
     for end in ("a", "b"):
         pairs = lookup(pairs, orders.toDF(f"produto_{end}", f"orders_{end}"), [f"produto_{end}"])
-    together, a, b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
+    together = F.col("pair_orders").cast("double")
+    a, b = F.col("orders_a").cast("double"), F.col("orders_b").cast("double")
     return pairs.withColumns(
         {
             "confidence_ab": together / a,
@@ -42,7 +43,7 @@ def product_pairs(source: Source, min_orders: int = 3) -> DataFrame:
 def group_sets(source: Source, min_orders: int = 5, one_in: int = 500) -> DataFrame:
     """Every set of product groups that is in ``min_orders`` orders and in one of ``one_in``.
 
-    Rare groups are removed before a basket is gathered into a row, so that a row's length is bounded
+    Rare groups are removed before a basket is gathered into a row, so a row's length is bounded
     by the number of frequent groups and not by the size of its order.
     """
     members = baskets(source, "grupo")

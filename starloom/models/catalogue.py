@@ -80,7 +80,8 @@ def _another_products_group(skus: DataFrame) -> Column:
     """The last resort when all labels lie in the SKU's own fold."""
     label = F.struct("produto", "known_group")
     first, last = skus.dropna(subset=["known_group"]).agg(F.min(label), F.max(label)).first()
-    choices = [F.when(F.col("produto") != end.produto, end.known_group) for end in (first, last) if end]
+    ends = filter(None, (first, last))
+    choices = (F.when(F.col("produto") != end.produto, end.known_group) for end in ends)
     return F.coalesce(*choices, F.lit(None)).cast("long")
 
 

@@ -72,7 +72,8 @@ def _votes(pairs: DataFrame, popularity: DataFrame, all_orders: int) -> DataFram
     1 / ``MIN_VOTE`` of its votes are strong enough to count.
     """
     links = both_ways(pairs).withColumnRenamed("node", "item")
-    links = lookup(lookup(links, popularity, ["item"]), popularity.toDF("other", "others"), ["other"])
+    links = lookup(links, popularity, ["item"])
+    links = lookup(links, popularity.toDF("other", "others"), ["other"])
     by_chance = F.col("orders") / max(all_orders, 1) * F.col("others")
     links = links.withColumn("excess", F.col("baskets") - by_chance).where(F.col("excess") > 0)
     totals = links.groupBy("item").agg(F.sum("excess").alias("total"))

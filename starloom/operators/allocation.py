@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.runtime import with_columns_once
 
+CENTS = "decimal(18,2)"
 EXACT_BELOW = 1e9
 _MAX_CENTS = 1e17
 _STEP = Decimal("0.00000001")
@@ -55,7 +56,7 @@ def prorate(lines: DataFrame, amount: str, weight: str, total: str) -> DataFrame
     quotient = F.try_divide(part.cast("double") * spread.cast("double"), whole.cast("double"))
     estimated = lines.withColumn("_share", F.when(whole == 0, 0.0).otherwise(quotient))
     estimate = F.col("_share")
-    exact = F.when(whole == 0, 0).otherwise(_divide_for_rounding(part * spread, whole))
+    exact = F.when(estimate == 0, 0).otherwise(_divide_for_rounding(part * spread, whole))
     in_range = F.abs(estimate) < EXACT_BELOW
     return with_columns_once(
         estimated,
@@ -69,9 +70,8 @@ def _to_cents(estimate: Column, exact: Column, in_range: Column) -> Column:
     cents = F.rint(estimate * 100)
     too_close = F.abs(estimate * 100 - cents) > 0.499
     bounded = F.when(F.abs(cents) > _MAX_CENTS, F.signum(cents) * _MAX_CENTS).otherwise(cents)
-    return F.when(too_close & in_range, F.round(exact, 2)).otherwise(
-        bounded.cast("long") * F.lit(Decimal("0.01"))
-    )
+    quick = (bounded.cast("long") * F.lit(Decimal("0.01"))).cast(CENTS)
+    return F.when(too_close & in_range, exact.cast(CENTS)).otherwise(quick)
 
 
 def _divide_for_rounding(dividend: Column, divisor: Column) -> Column:

@@ -34,13 +34,13 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE) -> Da
 
 
 def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
-    """The pairs of each basket. A basket is cut into tiles, and each two tiles are a unit of work."""
+    """Each basket's pairs. A basket is cut into tiles, and any two tiles are a unit of work."""
     tiles = F.ceil(F.col("size") / tile)
     own, partner = F.pmod(F.xxhash64("item"), tiles), F.col("partner")
     units = (
         members.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(
-            *("basket", "item", own.alias("own")),
+            "basket", "item", own.alias("own"),
             F.least(own, partner).alias("low"),
             F.greatest(own, partner).alias("high"),
         )

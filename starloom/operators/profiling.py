@@ -9,7 +9,7 @@ from starloom.functions.numbers import unsigned_max
 
 
 def null_counts(columns: Sequence[str]) -> Column:
-    """An aggregate: a map from column name to its number of nulls, for the columns that have any."""
+    """An aggregate: a map from each column that has nulls to their number."""
     counts = F.array(*(F.count_if(F.col(name).isNull()) for name in columns))
     by_name = F.map_from_arrays(F.lit(list(columns)), counts)
     return F.map_filter(by_name, lambda _, count: count > 0)

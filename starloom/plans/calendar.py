@@ -57,6 +57,7 @@ def calendar(
     literal_weekdays: bool = False,
 ) -> DataFrame:
     """Up to ``days`` consecutive days from ``start``, ending two years after ``as_of``."""
-    series = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("data"))
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    series = spark.range(days).select(day.alias("data"))
     within_horizon = series.where(F.col("data") <= F.add_months(F.lit(as_of), HORIZON_MONTHS))
     return describe_days(within_horizon, literal_weekdays=literal_weekdays)

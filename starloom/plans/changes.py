@@ -53,7 +53,7 @@ class LoggedTable:
             "lsn",
             *self.key,
             *(f"depois.{name}" for name in self.values),
-            *("commit_time", "arrival_time"),
+            "commit_time", "arrival_time",
         )
 
     def _is_usable(self) -> Column:

@@ -43,7 +43,7 @@ def typed_products(records: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
     return objects.withColumn("_cost", parse_amount(cost_text)).select(
-        *("msg_partition", "msg_offset"),
+        "msg_partition", "msg_offset",
         parse_id(member_text(sent["id"])).alias("id"),
         clean(member_string(sent["descricao"])).alias("descricao"),
         clean(member_string(sent["unidade"])).alias("unidade"),

@@ -7,7 +7,8 @@ _STRING_FIELD = CLEAN.format("if(json_type(body, '{0}') = 'VARCHAR', body ->> '{
 
 TYPED_PRODUCT_DOCUMENTS = f"""
 WITH {RECORDS}, costs AS (
-    SELECT *, trim(body ->> 'custo', ' ') AS cost_text, try_cast(cost_text AS DECIMAL(10,4)) AS cost,
+    SELECT *, trim(body ->> 'custo', ' ') AS cost_text,
+           try_cast(cost_text AS DECIMAL(10,4)) AS cost,
            CASE WHEN cost_text IS NULL THEN 'missing'
                 WHEN NOT regexp_full_match(cost_text, '{NUMBER}') THEN 'invalid'
                 WHEN cost IS NULL THEN 'overflow' ELSE 'ok' END AS cost_status

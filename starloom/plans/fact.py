@@ -59,9 +59,9 @@ def order_lines(source: Source, years: Collection[int] | None = None) -> DataFra
 def extract_rows(lines: DataFrame) -> DataFrame:
     """:func:`order_lines` as handed to other teams: nothing is rounded, filled or left out."""
     return lines.select(
-        *("pedido", "cliente", "vendedor", "data_venda"),
+        "pedido", "cliente", "vendedor", "data_venda",
         F.col("desconto").alias("desconto_total_pedido"),
-        *("item", "sku", "grupo", "qtd", "preco", "frete"),
+        "item", "sku", "grupo", "qtd", "preco", "frete",
         F.col("weight").cast(PRODUCT_SUM).alias("valor_bruto_item"),
         F.col("total_weight").cast(PRODUCT_SUM).alias("valor_bruto_total_pedido"),
     )

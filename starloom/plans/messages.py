@@ -41,7 +41,7 @@ def encode_products(catalogue: DataFrame, key_field: str = "codigo") -> DataFram
     value = F.struct(F.col("id").alias(key_field), *PRODUCT_FIELDS)
     return catalogue.withColumns(
         {
-            "msg_key": F.concat(F.lit(f'{{"{key_field}": '), F.col("id").cast("string"), F.lit("}")),
+            "msg_key": F.format_string(f'{{"{key_field}": %d}}', "id"),
             "msg_value": F.to_json(value, {"ignoreNullFields": "false"}),
         }
     )
@@ -59,8 +59,9 @@ def decode_products(records: DataFrame, feed: ProductFeed) -> DataFrame:
     members = named_members(F.col("msg_value"), [key, version, *PRODUCT_FIELDS])
     sent = F.col("_sent")
     parse_version = parse_id if version == "_version" else parse_epoch_seconds
+    own_key = parse_id(member_text(sent[key]))
     typed = {
-        key: F.when(sent[key].isNull(), _record_key(key)).otherwise(parse_id(member_text(sent[key]))),
+        key: F.when(sent[key].isNull(), _record_key(key)).otherwise(own_key),
         version: parse_version(member_text(sent[version])),
         "descricao": member_string(sent["descricao"]),
         "unidade": member_string(sent["unidade"]),

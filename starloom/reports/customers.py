@@ -47,9 +47,9 @@ def rfm_scores(fact: DataFrame, as_of: date) -> DataFrame:
     by_score = F.map_from_arrays(F.lit(list(merits)), F.array(*merits.values()))
     ranks = value_ranks(habits.select(F.explode(by_score)), ["key"], "value")
     fifth = F.call_function("div", 5 * F.col("rows_below"), F.lit(max(habits.count(), 1)))
-    scored = habits
+    score, scored = (fifth + 1).cast("int"), habits
     for name, merit in merits.items():
-        scores = ranks.where(F.col("key") == name).select("value", (fifth + 1).cast("int").alias(name))
+        scores = ranks.where(F.col("key") == name).select("value", score.alias(name))
         scored = lookup(scored.withColumn("value", merit), scores, ["value"]).drop("value")
     return scored
 
@@ -66,7 +66,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cohorts.select(
-        *("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", "net"),
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers", "net",
         (F.col("active_customers") / size).alias("retention"),
     )
 
@@ -77,9 +77,8 @@ def match_returns(fact: DataFrame) -> DataFrame:
     An order returns a SKU when its quantities for that SKU add up to less than zero.
     """
     key, quantity = [CUSTOMER, "fk_id_produto"], F.col("quantity")
-    movements = checkpoint(
-        fact.groupBy("id_venda", *key, "data_venda").agg(total("quantidade_vendida").alias("quantity"))
-    )
+    per_order = fact.groupBy("id_venda", *key, "data_venda")
+    movements = checkpoint(per_order.agg(total("quantidade_vendida").alias("quantity")))
     returns = movements.where(quantity < 0)
     purchases = movements.where(quantity > 0).drop("quantity")
     relevant = lookup(purchases, returns.select(*key).distinct(), key, "left_semi")
@@ -87,7 +86,7 @@ def match_returns(fact: DataFrame) -> DataFrame:
         returns, relevant, key, "data_venda", strictly_before=True, ties=["id_venda"]
     )
     return matched.select(
-        *("id_venda", "fk_id_produto", CUSTOMER),
+        "id_venda", "fk_id_produto", CUSTOMER,
         (-quantity).alias("returned_quantity"),
         F.col("matched.id_venda").alias("original_sale"),
         F.datediff("data_venda", "matched.data_venda").alias("days_held"),

@@ -28,7 +28,7 @@ def best_sellers(fact: DataFrame, products: DataFrame, places: int = 10) -> Data
 
 
 def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Class the SKUs with a positive net by the share of all net that better sellers account for."""
+    """Class the SKUs with a positive net by the share of all net that better sellers hold."""
     net, net_before = F.col("net"), F.col("net_before").cast(AMOUNT_SUM)
     selling = fact.groupBy(SKU).agg(total("valor_liquido").alias("net")).where(net > 0)
     ranked = scan(
@@ -77,7 +77,7 @@ def cost_at_sale_time(fact: DataFrame, versions: DataFrame) -> DataFrame:
     sold = fact.select(
         SKU,
         epoch_seconds(F.col("data_venda")).alias("_version"),
-        *("ano_mes", "quantidade_vendida", "valor_liquido"),
+        "ano_mes", "quantidade_vendida", "valor_liquido",
     )
     ties = ["msg_offset", "msg_partition"]
     costs = versions.select(F.col("codigo").alias(SKU), "_version", *ties, "custo")

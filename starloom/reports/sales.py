@@ -116,9 +116,9 @@ def weekday_hour_profile(fact: DataFrame) -> DataFrame:
         F.hour("data_venda").alias("sale_hour"),
     ).agg(*_sales_totals())
     return cells.select(
-        *("ano", "dia_semana", "sale_hour"),
+        "ano", "dia_semana", "sale_hour",
         F.col("dia_semana").isin(1, 7).cast("short").alias("eh_final_semana"),
-        *("order_count", "net"),
+        "order_count", "net",
         (orders / F.sum(orders).over(Window.partitionBy("ano"))).alias("order_share"),
     )
 
@@ -137,13 +137,13 @@ def salesperson_ranking(fact: DataFrame, salespeople: DataFrame) -> DataFrame:
     )
     names = salespeople.select("id_vendedor", "nome").toDF(seller, "salesperson_name")
     return lookup(ranked, names, [seller]).select(
-        *("ano_mes", seller, "salesperson_name", "order_count", "discount", "net"),
-        *("net_rank", "previous_rank"),
+        "ano_mes", seller, "salesperson_name", "order_count", "discount", "net",
+        "net_rank", "previous_rank",
     )
 
 
 def calendar_day_sales(fact: DataFrame) -> DataFrame:
-    """Every day with sales, under its calendar attributes, even where the calendar lacks the day."""
+    """Every day with sales under its calendar attributes, even a day that the calendar lacks."""
     return describe_days(fact.groupBy(F.to_date("data_venda").alias("data")).agg(*_sales_totals()))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import Order, number_rows
-from starloom.runtime import literal_frame, scratch_folder
+from starloom.runtime import scratch_folder
 from starloom.sources.operational import FolderSource, stream_files
 from starloom.sources.schemas import RECORD
 from starloom.warehouse.files import exists
@@ -68,7 +68,7 @@ class FolderBroker:
             F.col("_target").alias("msg_partition"),
             (F.col("row_num") + F.get(F.lit(shifts), "_target")).alias("msg_offset"),
             F.lit(datetime.now(UTC)).alias("msg_time"),
-            *("msg_key", "msg_value"),
+            "msg_key", "msg_value",
         ).write.mode("append").parquet(self.path)
 
     def _next_offsets(self, topic: str) -> dict[int, int]:

@@ -100,7 +100,7 @@ class Courier:
     def _insert_missing(self, rows: DataFrame, name: str, scope: Column | None) -> int:
         self.destination.append(rows.limit(0), name)
         arrived = self.destination.read(name, rows.schema.toNullable().toDDL())
-        # Fixed before the first insert, so that a retried task does not see its own rows as arrived.
+        # Fixed before the first insert, or a retried task would see its own rows as arrived.
         missing = checkpoint(rows.exceptAll(arrived if scope is None else arrived.where(scope)))
         self.destination.append(missing, name)
         return missing.count()

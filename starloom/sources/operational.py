@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.runtime import checkpoint
 from starloom.sources.schemas import SOURCE_TABLES
 
 
@@ -116,3 +117,21 @@ class RoutedSource:
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.routes.get(table, self.default)[table]
+
+
+class SnapshotSource:
+    """Holds a source still for a job that reads its tables more than once.
+
+    A live database changes between two reads, so each of its tables is copied on first use. Files
+    are left as they are.
+    """
+
+    def __init__(self, source: Source):
+        self._source = source
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            rows = self._source[table]
+            self._tables[table] = rows if rows.inputFiles() else checkpoint(rows)
+        return self._tables[table]

@@ -54,7 +54,8 @@ def feed_provisional_totals(
         changed = batch.append(totals, window_contributions(lines, F.col("arrival_time") >= closes))
 
         clock_before = F.timestamp_micros(F.lit(feed.notes.get("clock")).cast("long"))
-        (now,) = batch.rows.agg(F.unix_micros(F.greatest(F.max("arrival_time"), clock_before))).first()
+        latest_arrival = F.greatest(F.max("arrival_time"), clock_before)
+        (now,) = batch.rows.agg(F.unix_micros(latest_arrival)).first()
         clock = F.timestamp_micros(F.lit(now).cast("long"))
         current = totals.read()
         just_closed = current.where((closes > clock_before) & (closes <= clock))

@@ -15,7 +15,7 @@ from starloom.streaming.totals import HOUR, SOLD_LINE, journal_of, later_by
 from starloom.warehouse.table import TableSpec, Warehouse
 
 SESSION_GAP = timedelta(minutes=30)
-_OPERATION_COUNTS = {"insert_count": "c", "update_count": "u", "delete_count": "d"}
+_OP_COUNTS = {"insert_count": "c", "update_count": "u", "delete_count": "d"}
 
 
 def _without_outdated_misses(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ EDIT_SESSIONS = TableSpec(
     "pedido bigint, session_start timestamp, session_end timestamp, change_count bigint, "
     "insert_count bigint, update_count bigint, delete_count bigint",
     merge=partial(
-        merge_sessions, key="pedido", gap=SESSION_GAP, counts=["change_count", *_OPERATION_COUNTS]
+        merge_sessions, key="pedido", gap=SESSION_GAP, counts=["change_count", *_OP_COUNTS]
     ),
 )
 
@@ -55,7 +55,7 @@ def match_headers(lines: DataFrame, headers: DataFrame, reach: timedelta, how: s
     """
     slot = F.floor(F.unix_micros("commit_time") / (reach // timedelta(microseconds=1)))
     candidates = headers.select(
-        *("pedido", "cliente", "vendedor"),
+        "pedido", "cliente", "vendedor",
         F.col("lsn").alias("header_lsn"),
         F.col("commit_time").alias("header_time"),
         F.explode(F.array(slot, slot + 1)).alias("header_slot"),
@@ -110,7 +110,7 @@ def keep_edit_sessions(log: DataFrame, warehouse: Warehouse, *, every: str | Non
             F.col("commit_time").alias("session_start"),
             F.col("commit_time").alias("session_end"),
             F.lit(1).alias("change_count"),
-            *((F.col("op") == op).cast("long").alias(name) for name, op in _OPERATION_COUNTS.items()),
+            *(F.col("op").isin(op).cast("long").alias(name) for name, op in _OP_COUNTS.items()),
         )
         batch.append(sessions, pieces)
 

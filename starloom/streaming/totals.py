@@ -143,7 +143,8 @@ def sku_moves(log: DataFrame) -> DataFrame:
     """
     adds, takes_back = F.col("op").isin("c", "u"), F.col("op").isin("u", "d")
     before, after = F.col("antes"), F.col("depois")
-    complete = (adds | takes_back) & (~adds | after.isNotNull()) & (~takes_back | before.isNotNull())
+    lacks_image = (adds & after.isNull()) | (takes_back & before.isNull())
+    complete = (adds | takes_back) & ~lacks_image
 
     def move(image: Column, sign: int) -> Column:
         return F.struct(

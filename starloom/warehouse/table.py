@@ -153,7 +153,7 @@ class Table:
         self._publish(staged, rewritten, notes)
 
     def compact(self, among: Collection[str] | None = None) -> None:
-        """Rewrite as one the folders of each partition that has several, or just those ``among``."""
+        """Rewrite each partition's folders as one: all of them, or just those ``among``."""
         folders = [folder for folder in self.folders() if among is None or folder in among]
         writes = Counter(map(_partition, folders))
         scattered = [folder for folder in folders if writes[_partition(folder)] > 1]
@@ -203,6 +203,7 @@ class Warehouse:
         data, live = f"{self.root}/{name}/data", set(self.table(TableSpec(name, "")).folders())
         unused = []
         for write in set(matching_names(self.spark, f"{data}/write=*")) - live:
-            parts = {f"{write}/{part}" for part in matching_names(self.spark, f"{data}/{write}/*=*")}
+            partitions = matching_names(self.spark, f"{data}/{write}/*=*")
+            parts = {f"{write}/{partition}" for partition in partitions}
             unused += parts - live if parts & live else [write]
         return [f"{data}/{folder}" for folder in sorted(unused)]

@@ -20,9 +20,6 @@ def spark(tmp_path_factory):
                 f"-Dderby.stream.error.file={scratch / 'derby.log'}"
             ),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor shop time, and with daylight saving: no result may depend on it.

@@ -54,6 +54,7 @@ from starloom.streaming import (
 )
 from starloom.streaming import products as product_streams
 from starloom.streaming import products_sql as product_streams_sql
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, results_ahead, run_sql, sample_folder
 
 STATEMENTS = {
@@ -135,14 +136,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def folder(spark, request, tmp_path_factory):
+    if request.param == "odd":
+        return write_odd_tables(tmp_path_factory.mktemp("odd"))
+    return sample_folder("sf0.01")
+
+
 @pytest.fixture(scope="module")
-def results(spark, request):
-    with results_ahead(spark, sample_folder("sf0.01"), request) as running:
+def results(spark, folder, request):
+    with results_ahead(spark, folder, request) as running:
         yield running
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(results, query):
-    expected = run_sql(sample_folder("sf0.01"), STATEMENTS[query])
+def test_query_matches_its_statement(folder, results, query):
+    expected = run_sql(folder, STATEMENTS[query])
     assert expected.num_rows > 0
     assert_same_rows(results[query].result(), expected)

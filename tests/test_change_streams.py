@@ -39,9 +39,10 @@ def random_log(count=300):
         if table == "pedidos":
             sold = rng.choice(["2022-01-15", "2022-02-15", "2026-03-08", None])
             seller = rng.choice([1, 1, 1, -1])
-            return {"cliente": 1, "vendedor": seller, "data_venda": sold, "desconto": rng.randrange(9)}
+            return 1, seller, sold, rng.randrange(9)
         quantity = rng.choice([1, 2, -1, None])
-        return {"sku": rng.choice([1, 1, 2, 404, None]), "qtd": quantity, "preco": rng.randrange(99)}
+        sku = rng.choice([1, 1, 2, 404, None])
+        return {"sku": sku, "qtd": quantity, "preco": rng.randrange(99)}
 
     log = []
     for lsn in range(count):
@@ -118,7 +119,8 @@ def test_the_maintained_fact_equals_a_fresh_load(source, warehouse, run_with_a_s
     run_with_a_stop(maintainer.follow, stop_at)
 
     def fresh(columns, rows):
-        return run_sql(source.folder, f"WITH {CURRENT_FACT} SELECT {', '.join(columns)} FROM {rows}")
+        statement = f"WITH {CURRENT_FACT} SELECT {', '.join(columns)} FROM {rows}"
+        return run_sql(source.folder, statement)
 
     assert_same_rows(warehouse.read(FACT).select(*FACT_COLUMNS), fresh(FACT_COLUMNS, "fact"))
     rejects = warehouse.read(QUARANTINE).select("pedido", "item", "reason")

@@ -28,7 +28,8 @@ def starloom(spark, warehouse, tmp_path):
     settings = tmp_path / "site.toml"
     settings.write_text(SETTINGS.format(warehouse=warehouse.root, source=sample_folder("sf0.001")))
     with patch.object(main, "build_session", return_value=spark):
-        yield lambda line: main.main([f"--settings={settings}", "--as-of=2025-12-31", *line.split()])
+        options = [f"--settings={settings}", "--as-of=2025-12-31"]
+        yield lambda line: main.main([*options, *line.split()])
 
 
 def test_loading_reporting_and_refusing_to_load_twice(spark, starloom, warehouse, tmp_path):

@@ -97,12 +97,16 @@ def test_each_load_is_delivered_once(spark, warehouse, tmp_path):
         loader.customers()
         inserted += [deliver_table(warehouse, CUSTOMERS, "store", Courier(store)) for _ in range(2)]
     assert inserted == [2, 0, 2, 0]
-    assert rows_of(store.read(CUSTOMERS.name, CUSTOMERS.schema)) == rows_of(warehouse.read(CUSTOMERS))
+    delivered = store.read(CUSTOMERS.name, CUSTOMERS.schema)
+    assert rows_of(delivered) == rows_of(warehouse.read(CUSTOMERS))
 
 
 def test_records_map_to_and_from_the_columns_of_the_kafka_connector(spark):
     sent = datetime(2025, 1, 1, tzinfo=UTC)
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    records = from_kafka(frame(spark, schema, [(b"7", f"ç{n}".encode(), "t", 0, n, sent) for n in (1, 2)]))
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
+    rows = [(b"7", f"ç{offset}".encode(), "t", 0, offset, sent) for offset in (1, 2)]
+    records = from_kafka(frame(spark, schema, rows))
     assert records.dtypes == frame(spark, "produto_mensagens", []).dtypes
     assert to_kafka(records, [F.desc("msg_offset")]).collect() == [("7", "ç2"), ("7", "ç1")]

@@ -68,24 +68,25 @@ def test_quarantined_lines_take_their_share_but_unknown_skus_do_not(spark):
             (4, 1, 1, "2025-06-01", "9999999999.99"),
         ],
         pedido_itens=[
-            *((1, 1, 1, 1, 30), (1, 2, 2, 1, 10), (1, 3, 404, 1, 60), (2, 1, 1, 1, 1)),
-            *((3, 1, 1, 1, "999999.995"), (3, 2, 1, 1, "999999.9949")),
-            *((4, 1, 1, 999999, 999999), (4, 2, 1, -999999, 999999), (4, 3, 1, "0.0001", "0.0001")),
+            (1, 1, 1, 1, 30), (1, 2, 2, 1, 10), (1, 3, 404, 1, 60), (2, 1, 1, 1, 1),
+            (3, 1, 1, 1, "999999.995"), (3, 2, 1, 1, "999999.9949"),
+            (4, 1, 1, 999999, 999999), (4, 2, 1, -999999, 999999), (4, 3, 1, "0.0001", "0.0001"),
         ],
         skus=SKUS,
     )
     priced = priced_lines(source)
     assert rows_of(loadable(priced).select("id_venda", "valor_liquido")) == [
-        *((1, Decimal("22.5")), (3, Decimal("999999.99")))
+        (1, Decimal("22.5")), (3, Decimal("999999.99"))
     ]
     assert rows_of(quarantined(priced).select("pedido", "item", "reason")) == [
-        *((1, 2, "null_key"), (2, 1, "negative_key"), (3, 1, "amount_overflow")),
+        (1, 2, "null_key"), (2, 1, "negative_key"), (3, 1, "amount_overflow"),
         *((4, item, "amount_overflow") for item in (1, 2, 3)),
     ]
 
 
 def test_a_load_takes_exactly_its_year_and_reports_its_counts(spark, warehouse):
-    edges = ["2024-12-31 23:59:59.999999", "2025-01-01", "2025-12-31 23:59:59.9", "2026-01-01", None]
+    inside = ["2025-01-01", "2025-12-31 23:59:59.9"]
+    edges = ["2024-12-31 23:59:59.999999", *inside, "2026-01-01", None]
     (load,) = FactLoader(shop(spark, edges), warehouse).load([2025])
     assert (load.extracted_rows, load.rejected_rows, load.loaded_rows) == (6, 2, 4)
     assert (load.action, load.null_counts) == ("loaded", {"fk_id_produto_grupo": 2})
@@ -105,9 +106,8 @@ def test_a_loaded_year_is_refused_skipped_appended_or_replaced(spark, warehouse)
     assert [load.action for load in loads] == ["empty", "skipped", "loaded"]
     assert loader.load([2022], "append")[0].rows_after == 8
     assert stored_months(warehouse) == {202201: 4, 202202: 4, 202301: 2}
-    assert rows_of(sum_fact(warehouse).select("valor_unitario", "valor_liquido", "merged_rows")) == [
-        *((10, 20, 2), (10, 40, 4), (10, 40, 4))
-    ]
+    summed = sum_fact(warehouse).select("valor_unitario", "valor_liquido", "merged_rows")
+    assert rows_of(summed) == [(10, 20, 2), (10, 40, 4), (10, 40, 4)]
 
     other_year = warehouse.table(FACT).folders(month_keys([2023]))
     corrected = FactLoader(shop(spark, ["2022-01-05"]), warehouse)

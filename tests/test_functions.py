@@ -6,7 +6,6 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import dates, json_objects, numbers, text
@@ -161,23 +160,25 @@ def test_json_objects_are_read_as_strictly_as_python_reads_them(spark):
     documents = [
         '{"a": -1.50e+3, "b":"x:\\"1\\\\", "c" : [1, "y", {"d": 2, "d": 3}], "e": null, "f": true}',
         ' {"a": 1, "a": ":2", "A": {}, "\\u0061b": "\\u00e7", "": -0}\n',
-        *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}],"b":[{}', "{'a':1}", "{}"),
-        *('{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}", '{"a":"\t"}', "[{}]", "null", "42", '""', ""),
+        '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}],"b":[{}', "{'a':1}", "{}",
+        '{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}", '{"a":"\t"}', "[{}]", "null", "42", '""', "",
     ]
     rng = random.Random(1)
     for _ in range(3000):
         damaged = list(rng.choice(documents[:2]))
         for _ in range(rng.randint(1, 2)):
             at = rng.randrange(len(damaged))
-            damaged[at : at + rng.randint(0, 2)] = rng.choices('"\\:,{}[]01.e- ', k=rng.randint(0, 1))
+            stray = rng.choices('"\\:,{}[]01.e- ', k=rng.randint(0, 1))
+            damaged[at : at + rng.randint(0, 2)] = stray
         documents.append("".join(damaged))
 
     def describe(_, member):
         kind = json_objects.member_type(member)
-        return F.array(kind, F.when(kind.isin("number", "string"), json_objects.member_text(member)))
+        content = F.when(kind.isin("number", "string"), json_objects.member_text(member))
+        return F.array(kind, content)
 
     read = evaluate(
-        spark, lambda value: F.transform_values(json_objects.all_members(value), describe), documents
+        spark, lambda raw: F.transform_values(json_objects.all_members(raw), describe), documents
     )
     for document, members in read.items():
         assert (None if members is None else dict(members)) == members_by_python(document), document

@@ -18,6 +18,7 @@ from starloom.plans.fact import sales_fact
 from starloom.plans.star import StoredStar
 from starloom.sources.operational import FolderSource
 from starloom.warehouse import star
+from tests.odd_tables import write_odd_tables
 from tests.support import (
     assert_same_rows,
     frame,
@@ -51,7 +52,7 @@ def test_product_descriptions_and_repeated_ids(spark, warehouse):
     assert audit.source_rows == dimensions.catalogue(source).count()
     assert (audit.stored_rows, audit.table_rows) == (4, 4)
     assert rows_of(warehouse.read(star.PRODUCTS).select("id", "descricao", "unidade")) == [
-        *((1, "Camisa Azul Claro M", "UN"), (2, "Camisa  M", ""), (3, "Camisa", ""), (4, "", "UN"))
+        (1, "Camisa Azul Claro M", "UN"), (2, "Camisa  M", ""), (3, "Camisa", ""), (4, "", "UN")
     ]
 
 
@@ -136,7 +137,7 @@ def test_a_paged_extract_has_one_folder_per_page(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_export_files_read_in_sequence_descend_by_salesperson(spark, tmp_path):
-    folder = sample_folder("sf0.001")
+    folder = write_odd_tables(tmp_path)
     fact = sales_fact(FolderSource(spark, folder), [2025])
     exported = exports.export_by_salesperson(fact, str(tmp_path / "export"))
     assert_same_rows(exported.drop("row_num"), run_sql(folder, FACT_OF_2025))

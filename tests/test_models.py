@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.models import recommendations
+from starloom.models import catalogue, customers, forecast, recommendations
 from starloom.models.catalogue import estimate_costs, predict_groups
 from starloom.models.customers import churn_scores, segment_customers
 from starloom.models.forecast import forecast_groups
@@ -20,6 +20,7 @@ from starloom.reports import estimates
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 from starloom.warehouse.star import FACT
+from tests.odd_tables import write_odd_tables
 from tests.support import frame, rows_of, sample_folder, source_of
 
 NEW_YEAR, MIDYEAR = date(2025, 1, 1), date(2025, 7, 1)
@@ -35,6 +36,18 @@ def fact(source):
     return checkpoint(sales_fact(source))
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_fact(spark, request, odd_folder):
+    if request.param == "odd":
+        return sales_fact(FolderSource(spark, odd_folder))
+    return request.getfixturevalue("fact")
+
+
 def small_fact(spark, sales):
     """A fact with one order for each (customer, SKU, day, net); a SKU's group is its tens."""
     rows = [
@@ -48,17 +61,18 @@ def is_close(estimate, truth):
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_distinct_customers_are_within_five_percent(fact):
-    by_group = fact.rollup(F.year("data_venda").alias("ano"), "fk_id_produto_grupo")
+def test_distinct_customers_are_within_five_percent(any_fact):
+    by_group = any_fact.rollup(F.year("data_venda").alias("ano"), "fk_id_produto_grupo")
     exact = by_group.agg(F.count("*"), F.count_distinct("fk_id_cliente")).dropna(subset="ano")
-    estimated = rows_of(estimates.distinct_customers(fact))
+    estimated = rows_of(estimates.distinct_customers(any_fact))
     for estimate, truth in zip(estimated, rows_of(exact.fillna(-1)), strict=True):
         assert estimate[:3] == truth[:3] and is_close(estimate[3], truth[3])
 
 
 def test_rolling_customers_cover_exactly_their_spans(spark):
     rng = random.Random(5)
-    visits = [(rng.randrange(200), date(1969, 6, 1) + timedelta(rng.randrange(900))) for _ in range(400)]
+    first_day = date(1969, 6, 1)
+    visits = [(rng.randrange(200), first_day + timedelta(rng.randrange(900))) for _ in range(400)]
     visits.append((1, date(2052, 1, 1)))
     orders = [(n, customer, 1, str(day)) for n, (customer, day) in enumerate(visits)]
     orders += [(-1, None, 1, "1969-01-01"), (-2, 1, 1, None)]
@@ -72,11 +86,12 @@ def test_rolling_customers_cover_exactly_their_spans(spark):
     ]
 
 
-def test_quantiles_are_order_values_of_nearly_the_right_rank(fact):
+def test_quantiles_are_order_values_of_nearly_the_right_rank(any_fact):
     values = defaultdict(list)
-    for month, value in rows_of(fact.groupBy("ano_mes", "id_venda").sum("valor_liquido").drop("id_venda")):
+    orders = any_fact.groupBy("ano_mes", "id_venda").sum("valor_liquido")
+    for month, value in rows_of(orders.drop("id_venda")):
         values[month].append(value)
-    estimated = rows_of(estimates.order_value_quantiles(fact))
+    estimated = rows_of(estimates.order_value_quantiles(any_fact))
     assert [row[:2] for row in estimated] == [(month, len(v)) for month, v in values.items()]
     for month, count, *quantiles in estimated:
         for share, value in zip(estimates.QUANTILES.values(), quantiles, strict=True):
@@ -89,7 +104,8 @@ def test_the_forecast_beats_a_flat_baseline(fact):
     result = forecast_groups(fact, MIDYEAR).toPandas()
     actual = result.actual_net.astype(float)
     assert (result.forecast_net >= 0).all()
-    assert (result.forecast_net - actual).abs().sum() < 0.8 * (result.baseline_net - actual).abs().sum()
+    baseline_error = (result.baseline_net - actual).abs().sum()
+    assert (result.forecast_net - actual).abs().sum() < 0.8 * baseline_error
 
 
 def test_the_forecast_learns_season_and_growth_from_the_past_alone(spark):
@@ -112,14 +128,16 @@ def area_under_roc(scores, outcomes):
 def test_churn_scores_rank_better_than_recency_and_are_calibrated(fact):
     result = churn_scores(fact, NEW_YEAR).toPandas()
     churned = result.churned
-    assert area_under_roc(result.churn_probability, churned) > area_under_roc(result.recency_days, churned)
+    by_recency = area_under_roc(result.recency_days, churned)
+    assert area_under_roc(result.churn_probability, churned) > by_recency
     assert ((result.churn_probability - churned) ** 2).mean() < 0.9 * churned.var(ddof=0)
 
 
 def test_churn_without_anything_to_learn_from(spark):
     sales = [(1, 1, date(2024, 12, 31), 1), (2, 1, date(2024, 1, 1), 1), (2, 1, NEW_YEAR, 1)]
     sales += [(1, 1, date(2026, 1, 1), 1), (3, 1, NEW_YEAR, 1)]
-    assert rows_of(churn_scores(small_fact(spark, sales), NEW_YEAR)) == [(1, 1, 1, 0.5), (2, 366, 0, 0.5)]
+    scores = churn_scores(small_fact(spark, sales), NEW_YEAR)
+    assert rows_of(scores) == [(1, 1, 1, 0.5), (2, 366, 0, 0.5)]
 
 
 def test_segments_are_tight(fact):
@@ -142,7 +160,8 @@ def test_equal_customers_share_a_segment(spark):
 
 def test_recommendations_hit_more_often_than_the_best_seller_list(source, fact):
     parents = source["skus"].select(F.col("sku").alias("fk_id_produto"), "produto").dropna()
-    bought = fact.where("quantidade_vendida > 0 AND ano_mes < 202601").join(parents, "fk_id_produto")
+    lines = fact.where("quantidade_vendida > 0 AND ano_mes < 202601")
+    bought = lines.join(parents, "fk_id_produto")
     before, after = (
         set(rows_of(bought.where(period).select("fk_id_cliente", "produto").distinct()))
         for period in ("ano_mes < 202501", "ano_mes >= 202501")
@@ -229,3 +248,20 @@ def test_a_cost_is_estimated_from_the_other_skus_alone(spark):
     )
     estimated = [row[-1] for row in rows_of(estimate_costs(source))]
     assert estimated == pytest.approx([8, 50, 20, 20], rel=1e-5)
+
+
+@pytest.mark.parametrize(
+    ("model", "key_columns"),
+    [
+        (forecast.group_sales_forecast, 2),
+        (customers.customer_churn_scores, 1),
+        (customers.customer_segments, 1),
+        (recommendations.product_recommendations, 2),
+        (catalogue.sku_group_prediction, 1),
+        (catalogue.sku_cost_estimate, 1),
+    ],
+)
+def test_models_give_each_key_one_finite_answer_on_odd_rows(spark, odd_folder, model, key_columns):
+    rows = rows_of(model(spark, odd_folder))
+    assert len({row[:key_columns] for row in rows}) == len(rows) > 0
+    assert all(math.isfinite(row[-1]) for row in rows)

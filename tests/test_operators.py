@@ -39,7 +39,8 @@ def skewed_key(rng):
 
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_scan_equals_a_plain_window(spark, rng, group_by):
-    values = [(skewed_key(rng), n, rng.choice([None] * 9 + [rng.randrange(99)])) for n in range(400)]
+    sparse = [rng.choice([None] * 9 + [rng.randrange(99)]) for _ in range(400)]
+    values = [(skewed_key(rng), n, value) for n, value in enumerate(sparse)]
     rows = frame(spark, "key int, n int, value int", rng.sample(values, len(values)))
     value = F.col("value")
     scanned = ordered.scan(
@@ -74,7 +75,7 @@ def test_pages_neither_overlap_nor_leave_a_row_out(spark):
     rows = frame(spark, "name string", [(name,) for name in [None, "b", "a", "b", "B"]])
     order_by = ordered.nulls_last("name")
     assert rows_of(paginate(rows, order_by, 2)) == [
-        *((None, 5, 3), ("B", 1, 1), ("a", 2, 1), ("b", 3, 2), ("b", 4, 2))
+        (None, 5, 3), ("B", 1, 1), ("a", 2, 1), ("b", 3, 2), ("b", 4, 2)
     ]
     assert rows_of(page(rows, order_by, offset=3, size=9)) == [(None, 5), ("b", 4)]
 
@@ -84,7 +85,8 @@ def test_lower_median(spark, rng):
     groups = defaultdict(list)
     for key, value in values:
         groups[key].append(value)
-    medians = ordered.lower_median(frame(spark, "key int, v int", [*values, (1, None)]), ["key"], "v")
+    rows = frame(spark, "key int, value int", [*values, (1, None)])
+    medians = ordered.lower_median(rows, ["key"], "value")
     assert set(rows_of(medians)) == {
         (key, sorted(group)[(len(group) - 1) // 2], len(group)) for key, group in groups.items()
     }
@@ -185,7 +187,8 @@ def test_merging_policies(spark):
 def test_a_label_held_by_most_rows_is_numbered_in_id_order(spark):
     # The names are made up.
     people = [(1, "Rui Lima"), (2, "Eva Lima"), *((n, "") for n in range(3, 200))]
-    rows = pseudonymise(frame(spark, "id int, nome string", people[::-1]), "id", {"nome": "vendedor"})
+    named = frame(spark, "id int, nome string", people[::-1])
+    rows = pseudonymise(named, "id", {"nome": "vendedor"})
     names = ["VENDEDOR Lima", "VENDEDOR Lima #2", "", *(f" #{n}" for n in range(2, 198))]
     assert rows_of(rows) == list(enumerate(names, 1))
 

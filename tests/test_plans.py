@@ -88,8 +88,8 @@ def test_an_order_with_a_third_of_all_lines_is_priced_by_many_tasks(spark, skewe
             {"item": F.lit(1), "sku": F.pmod("value", F.lit(1000)), "qtd": amount, "preco": amount}
         ),
         "pedidos": spark.range(5000).selectExpr(
-            *("id AS pedido", "id AS cliente", "id AS vendedor"),
-            *("timestamp_ntz'2025-01-01' AS data_venda", "CAST(5 AS decimal(12,2)) AS desconto"),
+            "id AS pedido", "id AS cliente", "id AS vendedor",
+            "timestamp_ntz'2025-01-01' AS data_venda", "CAST(5 AS decimal(12,2)) AS desconto",
         ),
         "skus": spark.range(1000).selectExpr("id AS sku", "id AS grupo"),
     }

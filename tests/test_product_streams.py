@@ -1,4 +1,4 @@
-"""Product topics: decoding, upserts, documents and alerts. Messages, broken ones too, are made up."""
+"""Product topics: decoding, upserts, documents, alerts. Messages, broken or not, are made up."""
 
 import json
 from collections import Counter, defaultdict
@@ -14,6 +14,7 @@ from starloom.sources.brokers import FolderBroker
 from starloom.sources.operational import FolderSource
 from starloom.streaming import alerts, documents, products, runner, topics
 from starloom.streaming.evolution import EvolvingTable
+from tests.odd_tables import write_odd_tables
 from tests.support import (
     add_file,
     frame,
@@ -52,7 +53,8 @@ def test_each_unfit_record_gets_the_first_reason_that_applies(spark):
         ("7", '{"CODIGO": 1, "codigo": null}', None),
         ('{"codigo": 7}', "{}", None),
         (None, '{"codigo": "x", "codigo": 7}', None),
-        *((None, text, "bad_json") for text in ("", "null", "[{}]", "{'codigo': 7}", '{"codigo": 7')),
+        *((None, text, "bad_json") for text in ("", "null", "[{}]")),
+        *((None, text, "bad_json") for text in ("{'codigo': 7}", '{"codigo": 7')),
         *((key, '{"custo": true}', "no_key") for key in (None, "sem chave", '{"id": 7}', " 7")),
         *(("7", f'{{"codigo": {n}}}', "bad_field") for n in ("-7", "7.0", '" 7"', "1" * 19)),
         *(("7", f'{{"custo": {n}}}', "bad_field") for n in ('"1,5"', '""', "1e6", "[1]")),
@@ -70,7 +72,8 @@ def test_each_unfit_record_gets_the_first_reason_that_applies(spark):
 def test_the_highest_version_wins_across_batches_stops_and_replays(broker, warehouse, send):
     send(version(0, 10, 5), version(3, 20, 7), record(5, "{bad"))
     products.upsert_products(broker, warehouse)
-    send(version(1, 20, 6), version(7, 15, 4), record(4, None, "1"), record(5, "{bad"), record(6, {}))
+    send(version(1, 20, 6), version(7, 15, 4), record(4, None, "1"))
+    send(record(5, "{bad"), record(6, {}))
     with stopped_before_publishing(PRODUCTS.name):
         products.upsert_products(broker, warehouse)
     for from_beginning in (False, True):
@@ -80,8 +83,9 @@ def test_the_highest_version_wins_across_batches_stops_and_replays(broker, wareh
         assert rows_of(rejects) == [("{bad", "bad_json"), ("{}", "no_key")]
 
 
-def test_published_messages_give_the_catalogue_back_exactly(spark):
-    folder = sample_folder("sf0.01")
+@pytest.mark.parametrize("odd", [False, True])
+def test_published_messages_give_the_catalogue_back_exactly(spark, tmp_path, odd):
+    folder = write_odd_tables(tmp_path) if odd else sample_folder("sf0.01")
     published = products.product_topic_publish(spark, folder)
     expected = rows_of(catalogue(FolderSource(spark, folder)))
     assert rows_of(published.drop("msg_key", "msg_value")) == expected
