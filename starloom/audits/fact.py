@@ -1,6 +1,7 @@
 """Checks of what enters the sales fact, and of what does not."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from starloom.plans.fact import (
     priced_lines,
     sales_fact,
 )
-from starloom.plans.star import CLOSING_DAY
+from starloom.plans.star import CLOSING_DAY, PlannedStar, Star
 from starloom.sources.operational import FolderSource, Source
+from starloom.warehouse.star import FACT, FOREIGN_KEYS
 
 HALF_CENT = Decimal("0.005")
 
@@ -92,6 +94,29 @@ def line_outcomes(source: Source) -> DataFrame:
     )
 
 
+def dimension_gaps(star: Star) -> DataFrame:
+    """Each key that the fact uses but its dimension lacks, with the sales that show no name for it.
+
+    Loads let such lines through, so this is the list of master data to repair.
+    """
+    keys = F.map_from_arrays(F.lit(list(FOREIGN_KEYS)), F.array(*FOREIGN_KEYS))
+    used = (
+        star[FACT]
+        .select(F.explode(keys).alias("foreign_key", "id"), "valor_liquido", "data_venda")
+        .groupBy("foreign_key", "id")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("valor_liquido").alias("net"),
+            F.max("data_venda").alias("last_sale"),
+        )
+    )
+    known = (
+        star[spec].select(F.lit(foreign_key), *spec.sort_by).toDF("foreign_key", "id")
+        for foreign_key, spec in FOREIGN_KEYS.items()
+    )
+    return used.join(reduce(DataFrame.union, known), ["foreign_key", "id"], "left_anti")
+
+
 def fact_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`missing_values` of the closing year, over a folder of source tables."""
     return missing_values(FolderSource(spark, data_dir), CLOSING_DAY.year)
@@ -111,3 +136,8 @@ def discount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`line_outcomes` over a folder of source tables."""
     return line_outcomes(FolderSource(spark, data_dir))
+
+
+def fact_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`dimension_gaps` over a folder of source tables."""
+    return dimension_gaps(PlannedStar.of_folder(spark, data_dir))

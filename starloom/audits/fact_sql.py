@@ -1,5 +1,6 @@
 """The checks of the fact in DuckDB SQL."""
 
+from starloom.plans.dimensions_sql import CALENDAR, PRODUCTS
 from starloom.plans.fact_sql import FACT
 
 MISSING_VALUES = f"""
@@ -62,3 +63,18 @@ SELECT coalesce(year(data_venda), 0)::INT AS ano, outcome, count(*) AS line_coun
        count(DISTINCT pedido) AS order_count, coalesce(sum(gross), 0) AS gross
 FROM outcomes GROUP BY 1, 2
 """
+
+DIMENSION_GAPS = f"WITH {FACT}, {PRODUCTS}, {CALENDAR}" + " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS foreign_key, {key} AS id, count(*) AS line_count,
+           sum(valor_liquido)::DECIMAL(28,4) AS net, max(data_venda) AS last_sale
+    FROM fact WHERE {key} NOT IN (SELECT d.{parent_key} FROM {parent} d) GROUP BY {key}
+    """
+    for key, parent, parent_key in (
+        ("fk_id_cliente", "cliente", "id_cliente"),
+        ("fk_id_vendedor", "funcionario", "id_funcionario"),
+        ("fk_id_produto", "products", "id"),
+        ("fk_id_produto_grupo", "grupos", "grupo"),
+        ("fk_tempo_id", "calendar", "tempo_id"),
+    )
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import shop_time
 from starloom.functions.json_objects import all_members, member_type
 from starloom.operators.cleaning import clean_text
 from starloom.operators.merging import compare_by_key
@@ -69,6 +70,25 @@ def broken_chains(log: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(log: DataFrame) -> DataFrame:
+    """Per table and shop day of commit, how long changes took to reach the broker.
+
+    It shows what a stream's allowed delay would cost in late lines before that delay is chosen.
+    """
+    lag = F.unix_micros("arrival_time") - F.unix_micros("commit_time")
+    second, limits = 10**6, {"over_a_minute": 60, "over_an_hour": 3600, "over_a_day": 86400}
+    return (
+        log.select("lsn", "tabela", "commit_time", "arrival_time")
+        .distinct()
+        .groupBy("tabela", F.to_date(shop_time(F.col("commit_time"))).alias("commit_date"))
+        .agg(
+            F.count("*").alias("changes"),
+            *(F.count_if(lag > limit * second).alias(name) for name, limit in limits.items()),
+            (F.max(lag) / second).alias("longest_seconds"),
+        )
+    )
+
+
 def product_drift(loaded: DataFrame, streamed: DataFrame) -> DataFrame:
     """The products on which the loaded and the streamed dimension differ, outer spaces aside."""
     status = (
@@ -104,6 +124,11 @@ def cdc_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_chains(FolderSource(spark, data_dir)["vendas_cdc"])
 
 
+def cdc_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`arrival_lag` over a folder of source tables."""
+    return arrival_lag(FolderSource(spark, data_dir)["vendas_cdc"])
+
+
 def dim_product_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`product_drift` over a folder of source tables."""
     source = FolderSource(spark, data_dir)

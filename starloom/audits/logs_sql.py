@@ -42,6 +42,16 @@ FROM changes WINDOW chain AS (PARTITION BY tabela, pedido, item ORDER BY lsn)
 QUALIFY problem IS NOT NULL
 """
 
+ARRIVAL_LAG = f"""
+WITH {CHANGES}
+SELECT tabela, timezone('America/Sao_Paulo', commit_time)::DATE AS commit_date, count(*) AS changes,
+       count(*) FILTER (seconds > 60) AS over_a_minute,
+       count(*) FILTER (seconds > 3600) AS over_an_hour,
+       count(*) FILTER (seconds > 86400) AS over_a_day, max(seconds) AS longest_seconds
+FROM (SELECT *, (epoch_us(arrival_time) - epoch_us(commit_time)) / 1e6 AS seconds FROM changes)
+GROUP BY 1, 2
+"""
+
 PRODUCT_DRIFT = f"""
 WITH {PRODUCTS}, {VERSIONED_PRODUCTS}
 SELECT id,

@@ -43,12 +43,14 @@ ANALYSES: dict[str, Callable[[Site], DataFrame]] = {
     "key-ranges": lambda s: fact.key_ranges(s.source),
     "unbalanced-discounts": lambda s: fact.unbalanced_discounts(s.star[FACT], s.source["pedidos"]),
     "line-outcomes": lambda s: fact.line_outcomes(s.source),
+    "dimension-gaps": lambda s: fact.dimension_gaps(s.star),
     "orphan-keys": lambda s: sources.orphan_keys(s.source),
     "duplicate-keys": lambda s: sources.duplicate_keys(s.source),
     "price-outliers": lambda s: sources.price_outliers(s.source),
     "partition-health": lambda s: logs.partition_health(s.broker.read()),
     "field-profile": lambda s: logs.field_profile(s.broker.read()),
     "broken-chains": lambda s: logs.broken_chains(s.changes()),
+    "arrival-lag": lambda s: logs.arrival_lag(s.changes()),
     "product-drift": lambda s: logs.product_drift(s.star[PRODUCTS], _streamed_products(s)),
     "label-collisions": lambda s: collision_report(employees(s.source), "nome", list(METHODS)),
     "product-history": lambda s: history.product_history(s.broker.read(VERSIONED_PRODUCTS.topic)),

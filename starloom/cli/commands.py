@@ -19,7 +19,7 @@ from starloom.plans.messages import VERSIONED_PRODUCTS, ProductFeed
 from starloom.settings import Site
 from starloom.streaming import alerts, dashboard, documents, orders, products, topics, totals
 from starloom.streaming.evolution import EvolvingTable
-from starloom.streaming.fact import FactMaintainer
+from starloom.streaming.fact import FOLD_EVERY, FactMaintainer
 from starloom.streaming.replicas import Replica
 from starloom.warehouse import star
 from starloom.warehouse.files import write_folder
@@ -290,7 +290,7 @@ def _replicate(site: Site, table: str, every: str | None) -> None:
     Replica(site.warehouse, _LOGGED[table]).follow(site.source, site.change_stream(), every=every)
 
 
-@_command("maintain-fact", _arg("--fold-every", type=int, default=100, help="batches"), _EVERY)
+@_command("maintain-fact", _arg("--fold-every", type=int, default=FOLD_EVERY), _EVERY)
 def _maintain_fact(site: Site, fold_every: int, every: str | None) -> None:
     """Keep the sales fact, and both replicas, current from the change log."""
     maintainer = FactMaintainer(site.source, site.warehouse, fold_every)
@@ -357,6 +357,6 @@ def _compact(site: Site, table: str) -> None:
 
 @_command("list-unused", _arg("table"))
 def _list_unused(site: Site, table: str) -> None:
-    """Print the folders that a table no longer uses, for a retention job to remove."""
+    """Print the paths that a table no longer uses, for a retention job to remove."""
     for path in site.warehouse.unused_paths(table):
         print(path)

@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from starloom.functions.binding import let
+
+# Names for the wrapper that the text is parsed in, chosen so that no message uses them.
 _ENVELOPE = "_envelope_5be1c0de"
 _CORRUPT = "_corrupt_5be1c0de"
 _STRICT = {
@@ -85,7 +88,7 @@ def _parse_object(text: Column, shape: DataType) -> Column:
         whole = parsed[_CORRUPT].isNull() & parsed[f"{_ENVELOPE}_end"].isNotNull()
         return F.when(whole & (F.size(parsed[_ENVELOPE]) == 2), F.get(parsed[_ENVELOPE], 0))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
+    return let(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
 def _last_of_repeats(fields: Column) -> Column:
@@ -98,4 +101,4 @@ def _last_of_repeats(fields: Column) -> Column:
         repeats = F.size(distinct) < F.size(parsed)
         return F.when(repeats, F.map_from_arrays(distinct, last)).otherwise(parsed)
 
-    return F.transform(F.array(fields), resolve)[0]
+    return let(fields, resolve)

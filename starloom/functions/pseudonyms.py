@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.binding import let
 from starloom.functions.text import strip, words
 
 log = logging.getLogger(__name__)
@@ -24,17 +25,25 @@ def _hashed(name: Column) -> Column:
 
 def _masked(name: Column) -> Column:
     """``João`` becomes ``J**o``, and ``Ana Maria de Sá`` becomes ``A*** Maria d*** S***``."""
-    parts, length = words(name), F.length(name)
-    stars = F.repeat(F.lit("*"), F.greatest(length - 2, F.lit(1)))
-    ending = F.when(length > 2, F.substring(name, -1, 1))
+    return let(
+        words(name),
+        lambda parts: F.when(F.size(parts) > 1, _masked_words(parts)).otherwise(_masked_word(name)),
+    )
+
+
+def _masked_word(word: Column) -> Column:
+    stars = F.repeat(F.lit("*"), F.greatest(F.length(word) - 2, F.lit(1)))
+    ending = F.when(F.length(word) > 2, F.substring(word, -1, 1))
+    return F.concat_ws("", F.substring(word, 1, 1), stars, ending)
+
+
+def _masked_words(parts: Column) -> Column:
     middle = F.transform(
         F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))),
         lambda word: F.when(F.length(word) > 3, word).otherwise(_initial(word, "***")),
     )
-    first, last = _initial(name, "***"), _initial(F.element_at(parts, -1), "***")
-    return F.when(F.size(parts) > 1, F.concat_ws(" ", first, middle, last)).otherwise(
-        F.concat_ws("", F.substring(name, 1, 1), stars, ending)
-    )
+    first, last = (_initial(F.try_element_at(parts, F.lit(end)), "***") for end in (1, -1))
+    return F.concat_ws(" ", first, middle, last)
 
 
 def _initials(name: Column) -> Column:
@@ -89,5 +98,5 @@ def pseudonym(name: Column, method: str) -> Column:
     """The label of a name. Null and blank names stay as they are; unknown methods hash."""
     if method not in METHODS:
         log.warning("unknown pseudonym method %r; hashing instead", method)
-    stripped = strip(name)
-    return F.when(stripped != "", METHODS.get(method, _hashed)(stripped)).otherwise(name)
+    label = METHODS.get(method, _hashed)
+    return let(strip(name), lambda bare: F.when(bare != "", label(bare)).otherwise(name))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space plus the separators U+001C to U+001F. Zero-width spaces are not among them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_WHITE_SPACE_RUN = f"[{WHITE_SPACE}]+"
 
 
 def strip(text: Column) -> Column:
@@ -18,14 +17,14 @@ def clean(text: Column) -> Column:
     return F.coalesce(strip(text), F.lit(""))
 
 
-def words(stripped: Column) -> Column:
-    """Split stripped text at runs of white space."""
-    return F.split(stripped, _WHITE_SPACE_RUN)
+def words(text: Column) -> Column:
+    """The pieces between runs of white space. Unlike ``split``, this compiles its pattern once."""
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
 def match_name(stripped: Column) -> Column:
     """A stripped name in the form used for comparing: lower case, single spaces, accents kept."""
-    return F.regexp_replace(F.lower(stripped), _WHITE_SPACE_RUN, " ")
+    return F.regexp_replace(F.lower(stripped), f"[{WHITE_SPACE}]+", " ")
 
 
 def tax_number(tax_id: Column) -> Column:

@@ -14,18 +14,15 @@ from starloom.plans.star import CLOSING_DAY, PlannedStar, Star
 from starloom.runtime import scratch_folder
 from starloom.sources.operational import FolderSource
 from starloom.warehouse.files import write_folder
-from starloom.warehouse.star import CALENDAR, CUSTOMERS, FACT, PRODUCT_GROUPS, PRODUCTS, SALESPEOPLE
+from starloom.warehouse.star import FACT, FOREIGN_KEYS
 
-# For each foreign key of the fact: its dimension, and the columns taken from it under flat names.
+# For each foreign key of the fact, the columns taken from its dimension and their flat names.
 _LOOKUPS = {
-    "fk_id_cliente": (CUSTOMERS, {"razao_social": "customer_name"}),
-    "fk_id_vendedor": (SALESPEOPLE, {"nome": "salesperson_name"}),
-    "fk_id_produto": (PRODUCTS, {"descricao": "product_name", "unidade": "unit"}),
-    "fk_id_produto_grupo": (PRODUCT_GROUPS, {"descricao": "group_name"}),
-    "fk_tempo_id": (
-        CALENDAR,
-        {name: name for name in ("mes_nome", "dia_semana_nome", "eh_final_semana")},
-    ),
+    "fk_id_cliente": {"razao_social": "customer_name"},
+    "fk_id_vendedor": {"nome": "salesperson_name"},
+    "fk_id_produto": {"descricao": "product_name", "unidade": "unit"},
+    "fk_id_produto_grupo": {"descricao": "group_name"},
+    "fk_tempo_id": {name: name for name in ("mes_nome", "dia_semana_nome", "eh_final_semana")},
 }
 
 
@@ -39,7 +36,8 @@ def export_flat_sales(star: Star, folder: str) -> DataFrame:
         "quantidade_vendida", "valor_desconto", "valor_liquido", "ano_mes",
         *_LOOKUPS,
     )
-    for foreign_key, (spec, names) in _LOOKUPS.items():
+    for foreign_key, names in _LOOKUPS.items():
+        spec = FOREIGN_KEYS[foreign_key]
         dimension = star[spec].select(*spec.sort_by, *names).toDF(foreign_key, *names.values())
         flat = lookup(flat, dimension, [foreign_key]).drop(foreign_key)
     return write_folder(flat.hint("rebalance", "ano_mes"), folder, partition_by=["ano_mes"])

@@ -62,7 +62,7 @@ class FactLoader:
     """Loads years of order lines into the fact, and what cannot be loaded into the quarantine.
 
     A load is written, counted and only then published, all its years at once, so one that stops
-    early changes nothing and can be run again. Given a ``run_id``, it happens at most once.
+    early leaves the fact as it was and can be run again. Under one ``run_id`` it happens once.
     """
 
     source: Source

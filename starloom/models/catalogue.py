@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.binding import let
 from starloom.operators.ordered import lower_median
 from starloom.operators.skew import lookup
 from starloom.plans import dimensions
@@ -37,7 +38,7 @@ def predict_groups(source: Source) -> DataFrame:
         skus.join(described, "sku").withColumn("fold", F.pmod(F.xxhash64("produto"), F.lit(FOLDS)))
     )
     cues = skus.withColumn("cue", F.explode("cues")).drop("cues")
-    votes = lookup(cues, _rules(cues.dropna(subset=["known_group"])), ["cue", "fold"])
+    votes = lookup(cues, _rules(skus.dropna(subset=["known_group"])), ["cue", "fold"])
     best = votes.groupBy("sku", "produto", "known_group").agg(F.max("rule").alias("rule"))
     predicted = F.coalesce("rule.known_group", _another_products_group(skus))
     return best.select("sku", "known_group", predicted.alias("predicted_group"))
@@ -57,14 +58,24 @@ def _cues() -> Column:
         return F.concat(words, *pairs)
 
     unit = F.concat(F.lit("unit: "), F.lower("unidade"))
-    return F.array_union(F.transform(F.array(words), cues_of)[0], F.array(unit, F.lit("")))
+    return F.array_union(let(words, cues_of), F.array(unit, F.lit("")))
 
 
 def _rules(labelled: DataFrame) -> DataFrame:
-    """Per cue and fold: the commonest group among the other folds' products, and how sure it is."""
-    seen = labelled.select("cue", "known_group", "produto", "fold").distinct()
-    outside = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
-    counts = seen.groupBy("cue", "known_group").agg(outside.alias("outside"))
+    """Per cue and fold: the commonest group among the other folds' products, and how sure it is.
+
+    A product's SKUs share one vote, so a product with many sizes does not outvote the rest.
+    """
+    siblings = labelled.groupBy("produto").count()
+    vote = (1 / F.col("count")).cast("decimal(8,7)")
+    outside = F.array(*(F.sum(F.when(F.col("fold") != n, F.col("vote"))) for n in range(FOLDS)))
+    counts = (
+        lookup(labelled, siblings, ["produto"])
+        .withColumn("vote", vote)
+        .withColumn("cue", F.explode("cues"))
+        .groupBy("cue", "known_group")
+        .agg(outside.alias("outside"))
+    )
     commonest = F.max(F.struct("products", "known_group"))
     confidence = commonest["products"] / (F.sum("products") + DOUBT)
     rule = F.struct(confidence.alias("confidence"), commonest["known_group"].alias("known_group"))

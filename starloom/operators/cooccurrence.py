@@ -29,8 +29,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE) -> Da
     held_back = checkpoint(held_back.select("basket", "item"))
     listed = small.unionByName(large.join(held_back, ["basket", "item"], "left_anti"))
     found = _pairs_by_tile(listed, tile).groupBy("a", "b").agg(F.count("*").alias("listed"))
-    counted = _with_held_back(found, held_back, large)
-    return counted.where(F.col("baskets") >= min_baskets)
+    return _with_held_back(found, held_back, large, min_baskets)
 
 
 def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
@@ -59,15 +58,20 @@ def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def _with_held_back(found: DataFrame, held_back: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to each pair's count the baskets that hold both items but that either held back."""
+def _with_held_back(
+    found: DataFrame, held_back: DataFrame, large: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The pairs that are frequent once the shared baskets that either item held back count too."""
     held = held_back.groupBy("item").agg(F.collect_list("basket"))
     for end in ("a", "b"):
         found = lookup(found, held.toDF(end, f"held_{end}"), [end])
-    either = F.coalesce(F.array_union("held_a", "held_b"), "held_a", "held_b")
-    probes = found.select("a", "b", "listed", F.explode_outer(either).alias("basket"))
+    # Null if one of the items holds nothing back, for then it is in no large basket at all.
+    either = F.array_union("held_a", "held_b")
+    hopeful = found.where(F.col("listed") + F.zeroifnull(F.array_size(either)) >= min_baskets)
+    probes = hopeful.select("a", "b", "listed", F.explode_outer(either).alias("basket"))
     for end in ("a", "b"):
         contents = large.select("basket", F.col("item").alias(end), F.lit(True).alias(f"has_{end}"))
         probes = lookup(probes, contents, ["basket", end])
     baskets = F.max("listed") + F.count_if(F.col("has_a") & F.col("has_b"))
-    return probes.groupBy("a", "b").agg(baskets.alias("baskets"))
+    counted = probes.groupBy("a", "b").agg(baskets.alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import shuffle_partitions
+from starloom.runtime import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS = 10_000
+BROADCAST_BYTES = 32 * 2**20
 _PROBE_HITS = 50
 _BLOCK = 10_000
 
@@ -37,6 +38,17 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def key_set(keys: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The distinct keys, computed once and marked for broadcast if they measure small enough.
+
+    Spark learns the size of a derived table only while it already shuffles the other side of the
+    join. Measuring first spares that shuffle where a few keys are looked for in a very large table.
+    """
+    distinct = checkpoint(keys.distinct())
+    (size,) = distinct.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(distinct) if (size or 0) <= max_broadcast_bytes else distinct
+
+
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row for ``name`` from 1 to ``last``, sharing long runs between tasks."""
     starts = F.sequence(F.lit(1), last, F.lit(_BLOCK))

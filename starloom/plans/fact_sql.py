@@ -7,7 +7,7 @@ FACT_COLUMNS = """
 
 # Takes the names of the order and line tables. DuckDB divides decimals as doubles, so the shares
 # use integers: g and t are line and order gross in units of 1e-8, and d is the discount in cents.
-# A gross over 3,000,000 is quarantined whatever its net, so it is clipped to fit 128 bits.
+# A gross or share over 3,000,000 is quarantined whatever the net, so both are clipped to fit.
 FACT_FROM_TABLES = """
 joined AS (
     SELECT *, qtd::DECIMAL(19,4) * preco::DECIMAL(19,4) AS gross,
@@ -25,7 +25,8 @@ joined AS (
     SELECT *, pedido AS id_venda, item AS numero_item, cliente AS fk_id_cliente,
            vendedor AS fk_id_vendedor, sku AS fk_id_produto, grupo AS fk_id_produto_grupo,
            strftime(data_venda, '%Y%m%d')::BIGINT AS fk_tempo_id,
-           sign(g) * least(abs(g), 300000000000000) * denominator - discount * 1000000 AS net,
+           sign(g) * least(abs(g), 300000000000000) * denominator
+               - sign(discount) * least(abs(discount), 300000000 * denominator) * 1000000 AS net,
            sign(discount) * ((2 * abs(discount) + denominator) // (2 * denominator))
                AS discount_cents,
            sign(net) * ((2 * abs(net) + denominator * 1000000) // (denominator * 2000000))

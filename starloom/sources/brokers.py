@@ -106,7 +106,9 @@ class KafkaBroker:
 
     def _subscription(self, topic: str | None) -> dict[str, str]:
         topics = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
-        return {"startingOffsets": "earliest", **topics, **self._connection()}
+        # The second default shares a hot topic partition between tasks.
+        defaults = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+        return {**defaults, **topics, **self._connection()}
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

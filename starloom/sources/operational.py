@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.runtime import checkpoint
@@ -24,7 +23,8 @@ class Source(Protocol):
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Pick the declared columns by name and cast them. A missing column is an error."""
     fields = StructType.fromDDL(schema)
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    return rows.selectExpr(*casts)
 
 
 def stream_files(

@@ -59,7 +59,8 @@ def watch_costs(
     alerts, current = warehouse.create(ALERTS), warehouse.create(CURRENT_COSTS)
 
     def handle(batch: Batch) -> None:
-        priced = accepted_products(batch.rows, VERSIONED_PRODUCTS).where(F.col("custo") > 0)
+        accepted = accepted_products(batch.spread_rows(), VERSIONED_PRODUCTS)
+        priced = accepted.where(F.col("custo") > 0)
         before = batch.earlier_rows(current)
         with cached(priced.select(*before.columns).distinct()) as costs:
             concurrently(

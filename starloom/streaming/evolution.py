@@ -174,11 +174,14 @@ def _typed_rows(documents: DataFrame, columns: Sequence[EvolvingColumn]) -> Data
     unmapped = F.map_filter("members", lambda name, member: member.isNotNull() & ~name.isin(fields))
     values = {"unmapped_document": F.when(F.size(unmapped) > 0, F.col("msg_value"))}
     for column in columns:
-        member = F.col("members")[column.field]
-        is_nested = member_type(member).isin("array", "object")
-        text = F.when(is_nested, F.col("texts")[column.field]).otherwise(member_text(member))
         *outgrown, (name, data_type) = column.stored_columns().items()
         values |= {old: F.lit(None).cast(old_type) for old, old_type in outgrown}
-        values[name] = text.cast(data_type)
-    with_texts = with_columns_once(documents, texts=field_texts(F.col("msg_value")))
-    return with_texts.withColumns(values).drop("members", "texts", "msg_value")
+        values[name] = F.col("texts")[column.field].cast(data_type)
+    texts = F.map_zip_with("members", field_texts(F.col("msg_value")), _stored_text)
+    typed = with_columns_once(documents, texts=texts).withColumns(values)
+    return typed.drop("members", "texts", "msg_value")
+
+
+def _stored_text(_: Column, member: Column, as_json: Column) -> Column:
+    is_nested = member_type(member).isin("array", "object")
+    return F.when(is_nested, as_json).otherwise(member_text(member))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.audit import stamp
 from starloom.jobs.fact import FactLoader
-from starloom.operators.skew import lookup
+from starloom.operators.skew import key_set, lookup
 from starloom.plans.changes import ORDER_LINES, ORDERS
 from starloom.plans.fact import loadable, priced_lines, quarantined
 from starloom.runtime import checkpoint, concurrently
@@ -21,6 +21,8 @@ from starloom.streaming.runner import Batch, consume
 from starloom.warehouse.star import FACT, FACT_KEYS, QUARANTINE
 from starloom.warehouse.table import Staged, TableSpec, Warehouse
 
+FOLD_EVERY = 100
+
 
 def _latest_revisions(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("id_venda").agg(F.max("revision").alias("revision"))
@@ -31,7 +33,7 @@ def _latest_revisions(rows: DataFrame) -> DataFrame:
 REVISIONS = TableSpec(
     "fato_vendas_revisoes",
     f"{FACT_KEYS}, quantidade_vendida decimal(10,4), valor_unitario decimal(10,4), "
-    "valor_desconto decimal(38,2), valor_liquido decimal(38,2), data_venda timestamp_ntz, "
+    "valor_desconto decimal(18,2), valor_liquido decimal(18,2), data_venda timestamp_ntz, "
     "ano_mes int, reason string, revision bigint",
     merge=_latest_revisions,
 )
@@ -40,7 +42,7 @@ REVISIONS = TableSpec(
 class FactMaintainer:
     """Applies order and line changes to the fact and its quarantine, as their only writer."""
 
-    def __init__(self, source: Source, warehouse: Warehouse, fold_every: int = 100):
+    def __init__(self, source: Source, warehouse: Warehouse, fold_every: int = FOLD_EVERY):
         self.source, self.warehouse, self.fold_every = source, warehouse, fold_every
         self.orders, self.lines = Replica(warehouse, ORDERS), Replica(warehouse, ORDER_LINES)
         self.fact, self.quarantine = warehouse.create(FACT), warehouse.create(QUARANTINE)
@@ -48,18 +50,19 @@ class FactMaintainer:
 
     def seed(self) -> None:
         """Copy the source and load its years into the fact, as far as that was not done before."""
+        if self.revisions.notes.get("seeded"):
+            return
         concurrently(
             self.warehouse.spark,
             FactLoader(self.source, self.warehouse).backfill,
             lambda: self.orders.seed(self.source),
             lambda: self.lines.seed(self.source),
         )
+        self.revisions.append(Staged(), {"seeded": True})
 
     def follow(self, log: DataFrame, *, every: str | None = None) -> None:
         """Apply the stream of changes, folding after ``fold_every`` batches and when it ends."""
-        if not self.revisions.notes.get("seeded"):
-            self.seed()
-            self.revisions.append(Staged(), {"seeded": True})
+        self.seed()
         consume(log, self.warehouse, FACT.name, self.apply, every=every)
         self.fold()
 
@@ -68,7 +71,7 @@ class FactMaintainer:
         changed = ORDERS.usable(batch.rows).union(ORDER_LINES.usable(batch.rows))
         touched, *_ = concurrently(
             self.warehouse.spark,
-            lambda: checkpoint(changed.select("pedido").distinct()),
+            lambda: key_set(changed.select("pedido")),
             lambda: self.orders.apply(batch),
             lambda: self.lines.apply(batch),
         )

@@ -63,7 +63,7 @@ def upsert_products(
     fit = F.col("reason").isNull()
 
     def handle(batch: Batch) -> None:
-        with cached(decode_products(batch.rows, feed)) as decoded:
+        with cached(decode_products(batch.spread_rows(), feed)) as decoded:
             concurrently(
                 warehouse.spark,
                 lambda: batch.append(products, decoded.where(fit)),

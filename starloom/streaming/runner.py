@@ -33,6 +33,12 @@ class Batch:
     stream_id: str
     number: int
 
+    def spread_rows(self) -> DataFrame:
+        """The rows over all cores, for costly per-row work on a topic with few partitions."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        is_narrow = self.rows.rdd.getNumPartitions() < cores
+        return self.rows.repartition(cores) if is_narrow else self.rows
+
     def is_in(self, table: Table) -> bool:
         """Whether the table has already taken this batch."""
         return table.notes.get(self.stream_id, {}).get("batch") == self.number

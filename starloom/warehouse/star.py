@@ -78,5 +78,13 @@ CALENDAR = TableSpec(
     sort_by=("tempo_id",),
 )
 
+# The dimension that each of the fact's foreign keys points at. Its id is its sort key.
+FOREIGN_KEYS = {
+    "fk_id_cliente": CUSTOMERS,
+    "fk_id_vendedor": SALESPEOPLE,
+    "fk_id_produto": PRODUCTS,
+    "fk_id_produto_grupo": PRODUCT_GROUPS,
+    "fk_tempo_id": CALENDAR,
+}
 APPEND_ONLY_DIMENSIONS = (CUSTOMERS, SUPPLIERS, SALESPEOPLE)
 STAR_TABLES = (CALENDAR, CUSTOMERS, SUPPLIERS, PRODUCTS, PRODUCT_GROUPS, SALESPEOPLE, FACT)

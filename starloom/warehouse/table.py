@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.ordered import sort_by_range
-from starloom.operators.skew import lookup
+from starloom.operators.skew import key_set, lookup
 from starloom.runtime import literal_frame, scratch_folder
 from starloom.sources.operational import conform
 from starloom.warehouse.files import VersionedDocument, matching_names
@@ -142,13 +142,11 @@ class Table:
         Only partitions that lose a row are written again.
         """
         staged, rewritten = self.stage(rows), self.folders()
-        keys = (self.read_folders(staged.folders) if removing is None else removing).select(*key)
-        if rewritten and self.spec.partition_by:
-            leaving = lookup(self.read(), keys.distinct(), key, "left_semi")
-            partitions = leaving.select(self.spec.partition_by).distinct().collect()
-            rewritten = self.folders([value for (value,) in partitions])
         if rewritten:
-            staying = lookup(self.read_folders(rewritten), keys.distinct(), key, "left_anti")
+            keyed = self.read_folders(staged.folders) if removing is None else removing
+            keys = key_set(keyed.select(*key))
+            rewritten = self._folders_holding(keys)
+            staying = lookup(self.read_folders(rewritten), keys, key, "left_anti")
             staged = Staged([*self.stage(staying).folders, *staged.folders])
         self._publish(staged, rewritten, notes)
 
@@ -160,6 +158,13 @@ class Table:
         if scattered:
             self._publish(self.stage(self.read_folders(scattered)), scattered)
 
+    def _folders_holding(self, keys: DataFrame) -> list[str]:
+        if not self.spec.partition_by:
+            return self.folders()
+        holding = lookup(self.read(), keys, keys.columns, "left_semi")
+        partitions = holding.select(self.spec.partition_by).distinct().collect()
+        return self.folders([value for (value,) in partitions])
+
     def _publish(
         self, added: Staged, dropped: Collection[str] = (), notes: Mapping | None = None
     ) -> None:
@@ -199,11 +204,16 @@ class Warehouse:
         return self.table(spec).read()
 
     def unused_paths(self, name: str) -> list[str]:
-        """A table's replaced and abandoned folders, which may be removed while no job runs."""
+        """A table's replaced folders and old manifests, which may be removed while no job runs."""
         data, live = f"{self.root}/{name}/data", set(self.table(TableSpec(name, "")).folders())
         unused = []
         for write in set(matching_names(self.spark, f"{data}/write=*")) - live:
             partitions = matching_names(self.spark, f"{data}/{write}/*=*")
             parts = {f"{write}/{partition}" for partition in partitions}
             unused += parts - live if parts & live else [write]
-        return [f"{data}/{folder}" for folder in sorted(unused)]
+        manifests = f"{self.root}/{name}/manifest"
+        outdated = matching_names(self.spark, f"{manifests}/*.json")[:-1]
+        return [
+            *(f"{data}/{folder}" for folder in sorted(unused)),
+            *(f"{manifests}/{file}" for file in outdated),
+        ]

@@ -40,8 +40,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     def with_copies(rows):
         return [*rows, *rng.choices(rows, k=len(rows) // 5)]
 
-    def master(*pools):
-        return with_copies([(rng.choice(IDS), *maybe(*pools)) for _ in range(25)])
+    def master(*pools, rows=25):
+        return with_copies([(rng.choice(IDS), *maybe(*pools)) for _ in range(rows)])
 
     def header():
         return maybe(IDS, IDS, SALE_TIMES, DISCOUNTS)
@@ -85,7 +85,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         cores=master(TEXTS),
         unidades=master(TEXTS),
         grupos=master(TEXTS),
-        cliente=master(TAX_IDS, TEXTS, TEXTS)
+        cliente=master(TAX_IDS, TEXTS, TEXTS, rows=100)
         + [(100 + n, *maybe(TAX_IDS, TEXTS), text) for n, text in enumerate(TEXTS)],
         fornecedores=master(TAX_IDS, TEXTS, TEXTS, TEXTS),
         funcionario=master(TEXTS) + list(enumerate(TEXTS, 100)),

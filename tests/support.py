@@ -67,7 +67,7 @@ def results_ahead(
     """
     tests = (test for test in request.session.items if test.module is request.module)
     queries = dict.fromkeys(t.callspec.params["query"] for t in tests if "query" in t.fixturenames)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {q: pool.submit(lambda q=q: q(spark, folder).toArrow()) for q in queries}
     finally:

@@ -120,12 +120,14 @@ STATEMENTS = {
     fact_audits.fact_key_range_check: fact_audits_sql.KEY_RANGES,
     fact_audits.discount_reconciliation: fact_audits_sql.UNBALANCED_DISCOUNTS,
     fact_audits.source_to_fact_reconciliation: fact_audits_sql.LINE_OUTCOMES,
+    fact_audits.fact_dimension_gaps: fact_audits_sql.DIMENSION_GAPS,
     sources.orphan_key_report: sources_sql.ORPHAN_KEYS,
     sources.duplicate_key_report: sources_sql.DUPLICATE_KEYS,
     sources.unit_price_outliers: sources_sql.PRICE_OUTLIERS,
     logs.topic_offset_audit: logs_sql.PARTITION_HEALTH,
     logs.document_field_profile: logs_sql.FIELD_PROFILE,
     logs.cdc_chain_audit: logs_sql.BROKEN_CHAINS,
+    logs.cdc_arrival_lag: logs_sql.ARRIVAL_LAG,
     logs.dim_product_drift: logs_sql.PRODUCT_DRIFT,
     identity.customer_supplier_overlap: identity_sql.SHARED_TAX_NUMBERS,
     identity.customer_identity_clusters: identity_sql.IDENTITY_CLUSTERS,

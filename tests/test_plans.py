@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import first_per_key
 from starloom.operators.ordered import scan, sum_before
-from starloom.operators.skew import lookup
+from starloom.operators.skew import key_set, lookup
 from starloom.plans.fact import sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
 from starloom.sources.operational import FolderSource
@@ -77,6 +77,13 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed):
     assert largest_task_share(lookup(skewed, totals, ["key"])) < 0.1
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
+def test_keys_are_broadcast_only_if_they_measure_small(skewed, limit, is_broadcast):
+    keys = key_set(skewed.select("key"), max_broadcast_bytes=limit)
+    plan = plan_of(lookup(skewed, keys, ["key"], "left_semi"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_a_scan_splits_the_hot_group(skewed):
     assert largest_task_share(scan(skewed, ["key"], ["value"], n=sum_before(F.lit(1)))) < 0.2
 

@@ -69,8 +69,9 @@ def test_a_merging_table_reads_the_same_before_and_after_compaction(spark, wareh
 def test_replaced_folders_are_listed_but_not_deleted(spark, warehouse, table):
     (replaced,) = table.folders([2])
     table.replace(frame(spark, SCHEMA, [("c", 2, 2)]), partitions=[2])
-    (unused,) = warehouse.unused_paths(SPEC.name)
-    assert unused.endswith(replaced) and Path(unused).exists()
+    folder, *manifests = warehouse.unused_paths(SPEC.name)
+    assert folder.endswith(replaced) and Path(folder).exists()
+    assert [int(Path(path).stem) for path in manifests] == list(range(1, table.version))
 
 
 @pytest.mark.usefixtures("many_tasks")
