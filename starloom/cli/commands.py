@@ -17,12 +17,12 @@ from starloom.plans.dimensions import DEFAULT_PSEUDONYM
 from starloom.plans.documents import DOCUMENT_TOPIC
 from starloom.plans.messages import VERSIONED_PRODUCTS, ProductFeed
 from starloom.settings import Site
+from starloom.sources.files import write_folder
 from starloom.streaming import alerts, dashboard, documents, orders, products, topics, totals
 from starloom.streaming.evolution import EvolvingTable
 from starloom.streaming.fact import FOLD_EVERY, FactMaintainer
 from starloom.streaming.replicas import Replica
 from starloom.warehouse import star
-from starloom.warehouse.files import write_folder
 
 Argument = tuple[str, dict]
 

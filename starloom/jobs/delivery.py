@@ -11,12 +11,12 @@ from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import concurrently, literal_frame, scratch_folder
 from starloom.sources.brokers import Broker, FolderBroker
 from starloom.sources.destinations import ConnectorDestination, Courier
+from starloom.sources.files import VersionedDocument
 from starloom.sources.operational import FolderSource, Source
 from starloom.streaming.documents import PRODUCT_COLLECTION, collection_table, sink_documents
 from starloom.streaming.products import product_table, upsert_products
 from starloom.streaming.runner import within_span
-from starloom.warehouse.files import VersionedDocument
-from starloom.warehouse.star import STAR_TABLES
+from starloom.warehouse.star import FACT, STAR_TABLES
 from starloom.warehouse.table import TableSpec, Warehouse
 
 _FEEDS = (VERSIONED_PRODUCTS, TIMED_PRODUCTS)
@@ -25,8 +25,9 @@ _FEEDS = (VERSIONED_PRODUCTS, TIMED_PRODUCTS)
 def deliver_table(warehouse: Warehouse, spec: TableSpec, store: str, courier: Courier) -> int:
     """Send a store what was written to a table since its last delivery; return the rows inserted.
 
-    Rows are only inserted. Where the warehouse replaces a row, the store receives the new version
-    and is expected to keep the latest by key, as a replacing table of a column store does.
+    Rows are only inserted. For a replaced dimension row the store receives the new version, and is
+    expected to keep the latest by key. Fact rows have no key, so reloaded months are compared whole
+    and without their load time: new lines are sent, and a line that changed stops the delivery.
     """
     table = warehouse.table(spec)
     receipt_folder = f"{warehouse.root}/_deliveries/{store}/{spec.name}"
@@ -37,7 +38,9 @@ def deliver_table(warehouse: Warehouse, spec: TableSpec, store: str, courier: Co
         return 0
     rows = table.read_folders(undelivered)
     scope = within_span(rows, spec.partition_by or spec.sort_by[-1])
-    inserted = courier.deliver(rows, spec.name, scope)
+    if spec == FACT:
+        rows = table.read_folders(folders).where(scope).drop("data_carga")
+    inserted = courier.deliver(rows, spec.name, scope, whole_scope=spec == FACT)
     receipts.save(version + 1, {"folders": folders})
     return inserted
 

@@ -12,8 +12,8 @@ from starloom.plans.dimensions import customers
 from starloom.plans.fact import FACT_COLUMNS, sales_fact
 from starloom.plans.star import CLOSING_DAY, PlannedStar, Star
 from starloom.runtime import scratch_folder
+from starloom.sources.files import write_folder
 from starloom.sources.operational import FolderSource
-from starloom.warehouse.files import write_folder
 from starloom.warehouse.star import FACT, FOREIGN_KEYS
 
 # For each foreign key of the fact, the columns taken from its dimension and their flat names.

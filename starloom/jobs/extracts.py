@@ -10,8 +10,8 @@ from starloom.operators.ordered import nulls_last
 from starloom.operators.paging import page, paginate
 from starloom.plans.fact import extract_rows, order_lines
 from starloom.runtime import scratch_folder
+from starloom.sources.files import write_folder
 from starloom.sources.operational import FolderSource, Source
-from starloom.warehouse.files import write_folder
 from starloom.warehouse.table import Table, TableSpec, Warehouse
 
 PAGE_SIZE = 50_000

@@ -48,6 +48,7 @@ def order_lines(source: Source, years: Collection[int] | None = None) -> DataFra
     """The lines of dated orders with a known SKU, for the given years or all.
 
     ``weight`` is the line's gross, and ``total_weight`` the order's over these lines only.
+    Adaptive execution splits a hot SKU in the first join; hot orders are looked for beforehand.
     """
     lines, sale_time = source["pedido_itens"], F.col("data_venda")
     dated = sale_time.isNotNull() if years is None else in_years(sale_time, years)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ordered import Order, number_rows
 from starloom.runtime import scratch_folder
+from starloom.sources.files import exists
 from starloom.sources.operational import FolderSource, stream_files
 from starloom.sources.schemas import RECORD
-from starloom.warehouse.files import exists
 
 
 class Broker(Protocol):

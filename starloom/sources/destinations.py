@@ -17,6 +17,10 @@ from starloom.sources.operational import JdbcSource
 log = logging.getLogger(__name__)
 
 
+class StaleRowsError(RuntimeError):
+    """A store holds rows that the warehouse has since replaced, so inserting would count twice."""
+
+
 class Destination(Protocol):
     """A store of named tables or collections."""
 
@@ -74,7 +78,7 @@ class ConnectorDestination:
 
 @dataclass(frozen=True)
 class Courier:
-    """Delivers rows to a destination exactly once, trying again when the store fails.
+    """Delivers rows to a destination, trying again when the store fails.
 
     Inserts into another system are not atomic, so every attempt first subtracts the rows that have
     already arrived, repeat for repeat. The same makes it safe to run a delivery again.
@@ -84,23 +88,32 @@ class Courier:
     retries: int = 3
     pause_seconds: float = 5.0
 
-    def deliver(self, rows: DataFrame, name: str, scope: Column | None = None) -> int:
+    def deliver(
+        self, rows: DataFrame, name: str, scope: Column | None = None, *, whole_scope: bool = False
+    ) -> int:
         """Insert the rows that the table lacks and return their number.
 
         ``scope`` is a condition that all the rows meet. It spares reading back the whole table.
+        With ``whole_scope``, the delivery is refused if the table has other rows in that scope.
         """
         for attempt in range(self.retries):
             try:
-                return self._insert_missing(rows, name, scope)
+                return self._insert_missing(rows, name, scope, whole_scope)
             except (Py4JError, PySparkException, OSError):
                 log.warning("delivery to %s failed; trying again", name, exc_info=True)
                 time.sleep(self.pause_seconds * 2**attempt)
-        return self._insert_missing(rows, name, scope)
+        return self._insert_missing(rows, name, scope, whole_scope)
 
-    def _insert_missing(self, rows: DataFrame, name: str, scope: Column | None) -> int:
+    def _insert_missing(
+        self, rows: DataFrame, name: str, scope: Column | None, whole_scope: bool
+    ) -> int:
         self.destination.append(rows.limit(0), name)
         arrived = self.destination.read(name, rows.schema.toNullable().toDDL())
+        if scope is not None:
+            arrived = arrived.where(scope)
+        if whole_scope and not arrived.isEmpty() and (stale := arrived.exceptAll(rows).count()):
+            raise StaleRowsError(f"{name} has {stale} outdated rows; first delete where {scope}")
         # Fixed before the first insert, or a retried task would see its own rows as arrived.
-        missing = checkpoint(rows.exceptAll(arrived if scope is None else arrived.where(scope)))
+        missing = checkpoint(rows.exceptAll(arrived))
         self.destination.append(missing, name)
         return missing.count()

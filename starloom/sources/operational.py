@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.runtime import checkpoint
+from starloom.sources.files import exists
 from starloom.sources.schemas import SOURCE_TABLES
 
 
@@ -31,6 +32,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a growing folder of Parquet files, or read a single file, as a stream."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

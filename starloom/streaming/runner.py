@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.warehouse.files import VersionedDocument
+from starloom.sources.files import VersionedDocument
 from starloom.warehouse.table import Table, Warehouse
 
 # Once a stream has added this many folders to a table, they are rewritten as one. A table that

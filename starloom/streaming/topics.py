@@ -82,7 +82,8 @@ def ingest_keyed_lines(
         keyed = unseen.where(F.col("status") == "ok").withColumnsRenamed(
             {"record_key": "msg_key", "record_value": "msg_value"}
         )
-        target.publish(keyed, target_topic, order_by=["msg_offset", "msg_partition"])
+        if not keyed.isEmpty():
+            target.publish(keyed, target_topic, order_by=["msg_offset", "msg_partition"])
 
     consume(broker.subscribe(topic), warehouse, lines.spec.name, handle, every=every)
 

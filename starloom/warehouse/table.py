@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.ordered import sort_by_range
 from starloom.operators.skew import key_set, lookup
 from starloom.runtime import literal_frame, scratch_folder
+from starloom.sources.files import VersionedDocument, matching_names
 from starloom.sources.operational import conform
-from starloom.warehouse.files import VersionedDocument, matching_names
 
 
 @dataclass(frozen=True)

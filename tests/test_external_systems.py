@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.delivery import deliver_table
 from starloom.jobs.dimensions import DimensionLoader
+from starloom.jobs.fact import FactLoader
 from starloom.plans.fact import sales_fact
 from starloom.reports.products import margin_at_current_cost
 from starloom.reports.products_sql import MARGIN_AT_CURRENT_COST
 from starloom.sources.brokers import from_kafka, to_kafka
-from starloom.sources.destinations import ConnectorDestination, Courier, JdbcDestination
+from starloom.sources.destinations import (
+    ConnectorDestination,
+    Courier,
+    JdbcDestination,
+    StaleRowsError,
+)
 from starloom.sources.operational import FolderSource, JdbcSource, RoutedSource
-from starloom.warehouse.star import CUSTOMERS
+from starloom.warehouse.star import CUSTOMERS, FACT
 from tests.support import (
     assert_same_rows,
     frame,
@@ -101,6 +107,30 @@ def test_each_load_is_delivered_once(spark, warehouse, tmp_path):
     assert rows_of(delivered) == rows_of(warehouse.read(CUSTOMERS))
 
 
+def test_a_reloaded_year_sends_only_new_lines_and_refuses_changed_ones(spark, warehouse, tmp_path):
+    store = ConnectorDestination.folder(spark, str(tmp_path / "store"), "parquet")
+
+    def reload_and_deliver(*prices):
+        source = source_of(
+            spark,
+            pedidos=[(1, 1, 1, "2025-06-01", 0)],
+            pedido_itens=[(1, 1, 1, 1, price) for price in prices],
+            skus=[(1, 1, 1)],
+        )
+        FactLoader(source, warehouse).load([2025], "replace")
+        return deliver_table(warehouse, FACT, "store", Courier(store))
+
+    assert [reload_and_deliver(10, 20), reload_and_deliver(10, 20, 20)] == [2, 1]
+    with pytest.raises(StaleRowsError):
+        reload_and_deliver(11, 20, 20)
+    assert rows_of(store.read(FACT.name, "valor_liquido decimal(10,4)")) == [(10,), (20,), (20,)]
+
+
+def test_a_stream_over_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FolderSource(spark, str(tmp_path)).stream("vendas_cdc")
+
+
 def test_records_map_to_and_from_the_columns_of_the_kafka_connector(spark):
     sent = datetime(2025, 1, 1, tzinfo=UTC)
     schema = (

@@ -49,6 +49,11 @@ def largest_task_share(rows):
     return max(sizes.field("counts").to_pylist()) / ROWS
 
 
+def executed_plan_of(rows):
+    rows.toArrow()
+    return plan_of(rows)
+
+
 def test_the_fact_pushes_its_year_down_and_reads_only_what_it_needs(source):
     plan = plan_of(sales_fact(source, [2025]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_venda,2025-01-01", plan)
@@ -88,17 +93,19 @@ def test_a_scan_splits_the_hot_group(skewed):
     assert largest_task_share(scan(skewed, ["key"], ["value"], n=sum_before(F.lit(1)))) < 0.2
 
 
-def test_an_order_with_a_third_of_all_lines_is_priced_by_many_tasks(spark, skewed):
+@pytest.mark.parametrize(("hot", "even"), [("pedido", "sku"), ("sku", "pedido")])
+def test_a_key_with_a_third_of_all_lines_is_priced_by_many_tasks(spark, skewed, hot, even):
     amount = F.pmod("value", F.lit(997)).cast("decimal(10,4)")
     source = {
-        "pedido_itens": skewed.withColumnRenamed("key", "pedido").withColumns(
-            {"item": F.lit(1), "sku": F.pmod("value", F.lit(1000)), "qtd": amount, "preco": amount}
+        "pedido_itens": skewed.withColumnRenamed("key", hot).withColumns(
+            {"item": F.lit(1), even: F.pmod("value", F.lit(5000)), "qtd": amount, "preco": amount}
         ),
         "pedidos": spark.range(5000).selectExpr(
             "id AS pedido", "id AS cliente", "id AS vendedor",
             "timestamp_ntz'2025-01-01' AS data_venda", "CAST(5 AS decimal(12,2)) AS desconto",
         ),
-        "skus": spark.range(1000).selectExpr("id AS sku", "id AS grupo"),
+        "skus": spark.range(5000).selectExpr("id AS sku", "id AS grupo"),
     }
     fact = sales_fact(source)
     assert fact.count() == ROWS and largest_task_share(fact) < 0.1
+    assert hot == "pedido" or "skew=true" in executed_plan_of(fact)

@@ -1,7 +1,9 @@
 """Product topics: decoding, upserts, documents, alerts. Messages, broken or not, are made up."""
 
 import json
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -129,6 +131,22 @@ def test_the_archive_holds_each_record_once_and_compacts_itself(broker, warehous
     assert (archive.version, len(archive.folders())) == (version_before, 2)
 
 
+def test_a_running_stream_picks_up_new_records_until_it_is_stopped(spark, broker, warehouse, send):
+    archive, deadline = warehouse.create(topics.ARCHIVE), time.monotonic() + 120
+    send()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(topics.archive_topics, broker, warehouse, every="100 milliseconds")
+        try:
+            for count in (1, 2):
+                broker.publish(frame(spark, "msg_key string, msg_value string", [("k", "v")]), "t")
+                while archive.read().count() < count:
+                    assert not job.done() and time.monotonic() < deadline
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(archive.read().select("msg_offset")) == [(0,), (1,)]
+
+
 def test_lines_are_cut_at_the_first_separator_and_published(spark, broker, warehouse, send):
     lines = ["1=>a=>b", "=>", " k => v ", "no separator", "", None]
     send(*(record(n, line, topic=topics.LINE_TOPIC) for n, line in enumerate(lines)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.merging import latest_per_key
 from starloom.runtime import concurrently, shared_folder
-from starloom.warehouse.files import VersionedDocument
+from starloom.sources.files import VersionedDocument
 from starloom.warehouse.table import TableSpec
 from tests.support import frame, rows_of, stopped_before_publishing
 
