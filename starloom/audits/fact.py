@@ -10,7 +10,7 @@ from starloom.functions.dates import date_key, year_of
 from starloom.functions.numbers import AMOUNT_SUM, PRODUCT_SUM, total
 from starloom.operators.allocation import join_headers
 from starloom.operators.profiling import null_profile, unsigned_range_profile
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import hot_keys, join_around_hot
 from starloom.plans.fact import (
     FACT_COLUMNS,
     FACT_NAMES,
@@ -34,9 +34,11 @@ def missing_values(source: Source, year: int) -> DataFrame:
 
 def key_ranges(source: Source) -> DataFrame:
     """Whether each of the fact's keys fits the unsigned type that a column store keeps it in."""
-    lines = source["pedido_itens"].join(source["skus"].select("sku", "grupo"), "sku")
-    keys = lines.join(source["pedidos"], "pedido").withColumnsRenamed(FACT_NAMES)
-    return unsigned_range_profile(keys.withColumn("fk_tempo_id", date_key("data_venda")), KEY_BITS)
+    lines = source["pedido_itens"]
+    known = lines.join(source["skus"].select("sku", "grupo"), "sku")
+    orders = source["pedidos"].withColumn("fk_tempo_id", date_key("data_venda"))
+    keys = join_around_hot(known, orders, "pedido", hot_keys(lines, "pedido"))
+    return unsigned_range_profile(keys.withColumnsRenamed(FACT_NAMES), KEY_BITS)
 
 
 def unbalanced_discounts(fact: DataFrame, orders: DataFrame) -> DataFrame:

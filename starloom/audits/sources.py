@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total
 from starloom.functions.text import clean
 from starloom.operators.ordered import lower_median
-from starloom.operators.skew import lookup
+from starloom.operators.skew import hot_keys, join_around_hot, lookup
 from starloom.runtime import literal_frame
 from starloom.sources.operational import FolderSource, Source
 
@@ -87,7 +87,8 @@ def price_outliers(source: Source, factor: int = 3, min_lines: int = 5) -> DataF
     """The lines whose price is off their SKU's median of the year by more than ``factor``."""
     price, median = F.col("preco"), F.col("median")
     years = source["pedidos"].select("pedido", F.year("data_venda").alias("ano")).dropna()
-    lines = source["pedido_itens"].dropna(subset=["sku"]).where(price > 0).join(years, "pedido")
+    priced = source["pedido_itens"].dropna(subset=["sku"]).where(price > 0)
+    lines = join_around_hot(priced, years, "pedido", hot_keys(priced, "pedido"))
     medians = lower_median(lines, ["sku", "ano"], "preco").where(F.col("group_size") >= min_lines)
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.fact import sales_fact
-from starloom.reports.customers import CUSTOMER, SCORING_DAY, buying_habits
+from starloom.plans.fact import CUSTOMER, sales_fact
+from starloom.reports.customers import SCORING_DAY, buying_habits
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 

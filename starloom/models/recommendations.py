@@ -17,8 +17,7 @@ from starloom.operators.graphs import both_ways
 from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import number_rows
 from starloom.operators.skew import count_up, lookup
-from starloom.plans.fact import sales_fact
-from starloom.reports.customers import CUSTOMER
+from starloom.plans.fact import CUSTOMER, SKU, sales_fact
 from starloom.runtime import checkpoint, concurrently
 from starloom.sources.operational import FolderSource
 
@@ -60,8 +59,8 @@ def recommend(fact: DataFrame, skus: DataFrame, cutoff: date, places: int = 10)
 
 def _purchases(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
     bought = fact.where((F.col("quantidade_vendida") > 0) & (F.to_date("data_venda") < cutoff))
-    parents = skus.select(F.col("sku").alias("fk_id_produto"), "produto").dropna()
-    lines = lookup(bought, parents, ["fk_id_produto"], "inner")
+    parents = skus.select(F.col("sku").alias(SKU), "produto").dropna()
+    lines = lookup(bought, parents, [SKU], "inner")
     return lines.select(CUSTOMER, "id_venda", "produto").toDF(CUSTOMER, "basket", "item").distinct()
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import split_hot
 from starloom.runtime import with_columns_once
 
 CENTS = "decimal(18,2)"
@@ -28,19 +29,19 @@ def join_headers(
     The join and the total share one shuffle. Lines of the ``hot`` keys skip it: they stay where
     they are and receive a broadcast of one row per hot key.
     """
-    is_hot = F.col(key).isin(*hot).eqNullSafe(True) if hot else F.lit(False)
+    light, heavy = split_hot(lines, key, hot)
     ordinary = (
-        lines.where(~is_hot)
-        .repartition(key)
+        light.repartition(key)
         .join(headers, key, how)
         .withColumn("weight", weight)
         .withColumn("total_weight", F.sum("weight").over(Window.partitionBy(key)))
     )
     if not hot:
         return ordinary
-    heavy = lines.where(F.col(key).isin(*hot)).withColumn("weight", weight)
+    heavy = heavy.withColumn("weight", weight)
     totals = heavy.groupBy(key).agg(F.sum("weight").alias("total_weight"))
-    per_key = totals.join(headers, key, how)
+    _, hot_headers = split_hot(headers, key, hot)
+    per_key = totals.join(hot_headers, key, how)
     return ordinary.unionByName(heavy.join(F.broadcast(per_key), key))
 
 

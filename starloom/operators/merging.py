@@ -10,20 +10,23 @@ from pyspark.sql.types import NumericType
 
 
 def best_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count: int
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[Column | str],
+    count: int,
+    name: str = "place",
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered by ``place``.
+    """The first ``count`` rows of each key, numbered from 1.
 
     Spark applies a row-number limit of up to 1,000 within each task before it shuffles.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """The first whole row of each key."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return best_per_key(rows, key, order_by, 1, "_place").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

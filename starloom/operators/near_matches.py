@@ -15,39 +15,22 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, block: int = BLOCK) ->
     hashed once per position with that character left out. Two texts differ by a substitution when
     they agree in such a hash and its position, and by an insertion when the hash is that of the
     other text as it stands. So the joins produce matches only, never a whole bucket's pairs.
-
-    Positions are handled in blocks, and what surrounds a block is hashed once for all of them. That
-    keeps a long text from being copied once per character.
     """
-    whole = F.col(text)
-    blocks = count_up(texts, F.floor(F.length(whole) / block).cast("int") + 1, "_block")
-    start = (F.col("_block") - 1) * block
-
-    def cut(width: int) -> DataFrame:
-        around = F.xxhash64(F.left(whole, start), F.substr(whole, start + width + 1))
-        middle = F.substr(whole, start + 1, F.lit(width))
-        return blocks.select(F.col(key).alias("id"), around.alias("around"), middle.alias("middle"))
-
-    middle, at = F.col("middle"), F.col("at")
-    shortened = (
-        cut(block)
-        .where(middle != "")
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(middle))))
-        .select("id", at, F.xxhash64("around", _without(middle, at)).alias("hash"))
-    )
-    unchanged = cut(block - 1).select("id", F.xxhash64("around", middle).alias("hash"))
-
+    entries = texts.select(key, text).toDF("id", "text")
+    shortened, unchanged = _hashes(entries, block)
+    # Size estimates ignore how many rows a text explodes into, and would have these broadcast.
+    shortened = shortened.hint("merge")
     substituted = shortened.join(shortened.withColumnRenamed("id", "other"), ["hash", "at"])
     inserted = shortened.join(unchanged.withColumnRenamed("id", "other"), "hash")
     pairs = (
         substituted.where(F.col("id") < F.col("other"))
+        .unionByName(inserted)
         .select("id", "other")
-        .union(inserted.select("id", "other"))
         .distinct()
     )
     for end in ("id", "other"):
-        entry = F.struct(whole.alias("text"), F.col(key).alias("id")).alias(f"{end}_entry")
-        pairs = lookup(pairs, texts.select(F.col(key).alias(end), entry), [end], "inner")
+        details = entries.select("id", F.struct("text", "id")).toDF(end, f"{end}_entry")
+        pairs = lookup(pairs, details, [end], "inner")
     first, second = F.least("id_entry", "other_entry"), F.greatest("id_entry", "other_entry")
     return pairs.where(F.levenshtein(first["text"], second["text"], 1) == 1).select(
         first["id"].alias("id_a"),
@@ -57,5 +40,29 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, block: int = BLOCK) ->
     )
 
 
+def _hashes(entries: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Each text's hashes with the character ``at`` each position left out, and with none left out.
+
+    Positions are handled in blocks, and what surrounds a block is hashed once for all of them. That
+    keeps a long text from being copied once per character.
+    """
+    whole, middle, at = F.col("text"), F.col("middle"), F.col("at")
+    blocks = count_up(entries, F.floor(F.length(whole) / block).cast("int") + 1, "block")
+    start = (F.col("block") - 1) * block
+
+    def cut(width: int) -> DataFrame:
+        around = F.xxhash64(F.left(whole, start), F.substr(whole, start + width + 1))
+        inside = F.substr(whole, start + 1, F.lit(width))
+        return blocks.select("id", around.alias("around"), inside.alias("middle"))
+
+    shortened = (
+        cut(block)
+        .where(middle != "")
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(middle))))
+        .select("id", at, F.xxhash64("around", _without(middle, at)).alias("hash"))
+    )
+    return shortened, cut(block - 1).select("id", F.xxhash64("around", middle).alias("hash"))
+
+
 def _without(text: Column, position: Column) -> Column:
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))

@@ -25,6 +25,24 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in largest.take(4 * shuffle_partitions(rows.sparkSession))]
 
 
+def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, null included, and the rows of the hot ones."""
+    if not hot:
+        return rows, rows.limit(0)
+    is_hot = F.col(key).isin(*hot)
+    return rows.where(F.col(key).isNull() | ~is_hot), rows.where(is_hot)
+
+
+def join_around_hot(rows: DataFrame, unique: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """An inner join in which the rows of hot keys stay put and receive their partner by broadcast.
+
+    ``unique`` has at most one row per key, so the broadcast is no longer than ``hot``.
+    """
+    ordinary, heavy = split_hot(rows, key, hot)
+    _, partners = split_hot(unique, key, hot)
+    return ordinary.join(unique, key).unionByName(heavy.join(F.broadcast(partners), key))
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, in a way that lets Spark split a hot key.
 

@@ -23,6 +23,7 @@ KEY_BITS = {
     "fk_id_produto_grupo": 32,
     "fk_tempo_id": 32,
 }
+CUSTOMER, SKU, GROUP = "fk_id_cliente", "fk_id_produto", "fk_id_produto_grupo"
 MEASURES = ("quantidade_vendida", "valor_unitario", "valor_desconto", "valor_liquido")
 FACT_COLUMNS = (*KEY_BITS, *MEASURES, "data_venda")
 

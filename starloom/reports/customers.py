@@ -10,12 +10,11 @@ from starloom.functions.numbers import AMOUNT_SUM, total
 from starloom.operators.as_of import as_of_join
 from starloom.operators.ordered import value_ranks
 from starloom.operators.skew import lookup
-from starloom.plans.fact import sales_fact
+from starloom.plans.fact import CUSTOMER, SKU, sales_fact
 from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 
-CUSTOMER = "fk_id_cliente"
 SCORING_DAY = CLOSING_DAY + timedelta(days=1)
 
 
@@ -76,7 +75,7 @@ def match_returns(fact: DataFrame) -> DataFrame:
 
     An order returns a SKU when its quantities for that SKU add up to less than zero.
     """
-    key, quantity = [CUSTOMER, "fk_id_produto"], F.col("quantity")
+    key, quantity = [CUSTOMER, SKU], F.col("quantity")
     per_order = fact.groupBy("id_venda", *key, "data_venda")
     movements = checkpoint(per_order.agg(total("quantidade_vendida").alias("quantity")))
     returns = movements.where(quantity < 0)
@@ -86,7 +85,7 @@ def match_returns(fact: DataFrame) -> DataFrame:
         returns, relevant, key, "data_venda", strictly_before=True, ties=["id_venda"]
     )
     return matched.select(
-        "id_venda", "fk_id_produto", CUSTOMER,
+        "id_venda", SKU, CUSTOMER,
         (-quantity).alias("returned_quantity"),
         F.col("matched.id_venda").alias("original_sale"),
         F.datediff("data_venda", "matched.data_venda").alias("days_held"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_of
 from starloom.functions.numbers import total
-from starloom.plans.fact import sales_fact
+from starloom.plans.fact import CUSTOMER, GROUP, sales_fact
 from starloom.sources.operational import FolderSource
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
@@ -20,13 +20,12 @@ ALL_GROUPS = -1
 
 def distinct_customers(fact: DataFrame) -> DataFrame:
     """Estimated buyers per year and group. Group -1 merges the year's sketches into its total."""
-    group = "fk_id_produto_grupo"
-    sketches = fact.groupBy(year_of("ano_mes").alias("ano"), group).agg(
-        F.count("*").alias("lines"), F.hll_sketch_agg("fk_id_cliente", SKETCH_BITS).alias("sketch")
+    sketches = fact.groupBy(year_of("ano_mes").alias("ano"), GROUP).agg(
+        F.count("*").alias("lines"), F.hll_sketch_agg(CUSTOMER, SKETCH_BITS).alias("sketch")
     )
     return (
-        sketches.withColumn(group, F.explode(F.array(group, F.lit(ALL_GROUPS))))
-        .groupBy("ano", group)
+        sketches.withColumn(GROUP, F.explode(F.array(GROUP, F.lit(ALL_GROUPS))))
+        .groupBy("ano", GROUP)
         .agg(
             F.sum("lines").alias("line_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),

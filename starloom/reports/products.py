@@ -10,12 +10,10 @@ from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import scan, sum_before
 from starloom.operators.skew import lookup
 from starloom.plans import dimensions
-from starloom.plans.fact import sales_fact
+from starloom.plans.fact import GROUP, SKU, sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
 from starloom.sources.operational import FolderSource
 
-GROUP, SKU = "fk_id_produto_grupo", "fk_id_produto"
-
 
 def best_sellers(fact: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
     """The SKUs with the highest net in each year and group; ties go to the lowest id."""

@@ -11,13 +11,11 @@ from starloom.operators.ordered import value_ranks
 from starloom.operators.skew import lookup
 from starloom.plans import dimensions
 from starloom.plans.calendar import FIRST_DAY, HORIZON_MONTHS, describe_days
-from starloom.plans.fact import sales_fact
+from starloom.plans.fact import CUSTOMER, GROUP, sales_fact
 from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 
-GROUP = "fk_id_produto_grupo"
-
 
 def _sales_totals() -> list[Column]:
     return [
@@ -61,11 +59,11 @@ def calendar_rollup(fact: DataFrame) -> DataFrame:
     figures = {
         "line_count": F.sum("line_count"),
         "order_count": F.sum("order_count"),
-        "customer_count": F.count_distinct("fk_id_cliente"),
+        "customer_count": F.count_distinct(CUSTOMER),
         **{name: total(name) for name in ("quantity", "discount", "net")},
     }
     return (
-        fact.groupBy("ano_mes", "fk_id_cliente")
+        fact.groupBy("ano_mes", CUSTOMER)
         .agg(*_sales_totals())
         .withColumns(periods)
         .rollup(*periods)

@@ -40,7 +40,10 @@ REVISIONS = TableSpec(
 
 
 class FactMaintainer:
-    """Applies order and line changes to the fact and its quarantine, as their only writer."""
+    """Applies order and line changes to the fact and its quarantine, as their only writer.
+
+    The log must reach back to when the fact's years were loaded.
+    """
 
     def __init__(self, source: Source, warehouse: Warehouse, fold_every: int = FOLD_EVERY):
         self.source, self.warehouse, self.fold_every = source, warehouse, fold_every

@@ -21,7 +21,7 @@ from starloom.sources.files import VersionedDocument
 from starloom.warehouse.table import Table, Warehouse
 
 # Once a stream has added this many folders to a table, they are rewritten as one. A table that
-# merges is then rewritten whole, which also clears out its superseded rows.
+# merges is rewritten whole, to clear out superseded rows, only once it has this many of those.
 COMPACT_AFTER_FOLDERS = 32
 
 
@@ -48,7 +48,8 @@ class Batch:
         if not self.is_in(table):
             loose = table.notes.get(self.stream_id, {}).get("loose", [])
             if len(loose) >= COMPACT_AFTER_FOLDERS:
-                table.compact(among=None if table.spec.merge else loose)
+                is_due = len(table.folders()) - len(loose) >= COMPACT_AFTER_FOLDERS
+                table.compact(among=None if table.spec.merge and is_due else loose)
                 loose = []
             staged = table.stage(rows)
             folders = list(staged.folders)

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +13,15 @@ from starloom.plans.changes import ORDER_LINES, ORDERS, decode_changes
 from starloom.plans.changes_sql import CURRENT_FACT
 from starloom.plans.fact import FACT_COLUMNS
 from starloom.sources.operational import FolderSource
-from starloom.streaming import dashboard, orders, orders_sql, replicas_sql, totals, totals_sql
+from starloom.streaming import (
+    dashboard,
+    orders,
+    orders_sql,
+    replicas_sql,
+    runner,
+    totals,
+    totals_sql,
+)
 from starloom.streaming.fact import REVISIONS, FactMaintainer
 from starloom.streaming.replicas import Replica
 from starloom.warehouse.star import FACT, QUARANTINE
@@ -130,7 +139,12 @@ def test_the_maintained_fact_equals_a_fresh_load(source, warehouse, run_with_a_s
         (ORDERS, replicas_sql.CURRENT_ORDERS),
         (ORDER_LINES, replicas_sql.CURRENT_ORDER_LINES),
     ):
-        assert_same_rows(Replica(warehouse, logged).read(), run_sql(source.folder, statement))
+        expected = run_sql(source.folder, statement)
+        assert_same_rows(Replica(warehouse, logged).read(), expected)
+        assert_same_rows(logged.after(source[logged.name], source["vendas_cdc"]), expected)
+        set_aside = Replica(warehouse, logged).unusable.read().select("lsn")
+        unusable = logged.unusable(source["vendas_cdc"]).select("lsn").distinct()
+        assert rows_of(set_aside) == rows_of(unusable) != []
 
 
 def test_revisions_show_before_they_are_folded_in(source, warehouse, tmp_path):
@@ -149,6 +163,7 @@ def sale(lsn, committed, arrived):
     return lsn, "pedido_itens", "c", 1, lsn, None, {"sku": 1, "qtd": 1, "preco": 10}, *times
 
 
+@patch.object(runner, "COMPACT_AFTER_FOLDERS", 1)
 def test_provisional_totals_are_revised_until_the_hour_closes(source, warehouse, tmp_path):
     deliveries = [
         [sale(1, 10, 10)],

@@ -22,7 +22,7 @@ from starloom.operators.near_matches import one_edit_pairs
 from starloom.operators.paging import page, paginate
 from starloom.operators.pseudonymise import pseudonymise
 from starloom.operators.sessions import merge_sessions
-from starloom.operators.skew import count_up, hot_keys
+from starloom.operators.skew import count_up, hot_keys, join_around_hot
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -148,6 +148,8 @@ def test_hot_keys_change_the_plan_but_not_the_rows(spark, rng, how):
         join_headers(lines, headers, "key", F.col("value"), hot=keys, how=how) for keys in ((), hot)
     )
     assert rows_of(split) == rows_of(plain)
+    joined = join_around_hot(lines, headers, "key", hot)
+    assert rows_of(joined) == rows_of(lines.join(headers, "key"))
 
 
 def test_count_up_covers_long_runs(spark):
