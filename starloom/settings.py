@@ -99,7 +99,9 @@ class Site:
         return Courier(destination, **patience)
 
     def _source(self, section: Mapping) -> Source:
-        return (JdbcSource if "url" in section else FolderSource)(self.spark, **section)
+        if "url" in section:
+            return JdbcSource(self.spark, **section)
+        return FolderSource(self.spark, section["folder"], check_columns=True)
 
     def _section(self, name: str) -> dict:
         if name not in self.settings:

@@ -44,12 +44,19 @@ def stream_files(
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A folder with one Parquet file or sub-folder per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or sub-folder per table, named ``<table>.parquet``.
+
+    Parquet reads a missing column as nulls. ``check_columns`` makes that an error, at the cost of
+    one small job per table.
+    """
 
     spark: SparkSession
     folder: str
+    check_columns: bool = False
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self.check_columns:
+            return conform(self.spark.read.parquet(self.path(table)), SOURCE_TABLES[table])
         return self.spark.read.schema(SOURCE_TABLES[table]).parquet(self.path(table))
 
     def path(self, table: str) -> str:

@@ -23,7 +23,7 @@ from starloom.sources.destinations import (
     JdbcDestination,
     StaleRowsError,
 )
-from starloom.sources.operational import FolderSource, JdbcSource, RoutedSource
+from starloom.sources.operational import FolderSource, JdbcSource, RoutedSource, SnapshotSource
 from starloom.warehouse.star import CUSTOMERS, FACT
 from tests.support import (
     assert_same_rows,
@@ -126,6 +126,21 @@ def test_a_reloaded_year_sends_only_new_lines_and_refuses_changed_ones(spark, wa
     assert rows_of(store.read(FACT.name, "valor_liquido decimal(10,4)")) == [(10,), (20,), (20,)]
 
 
+def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
+    frame(spark, "grupo int, titulo string", [(1, "x")]).write.parquet(f"{tmp_path}/grupos.parquet")
+    with pytest.raises(Exception, match="`nome`"):
+        FolderSource(spark, str(tmp_path), check_columns=True)["grupos"]
+
+
+def test_a_snapshot_does_not_see_later_inserts(spark, database):
+    groups = frame(spark, "grupos", [(1, "Meias")])
+    JdbcDestination(database).append(groups, "grupos")
+    snapshot = SnapshotSource(database)
+    first_read = snapshot["grupos"]
+    JdbcDestination(database).append(groups, "grupos")
+    assert (first_read.count(), snapshot["grupos"].count(), database["grupos"].count()) == (1, 1, 2)
+
+
 def test_a_stream_over_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FolderSource(spark, str(tmp_path)).stream("vendas_cdc")
