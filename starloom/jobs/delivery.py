@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.refresh import refresh
+from starloom.operators.pruning import within_span
 from starloom.plans.messages import TIMED_PRODUCTS, VERSIONED_PRODUCTS
 from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import concurrently, literal_frame, scratch_folder
@@ -15,7 +16,6 @@ from starloom.sources.files import VersionedDocument
 from starloom.sources.operational import FolderSource, Source
 from starloom.streaming.documents import PRODUCT_COLLECTION, collection_table, sink_documents
 from starloom.streaming.products import product_table, upsert_products
-from starloom.streaming.runner import within_span
 from starloom.warehouse.star import FACT, STAR_TABLES
 from starloom.warehouse.table import TableSpec, Warehouse
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, in_years, month_key, whole_seconds
 from starloom.functions.numbers import AMOUNT_LIMIT, PRODUCT_SUM, or_zero, require_unsigned
 from starloom.operators.allocation import join_headers, prorate
+from starloom.operators.pruning import within_span
 from starloom.operators.skew import hot_keys
 from starloom.sources.operational import Source
 
@@ -53,8 +54,11 @@ def order_lines(source: Source, years: Collection[int] | None = None) -> DataFra
     """
     lines, sale_time = source["pedido_itens"], F.col("data_venda")
     dated = sale_time.isNotNull() if years is None else in_years(sale_time, years)
-    known = lines.join(source["skus"].select("sku", "grupo"), "sku")
     orders = source["pedidos"].where(dated)
+    if years is not None:
+        # Lines have no date, but order ids tend to rise with time, so this skips most other years.
+        lines = lines.where(within_span(orders, "pedido"))
+    known = lines.join(source["skus"].select("sku", "grupo"), "sku")
     return join_headers(known, orders, "pedido", gross(), hot=hot_keys(lines, "pedido"))
 
 

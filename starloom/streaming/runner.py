@@ -13,10 +13,10 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.operators.pruning import within_span
 from starloom.sources.files import VersionedDocument
 from starloom.warehouse.table import Table, Warehouse
 
@@ -80,12 +80,6 @@ class Batch:
         return table.notes[self.stream_id]["folders"]
 
 
-def within_span(rows: DataFrame, name: str) -> Column:
-    """A condition that sources can push down: the column lies in the range that the rows cover."""
-    low, high = rows.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(low, high)
-
-
 def consume(
     stream: DataFrame,
     warehouse: Warehouse,

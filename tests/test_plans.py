@@ -57,6 +57,7 @@ def executed_plan_of(rows):
 def test_the_fact_pushes_its_year_down_and_reads_only_what_it_needs(source):
     plan = plan_of(sales_fact(source, [2025]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_venda,2025-01-01", plan)
+    assert re.search(r"pedido_itens.*\nPushedFilters: .*GreaterThanOrEqual\(pedido,", plan)
     assert "frete" not in plan and "tamanho" not in plan
     assert "Python" not in plan and "SinglePartition" not in plan
 
