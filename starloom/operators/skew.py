@@ -10,6 +10,7 @@ from starloom.runtime import checkpoint, shuffle_partitions
 HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = 32 * 2**20
 _PROBE_HITS = 50
+_ROWS_PER_SALT = 64
 _BLOCK = 10_000
 
 
@@ -56,6 +57,36 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that deals the rows of the largest keys over many tasks.
+
+    Such a key's rows are dealt by ``spread_by`` and its partner is copied to each task. As many
+    keys are dealt as there are shuffle partitions, which bounds the broadcast list of them and
+    leaves no other key more than one partition's share. ``counts`` has each key's ``count`` of
+    rows, if that is known already; otherwise the keys of ``rows`` are read once more.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    largest = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), *on)
+    width = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * tasks))
+    hot = F.broadcast(checkpoint(largest.limit(tasks).select(*on, width.alias("_salts"))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 def key_set(keys: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The distinct keys, computed once and marked for broadcast if they measure small enough.
 
