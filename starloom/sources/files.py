@@ -31,6 +31,16 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @dataclass(frozen=True)
 class VersionedDocument:
     """A JSON document kept as numbered files. Saving adds a file and never changes an old one."""
@@ -55,10 +65,6 @@ class VersionedDocument:
         """Add a version, whole or not at all. It fails if another writer took that number."""
         file_system, target = _locate(self.spark, f"{self.folder}/{version:012d}.json")
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        write_bytes(self.spark, draft.toString(), json.dumps(content).encode())
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise FileExistsError(f"another writer changed {self.folder}")
