@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_table, text_or_empty
+from starloom.llm.decontamination import find_contamination
+from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import Mixture, cyclic_weights, plan_mix
+from starloom.llm.near_dedup import Similarity, find_near_duplicates
+from starloom.llm.packing import pack_tokens
+from starloom.llm.pii import redact_pii, starter_examples, train_detector
+from starloom.llm.pii_candidates import GENERATORS, KINDS
 from starloom.llm.quality import BASE_POLICY, apply_policy, store_quality_ledger
 from starloom.llm.secret_scan import BASE_RULES, DEFAULT_RULES, BlobLedger
 from starloom.llm.sharding import Sharding, assign_shards
+from starloom.llm.substring_dedup import dedup_substrings
+from starloom.llm.tokenizer import Tokenizer
 from starloom.runtime import scratch_folder
 
 TRAINING_MIXTURE = Mixture(cyclic_weights([5, 2, 1]), max_epochs=3)
@@ -20,6 +28,22 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, sf_dir, "documents"), TRAINING_MIXTURE)
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with an earlier one."""
+    return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that occurred before."""
+    return dedup_substrings(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds items of the ``benchmark`` table, and where."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return find_contamination(read_table(spark, sf_dir, "documents"), benchmark)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main measurements, failed rules and verdicts, from a stored ledger."""
     docs = read_table(spark, sf_dir, "documents")
@@ -38,6 +62,17 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where links need 85% of all three-word shingles in common."""
+    similarity = Similarity(shingle_words=3, percent=85)
+    return find_near_duplicates(read_table(spark, sf_dir, "documents"), similarity)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token ids, packed into sequences of 2,048."""
+    return pack_tokens(read_table(spark, sf_dir, "documents"), Tokenizer())
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds secrets, scanned into a new ledger."""
     ledger = BlobLedger(spark, scratch_folder(spark, "blob-ledger"))
@@ -63,6 +98,15 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, by a detector trained on the starter examples."""
+    detector = train_detector(starter_examples(spark))
+    redacted = redact_pii(read_table(spark, sf_dir, "documents"), detector)
+    base = F.filter("spans", lambda span: span["certain"])
+    base_kinds = [generator.kind for generator in GENERATORS if generator.conclusive]
+    return redacted.select("doc_id", *_span_report(F.col("spans"), base, KINDS, base_kinds))
+
+
 def _span_report(
     spans: Column, base: Column, kinds: Sequence[str], base_kinds: Sequence[str]
 ) -> list[Column]:
