@@ -37,7 +37,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that no table can have.
+
+    A checkpoint keeps its plan's estimate, and that of a join is the product of its sides. In a
+    loop the digits multiply with every pass, until planning does nothing but long arithmetic.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 @contextmanager
