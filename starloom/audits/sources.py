@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total
 from starloom.functions.text import clean
 from starloom.operators.ordered import lower_median
-from starloom.operators.skew import hot_keys, join_around_hot, lookup
-from starloom.runtime import literal_frame
+from starloom.operators.skew import hot_keys, join_around_hot, salted_join
+from starloom.runtime import checkpoint, literal_frame
 from starloom.sources.operational import FolderSource, Source
 
 # Each column that points at another table, and that table.
@@ -88,11 +88,12 @@ def price_outliers(source: Source, factor: int = 3, min_lines: int = 5) -> DataF
     price, median = F.col("preco"), F.col("median")
     years = source["pedidos"].select("pedido", F.year("data_venda").alias("ano")).dropna()
     priced = source["pedido_itens"].dropna(subset=["sku"]).where(price > 0)
-    lines = join_around_hot(priced, years, "pedido", hot_keys(priced, "pedido"))
+    narrow = priced.select("pedido", "item", "sku", "preco")
+    lines = checkpoint(join_around_hot(narrow, years, "pedido", hot_keys(priced, "pedido")))
     medians = lower_median(lines, ["sku", "ano"], "preco").where(F.col("group_size") >= min_lines)
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(lines, medians, ["sku", "ano"], "inner")
+        salted_join(lines, medians, ["sku", "ano"], ["pedido", "item"])
         .where(direction.isNotNull())
         .select(
             "pedido", "item", "sku", "ano", "preco",

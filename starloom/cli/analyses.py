@@ -17,8 +17,10 @@ from starloom.plans.dimensions import employees
 from starloom.plans.documents import DOCUMENT_TOPIC, typed_products
 from starloom.plans.messages import PRODUCT_FIELDS, VERSIONED_PRODUCTS, accepted_products
 from starloom.reports import customers, estimates, products, sales
+from starloom.reports.restatement import restatement
 from starloom.settings import Site
 from starloom.streaming.products import product_table
+from starloom.warehouse.revisions import current_quarantine
 from starloom.warehouse.star import (
     CUSTOMERS,
     FACT,
@@ -44,6 +46,7 @@ ANALYSES: dict[str, Callable[[Site], DataFrame]] = {
     "unbalanced-discounts": lambda s: fact.unbalanced_discounts(s.star[FACT], s.source["pedidos"]),
     "line-outcomes": lambda s: fact.line_outcomes(s.source),
     "dimension-gaps": lambda s: fact.dimension_gaps(s.star),
+    "quarantine": lambda s: current_quarantine(s.warehouse),
     "orphan-keys": lambda s: sources.orphan_keys(s.source),
     "duplicate-keys": lambda s: sources.duplicate_keys(s.source),
     "price-outliers": lambda s: sources.price_outliers(s.source),
@@ -63,6 +66,7 @@ ANALYSES: dict[str, Callable[[Site], DataFrame]] = {
     "daily-trend": lambda s: sales.daily_trend(s.star[FACT], s.today),
     "weekday-hours": lambda s: sales.weekday_hour_profile(s.star[FACT]),
     "salesperson-ranking": lambda s: sales.salesperson_ranking(s.star[FACT], s.star[SALESPEOPLE]),
+    "restatement": lambda s: restatement(s.source, s.changes()),
     "best-sellers": lambda s: products.best_sellers(s.star[FACT], s.star[PRODUCTS]),
     "abc-classes": lambda s: products.abc_classes(s.star[FACT]),
     "current-margin": lambda s: products.margin_at_current_cost(s.star[FACT], s.source["skus"]),

@@ -1,17 +1,21 @@
 """The sub-commands. Each hands the site's systems and its own arguments to one job."""
 
+import re
+from argparse import BooleanOptionalAction
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 from typing import NamedTuple
 
 from starloom.cli.analyses import ANALYSES
 from starloom.functions.dates import month_keys
 from starloom.functions.pseudonyms import METHODS
 from starloom.jobs import delivery, exports, extracts, history
-from starloom.jobs.dimensions import DimensionLoader, merge_batch
+from starloom.jobs.dimensions import DimensionLoader, merge_batch, orders_by_calendar_day
 from starloom.jobs.fact import FactLoader, OnLoaded, sum_fact
 from starloom.jobs.refresh import refresh
+from starloom.plans.calendar import FIRST_DAY
 from starloom.plans.changes import ORDER_LINES, ORDERS
 from starloom.plans.dimensions import DEFAULT_PSEUDONYM
 from starloom.plans.documents import DOCUMENT_TOPIC
@@ -19,10 +23,14 @@ from starloom.plans.messages import VERSIONED_PRODUCTS, ProductFeed
 from starloom.settings import Site
 from starloom.sources.files import write_folder
 from starloom.streaming import alerts, dashboard, documents, orders, products, topics, totals
+from starloom.streaming.envelopes import EnvelopeLog
 from starloom.streaming.evolution import EvolvingTable
-from starloom.streaming.fact import FOLD_EVERY, FactMaintainer
+from starloom.streaming.fact import FactMaintainer
+from starloom.streaming.order_documents import OrderCollection
 from starloom.streaming.replicas import Replica
+from starloom.streaming.sinks import Sink
 from starloom.warehouse import star
+from starloom.warehouse.revisions import current_fact, fold_revisions
 
 Argument = tuple[str, dict]
 
@@ -69,9 +77,16 @@ _FROM_BEGINNING = _switch("--from-beginning", "ignore the stored position")
 _PRODUCT_TOPIC = _arg("--topic", default=VERSIONED_PRODUCTS.topic)
 _KEY_FIELD = _arg("--key-field", default=VERSIONED_PRODUCTS.key_field)
 _DOCUMENT_TOPIC = _arg("--topic", default=DOCUMENT_TOPIC)
+_RUN_ID = _arg("--run-id", help="default: the day's unfinished refresh, or else a new one")
+_STORE = _arg("--store", default="column_store", help="a section of the settings")
 
 
-@_command("refresh", _arg("--run-id", help="resume this run; default: the date"))
+def _parameter(text: str) -> tuple[str, int | str]:
+    name, value = text.split("=", 1)
+    return name, int(value) if re.fullmatch("0|-?[1-9][0-9]*", value) else value
+
+
+@_command("refresh", _RUN_ID)
 def _refresh(site: Site, run_id: str | None) -> None:
     """Load all dimensions and the current year of the fact, and audit the row counts."""
     refresh(site.source, site.warehouse, site.today, run_id=run_id)
@@ -111,10 +126,17 @@ def _load_salespeople(site: Site, method: str, real_names: bool) -> None:
     DimensionLoader(site.source, site.warehouse).salespeople(method, pseudonymise=not real_names)
 
 
-@_command("load-calendar", _switch("--literal-weekdays", "count weekdays from Monday"))
-def _load_calendar(site: Site, literal_weekdays: bool) -> None:
-    """Extend the calendar dimension to two years ahead."""
-    DimensionLoader({}, site.warehouse).calendar(site.today, literal_weekdays=literal_weekdays)
+@_command(
+    "load-calendar",
+    _arg("--start", type=date.fromisoformat, default=FIRST_DAY),
+    _arg("--days", type=int, help="fail if the calendar would need more days"),
+    _switch("--literal-weekdays", "count weekdays from Monday"),
+)
+def _load_calendar(site: Site, **options) -> None:
+    """Extend the calendar dimension to two years ahead, and count the orders that it misses."""
+    DimensionLoader({}, site.warehouse).calendar(site.today, **options)
+    _, outside = orders_by_calendar_day(site.star[star.CALENDAR], site.source["pedidos"])
+    print(f"{outside} orders are on no calendar day")
 
 
 @_command(
@@ -122,7 +144,11 @@ def _load_calendar(site: Site, literal_weekdays: bool) -> None:
     _arg("years", type=int, nargs="+"),
     _arg("--on-loaded", default="error", choices=[choice.value for choice in OnLoaded]),
     _switch("--recreate", "drop all stored years"),
-    _switch("--null-discount-as-zero", "load orders without a discount figure at their gross"),
+    _arg(
+        "--null-discount-as-zero",
+        action=BooleanOptionalAction,
+        help="load orders without a discount figure at their gross; default: as the stored fact",
+    ),
     _switch("--strict-keys", "fail on a key that does not fit its unsigned type"),
 )
 def _load_fact(site: Site, years: list[int], on_loaded: str, recreate: bool, **rules: bool) -> None:
@@ -159,6 +185,21 @@ def _monthly_products(site: Site) -> None:
     history.store_monthly_products(site.broker.read(VERSIONED_PRODUCTS.topic), site.warehouse)
 
 
+@_command(
+    "extract-query",
+    _arg("file", type=Path, help="a file with the query's text"),
+    _OUTPUT,
+    _arg("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE"),
+    _switch("--in-database", "let the source database run the text"),
+)
+def _extract_query(site: Site, file: Path, output: str, parameters: list, in_database: bool) -> None:
+    """Land the result of a SQL query over the source tables."""
+    source, text = site.main_source if in_database else site.source, file.read_text("utf-8")
+    extracts.extract_query(
+        site.spark, source, text, dict(parameters), output, in_database=in_database
+    )
+
+
 @_command("extract-lines", _arg("year", type=int), _OUTPUT)
 def _extract_lines(site: Site, year: int, output: str) -> None:
     """Land one year's order lines, joined to their order and group."""
@@ -192,7 +233,7 @@ def _export_flat(site: Site, output: str) -> None:
 @_command("export-by-salesperson", _arg("year", type=int), _OUTPUT)
 def _export_by_salesperson(site: Site, year: int, output: str) -> None:
     """Export a year of the fact in descending salesperson order."""
-    exports.export_by_salesperson(site.warehouse.table(star.FACT).read(month_keys([year])), output)
+    exports.export_by_salesperson(current_fact(site.warehouse, month_keys([year])), output)
 
 
 @_command(
@@ -207,12 +248,45 @@ def _export_pseudonymised(site: Site, table: str, output: str, methods: list[str
     exports.export_pseudonymised(site.star[spec], spec.sort_by[0], by_column, output)
 
 
-@_command("deliver")
-def _deliver(site: Site) -> None:
+@_command("create-statements")
+def _create_statements(site: Site) -> None:
+    """Print the statements that create the star's tables in a column store."""
+    for spec in star.STAR_TABLES:
+        print(f"{delivery.star_target(spec).create_statement()};\n")
+
+
+@_command("publish", _STORE, _switch("--with-refresh", "refresh the star first"))
+def _publish(site: Site, store: str, with_refresh: bool) -> None:
+    """Deliver the star to an external store, and count the rows there."""
+    if with_refresh:
+        refresh(site.source, site.warehouse, site.today)
+    inserted = delivery.publish_star(site.warehouse, site.courier(store), store)
+    for table, rows in delivery.count_published(site.spark, site.courier(store)).items():
+        print(f"{table}: inserted {inserted[table]}, holds {rows}")
+
+
+@_command("deliver", _RUN_ID)
+def _deliver(site: Site, run_id: str | None) -> None:
     """Refresh the star, drain the product topics, and send the results to the external stores."""
+    inputs = site.source, site.broker, site.warehouse, site.today
     stores = site.courier("column_store"), site.courier("document_store")
-    report = delivery.deliver_all(site.source, site.broker, site.warehouse, site.today, *stores)
-    report.show(truncate=False)
+    delivery.deliver_all(*inputs, *stores, run_id).show(truncate=False)
+
+
+@_command(
+    "sink-external",
+    _arg("topic"),
+    _arg("table"),
+    _STORE,
+    _arg("--key-field", help="upsert by this field; without it, append documents"),
+    _arg("--version-field", default="_version", choices=["_version", "data_carga"]),
+    _EVERY,
+)
+def _sink_external(site: Site, store: str, every: str | None, **options: str) -> None:
+    """Deliver each batch of a topic straight to a table or collection of an external store."""
+    sink = Sink(courier=site.courier(store), **options)
+    sink.run(site.broker, site.warehouse, every=every)
+    sink.account(site.warehouse).orderBy("msg_partition").show(truncate=False)
 
 
 @_command("publish-products", _PRODUCT_TOPIC, _KEY_FIELD)
@@ -290,11 +364,28 @@ def _replicate(site: Site, table: str, every: str | None) -> None:
     Replica(site.warehouse, _LOGGED[table]).follow(site.source, site.change_stream(), every=every)
 
 
-@_command("maintain-fact", _arg("--fold-every", type=int, default=FOLD_EVERY), _EVERY)
-def _maintain_fact(site: Site, fold_every: int, every: str | None) -> None:
+@_command("maintain-fact", _EVERY)
+def _maintain_fact(site: Site, every: str | None) -> None:
     """Keep the sales fact, and both replicas, current from the change log."""
-    maintainer = FactMaintainer(site.source, site.warehouse, fold_every)
-    maintainer.follow(site.change_stream(), every=every)
+    FactMaintainer(site.source, site.warehouse).follow(site.change_stream(), every=every)
+
+
+@_command("fold-fact", _arg("months", type=int, nargs="*", help="as yyyyMM; default: all revised"))
+def _fold_fact(site: Site, months: list[int]) -> None:
+    """Rewrite months of the fact with their revised orders, so that reading it costs less."""
+    fold_revisions(site.warehouse, months or None)
+
+
+@_command("decode-envelopes", _EVERY)
+def _decode_envelopes(site: Site, every: str | None) -> None:
+    """Store a connector's change envelopes as a typed log, setting unusable ones aside."""
+    EnvelopeLog(site.warehouse).follow(site.envelope_stream(), every=every)
+
+
+@_command("order-documents", _EVERY)
+def _order_documents(site: Site, every: str | None) -> None:
+    """Keep one document per order, with its lines, current from the change envelopes."""
+    OrderCollection(site.warehouse).follow(site.source, site.envelope_stream(), every=every)
 
 
 @_command("window-totals", _minutes("--width", 60), _minutes("--delay", 60), _EVERY)
@@ -321,10 +412,10 @@ def _provisional_totals(site: Site, **options) -> None:
     dashboard.feed_provisional_totals(site.change_stream(), site.warehouse, **options)
 
 
-@_command("closed-totals", _arg("folder"), _minutes("--width", 60), _minutes("--delay", 60), _EVERY)
+@_command("closed-totals", _minutes("--width", 60), _minutes("--delay", 60), _EVERY)
 def _closed_totals(site: Site, **options) -> None:
-    """Append each window's totals to a folder once the watermark has closed it."""
-    dashboard.write_closed_windows(site.change_stream(), **options)
+    """Append each window's totals once it has closed, setting aside the lines that come later."""
+    dashboard.close_windows(site.change_stream(), site.warehouse, **options)
 
 
 @_command("join-lines", _minutes("--reach", 60), _EVERY)

@@ -47,6 +47,26 @@ def field_texts(text: Column) -> Column:
     return _last_of_repeats(_parse_object(text, _TEXT_MAP))
 
 
+def nested_members(member: Column, names: Sequence[str]) -> Column:
+    """A struct with the named members of a member; null unless that is an object."""
+    shape = StructType([StructField(name, StringType()) for name in names])
+    return F.from_json(F.when(member.startswith("{"), member), shape)
+
+
+def nested_members_in_any_case(member: Column, names: Sequence[str]) -> Column:
+    """Like :func:`nested_members` for lower-case names, however the object spells them."""
+
+    def pick(fields: Column) -> Column:
+        def last(name: str) -> Column:
+            matching = F.filter(fields, lambda field: field["key"] == name)
+            return F.try_element_at(matching, F.lit(-1))["value"].alias(name)
+
+        return F.struct(*map(last, names))
+
+    entries = F.map_entries(F.from_json(F.when(member.startswith("{"), member), _TEXT_MAP))
+    return let(F.transform(entries, lambda own: own.withField("key", F.lower(own["key"]))), pick)
+
+
 def member_type(member: Column) -> Column:
     """One of string, number, boolean, null, array and object."""
     return (

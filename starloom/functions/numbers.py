@@ -1,7 +1,12 @@
 """Reading numbers from text, exact sums, and the ranges of unsigned keys."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from starloom.functions.binding import let
 
 AMOUNT = "decimal(10,4)"
 AMOUNT_LIMIT = 1_000_000
@@ -9,6 +14,7 @@ AMOUNT_SUM = "decimal(28,4)"
 PRODUCT_SUM = "decimal(38,8)"
 
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_BASE64 = r"\A(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def is_number(text: Column) -> Column:
@@ -25,6 +31,40 @@ def parse_amount(text: Column) -> Column:
     )
 
 
+def parse_exact(text: Column, data_type: DecimalType) -> Column:
+    """The number, or null if it is unreadable or the type cannot hold it without rounding."""
+
+    def convert(parts: Column) -> Column:
+        mantissa, exponent = parts[0], F.zeroifnull(F.get(parts, 1).cast("double"))
+        digits = F.translate(mantissa, "+-.", "")
+        significant = F.length(F.rtrim(digits, F.lit("0")))
+        places = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
+        places_needed = places - (F.length(digits) - significant) - exponent
+        is_small = F.abs(text.cast("double")) < 10.0**data_type.precision
+        return F.when(significant == 0, F.lit(0).cast(data_type)).when(
+            (places_needed <= data_type.scale) & is_small, text.try_cast(data_type)
+        )
+
+    return F.when(is_number(text), let(F.split(text, "[eE]"), convert))
+
+
+def parse_unscaled(base64: Column, data_type: DecimalType) -> Column:
+    """A decimal of up to 18 digits from padded Base64 of its big-endian two's-complement digits.
+
+    It is null if the text is anything else or the value is too large for the type.
+    """
+
+    def convert(hexadecimal: Column) -> Column:
+        is_negative = hexadecimal >= "8"
+        digits = F.ltrim(hexadecimal, F.when(is_negative, "F").otherwise("0"))
+        unsigned = F.conv(F.concat(F.lit("0"), digits), 16, 10).cast("long")
+        wrap = F.call_function("shiftleft", is_negative.cast("long"), 4 * F.length(digits))
+        unscaled = F.when(F.length(digits) <= 15, unsigned - wrap)
+        return (unscaled * F.lit(Decimal(1).scaleb(-data_type.scale))).try_cast(data_type)
+
+    return F.when(base64.rlike(_BASE64), let(F.hex(F.unbase64(base64)), convert))
+
+
 def parse_id(text: Column) -> Column:
     """One to eighteen digits as a number; null for anything else."""
     return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("long")

@@ -1,50 +1,100 @@
-"""Run the loads and sinks with a column store and a document store as their end points."""
+"""Deliver the warehouse's tables to a column store and a document store."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.fact import ADDITIVE_MEASURES
 from starloom.jobs.refresh import refresh
 from starloom.operators.pruning import within_span
 from starloom.plans.messages import TIMED_PRODUCTS, VERSIONED_PRODUCTS
 from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import concurrently, literal_frame, scratch_folder
 from starloom.sources.brokers import Broker, FolderBroker
-from starloom.sources.destinations import ConnectorDestination, Courier
+from starloom.sources.destinations import Courier, FolderDestination
 from starloom.sources.files import VersionedDocument
 from starloom.sources.operational import FolderSource, Source
+from starloom.sources.targets import TargetTable, WritePolicy
 from starloom.streaming.documents import PRODUCT_COLLECTION, collection_table, sink_documents
 from starloom.streaming.products import product_table, upsert_products
-from starloom.warehouse.star import FACT, STAR_TABLES
+from starloom.streaming.sinks import collection_target, product_target
+from starloom.warehouse import star
+from starloom.warehouse.revisions import current_fact, revision_folders
 from starloom.warehouse.table import TableSpec, Warehouse
 
 _FEEDS = (VERSIONED_PRODUCTS, TIMED_PRODUCTS)
+# Sums outgrow a line's amounts. The load time is left out, for a reload would change every row.
+_SUMMED_LINES = (
+    f"{star.FACT_KEYS}, quantidade_vendida decimal(28,4), valor_unitario decimal(10,4), "
+    "valor_desconto decimal(28,4), valor_liquido decimal(28,4), data_venda timestamp_ntz, "
+    "ano_mes int"
+)
 
 
-def deliver_table(warehouse: Warehouse, spec: TableSpec, store: str, courier: Courier) -> int:
+def star_target(spec: TableSpec) -> TargetTable:
+    """How a store keeps a table of the star."""
+    if spec == star.FACT:
+        return TargetTable(
+            spec.name,
+            _SUMMED_LINES,
+            spec.sort_by,
+            WritePolicy.SUM,
+            month_column="data_venda",
+            measures=ADDITIVE_MEASURES,
+        )
+    if spec == star.CALENDAR:
+        return TargetTable(spec.name, spec.schema, ["data"])
+    if spec in star.APPEND_ONLY_DIMENSIONS:
+        return TargetTable(spec.name, spec.schema, spec.sort_by, month_column="data_carga")
+    return TargetTable(
+        spec.name, spec.schema, spec.sort_by, WritePolicy.REPLACE, version=["data_carga"]
+    )
+
+
+def deliver_table(
+    warehouse: Warehouse, spec: TableSpec, target: TargetTable, store: str, courier: Courier
+) -> int:
     """Send a store what was written to a table since its last delivery; return the rows inserted.
 
-    Rows are only inserted. For a replaced dimension row the store receives the new version, and is
-    expected to keep the latest by key. Fact rows have no key, so reloaded months are compared whole
-    and without their load time: new lines are sent, and a line that changed stops the delivery.
+    Rows are only inserted. For a replaced dimension row the store receives the new version. The
+    fact goes summed by sort key, so that it looks the same before and after the store merges it.
+    Its reloaded months are compared whole: new rows are sent, and a changed one stops the delivery.
     """
-    table = warehouse.table(spec)
-    receipt_folder = f"{warehouse.root}/_deliveries/{store}/{spec.name}"
-    receipts = VersionedDocument(warehouse.spark, receipt_folder)
+    table, is_fact = warehouse.table(spec), spec == star.FACT
+    receipts = VersionedDocument(warehouse.spark, f"{warehouse.root}/_deliveries/{store}/{spec.name}")
     version, receipt = receipts.load()
-    folders = table.folders()
-    if not (undelivered := sorted(set(folders) - set(receipt.get("folders", ())))):
+    folders, revisions = table.folders(), revision_folders(warehouse) if is_fact else []
+    is_revised = revisions != receipt.get("revisions", [])
+    delivered = () if is_revised else receipt.get("folders", ())
+    if not (undelivered := sorted(set(folders) - set(delivered))) and version and not is_revised:
         return 0
     rows = table.read_folders(undelivered)
-    scope = within_span(rows, spec.partition_by or spec.sort_by[-1])
-    if spec == FACT:
-        rows = table.read_folders(folders).where(scope).drop("data_carga")
-    inserted = courier.deliver(rows, spec.name, scope, whole_scope=spec == FACT)
-    receipts.save(version + 1, {"folders": folders})
+    scope = None if is_revised else within_span(rows, spec.partition_by or spec.sort_by[-1])
+    if is_fact:
+        lines = current_fact(warehouse)
+        rows = target.resolve(lines if is_revised else lines.where(scope))
+    inserted = courier.deliver(rows, target, scope, whole_scope=is_fact)
+    receipts.save(version + 1, {"folders": folders, "revisions": revisions})
     return inserted
 
 
+def publish_star(
+    warehouse: Warehouse, courier: Courier, store: str = "column_store"
+) -> dict[str, int]:
+    """Deliver the seven tables as they stand, and return the rows inserted into each."""
+    routes = [(spec, star_target(spec), store, courier) for spec in star.STAR_TABLES]
+    return dict(zip((spec.name for spec in star.STAR_TABLES), _deliver_each(warehouse, routes)))
+
+
+def count_published(spark: SparkSession, courier: Courier) -> dict[str, int]:
+    """The rows of each table of the star in a store, under its write policy."""
+    targets = list(map(star_target, star.STAR_TABLES))
+    counts = concurrently(spark, *(courier.read(target).count for target in targets))
+    return {target.name: count for target, count in zip(targets, counts)}
+
+
 def deliver_all(
     source: Source,
     broker: Broker,
@@ -52,25 +102,56 @@ def deliver_all(
     as_of: date,
     column_store: Courier,
     document_store: Courier,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Refresh the star, drain the product topics and deliver the results.
 
     Returns the number of rows inserted per store and table. Every step resumes where it stopped, so
-    running this again after a failure inserts only what is missing.
+    running this again under the same ``run_id`` inserts only what is missing.
     """
-    spark = warehouse.spark
     concurrently(
-        spark,
-        partial(refresh, source, warehouse, as_of),
+        warehouse.spark,
+        partial(refresh, source, warehouse, as_of, run_id=run_id),
         partial(sink_documents, broker, warehouse),
         *(partial(upsert_products, broker, warehouse, feed) for feed in _FEEDS),
     )
-    tables = (*STAR_TABLES, *map(product_table, _FEEDS))
-    routes = [(spec, "column_store", column_store) for spec in tables]
-    routes.append((collection_table(PRODUCT_COLLECTION), "document_store", document_store))
-    inserted = concurrently(spark, *(partial(deliver_table, warehouse, *route) for route in routes))
-    report = [(store, spec.name, rows) for (spec, store, _), rows in zip(routes, inserted)]
-    return literal_frame(spark, report, "store string, table_name string, inserted_rows bigint")
+    tables = [(spec, star_target(spec)) for spec in star.STAR_TABLES]
+    tables += [(product_table(feed), product_target(feed)) for feed in _FEEDS]
+    collection = collection_table(PRODUCT_COLLECTION), collection_target(PRODUCT_COLLECTION)
+    routes = [(*table, "column_store", column_store) for table in tables]
+    routes.append((*collection, "document_store", document_store))
+    inserted = _deliver_each(warehouse, routes)
+    report = [(store, spec.name, rows) for (spec, _, store, _), rows in zip(routes, inserted)]
+    schema = "store string, table_name string, inserted_rows bigint"
+    return literal_frame(warehouse.spark, report, schema)
+
+
+def _deliver_each(warehouse: Warehouse, routes: Sequence[tuple]) -> list[int]:
+    deliveries = (partial(deliver_table, warehouse, *route) for route in routes)
+    return concurrently(warehouse.spark, *deliveries)
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target table's layout, and its rows after two refreshes and deliveries on one day.
+
+    A folder stands in for the store.
+    """
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    courier, counts = Courier(FolderDestination(spark, scratch_folder(spark, "store"))), []
+    for _ in range(2):
+        refresh(source, warehouse, CLOSING_DAY)
+        publish_star(warehouse, courier)
+        counts.append(count_published(spark, courier))
+    rows = [
+        (own.name, own.policy, ",".join(own.sort_key), own.month_column)
+        + tuple(count[own.name] for count in counts)
+        for own in map(star_target, star.STAR_TABLES)
+    ]
+    schema = (
+        "table_name string, write_policy string, sort_key string, month_column string, "
+        "first_rows bigint, second_rows bigint"
+    )
+    return literal_frame(spark, rows, schema)
 
 
 def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +162,6 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         FolderBroker.of_source_folder(spark, data_dir),
         Warehouse.scratch(spark),
         CLOSING_DAY,
-        column_store=Courier(ConnectorDestination.folder(spark, f"{stores}/columns", "parquet")),
-        document_store=Courier(ConnectorDestination.folder(spark, f"{stores}/documents", "json")),
+        column_store=Courier(FolderDestination(spark, f"{stores}/columns")),
+        document_store=Courier(FolderDestination(spark, f"{stores}/documents", "json")),
     )

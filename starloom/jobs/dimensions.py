@@ -19,8 +19,9 @@ from starloom.operators.cleaning import first_per_key
 from starloom.operators.merging import compare_by_key
 from starloom.operators.skew import lookup
 from starloom.plans import dimensions
-from starloom.plans.calendar import calendar
-from starloom.runtime import concurrently
+from starloom.plans.calendar import FIRST_DAY, calendar
+from starloom.plans.star import CLOSING_DAY
+from starloom.runtime import checkpoint, concurrently
 from starloom.sources.operational import FolderSource, SnapshotSource, Source
 from starloom.warehouse import star
 from starloom.warehouse.table import Table, TableSpec, Warehouse
@@ -80,12 +81,20 @@ class DimensionLoader:
 
         return self._load(star.SALESPEOPLE, extract)
 
-    def calendar(self, as_of: date, *, literal_weekdays: bool = False) -> LoadAudit:
-        """Extend the calendar to two years after ``as_of``."""
+    def calendar(
+        self,
+        as_of: date,
+        *,
+        start: date = FIRST_DAY,
+        days: int | None = None,
+        literal_weekdays: bool = False,
+    ) -> LoadAudit:
+        """Store the days from ``start`` to two years after ``as_of``; fail if over ``days``."""
 
         def extract(_: Source) -> _Extract:
-            days = calendar(self.warehouse.spark, as_of, literal_weekdays=literal_weekdays)
-            return _Extract(days, _copies(days))
+            spark = self.warehouse.spark
+            rows = calendar(spark, as_of, start=start, days=days, literal_weekdays=literal_weekdays)
+            return _Extract(rows, _copies(rows))
 
         return self._load(star.CALENDAR, extract)
 
@@ -164,6 +173,15 @@ def mark_current(loads: DataFrame, key: str) -> DataFrame:
     return lookup(loads, latest, [key]).withColumn("is_current", is_current).drop("_latest")
 
 
+def orders_by_calendar_day(days: DataFrame, orders: DataFrame) -> tuple[DataFrame, int]:
+    """The calendar with each day's ``order_count``, and how many orders fall on none of its days."""
+    sold_on = F.col("data_venda").cast("date").alias("data")
+    counts = checkpoint(orders.groupBy(sold_on).agg(F.count("*").alias("order_count")))
+    (outside,) = counts.join(days, "data", "left_anti").agg(F.sum("order_count")).first()
+    counted = days.join(counts, "data", "left").fillna({"order_count": 0})
+    return counted.select(*days.columns, "order_count"), outside or 0
+
+
 def _first_load(
     spark: SparkSession,
     data_dir: str,
@@ -200,6 +218,15 @@ def dim_salesperson_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_load(spark, data_dir, DimensionLoader.salespeople, star.SALESPEOPLE)
 
 
+def dim_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar as stored on the closing day, with the number of orders sold on each day."""
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    DimensionLoader(source, warehouse).calendar(CLOSING_DAY)
+    days, outside = orders_by_calendar_day(warehouse.read(star.CALENDAR), source["pedidos"])
+    log.log(logging.WARNING if outside else logging.INFO, "%d orders are on no calendar day", outside)
+    return days
+
+
 def dim_customer_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after a November and a January load, with the current rows marked."""
     source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)

@@ -1,6 +1,7 @@
 """What the dimension loads store, in DuckDB SQL."""
 
 from starloom.plans.dimensions_sql import (
+    CALENDAR,
     CUSTOMERS,
     PRODUCT_GROUPS,
     PRODUCTS,
@@ -24,3 +25,8 @@ FROM (
     UNION ALL SELECT *, TIMESTAMPTZ '2026-01-01 12:00:00+00', 202601, true FROM customers
 )
 """
+
+CALENDAR_WITH_ORDERS = f"""
+WITH {CALENDAR}
+SELECT *, (SELECT count(*) FROM pedidos WHERE data_venda::DATE = data) AS order_count FROM calendar
+"""

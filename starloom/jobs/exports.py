@@ -1,6 +1,6 @@
 """Hand data to analysts and partners: a flat table, an ordered export and pseudonymised copies."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from starloom.operators.ordered import number_rows
 from starloom.operators.pseudonymise import pseudonymise
 from starloom.operators.skew import lookup
 from starloom.plans.dimensions import customers
-from starloom.plans.fact import FACT_COLUMNS, sales_fact
+from starloom.plans.fact import FACT_COLUMNS, loadable, order_lines, price_lines, sales_fact
 from starloom.plans.star import CLOSING_DAY, PlannedStar, Star
 from starloom.runtime import scratch_folder
 from starloom.sources.files import write_folder
-from starloom.sources.operational import FolderSource
+from starloom.sources.operational import FolderSource, Source
 from starloom.warehouse.star import FACT, FOREIGN_KEYS
 
 # For each foreign key of the fact, the columns taken from its dimension and their flat names.
@@ -24,22 +24,61 @@ _LOOKUPS = {
     "fk_id_produto_grupo": {"descricao": "group_name"},
     "fk_tempo_id": {name: name for name in ("mes_nome", "dia_semana_nome", "eh_final_semana")},
 }
+_ORDER_KEYS = {"cliente": "fk_id_cliente", "vendedor": "fk_id_vendedor"}
+_SKU_KEYS = {"sku": "fk_id_produto", "grupo": "fk_id_produto_grupo"}
 
 
 def export_flat_sales(star: Star, folder: str) -> DataFrame:
-    """Write the fact with its dimensions' names in place of keys, by sale month.
+    """Write a stored fact with its dimensions' names in place of keys, by sale month.
 
-    An unknown key gives a null name; no lookup drops or repeats a line.
+    An unknown key gives a null name; no lookup drops or repeats a line. Names are first attached
+    to the distinct pairs of keys, so the lines take part in two joins and not four.
     """
-    flat = star[FACT].select(
+    flat = fact = star[FACT]
+    for keys in (list(_ORDER_KEYS.values()), list(_SKU_KEYS.values())):
+        pairs = _with_names(fact.select(keys).distinct(), star, dict(zip(keys, keys)))
+        flat = lookup(flat, pairs, keys)
+    return _write_flat(flat, star, folder)
+
+
+def export_flat_source_sales(source: Source, star: Star, folder: str) -> DataFrame:
+    """:func:`export_flat_sales` straight from the source.
+
+    Names are attached to the orders and SKUs and reach the lines through the fact's own two joins.
+    """
+    named = {
+        "pedidos": _with_names(source["pedidos"], star, _ORDER_KEYS),
+        "skus": _with_names(source["skus"].select(*_SKU_KEYS), star, _SKU_KEYS),
+        "pedido_itens": source["pedido_itens"],
+    }
+    names = _flat_names([*_ORDER_KEYS.values(), *_SKU_KEYS.values()])
+    lines = order_lines(named, sku_columns=_flat_names(_SKU_KEYS.values()))
+    return _write_flat(loadable(price_lines(lines, *names), *names), star, folder)
+
+
+def _flat_names(foreign_keys: Iterable[str]) -> list[str]:
+    return [name for key in foreign_keys for name in _LOOKUPS[key].values()]
+
+
+def _names_by_key(star: Star, foreign_key: str, key: str) -> DataFrame:
+    spec, names = FOREIGN_KEYS[foreign_key], _LOOKUPS[foreign_key]
+    return star[spec].select(*spec.sort_by, *names).toDF(key, *names.values())
+
+
+def _with_names(rows: DataFrame, star: Star, foreign_keys: Mapping[str, str]) -> DataFrame:
+    for key, foreign_key in foreign_keys.items():
+        rows = lookup(rows, _names_by_key(star, foreign_key, key), [key])
+    return rows
+
+
+def _write_flat(named: DataFrame, star: Star, folder: str) -> DataFrame:
+    # The calendar has one row per day, however large the shop.
+    days = F.broadcast(_names_by_key(star, "fk_tempo_id", "fk_tempo_id"))
+    flat = named.join(days, "fk_tempo_id", "left").select(
         "id_venda", "numero_item", "data_venda",
         "quantidade_vendida", "valor_desconto", "valor_liquido", "ano_mes",
-        *_LOOKUPS,
+        *_flat_names(_LOOKUPS),
     )
-    for foreign_key, names in _LOOKUPS.items():
-        spec = FOREIGN_KEYS[foreign_key]
-        dimension = star[spec].select(*spec.sort_by, *names).toDF(foreign_key, *names.values())
-        flat = lookup(flat, dimension, [foreign_key]).drop(foreign_key)
     return write_folder(flat.hint("rebalance", "ano_mes"), folder, partition_by=["ano_mes"])
 
 
@@ -62,8 +101,8 @@ def export_pseudonymised(
 
 def star_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales as one flat table with customer, salesperson, product, group and day names."""
-    star = PlannedStar.of_folder(spark, data_dir)
-    return export_flat_sales(star, scratch_folder(spark, "flat-sales")).drop("ano_mes")
+    star, folder = PlannedStar.of_folder(spark, data_dir), scratch_folder(spark, "flat-sales")
+    return export_flat_source_sales(star.source, star, folder).drop("ano_mes")
 
 
 def fact_export_by_salesperson(

@@ -1,4 +1,9 @@
-"""Copy operational data as it is: joined by year, in pages, or past a high-water mark."""
+"""Copy operational data: by a query, joined by year, in pages, or past a high-water mark."""
+
+import logging
+import re
+from collections.abc import Mapping
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +14,57 @@ from starloom.jobs.audit import LoadError
 from starloom.operators.ordered import nulls_last
 from starloom.operators.paging import page, paginate
 from starloom.plans.fact import extract_rows, order_lines
+from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import scratch_folder
 from starloom.sources.files import write_folder
-from starloom.sources.operational import FolderSource, Source
+from starloom.sources.operational import FolderSource, JdbcSource, Source
+from starloom.sources.query_text import without_terminator
+from starloom.sources.schemas import SOURCE_TABLES
 from starloom.warehouse.table import Table, TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 PAGE_SIZE = 50_000
 
 
+def extract_query(
+    spark: SparkSession,
+    source: Source,
+    text: str,
+    parameters: Mapping[str, object],
+    folder: str,
+    *,
+    in_database: bool = False,
+) -> tuple[DataFrame, int]:
+    """Land a query's result in a new folder, and return it as stored with its number of rows.
+
+    The text names source tables and ``:name`` parameters. It is Spark SQL, and Spark runs it over
+    parallel reads of those tables. With ``in_database`` it is in the database's own dialect.
+    """
+    if not in_database:
+        result = _run_on_spark(spark, source, without_terminator(text), parameters)
+    elif isinstance(source, JdbcSource):
+        result = source.read_query(text, parameters)
+    else:
+        raise ValueError("only a database can run a query itself")
+    landed = write_folder(result, folder)
+    count = landed.count()
+    log.info("extracted %d rows to %s", count, folder)
+    return landed, count
+
+
+def _run_on_spark(
+    spark: SparkSession, source: Source, text: str, parameters: Mapping[str, object]
+) -> DataFrame:
+    """Bind the tables as named subqueries around the text, so that the session gains no views."""
+    tables = {name: source[name] for name in SOURCE_TABLES if re.search(rf"(?i)\b{name}\b", text)}
+    if not tables:
+        raise ValueError("the query names no source table")
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = text.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", dict(parameters), **tables)
+
+
 def extract_order_lines(source: Source, year: int, folder: str) -> DataFrame:
     """Land one year's lines in a new folder, with their order, product group and gross amounts."""
     return write_folder(extract_rows(order_lines(source, [year])), folder)
@@ -61,6 +109,15 @@ def order_lines_extract(spark: SparkSession, data_dir: str, year: int = 2022) ->
     return extract_order_lines(FolderSource(spark, data_dir), year, scratch_folder(spark, "lines"))
 
 
+def sales_query_extract(
+    spark: SparkSession, data_dir: str, year: int = CLOSING_DAY.year
+) -> DataFrame:
+    """One year of sales lines with their discount shares, as landed by ``sales_lines.sql``."""
+    text = files(__package__).joinpath("sales_lines.sql").read_text(encoding="utf-8")
+    source, folder = FolderSource(spark, data_dir), scratch_folder(spark, "sales-lines")
+    return extract_query(spark, source, text, {"ano": year}, folder)[0]
+
+
 def orders_paged_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders with their row and page numbers, as copied."""
     orders = FolderSource(spark, data_dir)["pedidos"]

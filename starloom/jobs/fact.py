@@ -3,9 +3,10 @@
 import logging
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starloom.plans.star import CLOSING_DAY
 from starloom.reports.sales import monthly_totals
 from starloom.runtime import checkpoint, concurrently, literal_frame
 from starloom.sources.operational import FolderSource, Source
+from starloom.warehouse.revisions import current_fact
 from starloom.warehouse.star import FACT, FACT_SORT_KEY, QUARANTINE, SUMMED_FACT
 from starloom.warehouse.table import Staged, Table, Warehouse
 
@@ -63,12 +65,15 @@ class FactLoader:
 
     A load is written, counted and only then published, all its years at once, so one that stops
     early leaves the fact as it was and can be run again. Under one ``run_id`` it happens once.
+
+    ``null_discount_as_zero`` is stored with the fact. Later loads and revisions follow it, and only
+    recreating the fact can change it.
     """
 
     source: Source
     warehouse: Warehouse
     loaded_at: datetime | None = None
-    null_discount_as_zero: bool = False
+    null_discount_as_zero: bool | None = None
     strict_keys: bool = False
 
     def load(
@@ -78,8 +83,12 @@ class FactLoader:
         *,
         recreate: bool = False,
         run_id: str | None = None,
+        complete_if_empty: bool = False,
     ) -> list[YearLoad]:
-        """Load the years in one pass over the source. ``recreate`` drops all stored years."""
+        """Load the years in one pass over the source. ``recreate`` drops all stored years.
+
+        A year without lines stays open for a later backfill, unless ``complete_if_empty``.
+        """
         years, on_loaded = sorted(set(years)), OnLoaded(on_loaded)
         fact = self.warehouse.create(FACT)
         if run_id is not None and fact.notes.get("run_id") == run_id:
@@ -92,7 +101,8 @@ class FactLoader:
         loads = [YearLoad(year, "skipped", before[year], before[year]) for year in skipped]
         if wanted := [year for year in years if year not in skipped]:
             kept = before if on_loaded is OnLoaded.APPEND else Counter()
-            loads += self._store(wanted, before, kept, recreate, run_id)
+            loader = self._under_stored_rules(fact, recreate)
+            loads += loader._store(wanted, before, kept, recreate, run_id, complete_if_empty)
         for load in loads:
             log.info("%s", load)
         return sorted(loads, key=lambda load: load.year)
@@ -110,10 +120,23 @@ class FactLoader:
         pending = sorted({year for (year,) in sale_years.distinct().collect()} - set(complete))
         size = years_per_step or max(len(pending), 1)
         steps = [pending[start : start + size] for start in range(0, len(pending), size)]
-        return [load for years in steps[:max_steps] for load in self.load(years, OnLoaded.REPLACE)]
+        load_step = partial(self.load, on_loaded=OnLoaded.REPLACE, complete_if_empty=True)
+        return [load for years in steps[:max_steps] for load in load_step(years)]
+
+    def _under_stored_rules(self, fact: Table, recreate: bool) -> "FactLoader":
+        stored, wanted = counts_null_discount_as_zero(fact), self.null_discount_as_zero
+        if wanted not in (None, stored) and fact.folders() and not recreate:
+            raise LoadError(f"{FACT.name} was loaded with null_discount_as_zero={stored}")
+        return replace(self, null_discount_as_zero=stored if wanted is None else wanted)
 
     def _store(
-        self, years: list[int], before: Counter, kept: Counter, recreate: bool, run_id: str | None
+        self,
+        years: list[int],
+        before: Counter,
+        kept: Counter,
+        recreate: bool,
+        run_id: str | None,
+        complete_if_empty: bool,
     ) -> list[YearLoad]:
         """Publish the years' lines in place of their stored rows, except for the ``kept`` years."""
         fact, quarantine = self.warehouse.table(FACT), self.warehouse.create(QUARANTINE)
@@ -135,12 +158,19 @@ class FactLoader:
 
         replaced = [year for year in years if year not in kept]
         complete = [] if recreate else fact.notes.get("complete_years", [])
+        finished = set(years if complete_if_empty else profiles)
         notes = {
-            "complete_years": sorted(set(complete) - set(replaced) | set(profiles)),
+            "complete_years": sorted(set(complete) - set(replaced) | finished),
+            "null_discount_as_zero": self.null_discount_as_zero,
+            "rejects": list(rejects.folders),
             "run_id": run_id,
             "loads": [asdict(load) for load in loads],
         }
-        quarantine.replace(rejects, None if recreate else replaced)
+        # Rejects are confirmed by the fact's note of them. Those of a load that stopped give way.
+        stopped = set(quarantine.notes.get("unconfirmed", ())) - set(fact.notes.get("rejects", ()))
+        redone = stopped.intersection(quarantine.folders(years))
+        unconfirmed = {"unconfirmed": sorted((stopped - redone).union(rejects.folders))}
+        quarantine.replace(rejects, None if recreate else replaced, unconfirmed, dropping=redone)
         fact.replace(rows, None if recreate else month_keys(replaced), notes)
         return loads
 
@@ -174,6 +204,11 @@ class FactLoader:
         return Counter(dict(rows_per_year(rows).collect()))
 
 
+def counts_null_discount_as_zero(fact: Table) -> bool:
+    """The rule by which the stored fact prices orders without a discount figure."""
+    return fact.notes.get("null_discount_as_zero", False)
+
+
 def _profile_years(priced: DataFrame) -> dict[int, dict]:
     profile = F.struct(
         F.count("*").alias("extracted_rows"),
@@ -195,7 +230,7 @@ def sum_fact(warehouse: Warehouse) -> DataFrame:
     Unit price, salesperson and group are not amounts, so they keep their least value. A sale that
     its reversal cancels disappears. The result has its own table, because sums outgrow a line's.
     """
-    lines = warehouse.read(FACT).drop("data_carga").withColumn("merged_rows", F.lit(1))
+    lines = current_fact(warehouse).drop("data_carga").withColumn("merged_rows", F.lit(1))
     summed = sum_per_key(lines, FACT_SORT_KEY, [*ADDITIVE_MEASURES, "merged_rows"])
     table = warehouse.create(SUMMED_FACT)
     table.replace(without_zero_rows(summed, ADDITIVE_MEASURES))

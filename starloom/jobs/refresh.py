@@ -29,10 +29,13 @@ def refresh(
 ) -> list[LoadAudit]:
     """Load the six dimensions and the fact's year of ``as_of``, side by side, and store the audits.
 
-    The run fails if any load fails or leaves a row unaccounted for. Starting it again under the
-    same ``run_id``, by default the date, loads only the tables that it had not finished.
+    The run fails if any load fails or leaves a row unaccounted for. Starting it again for the same
+    date, or under the same ``run_id``, loads only the tables that it had not finished. Once it has
+    finished, the next run reads the sources anew, also on the same day.
     """
-    run_id, loaded_at = run_id or as_of.isoformat(), load_time(loaded_at)
+    history = warehouse.create(LOAD_AUDITS)
+    run_number = history.notes.get("finished_runs", 0) + 1
+    run_id, loaded_at = run_id or f"{as_of}/{run_number}", load_time(loaded_at)
     dimensions = DimensionLoader(source, warehouse, loaded_at, run_id)
     fact = FactLoader(source, warehouse, loaded_at)
     audits = concurrently(
@@ -50,7 +53,7 @@ def refresh(
         for a in audits
     ]
     stored = literal_frame(warehouse.spark, rows, LOAD_AUDITS.schema)
-    warehouse.create(LOAD_AUDITS).upsert(stored, ["run_id"])
+    history.upsert(stored, ["run_id"], notes={"finished_runs": run_number})
     return audits
 
 

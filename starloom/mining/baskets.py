@@ -1,20 +1,22 @@
 """What sells together in one order."""
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import page_rank
-from starloom.operators.skew import lookup
-from starloom.runtime import checkpoint, shuffle_partitions
+from starloom.operators.skew import hot_keys, join_around_hot, lookup, salted_join
+from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource, Source
 
 
 def baskets(source: Source, attribute: str) -> DataFrame:
     """Distinct (``basket``, ``item``) rows: each order with that attribute of the SKUs it buys."""
     items = source["skus"].select("sku", attribute).dropna()
-    bought = source["pedido_itens"].where(F.col("qtd") > 0).join(items, "sku")
+    lines = source["pedido_itens"].where(F.col("qtd") > 0)
+    bought = join_around_hot(lines, items, "sku", hot_keys(lines, "sku"))
     return checkpoint(bought.select("pedido", attribute).toDF("basket", "item").distinct())
 
 
@@ -44,27 +46,45 @@ def group_sets(source: Source, min_orders: int = 5, one_in: int = 500) -> DataFr
     """Every set of product groups that is in ``min_orders`` orders and in one of ``one_in``.
 
     Rare groups are removed before a basket is gathered into a row, so a row's length is bounded
-    by the number of frequent groups and not by the size of its order.
+    by the number of frequent groups and not by the size of its order. Sets then grow by one group
+    per round. A row stands for all the baskets that hold a set and agree on the groups after it.
     """
     members = baskets(source, "grupo")
     orders = _count_baskets(members)
     needed = max(min_orders, -(-orders // one_in))
     frequent = members.groupBy("item").count().where(F.col("count") >= needed)
-    gathered = checkpoint(
+    growing = (
         lookup(members, frequent, ["item"], "left_semi")
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-    )
-    # The miner rounds its share of the baskets up, so half a basket less gives exactly the count.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(gathered.count(), needed),
-        numPartitions=shuffle_partitions(members.sparkSession),
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("items", F.array().cast("array<bigint>"))
     )
-    return miner.fit(gathered).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("group_set"),
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = checkpoint(_grow_sets(growing))
+        counts = grown.groupBy("items").agg(F.sum("baskets").alias("count"))
+        levels.append(checkpoint(counts.where(F.col("count") >= needed)))
+        unfinished = grown.where(F.size("rest") > 0)
+        growing = salted_join(unfinished, levels[-1], ["items"], ["rest"], counts=levels[-1])
+    return reduce(DataFrame.union, levels).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("group_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / max(orders, 1)).alias("support"),
+        F.col("count").alias("order_count"),
+        (F.col("count") / max(orders, 1)).alias("support"),
+    )
+
+
+def _grow_sets(sets: DataFrame) -> DataFrame:
+    """Extend ``items`` by each item of the ``rest``, adding up the ``baskets`` of equal rows."""
+    return (
+        sets.select("*", F.posexplode("rest").alias("place", "item"))
+        .groupBy(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        )
+        .agg(F.sum("baskets").alias("baskets"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
 from starloom.operators.ordered import lower_median
-from starloom.operators.skew import lookup
+from starloom.operators.skew import lookup, salted_join
 from starloom.plans import dimensions
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource, Source
@@ -38,7 +38,8 @@ def predict_groups(source: Source) -> DataFrame:
         skus.join(described, "sku").withColumn("fold", F.pmod(F.xxhash64("produto"), F.lit(FOLDS)))
     )
     cues = skus.withColumn("cue", F.explode("cues")).drop("cues")
-    votes = lookup(cues, _rules(skus.dropna(subset=["known_group"])), ["cue", "fold"])
+    rules = _rules(skus.dropna(subset=["known_group"]))
+    votes = salted_join(cues, rules, ["cue", "fold"], ["sku"], "left")
     best = votes.groupBy("sku", "produto", "known_group").agg(F.max("rule").alias("rule"))
     predicted = F.coalesce("rule.known_group", _another_products_group(skus))
     return best.select("sku", "known_group", predicted.alias("predicted_group"))

@@ -1,10 +1,13 @@
-"""Recommend products that a customer has not bought yet, by item-to-item collaborative filtering.
+"""Recommend products that a customer has not bought yet, by latent classes of taste.
 
-Each product that the customer owns votes for the products that share its orders more often than
-chance would have it. A product's score is its votes plus a term for its popularity.
+Each class has its own distribution over products: its members' purchases, pulled towards the
+shop's. Customers start in random classes and move, round after round, to the class whose *other*
+members best explain their purchases. A product's score is its weight in the customer's class.
+Every purchase counts, no two products are ever paired, and a purchase meets at most one count per
+class.
 
-No customer is scored against the whole catalogue. Products without a vote rank by popularity alone,
-so the exact best are among those voted for and the first best sellers that the customer lacks.
+No customer is scored against the whole catalogue either. Products that nobody in the class bought
+rank as in the shop, so the exact best are among the first of the class's list and of the shop's.
 """
 
 from datetime import date
@@ -12,73 +15,98 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.cooccurrence import frequent_pairs
-from starloom.operators.graphs import both_ways
 from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import number_rows
-from starloom.operators.skew import count_up, lookup
+from starloom.operators.skew import count_up, lookup, salted_join
 from starloom.plans.fact import CUSTOMER, SKU, sales_fact
-from starloom.runtime import checkpoint, concurrently
+from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 
 # Chosen by learning from the years to 2023 and counting hits in 2024.
-POPULARITY_WEIGHT = 10.0
-MIN_SHARED_ORDERS = 2
-MIN_VOTE = 0.025
+CLASSES = 128
+ROUNDS = 5
+PRIOR_PURCHASES = 2000.0
+_WHOLE_SHOP = -1
 
 
 def recommend(fact: DataFrame, skus: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """The best ``places`` new products for each customer, from purchases before the cut-off."""
-    purchases = checkpoint(_purchases(fact, skus, cutoff))
-    per_product = purchases.groupBy("item").agg(F.count("*").alias("orders"))
-    pairs, best_sellers, owned, (all_purchases, all_orders) = concurrently(
-        fact.sparkSession,
-        lambda: checkpoint(frequent_pairs(purchases.drop(CUSTOMER), MIN_SHARED_ORDERS)),
-        lambda: number_rows(per_product, [F.desc("orders"), "item"], "position"),
-        lambda: checkpoint(purchases.select(CUSTOMER, "item").distinct()),
-        purchases.agg(F.count("*"), F.count_distinct("basket")).first,
+    owned = checkpoint(owned_products(fact, skus, cutoff))
+    return best_new_products(owned, learn_tastes(owned), places)
+
+
+def owned_products(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer with each ``produto`` that they bought before the cut-off."""
+    bought = fact.where((F.col("quantidade_vendida") > 0) & (F.to_date("data_venda") < cutoff))
+    parents = skus.select(F.col("sku").alias(SKU), "produto").dropna()
+    return lookup(bought, parents, [SKU], "inner").select(CUSTOMER, "produto").distinct()
+
+
+def learn_tastes(owned: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS) -> DataFrame:
+    """Each customer's ``taste`` and ``count`` of products."""
+    at_random = F.pmod(F.xxhash64(CUSTOMER), F.lit(classes))
+    members = checkpoint(owned.groupBy(CUSTOMER).count().withColumn("taste", at_random))
+    shop = checkpoint(_shop_weights(owned))
+    for _ in range(rounds):
+        members = checkpoint(_likeliest_tastes(owned, members, shop))
+    return members
+
+
+def best_new_products(owned: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """The products of the highest weight in each member's class that the member does not own."""
+    shop = _shop_weights(owned)
+    per_class = lookup(_class_buyers(lookup(owned, members, [CUSTOMER])), shop, ["produto"])
+    lists = per_class.select("taste", "produto", (F.col("buyers") + F.col("prior")).alias("score"))
+    lists = lists.union(shop.select(F.lit(_WHOLE_SHOP), "produto", "prior"))
+    ranked = number_rows(lists, ["taste", F.desc("score"), "produto"], "position")
+    spans = ranked.groupBy("taste").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+
+    both_lists = members.withColumn("taste", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))))
+    enough = F.least(F.col("count") + places, F.col("size"))
+    slots = count_up(both_lists.join(F.broadcast(spans), "taste"), enough, "depth").select(
+        CUSTOMER, (F.col("first") + F.col("depth") - 1).alias("position")
     )
-    popularity = best_sellers.drop("position")
-    votes = lookup(owned, _votes(pairs, popularity, all_orders), ["item"], "inner")
-    slots = count_up(owned.groupBy(CUSTOMER).count(), F.col("count") + places, "position")
-    popular = lookup(slots, best_sellers, ["position"], "inner")
-    # Owned products enter with a null vote, which rules them out in the same aggregation.
     candidates = (
-        votes.select(CUSTOMER, F.col("other").alias("item"), "vote")
-        .union(popular.select(CUSTOMER, "item", F.lit(0.0)))
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(CUSTOMER, "item")
-        .agg(F.sum("vote").alias("votes"), F.bool_and(F.col("vote").isNotNull()).alias("is_new"))
-        .where("is_new")
+        salted_join(slots, ranked, ["position"], [CUSTOMER])
+        .groupBy(CUSTOMER, "produto")
+        .agg(F.max("score").alias("score"))
+        .join(owned, [CUSTOMER, "produto"], "left_anti")
     )
-    score = F.col("votes") + POPULARITY_WEIGHT * F.col("orders") / max(all_purchases, 1)
-    scored = lookup(candidates, popularity, ["item"]).withColumn("score", score)
-    best = best_per_key(scored, [CUSTOMER], [F.desc("score"), "item"], places)
-    return best.select(CUSTOMER, "place", F.col("item").alias("produto"), "score")
+    best = best_per_key(candidates, [CUSTOMER], [F.desc("score"), "produto"], places)
+    return best.select(CUSTOMER, "place", "produto", "score")
 
 
-def _purchases(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
-    bought = fact.where((F.col("quantidade_vendida") > 0) & (F.to_date("data_venda") < cutoff))
-    parents = skus.select(F.col("sku").alias(SKU), "produto").dropna()
-    lines = lookup(bought, parents, [SKU], "inner")
-    return lines.select(CUSTOMER, "id_venda", "produto").toDF(CUSTOMER, "basket", "item").distinct()
-
-
-def _votes(pairs: DataFrame, popularity: DataFrame, all_orders: int) -> DataFrame:
-    """The share of an ``item``'s orders that hold the ``other`` beyond chance.
-
-    An item's votes are scaled to add up to at most 1, so however many companions it has, at most
-    1 / ``MIN_VOTE`` of its votes are strong enough to count.
-    """
-    links = both_ways(pairs).withColumnRenamed("node", "item")
-    links = lookup(links, popularity, ["item"])
-    links = lookup(links, popularity.toDF("other", "others"), ["other"])
-    by_chance = F.col("orders") / max(all_orders, 1) * F.col("others")
-    links = links.withColumn("excess", F.col("baskets") - by_chance).where(F.col("excess") > 0)
-    totals = links.groupBy("item").agg(F.sum("excess").alias("total"))
-    vote = F.col("excess") / F.greatest("orders", "total")
-    strong = lookup(links, totals, ["item"]).where(vote >= MIN_VOTE)
-    return strong.select("item", "other", vote.alias("vote"))
+def _shop_weights(owned: DataFrame) -> DataFrame:
+    """Each product's ``count`` of buyers, and the ``prior`` purchases that every class starts with."""
+    prior = F.col("count") * (PRIOR_PURCHASES / max(owned.count(), 1))
+    return owned.groupBy("produto").count().withColumn("prior", prior)
+
+
+def _class_buyers(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("produto", "taste").agg(F.count("*").alias("buyers"))
+
+
+def _likeliest_tastes(owned: DataFrame, members: DataFrame, shop: DataFrame) -> DataFrame:
+    """One round. A customer who shares no product with anybody stays where they are."""
+    purchases = checkpoint(salted_join(owned, members, [CUSTOMER], ["produto"], counts=members))
+    offers = F.collect_list(F.struct(F.col("taste").alias("option"), "buyers")).alias("offers")
+    per_product = _class_buyers(purchases).groupBy("produto").agg(offers).join(shop, "produto")
+    totals = members.groupBy(F.col("taste").alias("option")).agg(F.sum("count").alias("total"))
+
+    is_own = (F.col("option") == F.col("taste")).cast("int")
+    # Summed as decimals, so that the order of the rows cannot tip a choice.
+    support = F.log1p((F.col("buyers") - is_own) / F.col("prior")).cast("decimal(8,6)")
+    dilution = F.col("count") * F.log(F.col("total") - is_own * F.col("count") + PRIOR_PURCHASES)
+    likelihood = F.when(F.col("support") > 0, F.col("support") - dilution)
+    return (
+        salted_join(purchases, per_product.drop("count"), ["produto"], [CUSTOMER], counts=shop)
+        .select(CUSTOMER, "count", "taste", "prior", F.inline("offers"))
+        .groupBy(CUSTOMER, "count", "taste", "option")
+        .agg(F.sum(support).alias("support"))
+        .join(F.broadcast(totals), "option")
+        .groupBy(CUSTOMER, "count")
+        .agg(F.max(F.struct(likelihood, "option"))["option"].alias("taste"))
+    )
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

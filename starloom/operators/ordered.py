@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup
+from starloom.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
 from starloom.runtime import checkpoint, literal_frame
 
 Order = Sequence[Column | str]
@@ -107,9 +107,32 @@ def next_row(*names: str) -> Running:
 
 
 def scan(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Order,
+    hot_rows: int = HOT_KEY_ROWS,
+    **running: Running,
+) -> DataFrame:
+    """Add running columns over ordered groups. With no ``group_by``, the table is one group.
+
+    Only groups of about ``hot_rows`` or more are cut up. The others take one shuffle and a window.
+    """
+    if not group_by:
+        return scan_by_range(rows, group_by, order_by, **running)
+    stored, group = checkpoint(rows), F.xxhash64(*group_by)
+    hot = hot_keys(stored.select(group.alias("group")), "group", hot_rows)
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    whole = {name: r.combine(r.over(r.value, window), F.lit(None)) for name, r in running.items()}
+    if not hot:
+        return stored.withColumns(whole)
+    sliced = scan_by_range(stored.where(group.isin(hot)), group_by, order_by, **running)
+    return stored.where(~group.isin(hot)).withColumns(whole).unionByName(sliced)
+
+
+def scan_by_range(
     rows: DataFrame, group_by: Sequence[str], order_by: Order, **running: Running
 ) -> DataFrame:
-    """Add running columns over ordered groups. With no ``group_by``, the table is one group."""
+    """:func:`scan` for groups that may all be large: a range sort, with a carry across each cut."""
     group = list(group_by) or ["_all"]
     marks = {"_slice": F.spark_partition_id(), "_all": F.lit(True)}
     sliced = checkpoint(split_by_range(rows, [*group_by, *order_by]).withColumns(marks))
@@ -145,15 +168,23 @@ def _carries(
     return summaries.select(*group, "_slice", *carried)
 
 
-def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and value: ``rows_equal`` hold that value and ``rows_below`` a lower."""
-    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("rows_equal"))
+def value_ranks(
+    rows: DataFrame, group_by: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """One row per group and value: ``rows_equal`` hold that value and ``rows_below`` a lower.
+
+    A row counts as often as its ``weight`` says, a positive integer, or else once.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(*group_by, value).agg(size.alias("rows_equal"))
     return scan(counts, group_by, [value], rows_below=sum_before(F.col("rows_equal")))
 
 
-def lower_median(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+def lower_median(
+    rows: DataFrame, group_by: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group of ``group_size`` non-null values, the ``median`` at position ceil(size / 2)."""
-    ranks = value_ranks(rows.dropna(subset=[value]), group_by, value)
+    ranks = value_ranks(rows.dropna(subset=[value]), group_by, value, weight)
     sizes = ranks.groupBy(*group_by).agg(F.sum("rows_equal").alias("group_size"))
     below, equal, size = F.col("rows_below"), F.col("rows_equal"), F.col("group_size")
     return (

@@ -1,10 +1,14 @@
 """Key-ordered pages of a table. No page, however deep, passes through a single task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import Order, number_rows
 
+_LANDMARKS = 4096
+# Four standard deviations of a landmark's place.
+_MARGIN = 128
+
 
 def paginate(rows: DataFrame, order_by: Order, page_size: int) -> DataFrame:
     """Give every row its ``row_num`` and ``page_num``, both from 1."""
@@ -15,7 +19,38 @@ def paginate(rows: DataFrame, order_by: Order, page_size: int) -> DataFrame:
 
 
 def page(rows: DataFrame, order_by: Order, offset: int, size: int) -> DataFrame:
-    """The ``size`` rows after the first ``offset``, with their ``row_num`` in the whole order."""
+    """The ``size`` rows after the first ``offset``, with their ``row_num`` in the whole order.
+
+    If the order starts with a column's name, only the range of it around the page is sorted.
+    """
     if offset < 0 or size < 0:
         raise ValueError("offset and size cannot be negative")
-    return number_rows(rows, order_by).where(F.col("row_num").between(offset + 1, offset + size))
+    skipped = 0
+    if isinstance(order_by[0], str):
+        around, skipped = _range_around(rows, order_by[0], offset, offset + size)
+        rows = rows.where(around)
+    numbered = number_rows(rows, order_by).withColumn("row_num", F.col("row_num") + skipped)
+    return numbered.where(F.col("row_num").between(offset + 1, offset + size))
+
+
+def _range_around(rows: DataFrame, name: str, first: int, last: int) -> tuple[Column, int]:
+    """A range of the key that holds the rows at those positions, and the number of rows below it.
+
+    Keys drawn at random suggest the bounds. A bound stands only if an exact count confirms it.
+    """
+    key, total = F.col(name), rows.count()
+    drawn = rows.select(key).orderBy(F.rand(0)).limit(_LANDMARKS).orderBy(key).collect()
+
+    def landmark(position: int, margin: int):
+        place = position * len(drawn) // max(total, 1) + margin
+        return drawn[place][0] if 0 <= place < len(drawn) else None
+
+    low, high = landmark(first, -_MARGIN), landmark(last, _MARGIN)
+    counts = F.count_if(key.isNull() | (key < low)), F.count_if(key > high)
+    below, above = rows.agg(*counts).first()
+    around, skipped = F.lit(True), 0
+    if low is not None and below <= first:
+        around, skipped = key >= low, below
+    if high is not None and total - above >= last:
+        around &= key.isNull() | (key <= high)
+    return around, skipped

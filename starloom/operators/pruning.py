@@ -1,10 +1,29 @@
 """Narrow the scan of a large table to the part that another table can match."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def within_span(rows: DataFrame, name: str) -> Column:
-    """A condition that sources can push down: the column lies in the range that the rows cover."""
-    low, high = rows.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(low, high)
+def within_span(
+    rows: DataFrame, name: str, per: Sequence[str] = (), *, open_ended: bool = False
+) -> Column:
+    """A condition that sources can push down: the column lies in the range that the rows cover.
+
+    With ``per``, each value of those columns has its own range. They must be few, like the
+    partitions of a broker. An ``open_ended`` range has no upper limit.
+    """
+    spans = []
+    for *values, low, high in rows.groupBy(*per).agg(F.min(name), F.max(name)).collect():
+        span = F.col(name) >= low if open_ended else F.col(name).between(low, high)
+        for column, value in zip(per, values):
+            span &= F.col(column) == value
+        spans.append(span)
+    return _any_of(spans or [F.lit(False)])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of alternatives; a chain of thousands would overflow the planner's stack."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, semester, sunday_week
 
 FIRST_DAY = date(2020, 1, 1)
-MAX_DAYS = 3650
-HORIZON_MONTHS = 24
+HORIZON_YEARS = 2
 
 # The labels that the warehouse shows, from January and from Sunday.
 MONTH_NAMES = (
@@ -48,16 +47,24 @@ def describe_days(days: DataFrame, *, literal_weekdays: bool = False) -> DataFra
     )
 
 
+def horizon(as_of: date) -> date:
+    """The last day that the calendar must hold."""
+    is_leap_day = (as_of.month, as_of.day) == (2, 29)
+    return date(as_of.year + HORIZON_YEARS, as_of.month, as_of.day - is_leap_day)
+
+
 def calendar(
     spark: SparkSession,
     as_of: date,
     *,
     start: date = FIRST_DAY,
-    days: int = MAX_DAYS,
+    days: int | None = None,
     literal_weekdays: bool = False,
 ) -> DataFrame:
-    """Up to ``days`` consecutive days from ``start``, ending two years after ``as_of``."""
+    """Every day from ``start`` to two years after ``as_of``; an error if ``days`` are too few."""
+    needed = (horizon(as_of) - start).days + 1
+    if needed < 1 or (days is not None and days < needed):
+        raise ValueError(f"a calendar from {start} needs {needed} days to end on {horizon(as_of)}")
     day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    series = spark.range(days).select(day.alias("data"))
-    within_horizon = series.where(F.col("data") <= F.add_months(F.lit(as_of), HORIZON_MONTHS))
-    return describe_days(within_horizon, literal_weekdays=literal_weekdays)
+    series = spark.range(needed).select(day.alias("data"))
+    return describe_days(series, literal_weekdays=literal_weekdays)

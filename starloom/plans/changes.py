@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.changes import apply_changes
 from starloom.operators.merging import latest_per_key
-from starloom.runtime import with_columns_once
-from starloom.sources.schemas import CHANGE_ENVELOPE
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ class LoggedTable:
             *self.key,
             *(f"depois.{name}" for name in self.values),
             F.col("lsn").alias("last_lsn"),
-            (F.col("op") == "d").alias("deleted"),
+            F.col("op").eqNullSafe("d").alias("deleted"),
         )
 
     def latest(self, row_changes: DataFrame) -> DataFrame:
@@ -66,20 +64,6 @@ ORDERS = LoggedTable("pedidos", ("pedido",), ("cliente", "vendedor", "data_venda
 ORDER_LINES = LoggedTable("pedido_itens", ("pedido", "item"), ("sku", "qtd", "preco", "frete"))
 
 
-def decode_changes(records: DataFrame) -> DataFrame:
-    """The change log from a topic of JSON envelopes with ``before``, ``after`` and ``op``.
-
-    An unreadable envelope stops the job, because skipping it would silently corrupt the replicas.
-    """
-    parsed = F.from_json("msg_value", CHANGE_ENVELOPE, {"mode": "FAILFAST"})
-    before, after = F.col("sent.before"), F.col("sent.after")
-    return with_columns_once(records.dropna(subset=["msg_value"]), sent=parsed).select(
-        "sent.source.lsn",
-        F.lower("sent.source.table").alias("tabela"),
-        "sent.op",
-        *(F.coalesce(after[name], before[name]).alias(name) for name in ORDER_LINES.key),
-        before.dropFields(*ORDER_LINES.key).alias("antes"),
-        after.dropFields(*ORDER_LINES.key).alias("depois"),
-        F.timestamp_millis("sent.source.ts_ms").alias("commit_time"),
-        F.col("msg_time").alias("arrival_time"),
-    )
+def changed_orders(log: DataFrame) -> DataFrame:
+    """The ``pedido`` of each usable change to a header or a line."""
+    return ORDERS.usable(log).union(ORDER_LINES.usable(log)).select("pedido")

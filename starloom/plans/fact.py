@@ -46,7 +46,9 @@ def gross() -> Column:
     return F.col("qtd") * F.col("preco")
 
 
-def order_lines(source: Source, years: Collection[int] | None = None) -> DataFrame:
+def order_lines(
+    source: Source, years: Collection[int] | None = None, sku_columns: Collection[str] = ()
+) -> DataFrame:
     """The lines of dated orders with a known SKU, for the given years or all.
 
     ``weight`` is the line's gross, and ``total_weight`` the order's over these lines only.
@@ -58,7 +60,7 @@ def order_lines(source: Source, years: Collection[int] | None = None) -> DataFra
     if years is not None:
         # Lines have no date, but order ids tend to rise with time, so this skips most other years.
         lines = lines.where(within_span(orders, "pedido"))
-    known = lines.join(source["skus"].select("sku", "grupo"), "sku")
+    known = lines.join(source["skus"].select("sku", "grupo", *sku_columns), "sku")
     return join_headers(known, orders, "pedido", gross(), hot=hot_keys(lines, "pedido"))
 
 
@@ -101,18 +103,18 @@ def _reason() -> Column:
     )
 
 
-def loadable(priced: DataFrame) -> DataFrame:
+def loadable(priced: DataFrame, *keep: str) -> DataFrame:
     """The priced lines that enter the fact. Missing measures become 0."""
     filled = {name: or_zero(F.col(name)) for name in MEASURES}
     accepted = priced.where(F.col("reason").isNull())
-    return accepted.withColumns(filled).select(*FACT_COLUMNS, "ano_mes")
+    return accepted.withColumns(filled).select(*FACT_COLUMNS, "ano_mes", *keep)
 
 
-def quarantined(priced: DataFrame) -> DataFrame:
+def quarantined(priced: DataFrame, *keep: str) -> DataFrame:
     """The other priced lines, under their source names so that they can be found and repaired."""
     raw_values = (F.col(name).alias(raw) for raw, name in FACT_NAMES.items())
     refused = priced.where(F.col("reason").isNotNull())
-    return refused.select(*raw_values, "reason", F.year("data_venda").alias("ano"))
+    return refused.select(*raw_values, "reason", F.year("data_venda").alias("ano"), *keep)
 
 
 def priced_lines(

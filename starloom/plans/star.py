@@ -12,6 +12,7 @@ from starloom.plans.calendar import calendar
 from starloom.plans.fact import sales_fact
 from starloom.sources.operational import FolderSource, Source
 from starloom.warehouse import star
+from starloom.warehouse.revisions import current_fact
 from starloom.warehouse.table import TableSpec, Warehouse
 
 # The day that the ready-made queries take as today, so that their results are repeatable.
@@ -52,12 +53,12 @@ class PlannedStar:
 
 @dataclass(frozen=True)
 class StoredStar:
-    """What the warehouse holds. Dimensions that keep every load show each id's latest."""
+    """What the warehouse holds: the fact with its revisions, and each dimension id's latest row."""
 
     warehouse: Warehouse
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        rows = self.warehouse.read(spec)
+        rows = current_fact(self.warehouse) if spec == star.FACT else self.warehouse.read(spec)
         if spec in star.APPEND_ONLY_DIMENSIONS:
             rows = latest_per_key(rows, spec.sort_by, ["data_carga"]).drop("ano_mes")
         return rows.drop("data_carga")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import epoch_seconds, year_of
 from starloom.functions.numbers import AMOUNT_SUM, PRODUCT_SUM, total
+from starloom.jobs.fact import FactLoader
 from starloom.operators.as_of import as_of_join
 from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import scan, sum_before
@@ -13,6 +14,8 @@ from starloom.plans import dimensions
 from starloom.plans.fact import GROUP, SKU, sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
 from starloom.sources.operational import FolderSource
+from starloom.warehouse.revisions import current_fact
+from starloom.warehouse.table import Warehouse
 
 
 def best_sellers(fact: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
@@ -128,9 +131,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_margin_live_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`margin_at_current_cost` over a folder of source tables."""
-    source = FolderSource(spark, data_dir)
-    return margin_at_current_cost(sales_fact(source), source["skus"])
+    """Load all years of a folder of source tables, and join the stored fact to its costs."""
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    FactLoader(source, warehouse).backfill()
+    return margin_at_current_cost(current_fact(warehouse), source["skus"])
 
 
 def sales_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.functions.numbers import AMOUNT_SUM, or_zero, total
 from starloom.operators.ordered import value_ranks
 from starloom.operators.skew import lookup
 from starloom.plans import dimensions
-from starloom.plans.calendar import FIRST_DAY, HORIZON_MONTHS, describe_days
+from starloom.plans.calendar import FIRST_DAY, describe_days, horizon
 from starloom.plans.fact import CUSTOMER, GROUP, sales_fact
 from starloom.plans.star import CLOSING_DAY
 from starloom.runtime import checkpoint
@@ -82,7 +82,7 @@ def daily_trend(fact: DataFrame, as_of: date) -> DataFrame:
     Only days of the calendar dimension count, which keeps stray dates from stretching the series
     and bounds each group's window at one row per calendar day.
     """
-    day, last_day = F.col("data"), F.add_months(F.lit(as_of), HORIZON_MONTHS)
+    day, last_day = F.col("data"), horizon(as_of)
     sold = (
         fact.withColumn("sale_day", F.to_date("data_venda"))
         .where(F.col("sale_day").between(FIRST_DAY, last_day))

@@ -10,10 +10,14 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.changes import decode_changes
 from starloom.plans.star import StoredStar
 from starloom.sources.brokers import Broker, FolderBroker, KafkaBroker
-from starloom.sources.destinations import ConnectorDestination, Courier, JdbcDestination
+from starloom.sources.destinations import (
+    ConnectorDestination,
+    Courier,
+    FolderDestination,
+    JdbcDestination,
+)
 from starloom.sources.operational import (
     FolderSource,
     JdbcSource,
@@ -63,41 +67,48 @@ class Site:
         for other in map(dict, self.settings.get("other_sources", ())):
             tables = other.pop("tables")
             routes |= dict.fromkeys(tables, self._source(other))
-        return RoutedSource(self._source(self._section("source")), routes)
+        return RoutedSource(self.main_source, routes)
+
+    @property
+    def main_source(self) -> Source:
+        """The database or folder that holds the tables that are not placed elsewhere."""
+        return self._source(self._section("source"))
 
     @property
     def broker(self) -> Broker:
         """The product topics."""
-        section = self._section("broker")
-        return (KafkaBroker if "servers" in section else FolderBroker)(self.spark, **section)
+        return self._broker(self._section("broker"))
 
     def changes(self) -> DataFrame:
-        """The change log of orders and lines as it is now."""
-        section = self._section("change_log")
-        if "topic" in section:
-            return decode_changes(self.broker.read(section["topic"]))
-        return self.spark.read.schema(CHANGE).parquet(section["path"])
+        """The numbered change log of orders and lines as it is now."""
+        return self.spark.read.schema(CHANGE).parquet(self._section("change_log")["path"])
 
     def change_stream(self) -> DataFrame:
-        """The change log of orders and lines as a stream."""
-        section = self._section("change_log")
-        if "topic" in section:
-            return decode_changes(self.broker.subscribe(section["topic"]))
-        return stream_files(self.spark, schema=CHANGE, **section)
+        """The numbered change log of orders and lines as a stream."""
+        return stream_files(self.spark, schema=CHANGE, **self._section("change_log"))
+
+    def envelope_stream(self) -> DataFrame:
+        """The records of a change-capture connector as a stream: the listed topics, or all."""
+        section = self._section("envelopes")
+        topics = section.pop("topics", ())
+        return self._broker(section).subscribe(",".join(topics) or None)
 
     def courier(self, store: str) -> Courier:
         """The way to ``column_store`` or ``document_store``."""
         section = self._section(store)
         patience = {key: section.pop(key) for key in ("retries", "pause_seconds") if key in section}
         if "url" in section:
-            batch_size = section.pop("batch_size", JdbcDestination.batch_size)
-            destination = JdbcDestination(JdbcSource(self.spark, **section), batch_size)
+            manner = {key: section.pop(key) for key in ("batch_size", "merge_tree") if key in section}
+            destination = JdbcDestination(JdbcSource(self.spark, **section), **manner)
         elif "path" in section:
-            destination = ConnectorDestination.folder(self.spark, **section)
+            destination = FolderDestination(self.spark, **section)
         else:
             destination = ConnectorDestination(self.spark, **section)
         return Courier(destination, **patience)
 
+    def _broker(self, section: Mapping) -> Broker:
+        return (KafkaBroker if "servers" in section else FolderBroker)(self.spark, **section)
+
     def _source(self, section: Mapping) -> Source:
         if "url" in section:
             return JdbcSource(self.spark, **section)

@@ -16,7 +16,10 @@ from starloom.sources.schemas import RECORD
 
 
 class Broker(Protocol):
-    """Reads and writes records in the shape of ``schemas.RECORD``. No topic means all topics."""
+    """Reads and writes records in the shape of ``schemas.RECORD``.
+
+    To read, name one topic, several with commas between, or none for all.
+    """
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The records held right now."""
@@ -79,7 +82,7 @@ class FolderBroker:
 
 
 def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
-    return records if topic is None else records.where(F.col("topic") == topic)
+    return records if topic is None else records.where(F.col("topic").isin(topic.split(",")))
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions.dates import EXACT_TIMES
-from starloom.runtime import checkpoint
-from starloom.sources.operational import JdbcSource
+from starloom.operators.ordered import sort_by_range
+from starloom.runtime import checkpoint, literal_frame
+from starloom.sources.files import make_folder
+from starloom.sources.operational import JdbcSource, conform
+from starloom.sources.targets import TargetTable
 
 log = logging.getLogger(__name__)
 
@@ -22,58 +25,91 @@ class StaleRowsError(RuntimeError):
 
 
 class Destination(Protocol):
-    """A store of named tables or collections."""
+    """A store of tables or collections."""
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Insert the rows, creating the table if it is absent."""
+    def create(self, target: TargetTable) -> None:
+        """Create the table if it is absent; an existing one keeps its rows."""
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        """What the table holds."""
+    def append(self, rows: DataFrame, target: TargetTable) -> None:
+        """Insert the rows."""
+
+    def read(self, target: TargetTable) -> DataFrame:
+        """What the table holds, whether or not the store has applied its write policy yet."""
 
 
 @dataclass(frozen=True)
 class JdbcDestination:
-    """A database, written in batched inserts over at most its number of connections."""
+    """A database, written in batched inserts over at most its number of connections.
+
+    With ``merge_tree``, tables are created by their own statement, so that the store itself sorts,
+    partitions and merges them. Other databases get plain tables.
+    """
 
     database: JdbcSource
     batch_size: int = 10_000
+    merge_tree: bool = False
+
+    def create(self, target: TargetTable) -> None:
+        if self.merge_tree:
+            self.database.execute(target.create_statement())
+        else:
+            self.append(literal_frame(self.database.spark, [], target.schema), target)
 
-    def append(self, rows: DataFrame, name: str) -> None:
+    def append(self, rows: DataFrame, target: TargetTable) -> None:
         limits = {"batchsize": self.batch_size, "numPartitions": self.database.connections}
         writer = rows.write.format("jdbc").options(**{**limits, **self.database.options})
-        writer.save(mode="append", url=self.database.url, dbtable=name)
+        writer.save(mode="append", url=self.database.url, dbtable=target.name)
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        return self.database.read_table(name, schema)
+    def read(self, target: TargetTable) -> DataFrame:
+        return self.database.read_table(target.name, target.schema)
 
 
 @dataclass(frozen=True)
 class ConnectorDestination:
-    """Any store that has a Spark data source, such as a document database or a folder of files.
+    """Any store that has a Spark data source, such as a document database.
 
-    The table's name, after ``prefix``, is passed in the option that ``name_option`` names.
+    The table's name is passed in the option that ``name_option`` names.
     """
 
     spark: SparkSession
     format: str
     name_option: str
-    prefix: str = ""
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def folder(cls, spark: SparkSession, path: str, format: str) -> "ConnectorDestination":
-        """One sub-folder of ``parquet`` or ``json`` files per table."""
-        return cls(spark, format, "path", f"{path}/", EXACT_TIMES)
+    def create(self, target: TargetTable) -> None:
+        self.append(literal_frame(self.spark, [], target.schema), target)
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        rows.write.format(self.format).options(**self._options(name)).save(mode="append")
+    def append(self, rows: DataFrame, target: TargetTable) -> None:
+        rows.write.format(self.format).options(**self._options(target)).save(mode="append")
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(schema)
-        return reader.options(**self._options(name)).load()
+    def read(self, target: TargetTable) -> DataFrame:
+        reader = self.spark.read.format(self.format).schema(target.schema)
+        return reader.options(**self._options(target)).load()
 
-    def _options(self, name: str) -> dict[str, str]:
-        return {**self.options, self.name_option: self.prefix + name}
+    def _options(self, target: TargetTable) -> dict[str, str]:
+        return {**self.options, self.name_option: target.name}
+
+
+@dataclass(frozen=True)
+class FolderDestination:
+    """One sub-folder of ``parquet`` or ``json`` files per table, partitioned and sorted as it asks."""
+
+    spark: SparkSession
+    path: str
+    format: str = "parquet"
+
+    def create(self, target: TargetTable) -> None:
+        make_folder(self.spark, f"{self.path}/{target.name}")
+
+    def append(self, rows: DataFrame, target: TargetTable) -> None:
+        partition_by = ["ano_mes"] if target.month_column else []
+        writer = sort_by_range(rows, [*partition_by, *target.sort_key]).write.options(**EXACT_TIMES)
+        writer.save(f"{self.path}/{target.name}", self.format, "append", partition_by)
+
+    def read(self, target: TargetTable) -> DataFrame:
+        reader = self.spark.read.options(**EXACT_TIMES)
+        stored = reader.load(f"{self.path}/{target.name}", self.format, target.schema)
+        return conform(stored, target.schema)
 
 
 @dataclass(frozen=True)
@@ -89,31 +125,44 @@ class Courier:
     pause_seconds: float = 5.0
 
     def deliver(
-        self, rows: DataFrame, name: str, scope: Column | None = None, *, whole_scope: bool = False
+        self,
+        rows: DataFrame,
+        target: TargetTable,
+        scope: Column | None = None,
+        *,
+        whole_scope: bool = False,
     ) -> int:
         """Insert the rows that the table lacks and return their number.
 
         ``scope`` is a condition that all the rows meet. It spares reading back the whole table.
         With ``whole_scope``, the delivery is refused if the table has other rows in that scope.
         """
-        for attempt in range(self.retries):
+        rows = conform(rows, target.schema)
+        for _ in range(self.retries):
             try:
-                return self._insert_missing(rows, name, scope, whole_scope)
-            except (Py4JError, PySparkException, OSError):
-                log.warning("delivery to %s failed; trying again", name, exc_info=True)
-                time.sleep(self.pause_seconds * 2**attempt)
-        return self._insert_missing(rows, name, scope, whole_scope)
+                return self._insert_missing(rows, target, scope, whole_scope)
+            except (Py4JError, PySparkException, OSError) as error:
+                log.warning("delivery to %s failed; trying again: %s", target.name, error)
+                time.sleep(self.pause_seconds)
+        return self._insert_missing(rows, target, scope, whole_scope)
+
+    def read(self, target: TargetTable) -> DataFrame:
+        """The delivered rows under the table's write policy."""
+        return target.resolve(self.destination.read(target))
 
     def _insert_missing(
-        self, rows: DataFrame, name: str, scope: Column | None, whole_scope: bool
+        self, rows: DataFrame, target: TargetTable, scope: Column | None, whole_scope: bool
     ) -> int:
-        self.destination.append(rows.limit(0), name)
-        arrived = self.destination.read(name, rows.schema.toNullable().toDDL())
+        self.destination.create(target)
+        arrived = self.destination.read(target)
         if scope is not None:
             arrived = arrived.where(scope)
-        if whole_scope and not arrived.isEmpty() and (stale := arrived.exceptAll(rows).count()):
-            raise StaleRowsError(f"{name} has {stale} outdated rows; first delete where {scope}")
+        if not arrived.isEmpty():
+            if whole_scope and (stale := arrived.exceptAll(rows).count()):
+                raise StaleRowsError(f"{target.name} has {stale} outdated rows where {scope}")
+            rows = rows.exceptAll(arrived)
         # Fixed before the first insert, or a retried task would see its own rows as arrived.
-        missing = checkpoint(rows.exceptAll(arrived))
-        self.destination.append(missing, name)
-        return missing.count()
+        missing = checkpoint(rows)
+        if count := missing.count():
+            self.destination.append(missing, target)
+        return count

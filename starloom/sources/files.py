@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +30,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -41,30 +47,43 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-@dataclass(frozen=True)
 class VersionedDocument:
-    """A JSON document kept as numbered files. Saving adds a file and never changes an old one."""
+    """A JSON document kept as numbered files. Saving adds a file and never changes an old one.
 
-    spark: SparkSession
-    folder: str
+    The folder is listed once. After that, a load only looks for the next number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._file_system, self._location = _locate(spark, folder)
+        self._newest: tuple[int, bytes] | None = None
 
     def load(self) -> tuple[int, dict]:
         """The newest version's number and content; 0 and an empty dict if there is none."""
-        file_system, pattern = _locate(self.spark, f"{self.folder}/*.json")
-        versions = file_system.globStatus(pattern)
-        if not versions:
-            return 0, {}
-        newest = versions[len(versions) - 1].getPath()
-        stream = file_system.open(newest)
-        try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        known, content = self._newest or (0, b"{}")
+        version = known if self._newest else self._highest_listed()
+        while self._file_system.exists(self._file(version + 1)):
+            version += 1
+        if version > known:
+            stream = self._file_system.open(self._file(version))
+            try:
+                content = stream.readAllBytes()
+            finally:
+                stream.close()
+        self._newest = version, content
+        return version, json.loads(content)
 
     def save(self, version: int, content: dict) -> None:
         """Add a version, whole or not at all. It fails if another writer took that number."""
-        file_system, target = _locate(self.spark, f"{self.folder}/{version:012d}.json")
+        target = self._file(version)
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
         write_bytes(self.spark, draft.toString(), json.dumps(content).encode())
-        if file_system.exists(target) or not file_system.rename(draft, target):
+        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"another writer changed {self.folder}")
+
+    def _file(self, version: int):
+        return self._location.suffix(f"/{version:012d}.json")
+
+    def _highest_listed(self) -> int:
+        files = self._file_system.globStatus(self._location.suffix("/*.json"))
+        return int(files[len(files) - 1].getPath().getName().removesuffix(".json")) if files else 0

@@ -4,14 +4,16 @@ Jobs ask a source for a table as ``source["pedidos"]``, so a dict of DataFrames
 """
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from starloom.runtime import checkpoint
 from starloom.sources.files import exists
+from starloom.sources.query_text import query_options
 from starloom.sources.schemas import SOURCE_TABLES
 
 
@@ -87,32 +89,43 @@ class JdbcSource:
         return self.read_table(self.names.get(table, table), SOURCE_TABLES[table])
 
     def read_table(self, table: str, schema: str) -> DataFrame:
-        """Read a table in ranges of the schema's first column. Filters reach the database."""
+        """Read a table in ranges of the schema's first integer. Filters reach the database."""
         stored = self._reader().option("dbtable", table).load()
         spellings = {name.lower(): name for name in stored.columns}
-        key = spellings[conform(stored, schema).columns[0].lower()]
-        low, high = self._bounds(table, key) if self.connections > 1 else (None, None)
+        declared = conform(stored, schema).schema
+        keys = [spellings[f.name.lower()] for f in declared if isinstance(f.dataType, IntegralType)]
+        low, high = self._bounds(table, keys[0]) if keys and self.connections > 1 else (None, None)
         if low is not None:
             stored = self._reader().load(
                 dbtable=table,
-                partitionColumn=key,
+                partitionColumn=keys[0],
                 lowerBound=low,
                 upperBound=high,
                 numPartitions=self.connections,
             )
         return conform(stored, schema)
 
-    def read_query(self, query: str, schema: str) -> DataFrame:
-        """Read the result of a query that the database runs, in ranges of its first column."""
-        return self.read_table(f"({query}) query_result", schema)
+    def read_query(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Read, over one connection, the result of a query that the database itself runs."""
+        return self._reader().load(**query_options(self.url, text, parameters or {}))
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "query": statement})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().execute(statement)
 
     def _bounds(self, table: str, key: str) -> tuple:
         """Ask the database itself; Spark would fetch the whole column over one connection."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(key)
+        quoted = self._dialect().quoteIdentifier(key)
         query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}"
         return self._reader().option("query", query).load().first()
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, **self.options}
         return self.spark.read.format("jdbc").options(url=self.url, **options)

@@ -17,13 +17,6 @@ CHANGE = (
     f"antes {_ROW_IMAGE}, depois {_ROW_IMAGE}, commit_time timestamp, arrival_time timestamp"
 )
 
-# The same change as change-data-capture connectors send it, with decimals and times as text.
-_KEYED_IMAGE = f"struct<pedido bigint, item int, {_ORDER_FIELDS}, {_LINE_FIELDS}>"
-CHANGE_ENVELOPE = (
-    f"op string, before {_KEYED_IMAGE}, after {_KEYED_IMAGE}, "
-    "source struct<table string, lsn bigint, ts_ms bigint>"
-)
-
 SOURCE_TABLES = {
     "pedidos": f"pedido bigint, {_ORDER_FIELDS}",
     "pedido_itens": f"pedido bigint, item int, {_LINE_FIELDS}",
@@ -41,5 +34,7 @@ SOURCE_TABLES = {
     ),
     "funcionario": "id_funcionario bigint, nome string",
     "produto_mensagens": RECORD,
+    "atributo_mensagens": RECORD,
     "vendas_cdc": CHANGE,
+    "vendas_envelopes": RECORD,
 }

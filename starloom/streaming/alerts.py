@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.merging import latest_per_key
 from starloom.operators.ordered import max_before, scan
-from starloom.operators.skew import lookup
+from starloom.operators.pruning import within_span
+from starloom.operators.skew import key_set, lookup
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
-from starloom.runtime import cached, concurrently
+from starloom.runtime import concurrently
 from starloom.sources.brokers import Broker, FolderBroker
 from starloom.streaming.runner import Batch, consume
 from starloom.streaming.topics import POSITION
@@ -27,9 +28,11 @@ ALERTS = TableSpec(
     "old_custo decimal(10,4), new_custo decimal(10,4)",
     sort_by=POSITION,
 )
+_COST = "msg_partition int, codigo bigint, _version bigint, msg_offset bigint, custo decimal(10,4)"
+SEEN_COSTS = TableSpec("alertas_custo_diario", _COST, sort_by=POSITION)
 CURRENT_COSTS = TableSpec(
     "alertas_custo_vigente",
-    "msg_partition int, codigo bigint, _version bigint, msg_offset bigint, custo decimal(10,4)",
+    _COST,
     merge=partial(latest_per_key, key=_TRACK, version=["_version", "msg_offset"]),
 )
 
@@ -55,19 +58,31 @@ def cost_jumps(costs: DataFrame, current: DataFrame, jump: Decimal = DEFAULT_JUM
 def watch_costs(
     broker: Broker, warehouse: Warehouse, jump: Decimal = DEFAULT_JUMP, *, every: str | None = None
 ) -> None:
-    """Append an alert for each jump. Like a broker, the input must keep each partition's order."""
-    alerts, current = warehouse.create(ALERTS), warehouse.create(CURRENT_COSTS)
+    """Append an alert for each jump.
+
+    A batch that continues each partition needs only the remembered costs. If it brings a record
+    from before one already seen, the alerts of its products are worked out anew from all of theirs.
+    """
+    alerts = warehouse.create(ALERTS).require_settings(jump=float(jump))
+    seen, current = warehouse.create(SEEN_COSTS), warehouse.create(CURRENT_COSTS)
+
+    def raise_alerts(batch: Batch, costs: DataFrame, remembered: DataFrame) -> None:
+        from_here_on = within_span(costs, "msg_offset", per=["msg_partition"], open_ended=True)
+        if batch.earlier_rows(seen).where(from_here_on).isEmpty():
+            batch.append(alerts, cost_jumps(costs, remembered, jump))
+        else:
+            tracks = key_set(costs.select(*_TRACK))
+            redone = cost_jumps(seen.read_keys(tracks), remembered.limit(0), jump)
+            alerts.upsert(redone, _TRACK, removing=tracks)
 
     def handle(batch: Batch) -> None:
         accepted = accepted_products(batch.spread_rows(), VERSIONED_PRODUCTS)
-        priced = accepted.where(F.col("custo") > 0)
-        before = batch.earlier_rows(current)
-        with cached(priced.select(*before.columns).distinct()) as costs:
-            concurrently(
-                warehouse.spark,
-                lambda: batch.append(alerts, cost_jumps(costs, before, jump)),
-                lambda: batch.append(current, costs),
-            )
+        costs = batch.append_unseen(seen, accepted.where(F.col("custo") > 0), POSITION)
+        concurrently(
+            warehouse.spark,
+            partial(raise_alerts, batch, costs, batch.earlier_rows(current)),
+            partial(batch.append, current, costs),
+        )
 
     consume(broker.subscribe(VERSIONED_PRODUCTS.topic), warehouse, ALERTS.name, handle, every=every)
 

@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import PRODUCT_SUM, total
+from starloom.functions.numbers import PRODUCT_SUM, or_zero
 from starloom.plans.changes import ORDER_LINES
 from starloom.plans.fact import gross
-from starloom.runtime import scratch_folder
-from starloom.sources.operational import FolderSource
-from starloom.streaming.runner import Batch, consume, run
+from starloom.runtime import concurrently
+from starloom.sources.operational import conform
+from starloom.streaming.runner import Batch, consume
 from starloom.streaming.totals import (
     HOUR,
+    SOLD_LINE,
     WINDOW_TOTALS_SCHEMA,
     duration,
     journal_of,
@@ -28,6 +29,11 @@ FEED = TableSpec(
     f"revision bigint, as_of timestamp, status string, {WINDOW_TOTALS_SCHEMA}",
 )
 
+_SALES = "window_start timestamp, line_count bigint, quantity decimal(28,4), gross decimal(38,8)"
+TIMELY_TOTALS = totals_table("vendas_a_tempo", _SALES, ("window_start",))
+CLOSED_WINDOWS = TableSpec("vendas_fechadas", _SALES)
+LINES_AFTER_CLOSING = TableSpec("vendas_fechadas_atrasadas", f"{SOLD_LINE}, window_start timestamp")
+
 
 def feed_provisional_totals(
     log: DataFrame,
@@ -45,7 +51,8 @@ def feed_provisional_totals(
     revision.
     """
     journal = warehouse.create(journal_of(RUNNING_TOTALS))
-    totals, feed = warehouse.create(RUNNING_TOTALS), warehouse.create(FEED)
+    totals = warehouse.create(RUNNING_TOTALS).require_settings(width=width, grace=grace)
+    feed = warehouse.create(FEED)
     closes = later_by("window_start", width + grace)
 
     def handle(batch: Batch) -> None:
@@ -53,10 +60,10 @@ def feed_provisional_totals(
         lines = lines.withColumn("window_start", F.window("commit_time", duration(width)).start)
         changed = batch.append(totals, window_contributions(lines, F.col("arrival_time") >= closes))
 
-        clock_before = F.timestamp_micros(F.lit(feed.notes.get("clock")).cast("long"))
+        clock_before = _instant(feed.notes.get("clock"))
         latest_arrival = F.greatest(F.max("arrival_time"), clock_before)
         (now,) = batch.rows.agg(F.unix_micros(latest_arrival)).first()
-        clock = F.timestamp_micros(F.lit(now).cast("long"))
+        clock = _instant(now)
         current = totals.read()
         just_closed = current.where((closes > clock_before) & (closes <= clock))
         revisions = current.join(changed.union(just_closed), "window_start", "left_semi").select(
@@ -70,41 +77,63 @@ def feed_provisional_totals(
     consume(log, warehouse, FEED.name, handle, every=every)
 
 
-def closed_window_totals(log: DataFrame, width: timedelta, delay: timedelta) -> DataFrame:
-    """A stream of each window's totals, emitted once when commit times pass ``delay`` beyond it.
+def close_windows(
+    log: DataFrame,
+    warehouse: Warehouse,
+    width: timedelta = HOUR,
+    delay: timedelta = HOUR,
+    *,
+    every: str | None = None,
+) -> None:
+    """Append each window's totals once, when a sale is committed ``delay`` or more after its end.
 
-    This is the light alternative to a journal. Spark's watermark keeps state for open windows only,
-    and in return a line that is read after its window closed is not counted. Redelivered changes
-    are merged by a first aggregation, which unlike ``dropDuplicates`` starts before the shuffle.
+    That is the rule of a watermark. Spark's own would discard a line that is read after its window
+    closed, so the mark is kept with the table instead, and such lines are stored beside it.
     """
-    lines = ORDER_LINES.inserts(log).withWatermark("commit_time", duration(delay))
-    once = lines.groupBy(F.window("commit_time", duration(width)), "lsn").agg(
-        F.max("qtd").alias("qtd"), F.max("preco").alias("preco")
+    journal, totals = warehouse.create(journal_of(TIMELY_TOTALS)), warehouse.create(TIMELY_TOTALS)
+    closed = warehouse.create(CLOSED_WINDOWS).require_settings(width=width, delay=delay)
+    late_lines = warehouse.create(LINES_AFTER_CLOSING)
+
+    def closed_by(latest_sale: int | None) -> Column:
+        last_start = later_by(_instant(latest_sale), -width - delay)
+        return F.lit(False) if latest_sale is None else F.col("window_start") <= last_start
+
+    def handle(batch: Batch) -> None:
+        lines = batch.append_unseen(journal, ORDER_LINES.inserts(batch.rows), ["lsn"])
+        lines = lines.withColumn("window_start", F.window("commit_time", duration(width)).start)
+        before = closed.notes.get("latest_sale")
+        (now,), *_ = concurrently(
+            warehouse.spark,
+            lines.agg(F.unix_micros(F.greatest(F.max("commit_time"), _instant(before)))).first,
+            lambda: batch.append(totals, _sales(lines.where(~closed_by(before)))),
+            lambda: batch.append(late_lines, lines.where(closed_by(before))),
+        )
+        closing = totals.read().where(closed_by(now) & ~closed_by(before))
+        batch.append(closed, closing, {"latest_sale": now})
+
+    consume(log, warehouse, CLOSED_WINDOWS.name, handle, every=every)
+
+
+def window_accounts(warehouse: Warehouse) -> DataFrame:
+    """Every line that :func:`close_windows` read, totalled by window as closed, open or late."""
+    closed = warehouse.read(CLOSED_WINDOWS)
+    still_open = warehouse.read(TIMELY_TOTALS).join(closed, "window_start", "left_anti")
+    late = conform(TIMELY_TOTALS.merge(_sales(warehouse.read(LINES_AFTER_CLOSING))), _SALES)
+    return (
+        closed.withColumn("status", F.lit("closed"))
+        .union(still_open.withColumn("status", F.lit("open")))
+        .union(late.withColumn("status", F.lit("late")))
     )
-    totals = once.groupBy("window").agg(
-        F.count("*").alias("line_count"),
-        total("qtd").alias("quantity"),
-        total(gross(), PRODUCT_SUM).alias("gross"),
+
+
+def _sales(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "window_start",
+        F.lit(1).alias("line_count"),
+        or_zero(F.col("qtd")).alias("quantity"),
+        or_zero(gross(), PRODUCT_SUM).alias("gross"),
     )
-    return totals.select(F.col("window.start").alias("window_start"), *totals.columns[1:])
 
 
-def write_closed_windows(
-    log: DataFrame,
-    folder: str,
-    width: timedelta = HOUR,
-    delay: timedelta = HOUR,
-    *,
-    every: str | None = None,
-) -> DataFrame:
-    """Append :func:`closed_window_totals` to a Parquet folder, and return what it holds."""
-    totals = closed_window_totals(log, width, delay)
-    writer = totals.writeStream.format("parquet").option("path", f"{folder}/totals")
-    run(writer, f"{folder}/position", every)
-    return log.sparkSession.read.schema(totals.schema).parquet(f"{folder}/totals")
-
-
-def stream_closed_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of every hour that the watermark has closed by the end of the change log."""
-    log = FolderSource(spark, data_dir).stream("vendas_cdc")
-    return write_closed_windows(log, scratch_folder(spark, "closed-hours"))
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))

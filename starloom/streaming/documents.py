@@ -8,7 +8,7 @@ from starloom.runtime import cached, concurrently
 from starloom.sources.brokers import Broker, FolderBroker
 from starloom.sources.schemas import RECORD_KEY
 from starloom.streaming.runner import Batch, consume
-from starloom.streaming.topics import POSITION, rejects_of
+from starloom.streaming.topics import rejects_of
 from starloom.warehouse.table import TableSpec, Warehouse
 
 PRODUCT_COLLECTION = "colecao_produtos"
@@ -18,8 +18,9 @@ def collection_table(collection: str) -> TableSpec:
     """A collection: whole JSON documents, each under the record that brought it."""
     return TableSpec(
         collection,
-        "msg_partition int, msg_offset bigint, msg_key string, document string, field_count int",
-        sort_by=POSITION,
+        "topic string, msg_partition int, msg_offset bigint, msg_key string, document string, "
+        "field_count int",
+        sort_by=RECORD_KEY,
     )
 
 
@@ -40,15 +41,15 @@ def sink_documents(
         with cached(check_documents(batch.rows)) as checked:
             concurrently(
                 warehouse.spark,
-                lambda: batch.append_unseen(documents, checked.where(fit), POSITION),
+                lambda: batch.append_unseen(documents, checked.where(fit), RECORD_KEY),
                 lambda: batch.append_unseen(rejects, checked.where(~fit), RECORD_KEY),
             )
 
-    consume(broker.subscribe(topic), warehouse, collection, handle, every=every)
+    consume(broker.subscribe(topic), warehouse, f"{collection}@{topic}", handle, every=every)
 
 
 def product_document_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product document collection after its whole topic."""
     warehouse = Warehouse.scratch(spark)
     sink_documents(FolderBroker.of_source_folder(spark, data_dir), warehouse)
-    return warehouse.read(collection_table(PRODUCT_COLLECTION))
+    return warehouse.read(collection_table(PRODUCT_COLLECTION)).drop("topic")

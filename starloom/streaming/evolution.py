@@ -1,187 +1,146 @@
 """A typed table that widens as its schemaless topic gains fields or changes their types.
 
-Stored files are never rewritten. A new field adds a stored column, a field that outgrows its type
-adds a wider one, and reading lays a field's stored columns over each other.
+Every field of a record is stored, as text, in one map. A second table, the catalogue, counts the
+types that each field's values have had. Reading projects fields to the narrowest type that holds
+all their values, so stored files are never rewritten and there may be any number of fields.
 """
 
-import logging
 import re
 import unicodedata
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.json_objects import all_members, field_texts, member_text, member_type
+from starloom.operators.skew import salted_join
 from starloom.plans.documents import DOCUMENT_TOPIC
 from starloom.runtime import cached, concurrently, with_columns_once
 from starloom.sources.brokers import Broker
 from starloom.sources.schemas import RECORD_KEY
 from starloom.streaming.runner import Batch, consume
-from starloom.streaming.topics import POSITION, rejects_of
-from starloom.warehouse.table import Table, TableSpec, Warehouse
+from starloom.streaming.topics import rejects_of
+from starloom.streaming.totals import totals_table
+from starloom.warehouse.table import TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
-
-DECIMAL = "decimal(38,10)"
-_FIXED_COLUMNS = {
-    "msg_partition": "int",
-    "msg_offset": "bigint",
-    "msg_time": "timestamp",
-    "msg_key": "string",
-    "unmapped_document": "string",
-}
-
-
-@dataclass(frozen=True)
-class EvolvingColumn:
-    """The column of one JSON field, with the types that it has had, the current one last."""
-
-    field: str
-    name: str
-    types: Sequence[str]
-
-    def stored_columns(self) -> dict[str, str]:
-        """The name and type of each stored column that holds some of the field's values."""
-        return {f"{self.name}__{step}": data_type for step, data_type in enumerate(self.types)}
-
-    def widened(self, seen: set[str]) -> "EvolvingColumn":
-        """The column with a type that also holds values of the seen types."""
-        needed = seen | set(self.types[-1:])
-        if len(needed) > 1:
-            needed = {DECIMAL if needed == {"bigint", DECIMAL} else "string"}
-        return replace(self, types=[*self.types, *needed.difference(self.types)])
-
-    def read(self) -> Column:
-        """The field's value in the current type, from whichever stored column has it."""
-        values = (self._convert(*stored) for stored in self.stored_columns().items())
-        return F.coalesce(*values).alias(self.name)
-
-    def _convert(self, name: str, data_type: str) -> Column:
-        value = F.col(name).cast(self.types[-1])
-        if (data_type, self.types[-1]) == (DECIMAL, "string"):
-            return F.regexp_replace(value, r"\.?0+$", "")
-        return value
+TYPES = {"flag": "boolean", "integer": "bigint", "decimal": "decimal(38,10)", "text": "string"}
+_RECORD_COLUMNS = (*RECORD_KEY, "msg_time", "msg_key")
 
 
 @dataclass(frozen=True)
 class EvolvingTable:
-    """A table with one column per top-level field of its topic, up to ``max_columns``.
-
-    A record with a field beyond that limit keeps its whole text in ``unmapped_document``, so a
-    producer that invents field names can neither break the table nor lose data.
-    """
+    """The records of one or more topics, with their top-level fields. A JSON null is no field."""
 
     warehouse: Warehouse
     name: str = "produtos_tipados"
-    max_columns: int = 200
-
-    def columns(self) -> list[EvolvingColumn]:
-        """The field columns so far, oldest first."""
-        return [EvolvingColumn(**column) for column in self._table([]).notes.get("columns", [])]
-
-    def read(self) -> DataFrame:
-        """All rows under the current schema. Rows older than a field have null in it."""
-        columns = self.columns()
-        return self._table(columns).read().select(*_FIXED_COLUMNS, *(c.read() for c in columns))
 
     def follow(
         self, broker: Broker, topic: str = DOCUMENT_TOPIC, *, every: str | None = None
     ) -> None:
-        """Append the topic's records. A wider schema is published with the batch that needs it."""
-        self._table([]).create()
+        """Append the topic's JSON objects, catalogue their fields, and set other records aside."""
+        records, counts = self.warehouse.create(self._records), self.warehouse.create(self._counts)
         rejects = self.warehouse.create(rejects_of(self.name))
-        value, is_object = F.col("msg_value"), F.col("members").isNotNull()
+        value, is_object = F.col("msg_value"), F.col("fields").isNotNull()
 
         def handle(batch: Batch) -> None:
             live = batch.rows.where(value.isNotNull())
-            with cached(with_columns_once(live, members=all_members(value))) as parsed:
-                unfit = parsed.where(~is_object).drop("members")
-                unfit = unfit.withColumn("reason", F.lit("bad_json"))
-                concurrently(
+            with cached(with_columns_once(live, fields=_fields(value))) as parsed:
+                unfit = parsed.where(~is_object).withColumn("reason", F.lit("bad_json"))
+                stored, _ = concurrently(
                     self.warehouse.spark,
-                    lambda: self._append(batch, parsed.where(is_object)),
+                    lambda: batch.append_unseen(records, parsed.where(is_object), RECORD_KEY),
                     lambda: batch.append_unseen(rejects, unfit, RECORD_KEY),
                 )
-
-        consume(broker.subscribe(topic), self.warehouse, self.name, handle, every=every)
-
-    def _append(self, batch: Batch, documents: DataFrame) -> None:
-        known = self.columns()
-        columns = evolve(known, self._seen_types(documents, known), self.max_columns)
-        for column in columns:
-            if column not in known:
-                log.info("%s.%s is now %s", self.name, column.name, column.types[-1])
-        notes = {"columns": [asdict(column) for column in columns]}
-        batch.append_unseen(self._table(columns), _typed_rows(documents, columns), POSITION, notes)
-
-    def _seen_types(
-        self, documents: DataFrame, known: Sequence[EvolvingColumn]
-    ) -> dict[str, set[str]]:
-        """The types of the batch's fields: known ones first, then the commonest that may fit."""
-        fields = (
-            documents.select(F.explode("members").alias("field", "member"))
-            .dropna()
-            .groupBy("field")
-            .agg(F.collect_set(_narrowest_type(F.col("member"))), F.count("*").alias("records"))
-            .orderBy(~F.col("field").isin([c.field for c in known]), F.desc("records"), "field")
+            kinds = ((F.col("value.kind") == kind).cast("long").alias(f"n_{kind}") for kind in TYPES)
+            entries = stored.select(F.explode("fields").alias("field", "value"))
+            batch.append(counts, entries.select("field", *kinds))
+
+        consume(broker.subscribe(topic), self.warehouse, f"{self.name}@{topic}", handle, every=every)
+
+    def catalogue(self) -> DataFrame:
+        """Each ``field`` with its counts of values by kind, its ``records`` and its current ``kind``.
+
+        Integers widen to decimals, and any other mix to text.
+        """
+        records = sum(F.col(f"n_{kind}") for kind in TYPES)
+        kind = (
+            F.when(F.col("n_flag") == records, "flag")
+            .when(F.col("n_integer") == records, "integer")
+            .when(F.col("n_integer") + F.col("n_decimal") == records, "decimal")
+            .otherwise("text")
+        )
+        return self.warehouse.read(self._counts).withColumns({"records": records, "kind": kind})
+
+    def commonest_fields(self, count: int) -> list[str]:
+        """The names of the fields that most records have, as a choice of columns to read."""
+        ranked = self.catalogue().orderBy(F.desc("records"), "field")
+        return [row.field for row in ranked.take(count)]
+
+    def read(self, fields: Sequence[str]) -> DataFrame:
+        """All records, with a typed column for each named field and the rest in ``other_fields``."""
+        known = self.catalogue().where(F.col("field").isin(list(fields)))
+        kinds, columns = dict(known.select("field", "kind").collect()), {}
+        for field in fields:
+            name = _column_name(field, {*_RECORD_COLUMNS, "other_fields", *columns})
+            text = F.col("fields")[field]["text"]
+            columns[name] = text.cast(TYPES[kinds.get(field, "text")]).alias(name)
+        others = F.map_filter("fields", lambda field, _: ~field.isin(list(fields)))
+        texts = F.transform_values(others, lambda _, value: value["text"]).alias("other_fields")
+        return self.warehouse.read(self._records).select(*_RECORD_COLUMNS, *columns.values(), texts)
+
+    def read_values(self) -> DataFrame:
+        """One row per record and field, with the value in the column of the field's ``kind``."""
+        entry = F.explode("fields").alias("field", "value")
+        entries = self.warehouse.read(self._records).select(*RECORD_KEY, entry)
+        kinds = self.catalogue().select("field", "kind", F.col("records").alias("count"))
+        typed = (
+            F.when(F.col("kind") == kind, F.col("value.text")).cast(data_type).alias(f"{kind}_value")
+            for kind, data_type in TYPES.items()
+        )
+        joined = salted_join(entries, kinds, ["field"], RECORD_KEY, counts=kinds)
+        return joined.select(*RECORD_KEY, "field", "kind", *typed)
+
+    @property
+    def _records(self) -> TableSpec:
+        return TableSpec(
+            self.name,
+            "topic string, msg_partition int, msg_offset bigint, msg_time timestamp, "
+            "msg_key string, fields map<string, struct<kind string, text string>>",
+            sort_by=RECORD_KEY,
         )
-        return {field: set(types) for field, types, _ in fields.take(self.max_columns)}
-
-    def _table(self, columns: Sequence[EvolvingColumn]) -> Table:
-        stored = dict(_FIXED_COLUMNS)
-        for column in columns:
-            stored |= column.stored_columns()
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in stored.items())
-        return self.warehouse.table(TableSpec(self.name, schema, sort_by=POSITION))
-
-
-def evolve(
-    known: Sequence[EvolvingColumn], seen: Mapping[str, set[str]], max_columns: int
-) -> list[EvolvingColumn]:
-    """The known columns widened for the seen types, and columns for new fields while room lasts."""
-    columns = {column.field: column for column in known}
-    for field, types in seen.items():
-        if field not in columns and len(columns) < max_columns:
-            taken = {*_FIXED_COLUMNS, *(column.name for column in columns.values())}
-            columns[field] = EvolvingColumn(field, _column_name(field, taken), [])
-        if field in columns:
-            columns[field] = columns[field].widened(types)
-    return list(columns.values())
-
-
-def _column_name(field: str, taken: set[str]) -> str:
-    """A plain lower-case identifier; ``CUSTO`` becomes ``custo_2`` once ``custo`` exists."""
-    ascii_name = unicodedata.normalize("NFKD", field).encode("ascii", "ignore").decode().lower()
-    base = "_".join(re.findall("[a-z0-9]+", ascii_name)) or "field"
-    candidates = (base, *(f"{base}_{number}" for number in range(2, len(taken) + 2)))
-    return next(name for name in candidates if name not in taken)
 
+    @property
+    def _counts(self) -> TableSpec:
+        counts = ", ".join(f"n_{kind} bigint" for kind in TYPES)
+        return totals_table(f"{self.name}_campos", f"field string, {counts}", ("field",))
 
-def _narrowest_type(member: Column) -> Column:
-    """The type that holds the value exactly. Nested values and outsized numbers stay JSON text."""
-    return (
-        F.when(member.isin("true", "false"), "boolean")
-        .when(member.rlike("^-?[0-9]{1,18}$"), "bigint")
-        .when(member.rlike(r"^-?[0-9]{1,28}(\.[0-9]{1,10})?$"), DECIMAL)
-        .otherwise("string")
-    )
 
+def _fields(document: Column) -> Column:
+    """Each field's narrowest kind and its text; null unless the document is one JSON object."""
+
+    def entry(_: Column, member: Column, as_json: Column) -> Column:
+        is_nested = member_type(member).isin("array", "object")
+        text = F.when(is_nested, as_json).otherwise(member_text(member))
+        return F.struct(_narrowest_kind(member).alias("kind"), text.alias("text"))
+
+    entries = F.map_zip_with(all_members(document), field_texts(document), entry)
+    return F.map_filter(entries, lambda _, value: value["text"].isNotNull())
 
-def _typed_rows(documents: DataFrame, columns: Sequence[EvolvingColumn]) -> DataFrame:
-    fields = [column.field for column in columns]
-    unmapped = F.map_filter("members", lambda name, member: member.isNotNull() & ~name.isin(fields))
-    values = {"unmapped_document": F.when(F.size(unmapped) > 0, F.col("msg_value"))}
-    for column in columns:
-        *outgrown, (name, data_type) = column.stored_columns().items()
-        values |= {old: F.lit(None).cast(old_type) for old, old_type in outgrown}
-        values[name] = F.col("texts")[column.field].cast(data_type)
-    texts = F.map_zip_with("members", field_texts(F.col("msg_value")), _stored_text)
-    typed = with_columns_once(documents, texts=texts).withColumns(values)
-    return typed.drop("members", "texts", "msg_value")
 
+def _narrowest_kind(member: Column) -> Column:
+    """The kind that holds the value exactly. Nested values and outsized numbers stay JSON text."""
+    return (
+        F.when(member.isin("true", "false"), "flag")
+        .when(member.rlike("^-?[0-9]{1,18}$"), "integer")
+        .when(member.rlike(r"^-?[0-9]{1,28}(\.[0-9]{1,10})?$"), "decimal")
+        .otherwise("text")
+    )
 
-def _stored_text(_: Column, member: Column, as_json: Column) -> Column:
-    is_nested = member_type(member).isin("array", "object")
-    return F.when(is_nested, as_json).otherwise(member_text(member))
+
+def _column_name(field: str, taken: Collection[str]) -> str:
+    """A plain lower-case identifier; ``CUSTO`` becomes ``custo_2`` once ``custo`` exists."""
+    ascii_name = unicodedata.normalize("NFKD", field).encode("ascii", "ignore").decode().lower()
+    base = "_".join(re.findall("[a-z0-9]+", ascii_name)) or "field"
+    candidates = (base, *(f"{base}_{number}" for number in range(2, len(taken) + 2)))
+    return next(name for name in candidates if name not in taken)

@@ -1,42 +1,25 @@
 """Keep the sales fact current from the change log.
 
 A change to one line, or to the discount, alters the shares of all the order's lines. So each batch
-prices the orders that it touches anew, from the replicas. Edits are scattered over years of sales,
-and rewriting their months for every batch would rewrite most of the fact. The new rows are instead
-kept as *revisions*, which override the stored fact until they are folded into it in one go.
+prices the orders that it touches anew, from their ranges of the replicas, and stores them as
+revisions; see :mod:`starloom.warehouse.revisions`. No other order is read or written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.jobs.audit import stamp
-from starloom.jobs.fact import FactLoader
-from starloom.operators.skew import key_set, lookup
-from starloom.plans.changes import ORDER_LINES, ORDERS
-from starloom.plans.fact import loadable, priced_lines, quarantined
+from starloom.jobs.fact import FactLoader, counts_null_discount_as_zero
+from starloom.operators.skew import key_set
+from starloom.plans.changes import ORDER_LINES, ORDERS, changed_orders
+from starloom.plans.fact import priced_lines
 from starloom.runtime import checkpoint, concurrently
 from starloom.sources.operational import Source
 from starloom.streaming.replicas import Replica
 from starloom.streaming.runner import Batch, consume
-from starloom.warehouse.star import FACT, FACT_KEYS, QUARANTINE
-from starloom.warehouse.table import Staged, TableSpec, Warehouse
-
-FOLD_EVERY = 100
-
-
-def _latest_revisions(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("id_venda").agg(F.max("revision").alias("revision"))
-    return lookup(rows, latest, ["id_venda", "revision"], "left_semi")
-
-
-# For each revised order, one row without an item that marks it, and all the lines that it now has.
-REVISIONS = TableSpec(
-    "fato_vendas_revisoes",
-    f"{FACT_KEYS}, quantidade_vendida decimal(10,4), valor_unitario decimal(10,4), "
-    "valor_desconto decimal(18,2), valor_liquido decimal(18,2), data_venda timestamp_ntz, "
-    "ano_mes int, reason string, revision bigint",
-    merge=_latest_revisions,
-)
+from starloom.warehouse.revisions import REVISIONS
+from starloom.warehouse.star import FACT, QUARANTINE
+from starloom.warehouse.table import Staged, Warehouse
 
 
 class FactMaintainer:
@@ -45,11 +28,11 @@ class FactMaintainer:
     The log must reach back to when the fact's years were loaded.
     """
 
-    def __init__(self, source: Source, warehouse: Warehouse, fold_every: int = FOLD_EVERY):
-        self.source, self.warehouse, self.fold_every = source, warehouse, fold_every
+    def __init__(self, source: Source, warehouse: Warehouse):
+        self.source, self.warehouse = source, warehouse
         self.orders, self.lines = Replica(warehouse, ORDERS), Replica(warehouse, ORDER_LINES)
-        self.fact, self.quarantine = warehouse.create(FACT), warehouse.create(QUARANTINE)
-        self.revisions = warehouse.create(REVISIONS)
+        self.fact, self.revisions = warehouse.create(FACT), warehouse.create(REVISIONS)
+        warehouse.create(QUARANTINE)
 
     def seed(self) -> None:
         """Copy the source and load its years into the fact, as far as that was not done before."""
@@ -64,60 +47,26 @@ class FactMaintainer:
         self.revisions.append(Staged(), {"seeded": True})
 
     def follow(self, log: DataFrame, *, every: str | None = None) -> None:
-        """Apply the stream of changes, folding after ``fold_every`` batches and when it ends."""
+        """Seed the tables if need be, then apply the stream of changes."""
         self.seed()
         consume(log, self.warehouse, FACT.name, self.apply, every=every)
-        self.fold()
 
     def apply(self, batch: Batch) -> None:
         """Update both replicas from one batch and revise the orders that it touches."""
-        changed = ORDERS.usable(batch.rows).union(ORDER_LINES.usable(batch.rows))
         touched, *_ = concurrently(
             self.warehouse.spark,
-            lambda: key_set(changed.select("pedido")),
+            lambda: key_set(changed_orders(batch.rows)),
             lambda: self.orders.apply(batch),
             lambda: self.lines.apply(batch),
         )
-        current = {
-            "pedidos": self.orders.read(touched).drop("last_lsn"),
-            "pedido_itens": checkpoint(self.lines.read(touched).drop("last_lsn")),
-            "skus": self.source["skus"],
-        }
-        markers = touched.toDF("id_venda")
-        revised = priced_lines(current).unionByName(markers, allowMissingColumns=True)
-        batch.append(self.revisions, revised.withColumn("revision", F.lit(self.revisions.version)))
-        if (batch.number + 1) % self.fold_every == 0:
-            self.fold()
-
-    def read(self) -> DataFrame:
-        """The fact as of the last batch, including revisions that are not folded in yet."""
-        revisions = self.revisions.read()
-        stored = self.fact.read().drop("data_carga")
-        unrevised = lookup(stored, _revised_orders(revisions), ["id_venda"], "left_anti")
-        return unrevised.unionByName(loadable(_revised_lines(revisions)))
-
-    def fold(self) -> None:
-        """Move the revisions into the fact, rewriting only the months that revised orders were in.
-
-        The revisions are cleared last, so a fold that stops halfway is simply done again.
-        """
-        if not self.revisions.folders():
-            return
-        revisions = checkpoint(self.revisions.read())
-        orders, lines = _revised_orders(revisions), _revised_lines(revisions)
-        concurrently(
+        orders, lines = concurrently(
             self.warehouse.spark,
-            lambda: self.fact.upsert(stamp(loadable(lines)), ["id_venda"], removing=orders),
-            lambda: self.quarantine.upsert(
-                stamp(quarantined(lines)), ["pedido"], removing=orders.toDF("pedido")
-            ),
+            lambda: checkpoint(self.orders.read(touched).drop("last_lsn")),
+            lambda: checkpoint(self.lines.read(touched).drop("last_lsn")),
         )
-        self.revisions.replace(Staged())
-
-
-def _revised_orders(revisions: DataFrame) -> DataFrame:
-    return revisions.where(F.col("numero_item").isNull()).select("id_venda")
-
-
-def _revised_lines(revisions: DataFrame) -> DataFrame:
-    return revisions.where(F.col("numero_item").isNotNull())
+        priced = priced_lines(
+            {"pedidos": orders, "pedido_itens": lines, "skus": self.source["skus"]},
+            null_discount_as_zero=counts_null_discount_as_zero(self.fact),
+        )
+        revised = stamp(priced.unionByName(touched.toDF("id_venda"), allowMissingColumns=True))
+        batch.append(self.revisions, revised.withColumn("revision", F.lit(self.revisions.version)))

@@ -32,10 +32,11 @@ JOINED_LINES = TableSpec(
     "preco decimal(10,4), cliente bigint, vendedor bigint",
     merge=_without_outdated_misses,
 )
-ENTERED_LINES = TableSpec("itens_com_pedido_itens", SOLD_LINE)
+ENTERED_LINES = TableSpec("itens_com_pedido_itens", SOLD_LINE, sort_by=("lsn",))
 ENTERED_HEADERS = TableSpec(
     "itens_com_pedido_pedidos",
     "lsn bigint, pedido bigint, cliente bigint, vendedor bigint, commit_time timestamp",
+    sort_by=("lsn",),
 )
 
 EDIT_SESSIONS = TableSpec(
@@ -81,7 +82,7 @@ def join_lines_to_headers(
 ) -> None:
     """Store each entered line with its header, or without one until a header arrives."""
     lines, headers = warehouse.create(ENTERED_LINES), warehouse.create(ENTERED_HEADERS)
-    joined = warehouse.create(JOINED_LINES)
+    joined = warehouse.create(JOINED_LINES).require_settings(reach=reach)
 
     def handle(batch: Batch) -> None:
         new_lines, new_headers = concurrently(

@@ -70,8 +70,8 @@ def upsert_products(
                 lambda: batch.append_unseen(rejects, decoded.where(~fit), RECORD_KEY),
             )
 
-    records = broker.subscribe(feed.topic)
-    consume(records, warehouse, feed.table, handle, every=every, from_beginning=from_beginning)
+    records, position = broker.subscribe(feed.topic), f"{feed.table}@{feed.topic}"
+    consume(records, warehouse, position, handle, every=every, from_beginning=from_beginning)
 
 
 def sync_products(

@@ -1,58 +1,77 @@
 """Keep copies of the order and order line tables current from their change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.changes import apply_changes
 from starloom.operators.skew import lookup
 from starloom.plans.changes import ORDER_LINES, ORDERS, LoggedTable
 from starloom.runtime import concurrently
 from starloom.sources.operational import FolderSource, Source
 from starloom.sources.schemas import CHANGE, SOURCE_TABLES
 from starloom.streaming.runner import Batch, consume
+from starloom.warehouse.star import IDS_PER_RANGE
 from starloom.warehouse.table import TableSpec, Warehouse
 
 
 class Replica:
-    """A snapshot of a table, copied once, under the latest change of each row since.
+    """A table as copied once, under the latest change of each row since, in ranges of order ids.
 
-    A batch writes only its own changes, however large the snapshot is. Which change decides a row
-    depends on log numbers alone, so changes may arrive late, twice or out of order.
+    A batch writes only its own changes, and looking up orders reads only their ranges. Compaction
+    folds the changes into the copy, one range at a time. Which change decides a row depends on
+    log numbers alone, so changes may arrive late, twice or out of order.
     """
 
-    def __init__(self, warehouse: Warehouse, logged: LoggedTable):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        logged: LoggedTable,
+        *,
+        prefix: str = "replica",
+        lsn_type: str = "bigint",
+        ids_per_range: int = IDS_PER_RANGE,
+    ):
         self.warehouse, self.logged = warehouse, logged
-        name, schema = f"replica_{logged.name}", SOURCE_TABLES[logged.name]
-        change_schema = f"{schema}, last_lsn bigint, deleted boolean"
-        self.snapshot = warehouse.create(TableSpec(name, schema, sort_by=logged.key))
-        self.changes = warehouse.create(
-            TableSpec(f"{name}_mudancas", change_schema, sort_by=logged.key, merge=logged.latest)
+        name = f"{prefix}_{logged.name}"
+        # Copied rows have neither of the last two columns.
+        schema = f"{SOURCE_TABLES[logged.name]}, last_lsn {lsn_type}, deleted boolean"
+        self.rows = warehouse.create(
+            TableSpec(name, schema, logged.key, merge=self._merge, ids_per_range=ids_per_range)
         )
-        self.unusable = warehouse.create(TableSpec(f"{name}_rejeitados", CHANGE))
+        self.unusable = warehouse.create(TableSpec(f"{name}_rejeitados", CHANGE, sort_by=("lsn",)))
 
     def seed(self, source: Source) -> None:
         """Copy the source table, unless that was done before."""
-        if not self.snapshot.folders():
-            self.snapshot.append(source[self.logged.name])
+        if not self.rows.notes.get("seeded"):
+            unchanged = {"last_lsn": F.lit(None), "deleted": F.lit(None)}
+            self.rows.append(source[self.logged.name].withColumns(unchanged), {"seeded": True})
+
+    def store(self, batch: Batch, log: DataFrame) -> None:
+        """Store this table's usable changes among those that a batch brought."""
+        batch.append(self.rows, self.logged.row_changes(log))
 
     def apply(self, batch: Batch) -> None:
         """Store this table's changes of a batch of the log, and set the unusable ones aside."""
         concurrently(
             self.warehouse.spark,
-            lambda: batch.append(self.changes, self.logged.row_changes(batch.rows)),
+            lambda: self.store(batch, batch.rows),
             lambda: batch.append_unseen(self.unusable, self.logged.unusable(batch.rows), ["lsn"]),
         )
 
     def follow(self, source: Source, log: DataFrame, *, every: str | None = None) -> None:
         """Seed the replica if need be, then apply the stream of changes."""
         self.seed(source)
-        consume(log, self.warehouse, self.snapshot.spec.name, self.apply, every=every)
+        consume(log, self.warehouse, self.rows.spec.name, self.apply, every=every)
 
     def read(self, orders: DataFrame | None = None) -> DataFrame:
-        """The current rows with their deciding ``last_lsn``, for all orders or the given ones."""
-        parts = [self.snapshot.read(), self.changes.read()]
-        if orders is not None:
-            parts = [lookup(rows, orders, ["pedido"], "left_semi") for rows in parts]
-        return apply_changes(*parts, self.logged.key)
+        """The current rows with their deciding ``last_lsn``, for all orders or each ``pedido``."""
+        rows = self.rows.read() if orders is None else self.rows.read_keys(orders)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        key, is_copied = self.logged.key, F.col("deleted").isNull()
+        latest = self.logged.latest(rows.where(~is_copied))
+        untouched = lookup(rows.where(is_copied), latest.select(*key), key, "left_anti")
+        return untouched.unionByName(latest)
 
 
 def _replicate(spark: SparkSession, data_dir: str, logged: LoggedTable) -> DataFrame:

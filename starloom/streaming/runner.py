@@ -20,8 +20,8 @@ from starloom.operators.pruning import within_span
 from starloom.sources.files import VersionedDocument
 from starloom.warehouse.table import Table, Warehouse
 
-# Once a stream has added this many folders to a table, they are rewritten as one. A table that
-# merges is rewritten whole, to clear out superseded rows, only once it has this many of those.
+# Once a stream has added this many folders to a partition, they are rewritten as one. A partition
+# that merges is rewritten whole, to clear out superseded rows, only once it has this many of those.
 COMPACT_AFTER_FOLDERS = 32
 
 
@@ -46,11 +46,7 @@ class Batch:
     def append(self, table: Table, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add rows to the table unless it has this batch. Returns what the batch stored there."""
         if not self.is_in(table):
-            loose = table.notes.get(self.stream_id, {}).get("loose", [])
-            if len(loose) >= COMPACT_AFTER_FOLDERS:
-                is_due = len(table.folders()) - len(loose) >= COMPACT_AFTER_FOLDERS
-                table.compact(among=None if table.spec.merge and is_due else loose)
-                loose = []
+            loose = self._compact(table)
             staged = table.stage(rows)
             folders = list(staged.folders)
             receipt = {"batch": self.number, "folders": folders, "loose": loose + folders}
@@ -63,11 +59,11 @@ class Batch:
         """Add and return one row for each key that the table has never held.
 
         The key's last column should rise with time, like an offset. Only stored row groups within
-        the batch's range of it are read, not the table's whole history.
+        the batch's range of it, for each value of the other columns, are read.
         """
         unseen = rows.dropDuplicates(list(key))
         if table.folders() and not self.is_in(table):
-            stored = table.read().where(within_span(rows, key[-1]))
+            stored = table.read().where(within_span(rows, key[-1], per=key[:-1]))
             unseen = unseen.join(stored, list(key), "left_anti")
         return self.append(table, unseen, notes)
 
@@ -76,6 +72,16 @@ class Batch:
         own = self._own_folders(table) if self.is_in(table) else []
         return table.read_folders([folder for folder in table.folders() if folder not in own])
 
+    def _compact(self, table: Table) -> list[str]:
+        """Compact the partitions that are due, and return the stream's folders that remain."""
+        loose = set(table.notes.get(self.stream_id, {}).get("loose", ()))
+        if len(loose) < COMPACT_AFTER_FOLDERS:
+            return sorted(loose)
+        table.compact(loose, COMPACT_AFTER_FOLDERS)
+        if table.spec.merge:
+            table.compact(set(table.folders()) - loose, COMPACT_AFTER_FOLDERS)
+        return sorted(loose.intersection(table.folders()))
+
     def _own_folders(self, table: Table) -> list[str]:
         return table.notes[self.stream_id]["folders"]
 

@@ -19,7 +19,7 @@ ARCHIVE = TableSpec("arquivo_mensagens", RECORD, sort_by=POSITION, partition_by=
 
 def rejects_of(table: str) -> TableSpec:
     """Where the records that could not enter a table are kept, unchanged, with the reason."""
-    return TableSpec(f"{table}_rejeitados", f"{RECORD}, reason string")
+    return TableSpec(f"{table}_rejeitados", f"{RECORD}, reason string", sort_by=RECORD_KEY)
 
 
 def archive_topics(

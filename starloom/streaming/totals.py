@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import PRODUCT_SUM, or_zero
 from starloom.operators.merging import sum_per_key
-from starloom.operators.skew import lookup
+from starloom.operators.skew import salted_join
 from starloom.plans.changes import ORDER_LINES
 from starloom.plans.fact import gross
 from starloom.runtime import concurrently
@@ -41,7 +41,7 @@ def totals_table(name: str, schema: str, key: Sequence[str]) -> TableSpec:
 
 def journal_of(spec: TableSpec, schema: str = SOLD_LINE) -> TableSpec:
     """The changes that a table has counted, each once."""
-    return TableSpec(f"{spec.name}_diario", schema)
+    return TableSpec(f"{spec.name}_diario", schema, sort_by=("lsn",))
 
 
 WINDOW_TOTALS_SCHEMA = (
@@ -93,7 +93,8 @@ def keep_window_totals(
 ) -> None:
     """Total sold lines by commit time. Lines that take over ``delay`` to arrive are set aside."""
     journal = warehouse.create(journal_of(WINDOW_TOTALS))
-    totals, late_lines = warehouse.create(WINDOW_TOTALS), warehouse.create(LATE_LINES)
+    totals = warehouse.create(WINDOW_TOTALS).require_settings(width=width, delay=delay)
+    late_lines = warehouse.create(LATE_LINES)
     is_late = F.col("arrival_time") > later_by("commit_time", delay)
 
     def handle(batch: Batch) -> None:
@@ -121,11 +122,13 @@ def keep_group_totals(
 
     Each batch reads the SKU table afresh. A line whose group it does not give counts under -1.
     """
-    journal, totals = warehouse.create(journal_of(GROUP_TOTALS)), warehouse.create(GROUP_TOTALS)
+    journal = warehouse.create(journal_of(GROUP_TOTALS))
+    totals = warehouse.create(GROUP_TOTALS).require_settings(width=width, slide=slide)
 
     def handle(batch: Batch) -> None:
         lines = batch.append_unseen(journal, ORDER_LINES.inserts(batch.rows), ["lsn"])
-        contributions = lookup(lines, source["skus"].select("sku", "grupo"), ["sku"]).select(
+        groups = source["skus"].select("sku", "grupo")
+        contributions = salted_join(lines, groups, ["sku"], ["lsn"], "left").select(
             F.window("commit_time", duration(width), duration(slide)).start.alias("window_start"),
             F.coalesce("grupo", F.lit(UNKNOWN_GROUP)).alias("grupo"),
             F.lit(1).alias("line_count"),

@@ -6,6 +6,9 @@ from starloom.warehouse.table import TableSpec
 _STAMP = "data_carga timestamp"
 _MONTHLY = f"{_STAMP}, ano_mes int"
 
+# Tables that change by id are stored in ranges of so many ids.
+IDS_PER_RANGE = 4_000_000
+
 FACT_KEYS = (
     "id_venda bigint, numero_item int, fk_id_cliente bigint, fk_id_vendedor bigint, "
     "fk_id_produto bigint, fk_id_produto_grupo bigint, fk_tempo_id bigint"
@@ -64,6 +67,7 @@ PRODUCTS = TableSpec(
     "dim_produto",
     f"id bigint, descricao string, unidade string, custo decimal(10,4), {_STAMP}",
     sort_by=("id",),
+    ids_per_range=IDS_PER_RANGE,
 )
 
 PRODUCT_GROUPS = TableSpec(

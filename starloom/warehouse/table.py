@@ -16,7 +16,8 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.ordered import sort_by_range
 from starloom.operators.skew import key_set, lookup
@@ -24,6 +25,8 @@ from starloom.runtime import literal_frame, scratch_folder
 from starloom.sources.files import VersionedDocument, matching_names
 from starloom.sources.operational import conform
 
+_RANGE = "faixa"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -32,6 +35,9 @@ class TableSpec:
     ``merge`` reduces rows that belong together, for instance to the latest or to their sum. It is
     applied to each write and again across writes when reading, so it must give the same result
     however the rows are batched. An update then costs only the size of the batch.
+
+    With ``ids_per_range``, the table is partitioned by such ranges of its first sort column, an
+    integer, so that work on a few ids reads and rewrites only their ranges.
     """
 
     name: str
@@ -39,6 +45,12 @@ class TableSpec:
     sort_by: Sequence[str] = ()
     partition_by: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
+    ids_per_range: int | None = None
+
+    @property
+    def partition_column(self) -> str | None:
+        """The column that names the table's sub-folders."""
+        return _RANGE if self.ids_per_range else self.partition_by
 
 
 @dataclass(frozen=True)
@@ -74,28 +86,41 @@ class Table:
             raise FileNotFoundError(f"table {self.spec.name} has not been created")
         if partitions is None:
             return manifest["folders"]
-        wanted = {f"{self.spec.partition_by}={value}" for value in partitions}
+        wanted = {f"{self.spec.partition_column}={value}" for value in partitions}
         return [folder for folder in manifest["folders"] if _partition(folder) in wanted]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as they are now; later changes don't affect the returned DataFrame."""
         return self.read_folders(self.folders(partitions))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Only their ranges are read, and only they are merged."""
+        folders, span = self.folders(), F.lit(True)
+        if self._has_range_id(keys):
+            folders, span = self._ranges_of(keys)
+        matching = lookup(self._scan(folders).where(span), keys, keys.columns, "left_semi")
+        return self._merged(matching, folders)
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, whether published or staged."""
-        if not folders:
-            return literal_frame(self.spark, [], self.spec.schema)
-        reader = self.spark.read.schema(f"{self.spec.schema}, write string")
-        paths = [f"{self._data}/{folder}" for folder in folders]
-        rows = reader.option("basePath", self._data).parquet(*paths).drop("write")
-        if self.spec.merge and len(set(map(_partition, folders))) < len(folders):
-            rows = self.spec.merge(rows)
-        return conform(rows, self.spec.schema)
+        return self._merged(self._scan(folders), folders)
 
     def create(self) -> "Table":
         """Create the table if it is absent; an existing one keeps its rows."""
-        if not self.version:
+        version, manifest = self._manifest.load()
+        if not version:
             self._publish(Staged())
+        elif manifest.get("ids_per_range") != self.spec.ids_per_range:
+            raise ValueError(f"{self.spec.name} is stored in other ranges; copy it to a new table")
+        return self
+
+    def require_settings(self, **settings: object) -> "Table":
+        """Note the settings that give the rows their meaning, and refuse others ever after."""
+        wanted = {name: str(value) for name, value in settings.items()}
+        if "settings" not in self.notes:
+            self._publish(Staged(), notes={"settings": wanted})
+        elif (stored := self.notes["settings"]) != wanted:
+            raise ValueError(f"{self.spec.name} was built with {stored}, not {wanted}")
         return self
 
     def stage(self, rows: DataFrame | Staged) -> Staged:
@@ -106,7 +131,9 @@ class Table:
         rows = conform(rows, spec.schema)
         if spec.merge:
             rows = conform(spec.merge(rows), spec.schema)
-        partition_by = [spec.partition_by] if spec.partition_by else []
+        if spec.ids_per_range:
+            rows = rows.withColumn(_RANGE, self._range())
+        partition_by = [spec.partition_column] if spec.partition_column else []
         if spec.sort_by:
             rows = sort_by_range(rows, [*partition_by, *spec.sort_by])
         else:
@@ -114,7 +141,7 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write}")
         if not partition_by:
             return Staged([write])
-        names = matching_names(self.spark, f"{self._data}/{write}/{spec.partition_by}=*")
+        names = matching_names(self.spark, f"{self._data}/{write}/{spec.partition_column}=*")
         return Staged([f"{write}/{name}" for name in names])
 
     def append(self, rows: DataFrame | Staged, notes: Mapping | None = None) -> None:
@@ -126,9 +153,10 @@ class Table:
         rows: DataFrame | Staged,
         partitions: Collection | None = None,
         notes: Mapping | None = None,
+        dropping: Collection[str] = (),
     ) -> None:
-        """Swap the whole table, or the given partitions, for the rows; some may end up empty."""
-        self._publish(self.stage(rows), self.folders(partitions), notes)
+        """Swap the whole table, or the given partitions and folders, for the rows."""
+        self._publish(self.stage(rows), [*self.folders(partitions), *dropping], notes)
 
     def upsert(
         self,
@@ -150,15 +178,44 @@ class Table:
             staged = Staged([*self.stage(staying).folders, *staged.folders])
         self._publish(staged, rewritten, notes)
 
-    def compact(self, among: Collection[str] | None = None) -> None:
-        """Rewrite each partition's folders as one: all of them, or just those ``among``."""
-        folders = [folder for folder in self.folders() if among is None or folder in among]
+    def compact(self, among: Collection[str] | None = None, min_folders: int = 2) -> None:
+        """Rewrite as one the folders, all or those ``among``, of each partition with that many."""
+        folders = self.folders() if among is None else sorted(set(self.folders()) & set(among))
         writes = Counter(map(_partition, folders))
-        scattered = [folder for folder in folders if writes[_partition(folder)] > 1]
+        scattered = [name for name in folders if writes[_partition(name)] >= max(min_folders, 2)]
         if scattered:
             self._publish(self.stage(self.read_folders(scattered)), scattered)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], self.spec.schema)
+        reader = self.spark.read.schema(f"{self.spec.schema}, write string")
+        paths = [f"{self._data}/{folder}" for folder in folders]
+        return conform(reader.option("basePath", self._data).parquet(*paths), self.spec.schema)
+
+    def _merged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        if self.spec.merge and len(set(map(_partition, folders))) < len(folders):
+            return conform(self.spec.merge(rows), self.spec.schema)
+        return rows
+
+    def _range(self) -> Column:
+        return F.call_function("div", F.col(self.spec.sort_by[0]), F.lit(self.spec.ids_per_range))
+
+    def _has_range_id(self, keys: DataFrame) -> bool:
+        return bool(self.spec.ids_per_range) and self.spec.sort_by[0] in keys.columns
+
+    def _ranges_of(self, keys: DataFrame) -> tuple[list[str], Column]:
+        """The folders of the keys' ranges, and a condition that skips row groups within them."""
+        key = F.col(self.spec.sort_by[0])
+        bounds = F.collect_set(self._range()), F.min(key), F.max(key), F.bool_or(key.isNull())
+        ranges, low, high, has_null = keys.agg(*bounds).first()
+        if has_null:
+            return self.folders(), F.lit(True)
+        return self.folders(ranges), key.between(low, high)
+
     def _folders_holding(self, keys: DataFrame) -> list[str]:
+        if self._has_range_id(keys):
+            return self._ranges_of(keys)[0]
         if not self.spec.partition_by:
             return self.folders()
         holding = lookup(self.read(), keys, keys.columns, "left_semi")
@@ -171,8 +228,8 @@ class Table:
         version, manifest = self._manifest.load()
         folders = sorted(set(manifest.get("folders", ())) - set(dropped) | set(added.folders))
         notes = {**manifest.get("notes", {}), **(notes or {})}
-        content = {"schema": self.spec.schema, "folders": folders, "notes": notes}
-        self._manifest.save(version + 1, content)
+        layout = {"schema": self.spec.schema, "ids_per_range": self.spec.ids_per_range}
+        self._manifest.save(version + 1, {**layout, "folders": folders, "notes": notes})
 
 
 def _partition(folder: str) -> str:

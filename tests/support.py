@@ -57,6 +57,19 @@ def stopped_before_publishing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def folders_read() -> Iterator[list[str]]:
+    """Collect, as ``table/folder``, what is read from stored tables in the block."""
+    scan, read = Table._scan, []
+
+    def record(self, folders):
+        read.extend(f"{self.spec.name}/{folder}" for folder in folders)
+        return scan(self, folders)
+
+    with patch.object(Table, "_scan", record):
+        yield read
+
+
 @contextmanager
 def results_ahead(
     spark: SparkSession, folder: str, request: pytest.FixtureRequest
@@ -113,7 +126,10 @@ def add_file(folder: Path, table: str, rows: Iterable) -> None:
     """Add one more file to a table in a folder of source tables."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SOURCE_TABLES[table], rows), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written; it skips names that start like this.
+    draft = target / f"_{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(SOURCE_TABLES[table], rows), draft)
+    draft.rename(target / draft.name[1:])
 
 
 def write_source(folder: Path, **tables: Iterable) -> str:

@@ -33,14 +33,14 @@ from starloom.reports import (
     products_sql,
     pseudonyms,
     pseudonyms_sql,
+    restatement,
+    restatement_sql,
     sales,
     sales_sql,
 )
 from starloom.streaming import (
     alerts,
     alerts_sql,
-    dashboard,
-    dashboard_sql,
     documents,
     documents_sql,
     orders,
@@ -67,9 +67,11 @@ STATEMENTS = {
     dimensions.dim_product_load: dimensions_sql.PRODUCT_DIMENSION,
     dimensions.dim_product_group_load: dimensions_sql.PRODUCT_GROUP_DIMENSION,
     dimensions.dim_salesperson_load: dimensions_sql.SALESPERSON_DIMENSION,
+    dimensions.dim_calendar_load: dimensions_sql.CALENDAR_WITH_ORDERS,
     dimensions.dim_customer_repeated_loads: dimensions_sql.CUSTOMERS_AFTER_TWO_LOADS,
     refresh.warehouse_full_refresh: refresh_sql.LOAD_COUNTS,
     delivery.external_store_delivery: delivery_sql.DELIVERED_ROWS,
+    delivery.warehouse_publish: delivery_sql.PUBLISHED_TABLES,
     extracts.order_lines_extract: extracts_sql.ORDER_LINES_OF_2022,
     extracts.orders_paged_extract: extracts_sql.PAGED_ORDERS,
     extracts.customer_page: extracts_sql.CUSTOMER_PAGE,
@@ -92,7 +94,6 @@ STATEMENTS = {
     totals.stream_hourly_sales: totals_sql.HOURLY_TOTALS,
     totals.stream_group_sliding_sales: totals_sql.SLIDING_GROUP_TOTALS,
     totals.stream_running_sku_totals: totals_sql.SKU_DELTAS,
-    dashboard.stream_closed_hour_sales: dashboard_sql.CLOSED_HOUR_TOTALS,
     orders.stream_order_line_join: orders_sql.LINES_WITH_HEADERS,
     orders.stream_order_edit_sessions: orders_sql.EDIT_SESSIONS,
     pseudonyms.pseudonym_hash: pseudonyms_sql.HASHED_NAMES,
@@ -107,6 +108,7 @@ STATEMENTS = {
     sales.sales_daily_trend: sales_sql.DAILY_TREND,
     sales.sales_weekday_hour_profile: sales_sql.WEEKDAY_HOUR_PROFILE,
     sales.salesperson_monthly_ranking: sales_sql.SALESPERSON_RANKING,
+    restatement.sales_restatement: restatement_sql.MONTHLY_RESTATEMENT,
     products.best_products_per_group: products_sql.BEST_SELLERS,
     products.product_abc_classes: products_sql.ABC_CLASSES,
     products.sales_margin_live_cost: products_sql.MARGIN_AT_CURRENT_COST,

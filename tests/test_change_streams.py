@@ -1,17 +1,18 @@
 """Jobs on the change log give the same rows however it is cut up, ordered, repeated or stopped."""
 
-import json
 import random
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
 from starloom.functions.dates import month_keys
-from starloom.plans.changes import ORDER_LINES, ORDERS, decode_changes
+from starloom.jobs.fact import FactLoader
+from starloom.plans.changes import ORDER_LINES, ORDERS
 from starloom.plans.changes_sql import CURRENT_FACT
 from starloom.plans.fact import FACT_COLUMNS
+from starloom.plans.star import StoredStar
 from starloom.sources.operational import FolderSource
 from starloom.streaming import (
     dashboard,
@@ -22,13 +23,21 @@ from starloom.streaming import (
     totals,
     totals_sql,
 )
-from starloom.streaming.fact import REVISIONS, FactMaintainer
+from starloom.streaming.fact import FactMaintainer
 from starloom.streaming.replicas import Replica
-from starloom.warehouse.star import FACT, QUARANTINE
+from starloom.warehouse.revisions import (
+    REVISIONS,
+    current_fact,
+    current_quarantine,
+    fold_revisions,
+)
+from starloom.warehouse.star import FACT, IDS_PER_RANGE, QUARANTINE
 from tests.support import (
     add_file,
     assert_same_rows,
+    folders_read,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     stopped_before_publishing,
@@ -125,7 +134,12 @@ def test_the_maintained_fact_equals_a_fresh_load(source, warehouse, run_with_a_s
     maintainer = FactMaintainer(source, warehouse)
     maintainer.seed()
     unchanged_year = warehouse.table(FACT).folders(month_keys([2019]))
-    run_with_a_stop(maintainer.follow, stop_at)
+
+    def follow_and_fold(log):
+        maintainer.follow(log)
+        fold_revisions(warehouse)
+
+    run_with_a_stop(follow_and_fold, stop_at)
 
     def fresh(columns, rows):
         statement = f"WITH {CURRENT_FACT} SELECT {', '.join(columns)} FROM {rows}"
@@ -147,15 +161,55 @@ def test_the_maintained_fact_equals_a_fresh_load(source, warehouse, run_with_a_s
         assert rows_of(set_aside) == rows_of(unusable) != []
 
 
-def test_revisions_show_before_they_are_folded_in(source, warehouse, tmp_path):
+def test_readers_see_revisions_before_and_while_months_are_folded(source, warehouse, tmp_path):
     for delivery in random_log():
         add_file(tmp_path, "vendas_cdc", delivery)
+    FactMaintainer(source, warehouse).follow(source.stream("vendas_cdc", files_per_batch=2))
+    statement = f"WITH {CURRENT_FACT} SELECT {', '.join(FACT_COLUMNS)} FROM fact"
+    rejected = f"WITH {CURRENT_FACT} SELECT pedido, reason FROM priced WHERE reason IS NOT NULL"
+
+    def assert_current():
+        fact, rejects = StoredStar(warehouse)[FACT], current_quarantine(warehouse)
+        assert_same_rows(fact.select(*FACT_COLUMNS), run_sql(source.folder, statement))
+        assert_same_rows(rejects.select("pedido", "reason"), run_sql(source.folder, rejected))
+
+    assert_current()
+    january = warehouse.table(FACT).folders([202201])
+    assert fold_revisions(warehouse, [202202, 202612]) == [202202]
+    assert warehouse.table(FACT).folders([202201]) == january
+    assert_current()
+
+
+def test_a_change_to_one_order_touches_only_its_range_and_keeps_the_pricing_rule(
+    spark, warehouse, tmp_path
+):
+    ids = [n * IDS_PER_RANGE + 7 for n in range(3)]
+    folder = write_source(
+        tmp_path,
+        pedidos=[(order, 1, 1, "2022-01-15", None) for order in ids],
+        pedido_itens=[(order, 1, 1, 1, 10) for order in ids],
+        skus=[(1, 1, 10)],
+        vendas_cdc=[(1, "pedido_itens", "u", ids[1], 1, None, {"sku": 1, "qtd": 3, "preco": 10})],
+    )
+    source = FolderSource(spark, folder)
+    FactLoader(source, warehouse, null_discount_as_zero=True).load([2022])
     maintainer = FactMaintainer(source, warehouse)
     maintainer.seed()
-    with stopped_before_publishing(FACT.name):
-        maintainer.follow(source.stream("vendas_cdc", files_per_batch=2))
-    statement = f"WITH {CURRENT_FACT} SELECT {', '.join(FACT_COLUMNS)} FROM fact"
-    assert_same_rows(maintainer.read().select(*FACT_COLUMNS), run_sql(source.folder, statement))
+    files_before = set(tmp_path.rglob("*.parquet"))
+    with folders_read() as read:
+        maintainer.follow(source.stream("vendas_cdc"))
+    written = {file.parent for file in set(tmp_path.rglob("*.parquet")) - files_before}
+    touched = [path for path in (*read, *map(str, written)) if "rejeitados" not in path]
+    assert read and all(path.endswith("faixa=1") for path in touched)
+    assert rows_of(current_fact(warehouse).select("valor_liquido")) == [(10,), (10,), (30,)]
+
+    lines = maintainer.lines
+    looked_up = lines.read(frame(spark, "pedido long", [(ids[1],)]))
+    assert f"LessThanOrEqual(pedido,{ids[1]})" in plan_of(looked_up)
+    rows, other_ranges = rows_of(lines.read()), lines.rows.folders([0, 2])
+    lines.rows.compact()
+    assert (rows_of(lines.read()), lines.rows.folders([0, 2])) == (rows, other_ranges)
+    assert len(lines.rows.folders()) == 3
 
 
 def sale(lsn, committed, arrived):
@@ -184,23 +238,32 @@ def test_provisional_totals_are_revised_until_the_hour_closes(source, warehouse,
     ]
 
 
-def test_a_closed_hour_is_written_once_and_stays_as_it_was(source, tmp_path):
-    deliveries = [[sale(1, 10, 10), sale(1, 10, 10), sale(2, 120, 120)], [sale(3, 20, 130)]]
-    for delivery in deliveries:
-        add_file(tmp_path, "vendas_cdc", delivery)
-        closed = dashboard.write_closed_windows(source.stream("vendas_cdc"), str(tmp_path / "out"))
-        assert rows_of(closed) == [(START, 1, 1, 10)]
-
-
-def test_change_envelopes_are_decoded(spark):
-    envelope = {
-        "op": "d",
-        "before": {"pedido": 7, "item": 2, "preco": "9.90"},
-        "source": {"table": "PEDIDO_ITENS", "lsn": 41, "ts_ms": int(START.timestamp()) * 1000},
-    }
-    records = [("log", 0, n, START, None, v) for n, v in enumerate([json.dumps(envelope), None])]
-    log = decode_changes(frame(spark, "produto_mensagens", records))
-    assert log.dtypes == frame(spark, "vendas_cdc", []).dtypes
-    assert rows_of(log.withColumn("antes", log["antes.preco"])) == [
-        (41, "pedido_itens", "d", 7, 2, Decimal("9.9"), None, START, START)
+def test_a_closed_hour_stays_as_it_was_and_its_late_lines_are_kept(source, warehouse, tmp_path):
+    add_file(tmp_path, "vendas_cdc", [sale(1, 10, 10), sale(1, 10, 10), sale(2, 120, 120)])
+    dashboard.close_windows(source.stream("vendas_cdc"), warehouse)
+    add_file(tmp_path, "vendas_cdc", [sale(1, 10, 10), sale(3, 20, 130), sale(4, 125, 130)])
+    with stopped_before_publishing(dashboard.CLOSED_WINDOWS.name):
+        dashboard.close_windows(source.stream("vendas_cdc"), warehouse)
+    dashboard.close_windows(source.stream("vendas_cdc"), warehouse)
+    assert rows_of(dashboard.window_accounts(warehouse)) == [
+        (START, 1, 1, 10, "closed"),
+        (START, 1, 1, 10, "late"),
+        (START + timedelta(hours=2), 2, 2, 20, "open"),
+    ]
+    assert rows_of(warehouse.read(dashboard.LINES_AFTER_CLOSING).select("lsn")) == [(3,)]
+
+
+def test_windowed_tables_refuse_another_width(source, warehouse):
+    log = source.stream("vendas_cdc")
+    jobs = [
+        partial(totals.keep_window_totals, log, warehouse),
+        partial(totals.keep_group_totals, log, source, warehouse),
+        partial(dashboard.feed_provisional_totals, log, warehouse),
+        partial(dashboard.close_windows, log, warehouse),
     ]
+    with patch.object(totals, "consume"), patch.object(dashboard, "consume"):
+        for job in jobs:
+            job(width=timedelta(hours=12))
+            job(width=timedelta(minutes=720))
+            with pytest.raises(ValueError, match="was built with"):
+                job(width=timedelta(hours=6))

@@ -1,6 +1,8 @@
 """The command line, from a settings file to the exit code."""
 
 import inspect
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -18,15 +20,47 @@ from tests.support import sample_folder
 SETTINGS = """
 warehouse = {{ folder = "{warehouse}" }}
 source = {{ folder = "{source}" }}
-broker = {{ path = "{source}/produto_mensagens.parquet" }}
+broker = {{ path = "{topics}" }}
 change_log = {{ path = "{source}/vendas_cdc.parquet" }}
+envelopes = {{ path = "{source}/vendas_envelopes.parquet", topics = ["loja.dbo.PEDIDOS", "other"] }}
+column_store = {{ path = "{warehouse}-columns" }}
+document_store = {{ path = "{warehouse}-documents", format = "json" }}
 """
 
+# The commands of a wave write to different tables and need only what earlier waves wrote.
+WAVES = (
+    (
+        "order-documents", "maintain-fact", "load-customers", "load-suppliers", "load-products",
+        "load-product-groups", "load-salespeople --method mask", "load-calendar --start 2020-01-01",
+        "monthly-products", "extract-lines 2022 {out}/lines", "extract-increment pedidos pedido",
+        "extract-pages grupos grupo {out}/pages", "extract-query {out}/q.sql {out}/groups n=5",
+        "upsert-products", "sink-documents", "sink-typed", "archive-topics", "watch-costs",
+        "window-totals --width 15", "group-totals", "sku-totals", "provisional-totals",
+        "closed-totals", "join-lines", "edit-sessions", "decode-envelopes", "create-statements",
+        "sink-external dim_produto produtos --key-field id --version-field data_carga",
+    ),
+    (
+        "fold-fact 202501", "replicate pedidos", "merge dim_produto_grupo {out}/groups",
+        "sync-products", "ingest-lines --target-topic linhas", "publish-products --topic outro",
+    ),
+    ("refresh --run-id one",),
+    (
+        "deliver --run-id one", "sum-fact", "export-flat {out}/flat", "analyse quarantine",
+        "export-by-salesperson 2025 {out}/sellers", "list-unused fato_vendas",
+        "export-pseudonymised dim_cliente {out}/customers razao_social=hash",
+    ),
+    ("compact dim_cliente",),
+    ("publish",),
+)
+
 
 @pytest.fixture
 def starloom(spark, warehouse, tmp_path):
     settings = tmp_path / "site.toml"
-    settings.write_text(SETTINGS.format(warehouse=warehouse.root, source=sample_folder("sf0.001")))
+    source, topics = sample_folder("sf0.001"), tmp_path / "topics"
+    topics.mkdir()
+    shutil.copyfile(f"{source}/produto_mensagens.parquet", topics / "first.parquet")
+    settings.write_text(SETTINGS.format(warehouse=warehouse.root, source=source, topics=topics))
     with patch.object(main, "build_session", return_value=spark):
         options = [f"--settings={settings}", "--as-of=2025-12-31"]
         yield lambda line: main.main([*options, *line.split()])
@@ -48,6 +82,16 @@ def test_each_command_takes_the_arguments_that_it_declares(name):
     inspect.signature(run).bind(None, **declared)
 
 
+def test_every_command_runs(starloom, tmp_path):
+    assert {line.split()[0] for wave in WAVES for line in wave} == set(COMMANDS)
+    query = "SELECT grupo AS id, nome AS descricao FROM grupos WHERE grupo < :n"
+    (tmp_path / "q.sql").write_text(query)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for wave in WAVES:
+            codes = pool.map(starloom, (line.format(out=tmp_path) for line in wave))
+            assert [line for line, code in zip(wave, codes) if code] == []
+
+
 def test_the_readme_lists_every_command_and_analysis():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert [name for name in (*COMMANDS, *ANALYSES) if f"`{name}" not in readme] == []

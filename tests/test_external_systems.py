@@ -3,29 +3,36 @@
 The database is the in-memory Derby that comes with Spark. It runs inside the test's own JVM.
 """
 
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs.delivery import deliver_table
+from starloom.jobs.delivery import deliver_table, star_target
 from starloom.jobs.dimensions import DimensionLoader
+from starloom.jobs.extracts import extract_query
 from starloom.jobs.fact import FactLoader
-from starloom.plans.fact import sales_fact
 from starloom.reports.products import margin_at_current_cost
 from starloom.reports.products_sql import MARGIN_AT_CURRENT_COST
-from starloom.sources.brokers import from_kafka, to_kafka
+from starloom.sources.brokers import FolderBroker, from_kafka, to_kafka
 from starloom.sources.destinations import (
-    ConnectorDestination,
     Courier,
+    FolderDestination,
     JdbcDestination,
     StaleRowsError,
 )
 from starloom.sources.operational import FolderSource, JdbcSource, RoutedSource, SnapshotSource
-from starloom.warehouse.star import CUSTOMERS, FACT
+from starloom.sources.query_text import query_options
+from starloom.sources.schemas import SOURCE_TABLES
+from starloom.sources.targets import TargetTable
+from starloom.streaming.sinks import Sink
+from starloom.warehouse.star import CALENDAR, CUSTOMERS, FACT, PRODUCTS
 from tests.support import (
+    add_file,
     assert_same_rows,
     frame,
     plan_of,
@@ -41,45 +48,60 @@ def database(spark):
     return JdbcSource(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
 
 
+def copy_of(table):
+    return TargetTable(table, SOURCE_TABLES[table], sort_key=())
+
+
+def deliver(warehouse, spec, store):
+    return deliver_table(warehouse, spec, star_target(spec), "store", Courier(store))
+
+
 @dataclass
 class FlakyStore:
     """A store whose first inserts take one row and then fail."""
 
-    store: ConnectorDestination
+    store: FolderDestination
     failures: int
 
-    def append(self, rows, name):
-        if self.failures and not rows.isEmpty():
+    def append(self, rows, target):
+        if self.failures:
             self.failures -= 1
-            self.store.append(rows.limit(1), name)
+            self.store.append(rows.limit(1), target)
             raise ConnectionError("the store went away")
-        self.store.append(rows, name)
+        self.store.append(rows, target)
 
-    def read(self, name, schema):
-        return self.store.read(name, schema)
+    def __getattr__(self, name):
+        return getattr(self.store, name)
 
 
-def test_a_table_survives_a_trip_through_a_database(spark, database):
+def test_a_table_survives_a_trip_through_a_database(spark, database, tmp_path):
     orders = FolderSource(spark, sample_folder("sf0.001"))["pedidos"]
     courier = Courier(JdbcDestination(database, batch_size=100), retries=0)
-    assert [courier.deliver(orders, "pedidos") for _ in range(2)] == [orders.count(), 0]
+    assert [courier.deliver(orders, copy_of("pedidos")) for _ in range(2)] == [orders.count(), 0]
     stored = database["pedidos"]
     assert rows_of(stored) == rows_of(orders)
     assert stored.select(F.spark_partition_id()).distinct().count() == 3
     assert "*GreaterThan(pedido,5)" in plan_of(stored.where("pedido > 5"))
 
-    query = 'SELECT "vendedor", COUNT(*) AS "orders" FROM pedidos GROUP BY "vendedor"'
-    counted = database.read_query(query, "vendedor bigint, orders bigint")
-    assert rows_of(counted) == rows_of(orders.groupBy("vendedor").count())
+    query = 'SELECT "vendedor", COUNT(*) AS n FROM pedidos WHERE 1 = :one GROUP BY "vendedor";'
+    counted, rows = extract_query(
+        spark, database, query, {"one": 1}, str(tmp_path / "landed"), in_database=True
+    )
+    assert rows_of(counted) == rows_of(orders.groupBy("vendedor").count()) and rows == counted.count()
 
 
-def test_files_join_a_live_database(spark, database):
+def test_the_stored_fact_is_costed_by_the_live_database(spark, database, warehouse):
     files = FolderSource(spark, sample_folder("sf0.001"))
-    JdbcDestination(database).append(files["skus"], "skus")
+    JdbcDestination(database).append(files["skus"], copy_of("skus"))
     source = RoutedSource(files, {"skus": database})
-    margins = margin_at_current_cost(sales_fact(source), source["skus"])
+    FactLoader(source, warehouse).backfill()
+    margins = margin_at_current_cost(warehouse.read(FACT), source["skus"])
     assert_same_rows(margins, run_sql(files.folder, MARGIN_AT_CURRENT_COST))
 
+    database.execute('UPDATE skus SET "custo" = 0')
+    free = margin_at_current_cost(warehouse.read(FACT), source["skus"])
+    assert rows_of(free.select("margin")) == rows_of(free.select("net")) != []
+
 
 def test_a_read_error_fails_the_load(database, warehouse):
     with pytest.raises(Exception, match="(?i)cliente"):
@@ -87,43 +109,45 @@ def test_a_read_error_fails_the_load(database, warehouse):
 
 
 def test_retries_insert_only_what_is_missing_repeats_included(spark, tmp_path):
-    store = ConnectorDestination.folder(spark, str(tmp_path), "json")
-    rows = frame(spark, "id int, at timestamp", [(1, "2025-01-01 00:00:00.000001")] * 3 + [(2,)])
+    store = FolderDestination(spark, str(tmp_path), "json")
+    table = TargetTable("t", "id int, at timestamp", ["id"])
+    rows = frame(spark, table.schema, [(1, "2025-01-01 00:00:00.000001")] * 3 + [(2,)])
     with pytest.raises(ConnectionError):
-        Courier(FlakyStore(store, failures=2), retries=1, pause_seconds=0).deliver(rows, "t")
-    assert Courier(FlakyStore(store, failures=1), pause_seconds=0).deliver(rows, "t") == 1
-    assert rows_of(store.read("t", "id int, at timestamp")) == rows_of(rows)
+        Courier(FlakyStore(store, failures=2), retries=1, pause_seconds=0).deliver(rows, table)
+    assert Courier(FlakyStore(store, failures=1), pause_seconds=0).deliver(rows, table) == 1
+    assert rows_of(store.read(table)) == rows_of(rows)
 
 
 def test_each_load_is_delivered_once(spark, warehouse, tmp_path):
-    store = ConnectorDestination.folder(spark, str(tmp_path / "store"), "parquet")
+    store = FolderDestination(spark, str(tmp_path / "store"))
     loader = DimensionLoader(source_of(spark, cliente=[(1,), (2,)]), warehouse)
     inserted = []
     for _ in range(2):
         loader.customers()
-        inserted += [deliver_table(warehouse, CUSTOMERS, "store", Courier(store)) for _ in range(2)]
+        inserted += [deliver(warehouse, CUSTOMERS, store) for _ in range(2)]
     assert inserted == [2, 0, 2, 0]
-    delivered = store.read(CUSTOMERS.name, CUSTOMERS.schema)
+    delivered = store.read(star_target(CUSTOMERS))
     assert rows_of(delivered) == rows_of(warehouse.read(CUSTOMERS))
 
 
 def test_a_reloaded_year_sends_only_new_lines_and_refuses_changed_ones(spark, warehouse, tmp_path):
-    store = ConnectorDestination.folder(spark, str(tmp_path / "store"), "parquet")
+    store = FolderDestination(spark, str(tmp_path / "store"))
 
     def reload_and_deliver(*prices):
         source = source_of(
             spark,
             pedidos=[(1, 1, 1, "2025-06-01", 0)],
-            pedido_itens=[(1, 1, 1, 1, price) for price in prices],
+            pedido_itens=[(1, item, 1, 1, price) for item, price in enumerate(prices)],
             skus=[(1, 1, 1)],
         )
         FactLoader(source, warehouse).load([2025], "replace")
-        return deliver_table(warehouse, FACT, "store", Courier(store))
+        return deliver(warehouse, FACT, store)
 
     assert [reload_and_deliver(10, 20), reload_and_deliver(10, 20, 20)] == [2, 1]
     with pytest.raises(StaleRowsError):
         reload_and_deliver(11, 20, 20)
-    assert rows_of(store.read(FACT.name, "valor_liquido decimal(10,4)")) == [(10,), (20,), (20,)]
+    assert rows_of(store.read(star_target(FACT)).select("valor_liquido")) == [(10,), (20,), (20,)]
+    assert (tmp_path / "store" / FACT.name / "ano_mes=202506").is_dir()
 
 
 def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
@@ -134,10 +158,10 @@ def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
 
 def test_a_snapshot_does_not_see_later_inserts(spark, database):
     groups = frame(spark, "grupos", [(1, "Meias")])
-    JdbcDestination(database).append(groups, "grupos")
+    JdbcDestination(database).append(groups, copy_of("grupos"))
     snapshot = SnapshotSource(database)
     first_read = snapshot["grupos"]
-    JdbcDestination(database).append(groups, "grupos")
+    JdbcDestination(database).append(groups, copy_of("grupos"))
     assert (first_read.count(), snapshot["grupos"].count(), database["grupos"].count()) == (1, 1, 2)
 
 
@@ -155,3 +179,66 @@ def test_records_map_to_and_from_the_columns_of_the_kafka_connector(spark):
     records = from_kafka(frame(spark, schema, rows))
     assert records.dtypes == frame(spark, "produto_mensagens", []).dtypes
     assert to_kafka(records, [F.desc("msg_offset")]).collect() == [("7", "ç2"), ("7", "ç1")]
+
+
+def test_create_statements_name_types_policy_partition_and_sort_key(spark):
+    assert star_target(PRODUCTS).create_statement().splitlines() == [
+        "CREATE TABLE IF NOT EXISTS dim_produto (",
+        "    id Int64,",
+        "    descricao String,",
+        "    unidade String,",
+        "    custo Decimal(10,4),",
+        "    data_carga DateTime64(6, 'America/Sao_Paulo')",
+        ")",
+        "ENGINE = ReplacingMergeTree(data_carga)",
+        "ORDER BY (id)",
+    ]
+    endings = {
+        CALENDAR: "= MergeTree\nORDER BY (data)",
+        CUSTOMERS: "= MergeTree\nPARTITION BY toYYYYMM(data_carga)\nORDER BY (id_cliente)",
+        FACT: "= SummingMergeTree((quantidade_vendida, valor_desconto, valor_liquido))\n"
+        "PARTITION BY toYYYYMM(data_venda)\n"
+        "ORDER BY (fk_tempo_id, fk_id_cliente, fk_id_produto, id_venda, numero_item)",
+    }
+    assert all(star_target(spec).create_statement().endswith(end) for spec, end in endings.items())
+
+
+def test_named_subqueries_and_orderings_are_made_fit_for_wrapping():
+    head = "-- select :all (\nWITH [a (b] AS (SELECT ':x )' AS n FROM t WHERE d > :day) "
+    text = f"{head}SELECT rank() OVER (ORDER BY n) AS r FROM [a (b] WHERE n <> :name ORDER BY r;"
+    values = {"day": date(2025, 1, 1), "name": "d'Ávila"}
+    body = "SELECT rank() OVER (ORDER BY n) AS r FROM [a (b] WHERE n <> 'd''Ávila' ORDER BY r\n"
+    bound = head.replace(":day", "'2025-01-01'")
+    assert query_options("jdbc:sqlserver://erp.example.com", text, values) == {
+        "prepareQuery": bound,
+        "query": f"{body}OFFSET 0 ROWS",
+    }
+    assert query_options("jdbc:postgresql://erp.example.com", text, values) == {"query": bound + body}
+
+
+def test_a_running_sink_delivers_each_batch_once_after_a_failed_run(spark, warehouse, tmp_path):
+    def send(*offsets):
+        records = [("t", 0, n, "2025-01-01", "1", f'{{"custo": {n}}}') for n in offsets]
+        add_file(tmp_path, "produto_mensagens", records)
+
+    store = FlakyStore(FolderDestination(spark, str(tmp_path / "store")), failures=1)
+    sink = Sink("t", "products", Courier(store, retries=0), key_field="codigo")
+    broker, deadline = FolderBroker.of_source_folder(spark, str(tmp_path)), time.monotonic() + 120
+    send(0, 1)
+    with pytest.raises(Exception, match="the store went away"):
+        sink.run(broker, warehouse)
+    assert sink.account(warehouse).isEmpty()
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(sink.run, broker, warehouse, every="100 milliseconds")
+        try:
+            for delivered in (2, 3):
+                while sink.account(warehouse).where(f"delivered = {delivered}").isEmpty():
+                    assert not job.done() and time.monotonic() < deadline
+                send(1, 2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(store.read(sink.target).select("custo")) == [(0,), (1,), (2,)]
+    assert rows_of(sink.account(warehouse)) == [("t", 0, 3, 0, 0, 1, 3)]

@@ -144,3 +144,30 @@ def test_a_backfill_redoes_the_half_written_year_and_no_other(spark, warehouse):
     assert loader.backfill() == []
     assert stored_months(warehouse) == {200005: 2, 202205: 2, 205205: 2}
     assert warehouse.read(QUARANTINE).count() == 3
+
+
+def test_a_stepped_backfill_gets_past_a_year_of_orders_without_lines(spark, warehouse):
+    source = shop(spark, ["2000-05-01", "2025-05-01"])
+    source["pedido_itens"] = source["pedido_itens"].where("pedido = 1")
+    steps = [FactLoader(source, warehouse).backfill(1, 1) for _ in range(3)]
+    assert [[load.year for load in step] for step in steps] == [[2000], [2025], []]
+    assert stored_months(warehouse) == {202505: 2}
+
+
+def test_a_stopped_append_doubles_no_rejects(spark, warehouse):
+    loader = FactLoader(shop(spark, ["2022-01-05"]), warehouse)
+    loader.load([2022])
+    with stopped_before_publishing(FACT.name):
+        loader.load([2022], "append")
+    loader.load([2022], "append")
+    assert (stored_months(warehouse), warehouse.read(QUARANTINE).count()) == ({202201: 4}, 2)
+
+
+def test_later_loads_follow_the_stored_pricing_rule(spark, warehouse):
+    orders, lines = [(1, 1, 1, "2022-01-05", None)], [(1, 1, 1, 1, 10)]
+    source = source_of(spark, pedidos=orders, pedido_itens=lines, skus=SKUS)
+    FactLoader(source, warehouse, null_discount_as_zero=True).load([2022])
+    FactLoader(source, warehouse).load([2022], "replace")
+    assert rows_of(warehouse.read(FACT).select("valor_liquido")) == [(10,)]
+    with pytest.raises(LoadError, match="null_discount_as_zero=True"):
+        FactLoader(source, warehouse, null_discount_as_zero=False).load([2023])

@@ -98,9 +98,11 @@ def test_calendar_agrees_with_python(spark):
     )
 
 
-def test_calendar_ends_after_ten_years_and_can_count_from_monday(spark):
-    days = calendar(spark, date(2040, 1, 1), literal_weekdays=True)
-    assert days.agg(F.max("data")).first()[0] == date(2029, 12, 28)
+def test_calendar_reaches_its_horizon_or_fails_and_can_count_from_monday(spark):
+    days = calendar(spark, date(2032, 2, 29), literal_weekdays=True)
+    assert days.agg(F.max("data")).first()[0] == date(2034, 2, 28)
+    with pytest.raises(ValueError, match="to end on 2032-01-01"):
+        calendar(spark, date(2030, 1, 1), days=3650)
     monday = days.where("tempo_id = 20200106").first()
     assert (monday.dia_semana, monday.dia_semana_nome, monday.eh_final_semana) == (1, "Domingo", 1)
 

@@ -1,6 +1,9 @@
 """Dimension loads, the full refresh, extracts and exports. All names are made up."""
 
+import random
 from datetime import UTC, date, datetime
+from decimal import Decimal
+from fractions import Fraction
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,23 +13,26 @@ from pyspark.sql import functions as F
 from starloom.jobs import exports, extracts
 from starloom.jobs.audit import LoadError
 from starloom.jobs.dimensions import DimensionLoader, merge_batch
+from starloom.jobs.exports_sql import FLAT_SALES
 from starloom.jobs.fact_sql import FACT_OF_2025
 from starloom.jobs.refresh import LOAD_AUDITS, refresh
 from starloom.jobs.refresh_sql import LOAD_COUNTS
 from starloom.plans import dimensions
 from starloom.plans.fact import sales_fact
-from starloom.plans.star import StoredStar
-from starloom.sources.operational import FolderSource
+from starloom.plans.star import PlannedStar, StoredStar
+from starloom.sources.operational import FolderSource, RoutedSource
 from starloom.warehouse import star
 from tests.odd_tables import write_odd_tables
 from tests.support import (
     assert_same_rows,
+    folders_read,
     frame,
     rows_of,
     run_sql,
     sample_folder,
     source_of,
     stopped_before_publishing,
+    write_source,
 )
 
 EMPLOYEES = [(1, "Rui Lima"), (2, "Eva Lima"), (3, None), (4, "  "), (4, "  ")]
@@ -99,7 +105,7 @@ def test_merging_reports_each_action_and_is_idempotent(spark, warehouse):
     assert [action for *_, action in rows_of(again)] == ["kept"] + ["unchanged"] * 3
 
 
-def test_a_stopped_refresh_resumes_without_loading_a_table_twice(spark, warehouse):
+def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(spark, warehouse):
     folder, as_of = sample_folder("sf0.001"), date(2025, 12, 31)
     source = FolderSource(spark, folder)
     with stopped_before_publishing(star.SUPPLIERS.name):
@@ -109,6 +115,76 @@ def test_a_stopped_refresh_resumes_without_loading_a_table_twice(spark, warehous
     assert [warehouse.table(spec).version for spec in (star.CUSTOMERS, star.FACT)] == versions
     assert_same_rows(warehouse.read(LOAD_AUDITS).drop("run_id"), run_sql(folder, LOAD_COUNTS))
 
+    newcomer = source_of(spark, cliente=[(-77, None, None, "Nova")])
+    refresh(RoutedSource(source, {"cliente": newcomer}), warehouse, as_of)
+    assert warehouse.read(star.CUSTOMERS).where("id_cliente = -77").count() == 1
+
+
+def test_the_calendar_loader_takes_a_first_day_and_reaches_a_late_horizon(warehouse):
+    DimensionLoader({}, warehouse).calendar(date(2030, 6, 1), start=date(2015, 3, 1))
+    span = warehouse.read(star.CALENDAR).agg(F.min("tempo_id"), F.max("tempo_id"))
+    assert rows_of(span) == [(20150301, 20320601)]
+
+
+def test_merging_one_product_rewrites_only_its_range(spark, warehouse):
+    table, columns = warehouse.create(star.PRODUCTS), star.PRODUCTS.schema.rpartition(", ")[0]
+    ids = [n * star.IDS_PER_RANGE for n in range(3)]
+    merge_batch(table, frame(spark, columns, [(n, "old") for n in ids]), "id")
+    untouched = table.folders([0, 2])
+    with folders_read() as read:
+        table.upsert(frame(spark, star.PRODUCTS.schema, [(ids[1], "new")]), ["id"])
+    assert table.folders([0, 2]) == untouched and all(path.endswith("=1") for path in read)
+    assert [row[1] for row in rows_of(table.read())] == ["old", "new", "old"]
+
+    merge_batch(table, frame(spark, columns, [(5, "new")]), "descricao")
+    assert [row[0] for row in rows_of(table.read())] == [ids[0], 5, ids[2]]
+
+
+def cents(value):
+    return Decimal(int(abs(value) * 100 + Fraction(1, 2)) * (1 if value > 0 else -1)) / 100
+
+
+def test_the_sales_query_rounds_once_and_fills_nothing(spark, tmp_path):
+    rng = random.Random(5)
+    amounts = [None, "0", "1", "1", "-1", "3", "0.0001", "9.99", "0.005", "7777.7777"]
+    discounts = [None, "0", "0.01", "0.01", "-10", "99999.99"]
+    orders = [(n, None, -1, "2025-03-01 10:00:00.5", rng.choice(discounts)) for n in range(300)]
+    lines = [(n // 3, n, rng.choice([1, 1, 1, 2]), *rng.choices(amounts, k=2)) for n in range(903)]
+    orders.append((300, 1, 1, "2026-01-01", "1"))
+    folder = write_source(tmp_path, pedidos=orders, pedido_itens=lines, skus=[(1,)])
+
+    known = [line for line in lines[:900] if line[2] == 1]
+    gross = {n: Fraction(qty) * Fraction(price) for _, n, _, qty, price in known if qty and price}
+    expected = []
+    for order, item, *_ in known:
+        parts = [value for n, value in gross.items() if n // 3 == order]
+        whole, discount = sum(parts) if parts else None, orders[order][4]
+        share = 0 if whole == 0 else None
+        if whole and discount and item in gross:
+            share = gross[item] * Fraction(discount) / whole
+        net = None if share is None or item not in gross else cents(gross[item] - share)
+        expected.append((item, None if share is None else cents(share), net))
+    landed = extracts.sales_query_extract(spark, folder)
+    assert rows_of(landed.select("numero_item", "valor_desconto", "valor_liquido")) == expected
+    assert rows_of(landed.select("data_venda", "fk_id_cliente", "fk_tempo_id").distinct()) == [
+        (datetime(2025, 3, 1, 10, 0, 0, 500_000), None, 20250301)
+    ]
+
+
+def test_a_query_may_be_ordered_and_its_error_fails_the_extract(spark, tmp_path):
+    source = source_of(spark, grupos=[(1, "{a}"), (2, "b")])
+    text = "WITH g AS (SELECT * FROM GRUPOS) SELECT * FROM g WHERE nome IN ('{a}', :n) ORDER BY 1;"
+    landed, count = extracts.extract_query(spark, source, text, {"n": "c"}, f"{tmp_path}/one")
+    assert (rows_of(landed), count) == ([(1, "{a}")], 1)
+    with pytest.raises(Exception, match="titulo"):
+        extracts.extract_query(spark, source, "SELECT titulo FROM grupos", {}, f"{tmp_path}/two")
+
+
+def test_the_flat_export_of_a_finished_fact_has_the_same_rows(spark, tmp_path):
+    folder = write_odd_tables(tmp_path)
+    flat = exports.export_flat_sales(PlannedStar.of_folder(spark, folder), f"{tmp_path}/flat")
+    assert_same_rows(flat.drop("ano_mes"), run_sql(folder, FLAT_SALES))
+
 
 @pytest.mark.parametrize("rising", ["pedido", "data_venda"])
 def test_an_incremental_extract_doubles_nothing_after_a_stop(spark, warehouse, rising):

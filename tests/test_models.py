@@ -119,6 +119,17 @@ def test_the_forecast_learns_season_and_growth_from_the_past_alone(spark):
     ]
 
 
+def test_the_forecast_learns_from_all_years_and_shrugs_off_a_bulk_order(spark):
+    months = [date(year, month, 9) for year in range(2005, 2026) for month in range(1, 13)]
+    long_ago = [day for day in months if date(2005, 7, 1) < day < date(2012, 7, 1)]
+    sales = [(1, 10, day, 400 if day.month == 12 else 100) for day in long_ago]
+    sales += [(1, 20, day, 100) for day in months if date(2024, 7, 1) < day < MIDYEAR]
+    sales.append((1, 10, date(2006, 9, 1), 900_000))
+    result = forecast_groups(small_fact(spark, sales), MIDYEAR).where("fk_id_produto_grupo = 2")
+    *ordinary, december = (row[-1] for row in rows_of(result))
+    assert ordinary == [pytest.approx(december / 4)] * 5 and december > 0
+
+
 def area_under_roc(scores, outcomes):
     positives = outcomes.sum()
     wins = scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2
@@ -176,7 +187,7 @@ def test_recommendations_hit_more_often_than_the_best_seller_list(source, fact):
     result = recommendations.recommend(fact, source["skus"], NEW_YEAR)
     offered = set(rows_of(result.select("fk_id_cliente", "produto")))
     assert len(offered) == len(baseline) and not offered & before
-    assert len(offered & after) > len(baseline & after)
+    assert len(offered & after) > 1.5 * len(baseline & after)
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -192,20 +203,19 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     ]
     fact = frame(spark, FACT.schema, lines).withColumn("quantidade_vendida", F.lit(1))
     skus = frame(spark, "skus", [(sku, sku) for sku in range(60)])
-    result = recommendations.recommend(fact, skus, NEW_YEAR, places=3)
-
-    holds = np.array([[p in products for p in range(50)] for _, products in orders], dtype=float)
-    sold = holds.sum(axis=0)
-    shared = holds.T @ holds - np.diag(sold)
-    excess = (shared - np.outer(sold, sold) / len(orders)).clip(min=0)
-    excess[shared < recommendations.MIN_SHARED_ORDERS] = 0
-    votes = excess / np.maximum(sold, excess.sum(axis=1))[:, None]
-    votes[votes < recommendations.MIN_VOTE] = 0
-    expected = []
-    for customer in sorted({customer for customer, _ in orders}):
-        owned = holds[[buyer == customer for buyer, _ in orders]].any(axis=0)
-        scores = owned @ votes + recommendations.POPULARITY_WEIGHT * sold / sold.sum()
-        best = enumerate(sorted(scores[~owned], reverse=True)[:3], 1)
+    owned = recommendations.owned_products(fact, skus, NEW_YEAR)
+    members = recommendations.learn_tastes(owned, classes=6, rounds=1)
+    result = recommendations.best_new_products(owned, members, places=3)
+
+    tastes = {customer: taste for customer, _, taste in rows_of(members)}
+    holds = {customer: np.zeros(50) for customer in tastes}
+    for customer, products in orders:
+        holds[customer][list(products)] = 1
+    buyers, expected = sum(holds.values()), []
+    for customer, taste in tastes.items():
+        in_class = sum(holds[other] for other in tastes if tastes[other] == taste)
+        scores = in_class + recommendations.PRIOR_PURCHASES * buyers / buyers.sum()
+        best = enumerate(sorted(scores[holds[customer] == 0], reverse=True)[:3], 1)
         expected += [(customer, place, pytest.approx(score)) for place, score in best]
     assert rows_of(result.drop("produto")) == expected
 

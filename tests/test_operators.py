@@ -37,8 +37,8 @@ def skewed_key(rng):
     return rng.choice([1, 1, 1, None, rng.randrange(30)])
 
 
-@pytest.mark.parametrize("group_by", [["key"], []])
-def test_scan_equals_a_plain_window(spark, rng, group_by):
+@pytest.mark.parametrize(("group_by", "hot_rows"), [(["key"], 1), (["key"], 50), ([], 1)])
+def test_scan_equals_a_plain_window(spark, rng, group_by, hot_rows):
     sparse = [rng.choice([None] * 9 + [rng.randrange(99)]) for _ in range(400)]
     values = [(skewed_key(rng), n, value) for n, value in enumerate(sparse)]
     rows = frame(spark, "key int, n int, value int", rng.sample(values, len(values)))
@@ -47,6 +47,7 @@ def test_scan_equals_a_plain_window(spark, rng, group_by):
         rows,
         group_by,
         ["n"],
+        hot_rows,
         total=ordered.sum_before(value),
         highest=ordered.max_before(value),
         last=ordered.last_before(value),

@@ -1,15 +1,20 @@
 """The physical plans have the properties that matter on large, skewed tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.jobs import exports
+from starloom.operators import paging
+from starloom.operators.as_of import as_of_join
 from starloom.operators.cleaning import first_per_key
-from starloom.operators.ordered import scan, sum_before
-from starloom.operators.skew import key_set, lookup
+from starloom.operators.ordered import number_rows, scan, sum_before
+from starloom.operators.skew import key_set, lookup, salted_join
 from starloom.plans.fact import sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
+from starloom.plans.star import PlannedStar
 from starloom.sources.operational import FolderSource
 from tests.support import plan_of, sample_folder, spark_settings
 
@@ -110,3 +115,37 @@ def test_a_key_with_a_third_of_all_lines_is_priced_by_many_tasks(spark, skewed,
     fact = sales_fact(source)
     assert fact.count() == ROWS and largest_task_share(fact) < 0.1
     assert hot == "pedido" or "skew=true" in executed_plan_of(fact)
+
+
+def test_a_salted_join_splits_the_hot_key_without_adaptive_execution(spark, skewed):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        partners = spark.range(4000).toDF("key").withColumn("found", F.lit(True))
+        joined = salted_join(skewed, partners, ["key"], ["value"], "left")
+        assert largest_task_share(joined) < 0.1
+        assert joined.exceptAll(skewed.join(partners, "key", "left")).isEmpty()
+        assert joined.count() == ROWS
+
+
+def test_an_as_of_join_shuffles_ordinary_keys_once_and_splits_the_hot_one(skewed):
+    history = skewed.where("value % 100 = 0")
+    matched = as_of_join(skewed, history, ["key"], "value").select("matched.value")
+    assert largest_task_share(matched) < 0.1
+    ordinary = as_of_join(skewed.where("key > 0"), history, ["key"], "value")
+    assert plan_of(ordinary).count(") Exchange") == 1
+
+
+def test_the_flat_export_shuffles_its_lines_by_sku_order_and_month_only(spark, source):
+    with patch.object(exports, "write_folder", lambda rows, *_, **__: rows):
+        star = PlannedStar.of_folder(spark, source.folder)
+        plan = plan_of(exports.export_flat_source_sales(source, star, "unwritten"))
+    of_lines = r"\) Exchange\nInput .*item#.*\nArguments: hashpartitioning\((\w+)#"
+    assert re.findall(of_lines, plan) == ["sku", "pedido", "ano_mes"]
+
+
+@pytest.mark.parametrize("offset", [0, 40_000, ROWS - 5])
+def test_a_page_sorts_only_the_rows_around_it(skewed, offset):
+    with patch.object(paging, "number_rows", wraps=number_rows) as sorter:
+        page = paging.page(skewed, ["value"], offset, 10)
+    assert sorter.call_args.args[0].count() < ROWS / 10
+    values = sorted(skewed.toArrow()["value"].to_pylist())[offset : offset + 10]
+    assert sorted(page.select("row_num", "value").collect()) == list(enumerate(values, offset + 1))

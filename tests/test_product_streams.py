@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import pytest
 
+from starloom.operators.pruning import within_span
 from starloom.plans.dimensions import catalogue
 from starloom.plans.documents import DOCUMENT_TOPIC, typed_products
 from starloom.plans.messages import VERSIONED_PRODUCTS, decode_products
@@ -20,6 +21,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import (
     add_file,
     frame,
+    plan_of,
     rows_of,
     sample_folder,
     source_of,
@@ -164,7 +166,7 @@ def test_documents_are_kept_whole_and_never_merged(broker, warehouse, send):
         send(*(record(n, value, "same key", DOCUMENT_TOPIC) for n, value in enumerate(part)))
         documents.sink_documents(broker, warehouse, collection="docs")
     stored = warehouse.read(documents.collection_table("docs"))
-    assert [row[3:] for row in rows_of(stored)] == [(values[0], 2), ("{}", 0), ("{}", 0)]
+    assert [row[4:] for row in rows_of(stored)] == [(values[0], 2), ("{}", 0), ("{}", 0)]
     assert rows_of(warehouse.read(topics.rejects_of("docs")).select("msg_value")) == [("[]",)]
 
 
@@ -182,24 +184,24 @@ def test_document_costs_are_coerced(spark):
 
 
 def test_a_table_widens_with_its_topic_and_keeps_old_values(broker, warehouse, send):
-    table = EvolvingTable(warehouse, max_columns=4)
+    table = EvolvingTable(warehouse)
     batches = [
         [{"custo": 10, "ativo": True}],
         [{"custo": 1.25, "CUSTO": None, "Observação": {"a": ["x"]}}, "{cut"],
-        [{"custo": "sob consulta", "ativo": 1, "CUSTO": 3}, {"CUSTO": 4, "one too many": 1}],
+        [{"custo": "sob consulta", "ativo": 1, "CUSTO": 3}, {"CUSTO": 4, "not asked for": 1}],
     ]
     types = []
     for number, values in enumerate(batches):
         send(*(record(10 * number + n, v, topic=DOCUMENT_TOPIC) for n, v in enumerate(values)))
         table.follow(broker)
-        types.append(dict(table.read().dtypes)["custo"])
+        types.append(dict(table.read(["custo"]).dtypes)["custo"])
     assert types == ["bigint", "decimal(38,10)", "string"]
-    columns = ["msg_offset", "custo", "ativo", "observacao", "custo_2", "unmapped_document"]
-    assert rows_of(table.read().select(columns)) == [
-        (0, "10", "true", None, None, None),
-        (10, "1.25", None, '{"a":["x"]}', None, None),
-        (20, "sob consulta", "1", None, 3, None),
-        (21, None, None, None, 4, json.dumps(batches[2][1])),
+    columns = ["msg_offset", "custo", "ativo", "observacao", "custo_2", "other_fields"]
+    assert rows_of(table.read(["custo", "ativo", "Observação", "CUSTO"]).select(columns)) == [
+        (0, "10", "true", None, None, []),
+        (10, "1.25", None, '{"a":["x"]}', None, []),
+        (20, "sob consulta", "1", None, 3, []),
+        (21, None, None, None, 4, [("not asked for", "1")]),
     ]
     assert warehouse.read(topics.rejects_of(table.name)).count() == 1
 
@@ -214,3 +216,42 @@ def test_cost_alerts_remember_across_batches_and_are_not_repeated(broker, wareho
     alerts.watch_costs(broker, warehouse)
     raised = warehouse.read(alerts.ALERTS).select("msg_offset", "old_custo", "new_custo")
     assert rows_of(raised) == [(3, 120, 200), (5, 200, Decimal("159.9999"))]
+
+
+def test_records_out_of_offset_order_leave_no_false_alert(broker, warehouse, send):
+    for delivery in ([version(0, 1, 10), version(2, 3, 21)], [version(1, 2, 20)]):
+        send(*delivery)
+        alerts.watch_costs(broker, warehouse)
+    raised = warehouse.read(alerts.ALERTS).select("msg_offset", "old_custo", "new_custo")
+    assert rows_of(raised) == [(1, 10, 20)]
+
+
+def test_two_topics_share_a_table_and_a_field_after_thousands_has_its_type(broker, warehouse, send):
+    table, junk = EvolvingTable(warehouse), {f"junk {n}": True for n in range(2000)}
+    send(record(0, junk, topic="one"), record(0, {"custo": 5}, topic="two"))
+    for topic in ("one", "two"):
+        table.follow(broker, topic)
+        documents.sink_documents(broker, warehouse, topic, "docs")
+    assert warehouse.read(documents.collection_table("docs")).count() == 2
+    assert rows_of(table.read(["custo"]).select("topic", "custo")) == [("one", None), ("two", 5)]
+    assert table.read_values().where("flag_value").count() == len(junk)
+
+
+def test_new_offsets_are_compared_with_no_old_record_of_uneven_partitions(
+    spark, broker, warehouse, send
+):
+    ends = {("a", 0): 1000, ("a", 1): 10, ("b", 0): 300}
+    send(*(record(n, None, None, *place) for place, end in ends.items() for n in range(end)))
+    topics.archive_topics(broker, warehouse)
+    old, conditions = warehouse.read(topics.ARCHIVE), []
+
+    def recording(*args, **kwargs):
+        conditions.append(within_span(*args, **kwargs))
+        return conditions[-1]
+
+    send(*(record(end, None, None, *place) for place, end in ends.items()))
+    with patch.object(runner, "within_span", recording):
+        topics.archive_topics(broker, warehouse)
+    compared = old.where(conditions[0])
+    assert compared.count() == 0 and "GreaterThanOrEqual(msg_offset,1000)" in plan_of(compared)
+    assert warehouse.read(topics.ARCHIVE).count() == sum(ends.values()) + len(ends)
