@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, document_key, text_or_empty, whole_row
-from starloom.operators.ordered import nulls_last, number_rows, scan, sum_before
+from starloom.operators.ordered import nulls_last, number_rows, scan_by_range, sum_before
 from starloom.operators.skew import lookup, salted_join
 from starloom.runtime import checkpoint, literal_frame
 
@@ -119,7 +119,7 @@ def source_targets(sources: DataFrame, total_words: int | None, max_epochs: int)
     weight, limit = F.col("weight"), max_epochs * F.col("source_size")
     corpus_words, all_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
     words = F.lit(corpus_words if total_words is None else total_words)
-    ordered = scan(
+    ordered = scan_by_range(
         sources.where(weight > 0).withColumn("supply", limit / weight),
         [],
         ["supply", "source"],
@@ -144,7 +144,7 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     budgets = source_targets(sources, mixture.total_words, mixture.max_epochs).withColumns(
         {"epochs": F.call_function("div", budget, supply), "rest": budget % supply}
     )
-    summed = scan(sizes, ["group"], _ORDER, before=sum_before(F.col("size")))
+    summed = scan_by_range(sizes, ["group"], _ORDER, before=sum_before(F.col("size")))
     return salted_join(summed, budgets, ["group"], _ORDER, counts=sources).withColumn(
         "extra", _clamp(F.col("rest") - F.col("before"), F.col("size"))
     )
