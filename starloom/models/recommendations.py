@@ -19,7 +19,7 @@ from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import number_rows
 from starloom.operators.skew import count_up, lookup, salted_join
 from starloom.plans.fact import CUSTOMER, SKU, sales_fact
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, shuffle_partitions
 from starloom.sources.operational import FolderSource
 
 # Chosen by learning from the years to 2023 and counting hits in 2024.
@@ -27,6 +27,7 @@ CLASSES = 128
 ROUNDS = 5
 PRIOR_PURCHASES = 2000.0
 _WHOLE_SHOP = -1
+_PORTION = 500
 
 
 def recommend(fact: DataFrame, skus: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
@@ -48,7 +49,7 @@ def learn_tastes(owned: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS)
     members = checkpoint(owned.groupBy(CUSTOMER).count().withColumn("taste", at_random))
     shop = checkpoint(_shop_weights(owned))
     for _ in range(rounds):
-        members = checkpoint(_likeliest_tastes(owned, members, shop))
+        members = checkpoint(_likeliest_tastes(owned, members, shop, classes))
     return members
 
 
@@ -86,26 +87,32 @@ def _class_buyers(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("produto", "taste").agg(F.count("*").alias("buyers"))
 
 
-def _likeliest_tastes(owned: DataFrame, members: DataFrame, shop: DataFrame) -> DataFrame:
+def _likeliest_tastes(
+    owned: DataFrame, members: DataFrame, shop: DataFrame, classes: int
+) -> DataFrame:
     """One round. A customer who shares no product with anybody stays where they are."""
     purchases = checkpoint(salted_join(owned, members, [CUSTOMER], ["produto"], counts=members))
     offers = F.collect_list(F.struct(F.col("taste").alias("option"), "buyers")).alias("offers")
     per_product = _class_buyers(purchases).groupBy("produto").agg(offers).join(shop, "produto")
     totals = members.groupBy(F.col("taste").alias("option")).agg(F.sum("count").alias("total"))
 
+    # A customer's purchases meet before they fan out over the classes, so that they add up at once.
+    portion = F.pmod(F.xxhash64("produto"), F.ceil(F.col("count") / _PORTION))
     is_own = (F.col("option") == F.col("taste")).cast("int")
-    # Summed as decimals, so that the order of the rows cannot tip a choice.
-    support = F.log1p((F.col("buyers") - is_own) / F.col("prior")).cast("decimal(8,6)")
+    # Summed in whole millionths, so that the order of the rows cannot tip a choice.
+    support = F.floor(1e6 * F.log1p((F.col("buyers") - is_own) / F.col("prior")))
     dilution = F.col("count") * F.log(F.col("total") - is_own * F.col("count") + PRIOR_PURCHASES)
-    likelihood = F.when(F.col("support") > 0, F.col("support") - dilution)
+    likelihood = F.col("support") - F.floor(1e6 * dilution)
+    without_ties = F.when(F.col("support") > 0, likelihood * classes + F.col("option"))
     return (
         salted_join(purchases, per_product.drop("count"), ["produto"], [CUSTOMER], counts=shop)
+        .repartition(shuffle_partitions(owned.sparkSession), CUSTOMER, portion)
         .select(CUSTOMER, "count", "taste", "prior", F.inline("offers"))
         .groupBy(CUSTOMER, "count", "taste", "option")
         .agg(F.sum(support).alias("support"))
         .join(F.broadcast(totals), "option")
         .groupBy(CUSTOMER, "count")
-        .agg(F.max(F.struct(likelihood, "option"))["option"].alias("taste"))
+        .agg(F.coalesce(F.max_by("option", without_ties), F.max("taste")).alias("taste"))
     )
 
 

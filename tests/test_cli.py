@@ -29,6 +29,7 @@ document_store = {{ path = "{warehouse}-documents", format = "json" }}
 
 # The commands of a wave write to different tables and need only what earlier waves wrote.
 WAVES = (
+    ("load-fact 2021 --null-discount-as-zero",),
     (
         "order-documents", "maintain-fact", "load-customers", "load-suppliers", "load-products",
         "load-product-groups", "load-salespeople --method mask", "load-calendar --start 2020-01-01",
@@ -49,7 +50,7 @@ WAVES = (
         "export-by-salesperson 2025 {out}/sellers", "list-unused fato_vendas",
         "export-pseudonymised dim_cliente {out}/customers razao_social=hash",
     ),
-    ("compact dim_cliente",),
+    ("compact dim_cliente", "backfill"),
     ("publish",),
 )
 
