@@ -1,11 +1,11 @@
-"""Best-fit-decreasing bin packing with a segment tree over the free capacities (Ding et al., 2024)."""
+"""Best-fit-decreasing bin packing with a segment tree of free capacities (Ding et al., 2024)."""
 
 from collections import defaultdict
 from collections.abc import Sequence
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Bins, as lists of positions in ``lengths``. Longest first, each goes where it fits tightest."""
+    """Bins, as lists of positions in ``lengths``. Longest first, each takes the tightest fit."""
     bins: list[list[int]] = []
     open_bins = _BinsByRoom(capacity)
     for piece in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):

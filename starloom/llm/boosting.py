@@ -14,7 +14,7 @@ _RIDGE = 1.0
 
 
 class Tree(NamedTuple):
-    """Level i asks whether feature ``features[i]`` exceeds ``cuts[i]``, which is bit i of the leaf."""
+    """Bit i of a row's leaf tells whether its feature ``features[i]`` exceeds ``cuts[i]``."""
 
     features: np.ndarray
     cuts: np.ndarray

@@ -77,7 +77,8 @@ class MinHasher:
     """Turns a set of 64-bit hashes into a ``signature`` of 16-bit tokens and 64 one-bit tokens."""
 
     def __init__(self, forest: Forest):
-        self._factors = (random_constants(forest.tokens, forest.seed).astype(np.uint32) | 1)[:, None]
+        factors = random_constants(forest.tokens, forest.seed).astype(np.uint32) | 1
+        self._factors = factors[:, None]
 
     def __call__(self, shingles: np.ndarray) -> tuple[bytes, int]:
         values = shingles.astype(np.uint32) | 1
@@ -92,7 +93,7 @@ class MinHasher:
 def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
     """Links (``id``, ``other``) that connect, directly or not, every pair that the trees find.
 
-    ``sets`` is stored, and has a unique ``id`` and a :class:`MinHasher`'s ``signature`` and ``bits``.
+    ``sets`` is stored. It has a unique ``id``, and the ``signature`` and ``bits`` of a MinHasher.
     """
     sketches = sets.select("id", "signature", "bits")
     members, links = _first_nodes(sketches, forest), []
@@ -107,7 +108,8 @@ def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
 
         large = together.where(~is_small)
         alike = (_mean_similarity() >= forest.threshold**2) | F.lit(level == _LEVELS)
-        nodes = checkpoint(large.groupBy("node").agg(F.min("id").alias("other"), alike.alias("alike")))
+        lowest = F.min("id").alias("other")
+        nodes = checkpoint(large.groupBy("node").agg(lowest, alike.alias("alike")))
         large = salted_join(large, nodes, ["node"], ["id"], counts=sizes)
         links.append(large.where("alike").select("id", "other"))
         if nodes.where(~F.col("alike")).isEmpty():
@@ -127,7 +129,8 @@ def _children(members: DataFrame, forest: Forest) -> DataFrame:
     draws = (F.xxhash64("node", "branch", F.lit(step)) for step in range(forest.stride))
     positions = (F.pmod(draw, F.lit(forest.tokens)).cast("int") for draw in draws)
     path = (F.substring("signature", 2 * position + 1, 2) for position in positions)
-    return members.select("*", branch).select(F.xxhash64("node", "branch", *path).alias("node"), "id")
+    child = F.xxhash64("node", "branch", *path).alias("node")
+    return members.select("*", branch).select(child, "id")
 
 
 def _mean_similarity() -> Column:
@@ -146,7 +149,7 @@ def _compare_exhaustively(members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _agreeing(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the next of its node, then the next but one, for all nodes at once."""
+    """Compare each member with the next of its node, then the next but one, in all nodes."""
     for batch in filter(len, batches):
         ids, signatures = batch["members"].flatten().flatten()
         tokens = np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(len(ids), -1)
@@ -156,6 +159,7 @@ def _agreeing(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         for distance in range(1, sizes.max()):
             rows = rows[rows + distance < node_ends[rows]]
             apart = rows[roots[rows] != roots[rows + distance]]
-            similar = apart[(tokens[apart] == tokens[apart + distance]).sum(axis=1) >= min_agreement]
+            agreement = (tokens[apart] == tokens[apart + distance]).sum(axis=1)
+            similar = apart[agreement >= min_agreement]
             unite(roots, similar, similar + distance)
         yield from links_to_roots(ids.to_numpy(), roots).to_batches()

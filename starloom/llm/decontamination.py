@@ -114,8 +114,9 @@ def _weighted_items(benchmark: DataFrame, screening: Screening) -> DataFrame:
 
     width = screening.shingle_words
     words = F.regexp_extract_all(lower_as_in_search(_only_words()), F.lit(WORD), 0).alias("words")
+    item_id = F.col("item_id").cast("long").alias("item_id")
     items = checkpoint(
-        benchmark.select(F.struct(F.col("item_id").cast("long").alias("item_id"), words).alias("item"))
+        benchmark.select(F.struct(item_id, words).alias("item"))
         .distinct()
         .withColumn("number", F.monotonically_increasing_id())
     ).where(F.size("item.words") >= width)
@@ -205,7 +206,7 @@ class _BenchmarkIndex:
         return matches
 
     def _near_windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """First word and width of each window near an item's; that item, and its window's offset."""
+        """First word and width of each window near an item's; the item and its window's offset."""
         widths, word_bytes = list(self._indexes), words.ends - words.starts
         for first in range(0, len(word_bytes), _SLICE_WORDS):
             some = slice(first, first + _SLICE_WORDS + max(widths) - 1)

@@ -39,7 +39,10 @@ class Verifier:
     block_size: int
 
     def deal_blocks(self, members: DataFrame) -> DataFrame:
-        """Add to ``cluster``, ``id`` and ``size`` the cluster's ``count`` and ``blocks``, and a ``block``."""
+        """Give rows of ``cluster``, ``id`` and ``size`` a ``block``.
+
+        They also get their cluster's ``count`` of members and its number of ``blocks``.
+        """
         places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
         totals = members.groupBy("cluster").agg(
             F.count("*").alias("count"), F.ceil(places / self.block_size).alias("blocks")
@@ -90,7 +93,8 @@ class Verifier:
             sets = [shingle_set(group["text"][row].as_py(), self.shingle_words) for row in rows]
             shared, sizes = intersection_sizes(sets), np.array([len(own) for own in sets])
             roots = np.arange(len(ids))
-            unite(roots, *np.nonzero(100 * shared >= self.percent * (sizes[:, None] + sizes - shared)))
+            union = sizes[:, None] + sizes - shared
+            unite(roots, *np.nonzero(100 * shared >= self.percent * union))
             return links_to_roots(ids, roots)
 
         return texts.groupBy(*texts.drop("id", "text").columns).applyInArrow(link, LINKS)
@@ -104,7 +108,10 @@ def _outside_largest_component(members: DataFrame, roots: DataFrame) -> DataFram
         placed.groupBy("cluster", "root")
         .count()
         .groupBy("cluster")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("count"))
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.sum("count").alias("count"),
+        )
     )
     judged = salted_join(placed, largest, ["cluster"], ["id"], counts=largest)
     return judged.where(F.col("root") != F.col("largest")).select("cluster", "id", "size")

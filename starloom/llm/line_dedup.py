@@ -43,8 +43,9 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
         .join(hashed, KEY)
         .select(*KEY, "partner", F.inline(_aligner(min_block_chars)("lines", "earlier")))
         .withColumn("source_doc_id", id_of_rank(F.col("partner.rank")))
+        .select(*KEY, F.struct("start", "end", "source_doc_id").alias("block"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "source_doc_id"))).alias("blocks"))
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     )
     numbers = F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1))
     removed = F.array_distinct(F.flatten(numbers))

@@ -106,7 +106,7 @@ def _sketch_batches(
 
 
 def _group_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct set: ``digest``, ``count`` of rows, ``first`` document and group's ``leader``."""
+    """Per distinct set: ``digest``, ``count`` of rows, ``first`` document and group ``leader``."""
     alike = (F.any_value(name).alias(name) for name in ("size", "signature", "bits"))
     sets = checkpoint(
         sketches.groupBy("digest")

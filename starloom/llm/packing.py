@@ -2,7 +2,7 @@
 
 Documents are dealt by hash into groups of a few megabytes, which also shuffles them. A group is
 tokenized and packed by best fit decreasing, and becomes one matrix. Only documents longer than a
-sequence are split, and no token is lost. The result does not depend on how the input is partitioned.
+sequence are split, and no token is lost. The result does not depend on the input's partitioning.
 
 Each document ends with the end-of-text id, which also pads the sequences. A null or empty text is
 that id alone. Every row is packed, also a repeated one or one without an id. No rows give no rows.
@@ -70,7 +70,9 @@ def pack_tokens(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packin
     matrix = F.pmod(draw, F.lit(ceil(total_bytes / packing.group_bytes))).alias("matrix")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         done = 0
         for documents in _portions(batches, 2 * packing.group_bytes):
             sequences = _sequences(documents, shared.value, packing.sequence_length)

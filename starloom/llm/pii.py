@@ -73,7 +73,7 @@ class PiiDetector:
 
 
 def redact_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
-    """Per row: ``doc_id``, the ``text`` with marks such as ``[EMAIL]``, and the original ``spans``."""
+    """Per row: ``doc_id``, the ``text`` with marks like ``[EMAIL]``, and the replaced ``spans``."""
     ship_library(docs.sparkSession)
 
     def finding(text: str) -> tuple[list[tuple], str | None]:
@@ -98,7 +98,8 @@ def train_detector(
     held out to find the scores at which a candidate is true with ``min_probability``.
     """
     ship_library(labelled.sparkSession)
-    texts = labelled.select(text_or_empty().alias("text"), "spans", F.xxhash64("text").alias("draw"))
+    draw = F.xxhash64("text").alias("draw")
+    texts = labelled.select(text_or_empty().alias("text"), "spans", draw)
     schema = "draw long, kind string, label boolean, features array<double>"
     candidates = texts.mapInArrow(_labelled_candidates, schema)
     sample = candidates.orderBy(*candidates.columns).limit(max_candidates).toArrow()

@@ -14,8 +14,8 @@ _CONTEXT_CHARS, _CONTEXT_WORDS = 48, 4
 
 # Words that announce personal data, and words that announce other numbers, in five languages.
 _PERSONAL_CUES = frozenset(
-    "account address amex call card carte cartão cell celular contact correo courriel cpf email fax "
-    "handy host iban ip karte konto login mail mastercard mobile phone reach security sms ssn "
+    "account address amex call card carte cartão cell celular contact correo courriel cpf email "
+    "fax handy host iban ip karte konto login mail mastercard mobile phone reach security sms ssn "
     "tarjeta tel telefon telefone telephone teléfono téléphone visa whatsapp write".split()
 )
 _IMPERSONAL_CUES = frozenset(
@@ -23,7 +23,9 @@ _IMPERSONAL_CUES = frozenset(
     "fecha invoice isbn model order part pedido population preis price prix rechnung release "
     "revision score section serial sku ticket timestamp total tracking version versión".split()
 )
-_UNITS = frozenset("bytes dollars eur euros items kg km ms people points rows units usd views".split())
+_UNITS = frozenset(
+    "bytes dollars eur euros items kg km ms people points rows units usd views".split()
+)
 
 _DIGIT_RUN = regex.compile("[0-9]+")
 _LETTER_RUN = regex.compile(r"\p{L}+")
@@ -82,7 +84,9 @@ _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _SPELLED_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT )"
 GENERATORS = (
     _generator("email", "@", rf"{_MAILBOX}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", conclusive=True),
-    _generator("ip", _ANY_DIGIT, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, conclusive=True),
+    _generator(
+        "ip", _ANY_DIGIT, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, conclusive=True
+    ),
     _generator("card", _ANY_DIGIT, r"[0-9](?:[\x20-]?[0-9]){11,}", _is_card, conclusive=True),
     _generator("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, conclusive=True),
     _generator(

@@ -14,11 +14,14 @@ Example = tuple[str, list[tuple[int, int, str]]]
 
 # In a layout, # is a digit, % a digit from 2 to 9, ? a hexadecimal digit and * a word.
 _PHONES = (
-    "(%##) ###-####", "%##-###-####", "%##.###.####", "%## ### ####", "0%# ########", "0%##/#######",
-    "0% ## ## ## ##", "(%#) 9####-####", "+1 (###) ###-####", "+%# ## #### ####", "+%###########",
+    "(%##) ###-####", "%##-###-####", "%##.###.####", "%## ### ####",
+    "0%# ########", "0%##/#######", "0% ## ## ## ##", "(%#) 9####-####",
+    "+1 (###) ###-####", "+%# ## #### ####", "+%###########",
 )
 _CARDS = ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####")
-_MAILBOXES = ("*.*@*.example", "* at * dot com", "* [at] * [dot] org", "*(at)*.net", "* AT * DOT de")
+_MAILBOXES = (
+    "*.*@*.example", "* at * dot com", "* [at] * [dot] org", "*(at)*.net", "* AT * DOT de"
+)
 _HOSTS = ("1#.1##.%#.#", "2001:db8:????::????", "fe80::???:????:????", "2001:db8" + ":????" * 6)
 _PERSONAL = (
     ("phone", _PHONES, ("", "", "call ", "phone: ", "Tel. ", "reach me on ", "Telefon ", "fax ")),
@@ -43,7 +46,8 @@ _IMPERSONAL = (
      ("", " dollars", " people", " bytes")),
     (("#.#.%###.%###", "1#.0.%####.#"), ("", "version ", "build "), ("",)),
     (("################", "##########"), ("0.", "3.", "f", "x"), ("", "e")),
-    (("0000000000000001", "1000000000000000", "1# 2# 3# 4# 5# 6# 7#", "+%.##", "+%#-%#"), ("",), ("",)),
+    (("0000000000000001", "1000000000000000", "1# 2# 3# 4# 5# 6# 7#", "+%.##", "+%#-%#"),
+     ("",), ("",)),
     (("look at the dot *", "* at * dot *", "AB## #### #### ####", "1#:##:##"), ("",), ("",)),
 )
 _FILLER = (

@@ -186,5 +186,6 @@ def _repeated_starts(by_hash: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
+    whole = F.lit(WINDOW_WORDS)
+    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole))
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)

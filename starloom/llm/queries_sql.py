@@ -12,7 +12,8 @@ WITH split AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
+           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)])
+               AS phrase
     FROM split
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS covered

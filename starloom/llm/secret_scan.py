@@ -121,11 +121,13 @@ class BlobLedger:
         )
 
     def _scan_unseen(self, texts: DataFrame, blobs: DataFrame, rules: Sequence[SecretRule]) -> None:
-        seen = self.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("by"))
+        ran = F.flatten(F.collect_list("rule_versions")).alias("ran")
         wanted = F.lit([rule.version for rule in rules])
-        missing = F.coalesce(F.array_except(wanted, "by"), wanted).alias("rule_versions")
         pending = checkpoint(
-            blobs.join(seen, "blob", "left").select("blob", missing).where(F.size("rule_versions") > 0)
+            blobs.join(self.read().groupBy("blob").agg(ran), "blob", "left")
+            .withColumn("rule_versions", F.coalesce(F.array_except(wanted, "ran"), wanted))
+            .where(F.size("rule_versions") > 0)
+            .select("blob", "rule_versions")
         )
         unseen = pending.count()
         if not unseen:

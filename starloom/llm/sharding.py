@@ -90,7 +90,7 @@ def write_shards(docs: DataFrame, sharding: Sharding, folder: str) -> None:
 
 
 def find_splitters(sizes: DataFrame, sharding: Sharding, parts: int = 1) -> list[Probe]:
-    """The first key of each of the ``parts`` ranges of each shard, for rows of ``key`` and ``size``.
+    """The first key of each shard's ``parts`` ranges, for stored rows of ``key`` and ``size``.
 
     A round returns at most 256 counts per range, whatever the number of rows.
     """
@@ -125,11 +125,13 @@ def _probe(sizes: DataFrame, starts: set[Probe], bits: int) -> dict[Probe, list[
     range_bits = bits + _PROBE_BITS
     wanted = F.shiftright("key", range_bits).isin([start.key >> range_bits for start in starts])
     first_key = F.shiftleft(F.shiftright("key", bits), bits)
-    cells = sorted(sizes.where(wanted).groupBy(first_key).agg(F.sum("size"), F.count("*")).collect())
+    totals = sizes.where(wanted).groupBy(first_key).agg(F.sum("size"), F.count("*"))
+    cells = sorted(totals.collect())
     histograms = {}
     for start in starts:
         end = start.key + (1 << range_bits)
-        keys, weights, rows = zip(*cells[bisect_left(cells, (start.key,)) : bisect_left(cells, (end,))])
+        inside = cells[bisect_left(cells, (start.key,)) : bisect_left(cells, (end,))]
+        keys, weights, rows = zip(*inside)
         bytes_below = accumulate(weights, initial=start.bytes_below)
         rows_below = accumulate(rows, initial=start.rows_below)
         histograms[start] = list(map(Probe, (*keys, end), bytes_below, rows_below))

@@ -8,7 +8,7 @@ import numpy as np
 from starloom.llm.hashing import concatenated_ranges
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-# What a word adds to the tally of each bit. Around the neutral 1.5, short words weigh 1 and others 3.
+# What a word adds to each bit's tally. Around the neutral 1.5, short words weigh 1 and others 3.
 _VOTES = np.concatenate([1 + _BYTE_BITS, 3 * _BYTE_BITS])
 _SHORT_WORD_BYTES = 3
 _MAX_TABLE_BITS = 20
@@ -56,7 +56,7 @@ class HammingIndex:
             self._tables.append((shift, bounds[1:] > bounds[:-1], bounds, entries))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
-        """All pairs of a query's and an indexed fingerprint's position that lie within the radius."""
+        """The positions of every query and indexed fingerprint that lie within the radius."""
         pairs = set()
         for shift, filled, bounds, entries in self._tables:
             values = self._block(queries, shift)

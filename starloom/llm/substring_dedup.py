@@ -57,7 +57,7 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     Spans count UTF-8 bytes of the original text, and the end is exclusive.
     """
     remaining = let(F.col("text").cast("binary"), lambda text: _without(text, F.col("spans")))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("spans", F.lit(0), lambda size, span: size + span["end"] - span["start"])
     return (
         docs.select("doc_id", "text", *document_key())
         .join(repeated_spans(docs, chunking), KEY, "left")
@@ -94,7 +94,7 @@ def repeated_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
 
 
 def _occurrences(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per chunk. One that repeats within its batch has no digest tail and an arbitrary head."""
+    """A row per chunk. A repeat within the batch gets no digest tail and an arbitrary head."""
     for batch in filter(len, batches):
         keys = np.column_stack([batch[name].to_numpy() for name in KEY])
         keys, rows = np.unique(keys, axis=0, return_index=True)
@@ -112,7 +112,7 @@ def _occurrences(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _digest_chunks(text: bytes, chunking: Chunking) -> tuple[np.ndarray, ...]:
-    """Start, end and 96-bit digest of the shortest run of chunks, from each cut, that is long enough."""
+    """Start, end and 96-bit digest of the shortest long enough run of chunks from each cut."""
     cuts = cut_points(text, chunking.max_chunk_bytes).astype(np.int32)
     starts = cuts[cuts <= len(text) - chunking.min_bytes]
     ends = cuts[np.searchsorted(cuts, starts + chunking.min_bytes)]

@@ -67,7 +67,7 @@ class Tokenizer:
             return b"".join(merge(run[start : start + _LONGEST_RUN]) for start in starts)
 
         recall = lru_cache(_CACHED_WORDS)(merge)
-        return lambda word: recall(word) if len(word) <= _CACHED_WORD_CHARS else merge_in_parts(word)
+        return lambda word: (recall if len(word) <= _CACHED_WORD_CHARS else merge_in_parts)(word)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_encode_word"}

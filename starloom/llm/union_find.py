@@ -7,7 +7,7 @@ LINKS = "id long, other long"
 
 
 def unite(roots: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
-    """Link rows ``one[i]`` and ``two[i]``. ``roots`` has, and keeps, the lowest row each reaches."""
+    """Link rows ``one[i]`` and ``two[i]``. ``roots`` keeps the lowest row that each reaches."""
     while (apart := roots[one] != roots[two]).any():
         one, two = roots[one[apart]], roots[two[apart]]
         np.minimum.at(roots, np.maximum(one, two), np.minimum(one, two))

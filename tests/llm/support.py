@@ -21,9 +21,8 @@ CLASHING = (
 
 def prose(random: Random, words: int) -> str:
     """Words from so large a vocabulary that two such texts share no phrase."""
-    return " ".join(
-        "".join(random.choices("abcdefghilmnoprstuéß", k=random.randint(2, 8))) for _ in range(words)
-    )
+    letters = "abcdefghilmnoprstuéß"
+    return " ".join("".join(random.choices(letters, k=random.randint(2, 8))) for _ in range(words))
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -40,7 +39,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def odd_rows() -> list[tuple]:
-    """Rows of id, text and source: null, blank, very long, repeated, and sharing or lacking an id."""
+    """Rows of id, text and source: null, blank, very long, repeated, sharing or lacking an id."""
     random = Random(0)
     twice, copied, nameless = (prose(random, 60) for _ in range(3))
     return [

@@ -47,7 +47,8 @@ def test_planted_items_are_found_where_they_are_and_nothing_else_is(spark, part_
     rows += [(100, " ".join(words[:5])), (101, " ".join(sorted(words)))]
 
     benchmark = frame(spark, BENCHMARK, [*enumerate(items), (5, items[5]), (90, None), (91, "İ")])
-    found = records(find_contamination(documents(spark, rows), benchmark, Screening(part_words=part_words)))
+    screening = Screening(part_words=part_words)
+    found = records(find_contamination(documents(spark, rows), benchmark, screening))
     assert len(found) == len(rows)
     assert expected == {
         row["doc_id"]: [tuple(match.values()) for match in row["matches"]]

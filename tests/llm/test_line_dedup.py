@@ -18,7 +18,7 @@ from tests.support import rows_of
 def test_blocks_are_equal_ordered_and_never_missing(one, two):
     blocks = common_blocks(one, two)
     assert all(one[a : a + n] == two[b : b + n] for a, b, n in blocks)
-    assert all(a + n <= next_a and b + n <= next_b for (a, b, n), (next_a, next_b, _) in pairwise(blocks))
+    assert all(a + n <= c and b + n <= d for (a, b, n), (c, d, _) in pairwise(blocks))
     assert bool(blocks) == bool(set(one) & set(two))
 
 

@@ -36,7 +36,8 @@ def test_each_source_is_cut_exactly_at_its_target_however_the_input_is_split(spa
     rows, sizes, taken = corpus(), Counter(), Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    by_code_point = sorted(sizes, key=lambda source: (source is None, source))
+    weights = dict(zip(by_code_point, cycle([5, 2, 1])))
     targets = reshared_targets(sizes, weights)
 
     docs = documents(spark, rows)

@@ -16,7 +16,7 @@ from starloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import rows_of
 
-PIECES = [" ", " ", "\n", "\t", "\x85", "\xa0", "　", "\x1f", "'s", "the", "é", "à", "12", "\U0001d49c"]
+PIECES = [*"  \n\t\x1f\x85\xa0\N{IDEOGRAPHIC SPACE}éà\U0001d49c", "'s", "the", "12"]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,8 @@ def test_written_sequences_give_every_row_back(spark, tokenizer, plain, tmp_path
     for row in sequences:
         ids, positions = as_matrix([row["input_ids"], row["position_ids"]], 64).tolist()
         assert set(ids[row["n_tokens"] :]) <= {tokenizer.end_of_text}
-        for *owner, (start, end) in zip(row["doc_ids"], row["doc_offsets"], pairwise(row["cu_seqlens"])):
+        bounds = pairwise(row["cu_seqlens"])
+        for *owner, (start, end) in zip(row["doc_ids"], row["doc_offsets"], bounds):
             assert positions[start:end] == list(range(end - start))
             segments[*owner, tuple(ids[start:end])] += 1
 

@@ -52,7 +52,7 @@ def detector(spark):
 
 def test_the_query_keeps_exactly_the_spans_of_the_fixed_formats(spark, folder_of):
     random = Random(18)
-    pieces = ["1.", "0255.", "256", "4111", "00", " ", "-", "+1", "(", "a@b.c", "_", "@", "\U0001d49c"]
+    pieces = ["1.", "0255.", "256", "4111", "00", "+1", "a@b.c", *" -(_@\U0001d49c"]
     texts = [None, *("".join(random.choices(pieces, k=60)) for _ in range(3000))]
     result = rows_of(personal_data_spans(spark, folder_of(enumerate(texts))))
     for text, (_, *counts, digest, spans) in zip(texts, result, strict=True):

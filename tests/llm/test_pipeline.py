@@ -27,7 +27,8 @@ def test_each_stage_takes_effect(spark, folder_of):
 
 def test_odd_rows_pass_through_all_stages(spark, folder_of):
     sequences = records(corpus_pipeline.run(spark, folder_of(odd_rows(), [(None, None)])))
-    assert {doc_id for row in sequences for doc_id in row["doc_ids"]} == {-2, 10**6, 10**6 + 1, None}
+    packed = {doc_id for row in sequences for doc_id in row["doc_ids"]}
+    assert packed == {-2, 10**6, 10**6 + 1, None}
 
 
 def test_no_rows_give_no_rows(spark, folder_of):

@@ -24,7 +24,8 @@ def test_bytes_are_even_and_only_a_group_that_outweighs_a_shard_is_split(spark):
     texts = [prose(random, random.randrange(1, 40)) for _ in range(2000)]
     hot = prose(random, 20)
     docs = documents(spark, enumerate([*texts, *texts, *[hot] * 2000]))
-    placed = assign_shards(docs, Sharding(5)).select("row.doc_id", "row.text", "shard", "slot", "size")
+    columns = ["row.doc_id", "row.text", "shard", "slot", "size"]
+    placed = assign_shards(docs, Sharding(5)).select(columns)
     rows, weights, homes = records(placed), Counter(), defaultdict(set)
     for row in rows:
         weights[row["shard"]] += row["size"]

@@ -44,7 +44,8 @@ def test_every_long_repeat_is_found_and_all_that_goes_came_earlier(spark):
         text, earlier = texts[number].encode(), "|".join(texts[:number]).encode()
         for span in reversed(row["spans"]):
             start, end = span["start"], span["end"]
-            for piece in (text[start:end][: chunking.min_bytes], text[start:end][-chunking.min_bytes :]):
+            gone = text[start:end]
+            for piece in (gone[: chunking.min_bytes], gone[-chunking.min_bytes :]):
                 assert len(piece) == chunking.min_bytes and piece in earlier + text[: end - 1]
             text = text[:start] + text[end:]
         assert row["text"] == text.decode()
@@ -57,4 +58,5 @@ def test_every_long_repeat_is_found_and_all_that_goes_came_earlier(spark):
 def test_odd_rows_stay_except_for_a_copy_without_an_id(spark):
     rows = [row[:2] for row in odd_rows()]
     result = dedup_substrings(documents(spark, rows)).select("doc_id", "text")
-    assert rows_of(result) == in_order((None, "") if row == (None, rows[9][1]) else row for row in rows)
+    copy = (None, rows[9][1])
+    assert rows_of(result) == in_order((None, "") if row == copy else row for row in rows)
