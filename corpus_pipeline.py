@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. All but the last return the columns they were given.
 The operators' modules say what becomes of null, empty and repeated rows; no rows give no rows.
 """
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply the stages to ``documents``, storing each result in the shared folder."""
     folder = scratch_folder(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
