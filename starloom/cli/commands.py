@@ -192,7 +192,9 @@ def _monthly_products(site: Site) -> None:
     _arg("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE"),
     _switch("--in-database", "let the source database run the text"),
 )
-def _extract_query(site: Site, file: Path, output: str, parameters: list, in_database: bool) -> None:
+def _extract_query(
+    site: Site, file: Path, output: str, parameters: list, in_database: bool
+) -> None:
     """Land the result of a SQL query over the source tables."""
     source, text = site.main_source if in_database else site.source, file.read_text("utf-8")
     extracts.extract_query(

@@ -174,7 +174,7 @@ def mark_current(loads: DataFrame, key: str) -> DataFrame:
 
 
 def orders_by_calendar_day(days: DataFrame, orders: DataFrame) -> tuple[DataFrame, int]:
-    """The calendar with each day's ``order_count``, and how many orders fall on none of its days."""
+    """The calendar with each day's ``order_count``, and the number of orders outside it."""
     sold_on = F.col("data_venda").cast("date").alias("data")
     counts = checkpoint(orders.groupBy(sold_on).agg(F.count("*").alias("order_count")))
     (outside,) = counts.join(days, "data", "left_anti").agg(F.sum("order_count")).first()
@@ -223,7 +223,8 @@ def dim_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
     DimensionLoader(source, warehouse).calendar(CLOSING_DAY)
     days, outside = orders_by_calendar_day(warehouse.read(star.CALENDAR), source["pedidos"])
-    log.log(logging.WARNING if outside else logging.INFO, "%d orders are on no calendar day", outside)
+    level = logging.WARNING if outside else logging.INFO
+    log.log(level, "%d orders are on no calendar day", outside)
     return days
 
 

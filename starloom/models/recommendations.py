@@ -60,7 +60,8 @@ def best_new_products(owned: DataFrame, members: DataFrame, places: int) -> Data
     lists = per_class.select("taste", "produto", (F.col("buyers") + F.col("prior")).alias("score"))
     lists = lists.union(shop.select(F.lit(_WHOLE_SHOP), "produto", "prior"))
     ranked = number_rows(lists, ["taste", F.desc("score"), "produto"], "position")
-    spans = ranked.groupBy("taste").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    extent = F.min("position").alias("first"), F.count("*").alias("size")
+    spans = ranked.groupBy("taste").agg(*extent)
 
     both_lists = members.withColumn("taste", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))))
     enough = F.least(F.col("count") + places, F.col("size"))
@@ -78,7 +79,7 @@ def best_new_products(owned: DataFrame, members: DataFrame, places: int) -> Data
 
 
 def _shop_weights(owned: DataFrame) -> DataFrame:
-    """Each product's ``count`` of buyers, and the ``prior`` purchases that every class starts with."""
+    """Each product's ``count`` of buyers, and the ``prior`` weight that it has in every class."""
     prior = F.col("count") * (PRIOR_PURCHASES / max(owned.count(), 1))
     return owned.groupBy("produto").count().withColumn("prior", prior)
 

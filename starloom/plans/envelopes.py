@@ -1,8 +1,8 @@
 """The JSON envelopes in which a change-capture connector reports changes to orders and lines.
 
-An envelope has ``op``, the row ``before`` and ``after``, and a ``source`` with the table, the commit
-time and two log positions. It may come wrapped as the ``payload`` of another object. Column names
-may be in any case, times are epoch milliseconds, and decimals are numbers or Base64.
+An envelope has ``op``, the row ``before`` and ``after``, and a ``source`` with the table, the
+commit time and two log positions. It may come wrapped as the ``payload`` of another object. Column
+names may be in any case, times are epoch milliseconds, and decimals are numbers or Base64.
 """
 
 from functools import reduce
@@ -61,7 +61,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
 
 def as_change_log(decoded: DataFrame) -> DataFrame:
-    """Decoded changes in the shape that replicas take, with a ``POSITION_TYPE`` as their ``lsn``."""
+    """Decoded changes in the shape that replicas take, with a ``POSITION_TYPE`` as ``lsn``."""
     position = F.struct("commit_lsn", "change_lsn", "msg_offset", "msg_partition", "topic")
     image = F.struct(*ORDERS.values, *ORDER_LINES.values)
     return decoded.select(
@@ -73,10 +73,8 @@ def _with_members(records: DataFrame, columns: list[str]) -> DataFrame:
     """Open the envelope level by level, down to the labels and the members ``_sent`` for values."""
     outer, envelope, source = F.col("_outer"), F.col("_envelope"), F.col("_source")
     members = named_members(F.col("msg_value"), [*_ENVELOPE, "payload"])
-    unwrapped = with_columns_once(
-        with_columns_once(records, _outer=members),
-        _envelope=F.coalesce(nested_members(outer["payload"], _ENVELOPE), outer.dropFields("payload")),
-    )
+    inner = F.coalesce(nested_members(outer["payload"], _ENVELOPE), outer.dropFields("payload"))
+    unwrapped = with_columns_once(with_columns_once(records, _outer=members), _envelope=inner)
     op = member_string(envelope["op"])
     image = F.when(op == "d", envelope["before"]).otherwise(envelope["after"])
     opened = with_columns_once(

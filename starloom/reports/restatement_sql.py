@@ -19,7 +19,8 @@ _SUMS = ", ".join(
 MONTHLY_RESTATEMENT = f"""
 WITH orders AS (
     SELECT o.ano_mes AS old_month, o.net AS was, n.ano_mes AS new_month, n.net AS now
-    FROM (WITH {FACT} {_PER_ORDER}) o FULL JOIN (WITH {CURRENT_FACT} {_PER_ORDER}) n USING (id_venda)
+    FROM (WITH {FACT} {_PER_ORDER}) o
+    FULL JOIN (WITH {CURRENT_FACT} {_PER_ORDER}) n USING (id_venda)
 ), months AS (
     SELECT old_month AS ano_mes FROM orders UNION SELECT new_month FROM orders
 )

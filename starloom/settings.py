@@ -98,7 +98,7 @@ class Site:
         section = self._section(store)
         patience = {key: section.pop(key) for key in ("retries", "pause_seconds") if key in section}
         if "url" in section:
-            manner = {key: section.pop(key) for key in ("batch_size", "merge_tree") if key in section}
+            manner = {key: section.pop(key) for key in {"batch_size", "merge_tree"} & set(section)}
             destination = JdbcDestination(JdbcSource(self.spark, **section), **manner)
         elif "path" in section:
             destination = FolderDestination(self.spark, **section)

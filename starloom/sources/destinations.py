@@ -92,7 +92,7 @@ class ConnectorDestination:
 
 @dataclass(frozen=True)
 class FolderDestination:
-    """One sub-folder of ``parquet`` or ``json`` files per table, partitioned and sorted as it asks."""
+    """One sub-folder of ``parquet`` or ``json`` files per table, in the table's layout."""
 
     spark: SparkSession
     path: str

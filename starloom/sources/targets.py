@@ -56,7 +56,7 @@ class TargetTable:
         return rows
 
     def create_statement(self) -> str:
-        """The statement that creates the table, if it is absent, in a store with MergeTree engines."""
+        """The statement that creates the table, if absent, in a store with MergeTree engines."""
         engine = {
             WritePolicy.APPEND: "MergeTree",
             WritePolicy.REPLACE: f"ReplacingMergeTree({''.join(self.version[:1])})",

@@ -52,14 +52,16 @@ class EvolvingTable:
                     lambda: batch.append_unseen(records, parsed.where(is_object), RECORD_KEY),
                     lambda: batch.append_unseen(rejects, unfit, RECORD_KEY),
                 )
-            kinds = ((F.col("value.kind") == kind).cast("long").alias(f"n_{kind}") for kind in TYPES)
+            kind = F.col("value.kind")
+            kinds = ((kind == name).cast("long").alias(f"n_{name}") for name in TYPES)
             entries = stored.select(F.explode("fields").alias("field", "value"))
             batch.append(counts, entries.select("field", *kinds))
 
-        consume(broker.subscribe(topic), self.warehouse, f"{self.name}@{topic}", handle, every=every)
+        position = f"{self.name}@{topic}"
+        consume(broker.subscribe(topic), self.warehouse, position, handle, every=every)
 
     def catalogue(self) -> DataFrame:
-        """Each ``field`` with its counts of values by kind, its ``records`` and its current ``kind``.
+        """Each ``field`` with its values counted by kind, its ``records`` and its current ``kind``.
 
         Integers widen to decimals, and any other mix to text.
         """
@@ -78,7 +80,7 @@ class EvolvingTable:
         return [row.field for row in ranked.take(count)]
 
     def read(self, fields: Sequence[str]) -> DataFrame:
-        """All records, with a typed column for each named field and the rest in ``other_fields``."""
+        """All records, with a typed column per named field and the rest in ``other_fields``."""
         known = self.catalogue().where(F.col("field").isin(list(fields)))
         kinds, columns = dict(known.select("field", "kind").collect()), {}
         for field in fields:
@@ -94,8 +96,9 @@ class EvolvingTable:
         entry = F.explode("fields").alias("field", "value")
         entries = self.warehouse.read(self._records).select(*RECORD_KEY, entry)
         kinds = self.catalogue().select("field", "kind", F.col("records").alias("count"))
+        text = F.col("value.text")
         typed = (
-            F.when(F.col("kind") == kind, F.col("value.text")).cast(data_type).alias(f"{kind}_value")
+            F.when(F.col("kind") == kind, text).cast(data_type).alias(f"{kind}_value")
             for kind, data_type in TYPES.items()
         )
         joined = salted_join(entries, kinds, ["field"], RECORD_KEY, counts=kinds)

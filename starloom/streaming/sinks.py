@@ -1,4 +1,4 @@
-"""Sinks that keep running, from a topic straight into a table or collection of an external store."""
+"""Sinks that keep running, from a topic straight into a table or collection of another store."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -33,7 +33,8 @@ _OUTCOMES = ("delivered", "rejected", "ignored")
 def product_target(feed: ProductFeed) -> TargetTable:
     """The feed's table in a store, where each product's highest version counts."""
     spec = product_table(feed)
-    return TargetTable(spec.name, spec.schema, spec.sort_by, WritePolicy.REPLACE, version=PRECEDENCE)
+    policy = WritePolicy.REPLACE
+    return TargetTable(spec.name, spec.schema, spec.sort_by, policy, version=PRECEDENCE)
 
 
 def collection_target(collection: str) -> TargetTable:

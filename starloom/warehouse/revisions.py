@@ -68,16 +68,16 @@ def fold_revisions(warehouse: Warehouse, months: Collection[int] | None = None)
         return []
     fact, revisions = warehouse.table(FACT), checkpoint(warehouse.read(REVISIONS))
     outdated = lookup(fact.read(), _orders(revisions), ["id_venda"], "left_semi")
-    places = ["id_venda", "ano_mes"]
-    affected = checkpoint(outdated.select(places).union(_lines(revisions).select(places)).distinct())
+    was, now = (rows.select("id_venda", "ano_mes") for rows in (outdated, _lines(revisions)))
+    affected = checkpoint(was.union(now).distinct())
     revised = sorted(month for (month,) in affected.select("ano_mes").distinct().collect())
     due = [month for month in revised if months is None or month in months]
     fact.replace(_revise_fact(fact.read(due), revisions, due), due)
 
     waiting = affected.where(~F.col("ano_mes").isin(due)).select("id_venda")
     settled = lookup(revisions, waiting, ["id_venda"], "left_anti")
-    rejects = quarantined(_lines(settled), "data_carga")
-    warehouse.table(QUARANTINE).upsert(rejects, ["pedido"], removing=_orders(settled).toDF("pedido"))
+    rejects, orders = quarantined(_lines(settled), "data_carga"), _orders(settled).toDF("pedido")
+    warehouse.table(QUARANTINE).upsert(rejects, ["pedido"], removing=orders)
     warehouse.table(REVISIONS).replace(lookup(revisions, waiting, ["id_venda"], "left_semi"))
     return due
 

@@ -94,7 +94,7 @@ class Table:
         return self.read_folders(self.folders(partitions))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. Only their ranges are read, and only they are merged."""
+        """The rows with one of the keys. Only their ranges are read, and only they are merged."""
         folders, span = self.folders(), F.lit(True)
         if self._has_range_id(keys):
             folders, span = self._ranges_of(keys)

@@ -40,7 +40,8 @@ def plain_value(name, value):
     if name in SCALES:
         scale, limit = SCALES[name]
         if isinstance(value, str):
-            value = Decimal(int.from_bytes(b64decode(value, validate=True), signed=True)).scaleb(-scale)
+            unscaled = int.from_bytes(b64decode(value, validate=True), signed=True)
+            value = Decimal(unscaled).scaleb(-scale)
         if abs(value) >= limit or round(value, scale) != value:
             raise ValueError(value)
     elif type(value) is not int or abs(value) >= 2 ** (31 if name == "item" else 63):
@@ -55,8 +56,10 @@ def plain_decode(text):
     except (AttributeError, ValueError):
         return ("bad_json",)
     source, op = sent.get("source") or {}, sent.get("op")
-    table, commit, change = ((source.get(n) or "").lower() for n in ("table", "commit_lsn", "change_lsn"))
-    row = {name.lower(): v for name, v in (sent.get("before" if op == "d" else "after") or {}).items()}
+    labels = (source.get(name) or "" for name in ("table", "commit_lsn", "change_lsn"))
+    table, commit, change = map(str.lower, labels)
+    image = sent.get("before" if op == "d" else "after") or {}
+    row = {name.lower(): value for name, value in image.items()}
     positions = [commit, change] if change or op != "r" else [commit]
     faults = {
         "bad_table": table not in ("pedidos", "pedido_itens"),
@@ -166,9 +169,14 @@ def test_the_numbered_log_gives_the_same_orders_through_envelopes(spark):
     sent = F.struct(
         "op",
         F.struct(F.col("pedido").alias("PEDIDO")).alias("before"),
-        F.col("depois").withField("data_venda", millis).withField("PEDIDO", F.col("pedido")).alias("after"),
+        F.col("depois")
+        .withField("data_venda", millis)
+        .withField("PEDIDO", F.col("pedido"))
+        .alias("after"),
         F.struct(
-            F.col("tabela").alias("table"), position.alias("commit_lsn"), position.alias("change_lsn")
+            F.col("tabela").alias("table"),
+            position.alias("commit_lsn"),
+            position.alias("change_lsn"),
         ).alias("source"),
     )
     records = source["vendas_cdc"].select(
@@ -192,7 +200,8 @@ def test_documents_follow_late_headers_deletes_and_a_stop(spark, warehouse, tmp_
     first = [envelope('"pedido": 9, "item": 1, "qtd": 2, "preco": 4'), "{cut"]
     first += [envelope('"pedido": 2', "d", "PEDIDOS"), envelope('"pedido": 1, "item": 1', "d")]
     earlier = {"commit_lsn": LSN.replace("A", "9")}
-    second = [envelope('"pedido": 9', "c", "PEDIDOS"), envelope('"pedido": 2', "u", "PEDIDOS", **earlier)]
+    second = [envelope('"pedido": 9', "c", "PEDIDOS")]
+    second.append(envelope('"pedido": 2', "u", "PEDIDOS", **earlier))
 
     def follow(texts):
         records = [("t", 0, n, None, None, text) for n, text in enumerate(texts)]
@@ -205,4 +214,5 @@ def test_documents_follow_late_headers_deletes_and_a_stop(spark, warehouse, tmp_
     follow([])
     assert_documents_are_current(collection.read(), folder)
     assert rows_of(collection.read().select("pedido", "gross")) == [(1, 20), (3, 0), (9, 8)]
-    assert rows_of(collection.log.rejects.read().select("msg_value", "reason")) == [("{cut", "bad_json")]
+    rejects = collection.log.rejects.read().select("msg_value", "reason")
+    assert rows_of(rejects) == [("{cut", "bad_json")]

@@ -87,7 +87,8 @@ def test_a_table_survives_a_trip_through_a_database(spark, database, tmp_path):
     counted, rows = extract_query(
         spark, database, query, {"one": 1}, str(tmp_path / "landed"), in_database=True
     )
-    assert rows_of(counted) == rows_of(orders.groupBy("vendedor").count()) and rows == counted.count()
+    assert rows_of(counted) == rows_of(orders.groupBy("vendedor").count())
+    assert rows == counted.count()
 
 
 def test_the_stored_fact_is_costed_by_the_live_database(spark, database, warehouse):
@@ -213,7 +214,8 @@ def test_named_subqueries_and_orderings_are_made_fit_for_wrapping():
         "prepareQuery": bound,
         "query": f"{body}OFFSET 0 ROWS",
     }
-    assert query_options("jdbc:postgresql://erp.example.com", text, values) == {"query": bound + body}
+    elsewhere = query_options("jdbc:postgresql://erp.example.com", text, values)
+    assert elsewhere == {"query": bound + body}
 
 
 def test_a_running_sink_delivers_each_batch_once_after_a_failed_run(spark, warehouse, tmp_path):

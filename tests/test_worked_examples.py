@@ -14,8 +14,8 @@ from tests.test_models import small_fact
 
 
 def test_the_daily_trend_fills_gaps_and_starts_each_year_at_zero(spark):
-    days = {date(2019, 12, 31): 999, date(2024, 12, 26): 10, date(2025, 1, 2): 7, date(2025, 1, 23): -1}
-    fact = small_fact(spark, [(1, 10, day, net) for day, net in days.items()])
+    days = {"2019-12-31": 999, "2024-12-26": 10, "2025-01-02": 7, "2025-01-23": -1}
+    fact = small_fact(spark, [(1, 10, date.fromisoformat(day), net) for day, net in days.items()])
     trend = {row[1]: row[2:] for row in rows_of(daily_trend(fact, date(2025, 12, 31)))}
     assert (len(trend), min(trend), max(trend)) == (29, date(2024, 12, 26), date(2025, 1, 23))
     assert trend[date(2024, 12, 31)] == (0, 10, 10, 10)
@@ -26,8 +26,10 @@ def test_the_daily_trend_fills_gaps_and_starts_each_year_at_zero(spark):
 
 
 def test_equal_customers_get_equal_scores(spark):
-    sales = [(1, 1, date(2025, 12, 31), 5), (1, 1, date(2020, 1, 1), 5), (2, 1, date(2025, 12, 31), 10)]
-    sales += [(3, 1, date(2025, 12, 1), -4), (4, 1, date(2025, 12, 2), 50), (5, 1, date(2026, 1, 1), 1)]
+    last_day = date(2025, 12, 31)
+    sales = [(1, 1, last_day, 5), (1, 1, date(2020, 1, 1), 5), (2, 1, last_day, 10)]
+    sales += [(3, 1, date(2025, 12, 1), -4), (4, 1, date(2025, 12, 2), 50)]
+    sales.append((5, 1, date(2026, 1, 1), 1))
     assert rows_of(rfm_scores(small_fact(spark, sales), date(2026, 1, 1))) == [
         (1, 1, 2, 10, 3, 4, 2),
         (2, 1, 1, 10, 3, 1, 2),
