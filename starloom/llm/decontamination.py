@@ -2,14 +2,14 @@
 
 Every window of a document that is about as long as some item gets a SimHash fingerprint. Window
 widths come from a ladder (3, 5, 8, 12, 18, ...), so a few passes serve items of all lengths; an
-item is indexed by all its windows of the widest rung that leaves a tenth of it to spare.
+item is indexed by all its windows of the two widest rungs that leave a tenth of it to spare.
 Multi-index Hamming search finds every window within the radius of an item's. The stretch of the
-item's length around such a window is then compared with the item, by the exact weighted Jaccard
-similarity of their word shingles. A shingle weighs less the more items hold it, so the stock
-wording of a benchmark counts for little.
+item's length around such a window, less its unrelated ends, is then compared with the item by the
+exact weighted Jaccard similarity of their word shingles. A shingle weighs less the more items hold
+it, so the stock wording of a benchmark counts for little.
 
 Words are runs of letters and digits, compared in lower case, so an item is always found whatever
-its case, spacing and punctuation. Edited items are found as far as the radius reaches.
+its case, spacing and punctuation. Edited and shortened items are found as far as the radius reaches.
 
 The benchmark is broadcast in parts of measured size, and each part costs one more look at each
 text. Documents are never shuffled, and each row is judged alone, whatever its id. Null and empty
@@ -141,17 +141,25 @@ class _Item(NamedTuple):
     weights: dict[str, float]
 
     @property
-    def window_words(self) -> int:
-        width = min(3, len(self.words))
-        while ceil(1.5 * width) <= 0.9 * len(self.words):
-            width = ceil(1.5 * width)
-        return width
-
-    def similarity(self, words: list[str], width: int) -> float:
-        """Weighted Jaccard similarity. A shingle that the item lacks has the full weight of 1."""
-        shingles = {" ".join(words[at : at + width]) for at in range(len(words) - width + 1)}
-        shared = [weight for shingle, weight in self.weights.items() if shingle in shingles]
-        return round(sum(shared) / (sum(self.weights.values()) + len(shingles) - len(shared)), 9)
+    def window_widths(self) -> list[int]:
+        ladder = [min(3, len(self.words))]
+        while (wider := ceil(1.5 * ladder[-1])) <= 0.9 * len(self.words):
+            ladder.append(wider)
+        return ladder[-2:]
+
+    def compare(self, words: list[str], width: int) -> tuple[float, int, int]:
+        """The similarity, first word and end of the part of the words between shared shingles.
+
+        A shingle that the item lacks has the full weight of 1.
+        """
+        shingles = [" ".join(words[at : at + width]) for at in range(len(words) - width + 1)]
+        places = [at for at, shingle in enumerate(shingles) if shingle in self.weights]
+        if not places:
+            return 0.0, 0, 0
+        part = set(shingles[places[0] : places[-1] + 1])
+        shared = [weight for shingle, weight in self.weights.items() if shingle in part]
+        union = sum(self.weights.values()) + len(part) - len(shared)
+        return round(sum(shared) / union, 9), places[0], places[-1] + width
 
 
 class _BenchmarkIndex:
@@ -162,7 +170,7 @@ class _BenchmarkIndex:
         fingerprints, self._origins = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             starts, ends, hashes = hash_words(" ".join(item.words).encode())
-            for width, own in window_fingerprints(hashes, ends - starts, [item.window_words]):
+            for width, own in window_fingerprints(hashes, ends - starts, item.window_widths):
                 fingerprints[width].append(own)
                 self._origins[width] += [(number, offset) for offset in range(len(own))]
         self._indexes = {
@@ -189,12 +197,12 @@ class _BenchmarkIndex:
                 end = min(window - offset + len(self._items[number].words), first_words[text + 1])
                 stretches.add((text, number, max(window - offset, first_words[text]), end))
 
-        best = {}
+        best, shingle_words = {}, self._screening.shingle_words
         for text, number, first, end in sorted(stretches):
-            span = slice(words.starts[first], words.ends[end - 1])
-            stretch = joined[span].decode().split()
-            similarity = self._items[number].similarity(stretch, self._screening.shingle_words)
+            stretch = joined[words.starts[first] : words.ends[end - 1]].decode().split()
+            similarity, start, stop = self._items[number].compare(stretch, shingle_words)
             if similarity > best.get((text, number), (0,))[0]:
+                span = slice(words.starts[first + start], words.ends[first + stop - 1])
                 best[text, number] = similarity, span
 
         matches = [[] for _ in texts]

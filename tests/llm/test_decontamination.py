@@ -45,6 +45,9 @@ def test_planted_items_are_found_where_they_are_and_nothing_else_is(spark, part_
         expected[number] = [(number, 1.0, len(before), len(before + disguised))]
     words = items[20].split()
     rows += [(100, " ".join(words[:5])), (101, " ".join(sorted(words)))]
+    most = " ".join(words[:32])
+    rows.append((102, f"{most} {prose(random, 30)}"))
+    expected[102] = [(20, (32 - 2) / (42 - 2), 0, len(most))]
 
     benchmark = frame(spark, BENCHMARK, [*enumerate(items), (5, items[5]), (90, None), (91, "İ")])
     screening = Screening(part_words=part_words)
@@ -60,7 +63,7 @@ def test_planted_items_are_found_where_they_are_and_nothing_else_is(spark, part_
 def test_the_filter_drops_lightly_edited_items_and_keeps_all_columns(spark):
     random = Random(14)
     items = [prose(random, random.randrange(30, 60)) for _ in range(100)]
-    leaks = [f"{prose(random, 30)} {edited(random, item, 1)} {prose(random, 9)}" for item in items]
+    leaks = [f"{prose(random, 30)} {edited(random, item, 2)} {prose(random, 9)}" for item in items]
     docs = documents(spark, enumerate(leaks + [prose(random, 90) for _ in range(100)]))
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, [(None, item) for item in items]))
     ids = {doc_id for (doc_id,) in rows_of(kept.select("doc_id"))}
