@@ -1,7 +1,8 @@
 """What the corpus operators share: their tables, the notion of a word and a document's identity.
 
 Documents have a ``doc_id`` and a ``text``. Operators read only the columns that they name, so
-other columns may have any name. Those that return documents return every column that came in.
+other columns may have any name. Those that return documents return every column that came in,
+except where a column that they add takes its name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def unpack_row(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns inside ``row``, with the given ones added or put in their place."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

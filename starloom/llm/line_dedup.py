@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
-from starloom.llm.corpus import KEY, document_key, id_of_rank, running_totals, text_or_empty
+from starloom.llm.corpus import (
+    KEY,
+    document_key,
+    id_of_rank,
+    running_totals,
+    text_or_empty,
+    unpack_row,
+    whole_row,
+)
 from starloom.llm.patience import common_blocks
 from starloom.llm.shipping import ship_library
 from starloom.operators.skew import salted_join
@@ -28,7 +36,7 @@ _BLOCKS = "array<struct<start int, end int, source_doc_id long>>"
 
 
 def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
-    """Per row: ``doc_id``, the remaining ``text``, ``n_removed_lines`` and the deleted ``blocks``.
+    """Every row with its remaining ``text``, ``n_removed_lines`` and the deleted ``blocks``.
 
     A block has its first line (from 0), the line after its last, and the document that it repeats.
     """
@@ -49,16 +57,13 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     )
     numbers = F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1))
     removed = F.array_distinct(F.flatten(numbers))
-    remaining = let(F.split("text", "\n"), lambda lines: _without_lines(lines, removed))
-    return (
-        docs.select("doc_id", "text", *document_key())
-        .join(blocks, KEY, "left")
-        .select(
-            "doc_id",
-            F.when(F.col("blocks").isNull(), F.col("text")).otherwise(remaining).alias("text"),
-            F.zeroifnull(F.array_size(removed)).cast("long").alias("n_removed_lines"),
-            F.coalesce("blocks", F.array().cast(_BLOCKS)).alias("blocks"),
-        )
+    text = F.col("row.text")
+    remaining = let(F.split(text, "\n"), lambda lines: _without_lines(lines, removed))
+    return unpack_row(
+        docs.select(whole_row(), *document_key()).join(blocks, KEY, "left"),
+        text=F.when(F.col("blocks").isNull(), text).otherwise(remaining),
+        n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
+        blocks=F.coalesce("blocks", F.array().cast(_BLOCKS)),
     )
 
 

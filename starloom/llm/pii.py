@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.boosting import BoostedTrees, calibrated_threshold, fit_boosted_trees
-from starloom.llm.corpus import text_or_empty
+from starloom.llm.corpus import text_or_empty, unpack_row, whole_row
 from starloom.llm.pii_candidates import KINDS, Candidate, features, propose
 from starloom.llm.pii_examples import made_up_examples
 from starloom.llm.shipping import ship_library
@@ -73,7 +73,7 @@ class PiiDetector:
 
 
 def redact_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
-    """Per row: ``doc_id``, the ``text`` with marks like ``[EMAIL]``, and the replaced ``spans``."""
+    """Every row with marks like ``[EMAIL]`` in its ``text``, and the ``spans`` they replaced."""
     ship_library(docs.sparkSession)
 
     def finding(text: str) -> tuple[list[tuple], str | None]:
@@ -84,8 +84,9 @@ def redact_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     def find_personal_data(texts: pa.Array) -> pa.Array:
         return pa.array([finding(text.as_py()) for text in texts], _FINDING)
 
-    found = docs.select("doc_id", "text", find_personal_data(text_or_empty()).alias("found"))
-    return found.select("doc_id", F.coalesce("found.redacted", "text").alias("text"), "found.spans")
+    found = docs.select(whole_row(), find_personal_data(text_or_empty()).alias("found"))
+    redacted = F.coalesce("found.redacted", "row.text")
+    return unpack_row(found, text=redacted, spans=F.col("found.spans"))
 
 
 def train_detector(

@@ -30,12 +30,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the blocks of lines that it shares with an earlier one."""
-    return dedup_lines(read_table(spark, sf_dir, "documents"))
+    return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages that occurred before."""
-    return dedup_substrings(read_table(spark, sf_dir, "documents"))
+    return dedup_substrings(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data, by a detector trained on the starter examples."""
     detector = train_detector(starter_examples(spark))
-    redacted = redact_pii(read_table(spark, sf_dir, "documents"), detector)
+    redacted = redact_pii(read_table(spark, sf_dir, "documents").select("doc_id", "text"), detector)
     base = F.filter("spans", lambda span: span["certain"])
     base_kinds = [generator.kind for generator in GENERATORS if generator.conclusive]
     return redacted.select("doc_id", *_span_report(F.col("spans"), base, KINDS, base_kinds))

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import document_key, text_or_empty, whole_row
+from starloom.llm.corpus import document_key, text_or_empty, unpack_row, whole_row
 from starloom.runtime import checkpoint, shuffle_partitions
 
 ROW_OVERHEAD_BYTES = 16
@@ -84,9 +84,8 @@ def write_shards(docs: DataFrame, sharding: Sharding, folder: str) -> None:
     ``shard`` and ``slot`` replace columns of those names.
     """
     placed = assign_shards(docs, sharding)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    rows = placed.select(row.alias("row")).select("row.*").sortWithinPartitions("shard", "slot")
-    rows.write.partitionBy("shard").parquet(folder)
+    rows = unpack_row(placed, shard=F.col("shard"), slot=F.col("slot"))
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def find_splitters(sizes: DataFrame, sharding: Sharding, parts: int = 1) -> list[Probe]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
 from starloom.llm.chunking import GEAR_BYTES, cut_points
-from starloom.llm.corpus import KEY, document_key
+from starloom.llm.corpus import KEY, document_key, unpack_row, whole_row
 from starloom.llm.shipping import ship_library
 
 _DIGEST = ["digest_head", "digest_tail"]
@@ -52,21 +52,18 @@ class Chunking:
 
 
 def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Per row: ``doc_id``, the remaining ``text``, ``removed_bytes`` and the deleted ``spans``.
+    """Every row with its remaining ``text``, ``removed_bytes`` and the deleted ``spans``.
 
     Spans count UTF-8 bytes of the original text, and the end is exclusive.
     """
-    remaining = let(F.col("text").cast("binary"), lambda text: _without(text, F.col("spans")))
+    text = F.col("row.text")
+    remaining = let(text.cast("binary"), lambda encoded: _without(encoded, F.col("spans")))
     removed = F.aggregate("spans", F.lit(0), lambda size, span: size + span["end"] - span["start"])
-    return (
-        docs.select("doc_id", "text", *document_key())
-        .join(repeated_spans(docs, chunking), KEY, "left")
-        .select(
-            "doc_id",
-            F.when(F.col("spans").isNull(), F.col("text")).otherwise(remaining).alias("text"),
-            F.zeroifnull(removed).cast("long").alias("removed_bytes"),
-            F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
-        )
+    return unpack_row(
+        docs.select(whole_row(), *document_key()).join(repeated_spans(docs, chunking), KEY, "left"),
+        text=F.when(F.col("spans").isNull(), text).otherwise(remaining),
+        removed_bytes=F.zeroifnull(removed).cast("long"),
+        spans=F.coalesce("spans", F.array().cast(_SPANS)),
     )
 
 

@@ -87,7 +87,9 @@ def test_context_decides_and_odd_rows_come_back_whole(spark, detector):
     odd = [row[:2] for row in odd_rows()]
     docs = documents(spark, [*((n, text) for n, (text, _) in enumerate(cases)), *odd])
     expected = [(n, redacted or text) for n, (text, redacted) in enumerate(cases)]
-    assert rows_of(redact_pii(docs, detector).drop("spans")) == in_order(expected + odd)
+    result = redact_pii(docs, detector)
+    assert result.columns == docs.columns
+    assert rows_of(result.select("doc_id", "text")) == in_order(expected + odd)
 
 
 def test_trees_learn_an_interaction():
