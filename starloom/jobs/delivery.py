@@ -59,8 +59,8 @@ def deliver_table(
     """Send a store what was written to a table since its last delivery; return the rows inserted.
 
     Rows are only inserted. For a replaced dimension row the store receives the new version. The
-    fact goes summed by sort key, so that it looks the same before and after the store merges it.
-    Its reloaded months are compared whole: new rows are sent, and a changed one stops the delivery.
+    fact's reloaded or revised months are compared whole: new lines are sent, and a line that
+    changed stops the delivery.
     """
     table, is_fact = warehouse.table(spec), spec == star.FACT
     receipt_folder = f"{warehouse.root}/_deliveries/{store}/{spec.name}"
@@ -75,7 +75,7 @@ def deliver_table(
     scope = None if is_revised else within_span(rows, spec.partition_by or spec.sort_by[-1])
     if is_fact:
         lines = current_fact(warehouse)
-        rows = target.resolve(lines if is_revised else lines.where(scope))
+        rows = lines if is_revised else lines.where(scope)
     inserted = courier.deliver(rows, target, scope, whole_scope=is_fact)
     receipts.save(version + 1, {"folders": folders, "revisions": revisions})
     return inserted

@@ -30,8 +30,8 @@ WITH {FACT}, summed AS (
     ('fato_vendas', 'sum', 'fk_tempo_id,fk_id_cliente,fk_id_produto,id_venda,numero_item',
      'data_venda')
 )
-SELECT layouts.*,
-       if(write_policy = 'sum', (SELECT count(*) FROM summed), stored_rows) AS first_rows,
+SELECT layouts.*, if(write_policy = 'sum', summed_rows, stored_rows) AS first_rows,
        first_rows * if(month_column = 'data_carga', 2, 1) AS second_rows
-FROM layouts JOIN ({LOAD_COUNTS}) USING (table_name)
+FROM layouts JOIN ({LOAD_COUNTS}) USING (table_name),
+     (SELECT count(*) AS summed_rows FROM summed)
 """

@@ -36,7 +36,10 @@ class Broker(Protocol):
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Records in Parquet files: a dump to replay, or a topic for sites without a broker."""
+    """Records in Parquet files: a dump to replay, or a topic for sites without a broker.
+
+    One job may publish to a folder at a time.
+    """
 
     spark: SparkSession
     path: str

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions.dates import EXACT_TIMES
 from starloom.operators.ordered import sort_by_range
+from starloom.operators.skew import key_set, lookup
 from starloom.runtime import checkpoint, literal_frame
 from starloom.sources.files import make_folder
 from starloom.sources.operational import JdbcSource, conform
-from starloom.sources.targets import TargetTable
+from starloom.sources.targets import TargetTable, WritePolicy
 
 log = logging.getLogger(__name__)
 
@@ -158,6 +159,8 @@ class Courier:
         if scope is not None:
             arrived = arrived.where(scope)
         if not arrived.isEmpty():
+            if target.policy is WritePolicy.SUM:
+                rows, arrived = _where_sums_differ(rows, arrived, target)
             if whole_scope and (stale := arrived.exceptAll(rows).count()):
                 raise StaleRowsError(f"{target.name} has {stale} outdated rows where {scope}")
             rows = rows.exceptAll(arrived)
@@ -166,3 +169,13 @@ class Courier:
         if count := missing.count():
             self.destination.append(missing, target)
         return count
+
+
+def _where_sums_differ(
+    rows: DataFrame, arrived: DataFrame, target: TargetTable
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the keys whose sums agree, for the store may have merged those rows."""
+    wanted, held = target.resolve(rows), target.resolve(arrived)
+    unmatched = wanted.union(held).groupBy(*wanted.columns).count().where("count = 1")
+    keys = key_set(unmatched.select(*target.sort_key))
+    return tuple(lookup(side, keys, target.sort_key, "left_semi") for side in (rows, arrived))

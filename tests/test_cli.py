@@ -42,16 +42,16 @@ WAVES = (
     ),
     (
         "fold-fact 202501", "replicate pedidos", "merge dim_produto_grupo {out}/groups",
-        "sync-products", "ingest-lines --target-topic linhas", "publish-products --topic outro",
+        "sync-products",
     ),
-    ("refresh --run-id one",),
+    ("refresh --run-id one", "ingest-lines --target-topic linhas"),
     (
         "deliver --run-id one", "sum-fact", "export-flat {out}/flat", "analyse quarantine",
         "export-by-salesperson 2025 {out}/sellers", "list-unused fato_vendas",
         "export-pseudonymised dim_cliente {out}/customers razao_social=hash",
     ),
     ("compact dim_cliente", "backfill"),
-    ("publish",),
+    ("publish", "publish-products --topic outro"),
 )
 
 

@@ -28,7 +28,7 @@ from starloom.sources.destinations import (
 from starloom.sources.operational import FolderSource, JdbcSource, RoutedSource, SnapshotSource
 from starloom.sources.query_text import query_options
 from starloom.sources.schemas import SOURCE_TABLES
-from starloom.sources.targets import TargetTable
+from starloom.sources.targets import TargetTable, WritePolicy
 from starloom.streaming.sinks import Sink
 from starloom.warehouse.star import CALENDAR, CUSTOMERS, FACT, PRODUCTS
 from tests.support import (
@@ -151,6 +151,15 @@ def test_a_reloaded_year_sends_only_new_lines_and_refuses_changed_ones(spark, wa
     assert (tmp_path / "store" / FACT.name / "ano_mes=202506").is_dir()
 
 
+def test_lines_that_the_store_has_summed_are_not_sent_again(spark, tmp_path):
+    courier = Courier(FolderDestination(spark, str(tmp_path)))
+    table = TargetTable("t", "id int, net long", ["id"], WritePolicy.SUM, measures=["net"])
+    courier.deliver(frame(spark, table.schema, [(1, 30), (3, 7)]), table)
+    lines = frame(spark, table.schema, [(1, 10), (1, 20), (2, 5), (2, -5), (3, 7), (3, 7), (4, 1)])
+    assert courier.deliver(lines, table, whole_scope=True) == 2
+    assert rows_of(courier.read(table)) == [(1, 30), (3, 14), (4, 1)]
+
+
 def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
     frame(spark, "grupo int, titulo string", [(1, "x")]).write.parquet(f"{tmp_path}/grupos.parquet")
     with pytest.raises(Exception, match="`nome`"):
