@@ -16,6 +16,7 @@ from starloom.plans.fact import (
     FACT_NAMES,
     KEY_BITS,
     gross,
+    join_skus,
     price_lines,
     priced_lines,
     sales_fact,
@@ -35,7 +36,7 @@ def missing_values(source: Source, year: int) -> DataFrame:
 def key_ranges(source: Source) -> DataFrame:
     """Whether each of the fact's keys fits the unsigned type that a column store keeps it in."""
     lines = source["pedido_itens"]
-    known = lines.join(source["skus"].select("sku", "grupo"), "sku")
+    known = join_skus(lines, source["skus"].select("sku", "grupo"))
     orders = source["pedidos"].withColumn("fk_tempo_id", date_key("data_venda"))
     keys = join_around_hot(known, orders, "pedido", hot_keys(lines, "pedido"))
     return unsigned_range_profile(keys.withColumnsRenamed(FACT_NAMES), KEY_BITS)
@@ -73,7 +74,7 @@ def line_outcomes(source: Source) -> DataFrame:
     skus = source["skus"].select("sku", "grupo", F.lit(True).alias("has_sku"))
     orders = source["pedidos"].withColumn("has_order", F.lit(True))
     joined = join_headers(
-        lines.join(skus, "sku", "left"),
+        join_skus(lines, skus, "left"),
         orders,
         "pedido",
         F.when(F.col("has_sku"), gross()),

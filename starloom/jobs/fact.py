@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_keys, year_of
+from starloom.functions.dates import in_years, month_keys, year_of
 from starloom.jobs.audit import LoadAudit, LoadError, load_time, stamp
 from starloom.operators.merging import sum_per_key, without_zero_rows
 from starloom.operators.profiling import null_counts
+from starloom.operators.pruning import within_span
 from starloom.plans.fact import FACT_COLUMNS, loadable, priced_lines, quarantined
 from starloom.plans.star import CLOSING_DAY
 from starloom.reports.sales import monthly_totals
@@ -180,7 +181,7 @@ class FactLoader:
         """Price the lines once, then write both tables and count each year's lines and nulls."""
         priced = checkpoint(
             priced_lines(
-                self.source,
+                _read_once(self.source, years),
                 years,
                 null_discount_as_zero=self.null_discount_as_zero,
                 strict_keys=self.strict_keys,
@@ -209,6 +210,16 @@ def counts_null_discount_as_zero(fact: Table) -> bool:
     return fact.notes.get("null_discount_as_zero", False)
 
 
+def _read_once(source: Source, years: list[int]) -> Source:
+    """Files as they are, but a live database as a copy of the part that these years need."""
+    tables = {name: source[name] for name in ("pedidos", "pedido_itens", "skus")}
+    if all(rows.inputFiles() for rows in tables.values()):
+        return tables
+    orders = checkpoint(tables["pedidos"].where(in_years(F.col("data_venda"), years)))
+    lines = checkpoint(tables["pedido_itens"].where(within_span(orders, "pedido")))
+    return {"pedidos": orders, "pedido_itens": lines, "skus": checkpoint(tables["skus"])}
+
+
 def _profile_years(priced: DataFrame) -> dict[int, dict]:
     profile = F.struct(
         F.count("*").alias("extracted_rows"),

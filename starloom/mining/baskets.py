@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graphs import page_rank
-from starloom.operators.skew import hot_keys, join_around_hot, lookup, salted_join
+from starloom.operators.skew import lookup, salted_join
+from starloom.plans.fact import join_skus
 from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource, Source
 
@@ -15,8 +16,7 @@ from starloom.sources.operational import FolderSource, Source
 def baskets(source: Source, attribute: str) -> DataFrame:
     """Distinct (``basket``, ``item``) rows: each order with that attribute of the SKUs it buys."""
     items = source["skus"].select("sku", attribute).dropna()
-    lines = source["pedido_itens"].where(F.col("qtd") > 0)
-    bought = join_around_hot(lines, items, "sku", hot_keys(lines, "sku"))
+    bought = join_skus(source["pedido_itens"].where(F.col("qtd") > 0), items)
     return checkpoint(bought.select("pedido", attribute).toDF("basket", "item").distinct())
 
 

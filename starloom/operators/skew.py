@@ -77,13 +77,32 @@ def salted_join(
     largest = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), *on)
     width = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * tasks))
     hot = F.broadcast(checkpoint(largest.limit(tasks).select(*on, width.alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
+    return _join_on_salt(lookup(rows, hot, on), lookup(per_key, hot, on), on, spread_by, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+def join_salting_hot(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    hot: Sequence,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """:func:`salted_join` for keys that :func:`hot_keys` found. Without any it is a plain join."""
+    if not hot:
+        return rows.join(per_key, key, how)
+    salts = F.when(F.col(key).isin(*hot), 4 * shuffle_partitions(rows.sparkSession))
+    marked = (side.withColumn("_salts", salts) for side in (rows, per_key))
+    return _join_on_salt(*marked, [key], spread_by, how)
+
+
+def _join_on_salt(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join two sides that both tell in ``_salts`` how many ways to deal a key, if more than one."""
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts")
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

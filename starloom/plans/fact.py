@@ -11,7 +11,8 @@ from starloom.functions.dates import date_key, in_years, month_key, whole_second
 from starloom.functions.numbers import AMOUNT_LIMIT, PRODUCT_SUM, or_zero, require_unsigned
 from starloom.operators.allocation import join_headers, prorate
 from starloom.operators.pruning import within_span
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import hot_keys, join_salting_hot
+from starloom.runtime import concurrently
 from starloom.sources.operational import Source
 
 # The fact's keys, with the width of the unsigned integer that a column store keeps each in.
@@ -46,13 +47,18 @@ def gross() -> Column:
     return F.col("qtd") * F.col("preco")
 
 
+def join_skus(lines: DataFrame, skus: DataFrame, how: str = "inner") -> DataFrame:
+    """Order lines with the columns of their SKU. A SKU on very many lines takes many tasks."""
+    return join_salting_hot(lines, skus, "sku", hot_keys(lines, "sku"), ["pedido", "item"], how)
+
+
 def order_lines(
     source: Source, years: Collection[int] | None = None, sku_columns: Collection[str] = ()
 ) -> DataFrame:
     """The lines of dated orders with a known SKU, for the given years or all.
 
     ``weight`` is the line's gross, and ``total_weight`` the order's over these lines only.
-    Adaptive execution splits a hot SKU in the first join; hot orders are looked for beforehand.
+    Hot SKUs and hot orders are looked for beforehand, and are priced by many tasks.
     """
     lines, sale_time = source["pedido_itens"], F.col("data_venda")
     dated = sale_time.isNotNull() if years is None else in_years(sale_time, years)
@@ -60,8 +66,12 @@ def order_lines(
     if years is not None:
         # Lines have no date, but order ids tend to rise with time, so this skips most other years.
         lines = lines.where(within_span(orders, "pedido"))
-    known = lines.join(source["skus"].select("sku", "grupo", *sku_columns), "sku")
-    return join_headers(known, orders, "pedido", gross(), hot=hot_keys(lines, "pedido"))
+    known, hot_orders = concurrently(
+        lines.sparkSession,
+        lambda: join_skus(lines, source["skus"].select("sku", "grupo", *sku_columns)),
+        lambda: hot_keys(lines, "pedido"),
+    )
+    return join_headers(known, orders, "pedido", gross(), hot=hot_orders)
 
 
 def extract_rows(lines: DataFrame) -> DataFrame:

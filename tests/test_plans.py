@@ -12,7 +12,7 @@ from starloom.operators.as_of import as_of_join
 from starloom.operators.cleaning import first_per_key
 from starloom.operators.ordered import number_rows, scan, sum_before
 from starloom.operators.skew import key_set, lookup, salted_join
-from starloom.plans.fact import sales_fact
+from starloom.plans.fact import join_skus, sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
 from starloom.plans.star import PlannedStar
 from starloom.sources.operational import FolderSource
@@ -54,11 +54,6 @@ def largest_task_share(rows):
     return max(sizes.field("counts").to_pylist()) / ROWS
 
 
-def executed_plan_of(rows):
-    rows.toArrow()
-    return plan_of(rows)
-
-
 def test_the_fact_pushes_its_year_down_and_reads_only_what_it_needs(source):
     plan = plan_of(sales_fact(source, [2025]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_venda,2025-01-01", plan)
@@ -112,9 +107,10 @@ def test_a_key_with_a_third_of_all_lines_is_priced_by_many_tasks(spark, skewed,
         ),
         "skus": spark.range(5000).selectExpr("id AS sku", "id AS grupo"),
     }
-    fact = sales_fact(source)
-    assert fact.count() == ROWS and largest_task_share(fact) < 0.1
-    assert hot == "pedido" or "skew=true" in executed_plan_of(fact)
+    with spark_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        fact = sales_fact(source)
+        assert fact.count() == ROWS and largest_task_share(fact) < 0.1
+        assert largest_task_share(join_skus(source["pedido_itens"], source["skus"])) < 0.1
 
 
 def test_a_salted_join_splits_the_hot_key_without_adaptive_execution(spark, skewed):
