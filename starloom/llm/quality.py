@@ -11,6 +11,7 @@ empty text, which is too short. A text of n words costs n log n.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +160,7 @@ def _measurements() -> dict[str, Column]:
         "n_repeat_words": _words_in_repeated_windows(F.col("words")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_letters": word_chars - matches(r"[^\p{L}\p{M}\s]"),
+        "n_letters": word_chars - matches(r"[^a-z \p{L}\p{M}\s]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_insults": matches(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
     }
@@ -173,11 +174,19 @@ def _words_in_repeated_windows(words: Column) -> Column:
         repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(repeats, let(let(F.sort_array(placed), _repeated_starts), _words_covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    windows, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        windows, width = let(windows, partial(_widened, step)), width + step
     return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, covered)), F.lit(0))
 
 
+def _widened(step: int, hashes: Column) -> Column:
+    """The hashes of windows that are ``step`` words wider, each from those of its two parts."""
+    later = F.slice(hashes, step + 1, F.size(hashes))
+    return F.transform(later, lambda second, i: F.xxhash64(F.get(hashes, i), second))
+
+
 def _repeated_starts(by_hash: Column) -> Column:
     def has_twin(window: Column, i: Column) -> Column:
         return window["hash"].isin(F.get(by_hash, i - 1)["hash"], F.get(by_hash, i + 1)["hash"])
