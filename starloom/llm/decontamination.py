@@ -9,7 +9,7 @@ exact weighted Jaccard similarity of their word shingles. A shingle weighs less
 it, so the stock wording of a benchmark counts for little.
 
 Words are runs of letters and digits, compared in lower case, so an item is always found whatever
-its case, spacing and punctuation. Edited and shortened items are found as far as the radius reaches.
+its case, spacing and punctuation. Edited or shortened items are found within the radius.
 
 The benchmark is broadcast in parts of measured size, and each part costs one more look at each
 text. Documents are never shuffled, and each row is judged alone, whatever its id. Null and empty
