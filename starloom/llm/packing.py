@@ -32,11 +32,12 @@ from starloom.llm.best_fit import best_fit_decreasing
 from starloom.llm.corpus import document_key, text_or_empty
 from starloom.llm.shipping import ship_library
 from starloom.llm.tokenizer import Tokenizer
+from starloom.runtime import shuffle_partitions
 
 _ROW_BYTES = 64
 _SEQUENCES = pa.schema(
     {
-        "matrix": pa.int64(),
+        "matrix": pa.int32(),
         "row": pa.int64(),
         "n_tokens": pa.int32(),
         "input_ids": pa.binary(),
@@ -67,7 +68,8 @@ def pack_tokens(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packin
     text = text_or_empty().cast("binary").alias("text")
     total_bytes = docs.agg(F.sum(F.length(text) + _ROW_BYTES)).first()[0] or 1
     draw = F.xxhash64(F.lit(packing.seed), *document_key())
-    matrix = F.pmod(draw, F.lit(ceil(total_bytes / packing.group_bytes))).alias("matrix")
+    groups = ceil(total_bytes / packing.group_bytes)
+    matrix = F.pmod(draw, F.lit(groups)).cast("int").alias("matrix")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(
@@ -80,8 +82,12 @@ def pack_tokens(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packin
             done += len(rows)
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
-    grouped = docs.select(matrix, F.col("doc_id").cast("long"), text).groupBy("matrix")
-    return grouped.applyInArrow(pack, from_arrow_schema(_SEQUENCES))
+    return (
+        docs.select(matrix, F.col("doc_id").cast("long"), text)
+        .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "matrix")
+        .groupBy("matrix")
+        .applyInArrow(pack, from_arrow_schema(_SEQUENCES))
+    )
 
 
 def write_packed(
