@@ -1,11 +1,12 @@
 """Line deduplication by aligning each document with the earlier ones that it overlaps.
 
-1. Every line is hashed, and the corpus tells how many documents hold it and which is the first.
+1. Every line is hashed, and the corpus tells how often it occurs and which document has it first.
 2. Wherever a document has enough consecutive text that was seen earlier, the rarest line of that
    stretch names its first holder as a partner. Rarity is relative, so no line is too frequent to
    count, and n copies make n - 1 pairs.
 3. The line hashes of each pair are aligned by patience diff, and the common blocks that are long
-   enough are deleted from the later document.
+   enough are deleted from the later document. Long documents are aligned by pages: the one with the
+   shared line and its two neighbours, on either side. So a pair costs little however long they are.
 
 Lines end at a line feed and are compared, without outer white space, by length and a 64-bit hash.
 The first holder of a line always keeps it. As in any diff, of two blocks that changed places only
@@ -33,27 +34,34 @@ from starloom.operators.skew import salted_join
 from starloom.runtime import checkpoint
 
 _BLOCKS = "array<struct<start int, end int, source_doc_id long>>"
+_PAGE_LINES = 128
 
 
 def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     """Every row with its remaining ``text``, ``n_removed_lines`` and the deleted ``blocks``.
 
     A block has its first line (from 0), the line after its last, and the document that it repeats.
+    Blocks may overlap.
     """
     if min_block_chars < 1:
         raise ValueError("a block must have at least one character")
     ship_library(docs.sparkSession)
     hashed = checkpoint(docs.select(*document_key(), _hashed_lines()).dropDuplicates(KEY))
-    pairs = checkpoint(_overlapping_pairs(hashed, min_block_chars))
-    partners = hashed.select(F.struct(*KEY).alias("partner"), F.col("lines").alias("earlier"))
+    page_lines = max(_PAGE_LINES, min_block_chars)
+    pairs = checkpoint(_overlapping_pages(hashed, page_lines, min_block_chars))
+    pages = _pages_with_neighbours(hashed, page_lines)
+    block = F.struct(
+        *((F.col(edge) + F.col("first_line")).alias(edge) for edge in ("start", "end")),
+        id_of_rank(F.col("partner.rank")).alias("source_doc_id"),
+    )
+    partners = pages.select("page", "lines").toDF("partner", "earlier")
+    aligned = F.inline(_aligner(min_block_chars)("lines", "earlier"))
     blocks = (
-        salted_join(pairs, partners, ["partner"], KEY)
-        .join(hashed, KEY)
-        .select(*KEY, "partner", F.inline(_aligner(min_block_chars)("lines", "earlier")))
-        .withColumn("source_doc_id", id_of_rank(F.col("partner.rank")))
-        .select(*KEY, F.struct("start", "end", "source_doc_id").alias("block"))
+        salted_join(pairs, partners, ["partner"], ["page"])
+        .join(pages, "page")
+        .select("page.*", "partner", "first_line", aligned)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )
     numbers = F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1))
     removed = F.array_distinct(F.flatten(numbers))
@@ -76,29 +84,48 @@ def _hashed_lines() -> Column:
     return F.transform(trimmed, hashed).alias("lines")
 
 
-def _overlapping_pairs(hashed: DataFrame, min_chars: int) -> DataFrame:
-    """The key of each later document with that of each earlier ``partner``."""
-    placed = F.zip_with(
-        "lines",
-        running_totals(F.col("lines.chars")),
-        lambda line, end: line.withField("offset", end - line["chars"]),
+def _page_of(line_number: Column, page_lines: int) -> Column:
+    """What names the page that holds a line: its document's key and its number."""
+    return F.struct(*KEY, F.floor(line_number / page_lines).alias("number")).alias("page")
+
+
+def _pages_with_neighbours(hashed: DataFrame, page_lines: int) -> DataFrame:
+    """Each ``page`` with the ``lines`` of it and of those beside it, from ``first_line`` on."""
+    tops = F.explode(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(page_lines)))
+    first = F.greatest(F.col("top") - page_lines, F.lit(0))
+    return hashed.withColumn("top", tops).select(
+        _page_of(F.col("top"), page_lines),
+        first.alias("first_line"),
+        F.slice("lines", first + 1, 3 * page_lines).alias("lines"),
+    )
+
+
+def _overlapping_pages(hashed: DataFrame, page_lines: int, min_chars: int) -> DataFrame:
+    """Each ``page`` of a later document with each ``partner`` page of an earlier one."""
+
+    def placed(line: Column, end: Column) -> Column:
+        return line.withField("offset", end - line["chars"])
+
+    numbered = F.posexplode(F.zip_with("lines", running_totals(F.col("lines.chars")), placed))
+    lines = (
+        hashed.select(*KEY, numbered.alias("number", "line"))
+        .select(*KEY, _page_of(F.col("number"), page_lines), "line.*")
+        .where(F.col("chars") > 0)
     )
-    lines = hashed.select(*KEY, F.inline(placed)).where(F.col("chars") > 0)
     holders = checkpoint(
-        hashed.select(*KEY, F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("count"), F.min(F.struct(*KEY)).alias("first"))
+        lines.groupBy("hash")
+        .agg(F.count("*").alias("count"), F.min("page").alias("first"))
         .where(F.col("count") > 1)
     )
-    seen = salted_join(lines, holders, ["hash"], KEY, counts=holders).where(
-        F.col("first") < F.struct(*KEY)
+    seen = salted_join(lines, holders, ["hash"], ["page"], counts=holders).where(
+        F.col("first").dropFields("number") < F.struct(*KEY)
     )
     stretch = Window.partitionBy(*KEY).orderBy("offset").rangeBetween(0, min_chars - 1)
     chars = F.sum("chars").over(stretch)
     unbroken = chars == F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset")
     rarest = F.min(F.struct("count", "first")).over(stretch)
     partner = F.when(unbroken & (chars >= min_chars), rarest["first"])
-    return seen.select(*KEY, partner.alias("partner")).dropna().distinct()
+    return seen.select("page", partner.alias("partner")).dropna().distinct()
 
 
 def _aligner(min_chars: int):

@@ -55,3 +55,12 @@ def test_odd_rows_stay_except_for_a_copy_without_an_id(spark):
     result = dedup_lines(documents(spark, [*rows, (5, f"new\n{long_text}")]))
     expected = [(None, "") if row == (None, copied) else row for row in rows]
     assert rows_of(result.select("doc_id", "text")) == in_order([*expected, (5, "new")])
+
+
+def test_very_long_documents_may_overlap_thousands_of_others(spark):
+    random = Random(21)
+    lines = [prose(random, 18) for _ in range(6000)]
+    anthology = "\n".join(lines[:3000])
+    rows = [(0, anthology), *enumerate(lines, 1), (9999, "\n".join(["Digest", *lines[3000:]]))]
+    result = rows_of(dedup_lines(documents(spark, rows)).select("doc_id", "text"))
+    assert [text for _, text in result] == [anthology, *[""] * 3000, *lines[3000:], "Digest"]
