@@ -65,7 +65,7 @@ class Packing:
 def pack_tokens(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()) -> DataFrame:
     """The packed sequences of all documents."""
     ship_library(docs.sparkSession)
-    text = text_or_empty().cast("binary").alias("text")
+    text = F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
     total_bytes = docs.agg(F.sum(F.length(text) + _ROW_BYTES)).first()[0] or 1
     draw = F.xxhash64(F.lit(packing.seed), *document_key())
     groups = ceil(total_bytes / packing.group_bytes)

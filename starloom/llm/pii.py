@@ -84,7 +84,8 @@ def redact_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     def find_personal_data(texts: pa.Array) -> pa.Array:
         return pa.array([finding(text.as_py()) for text in texts], _FINDING)
 
-    found = docs.select(whole_row(), find_personal_data(text_or_empty()).alias("found"))
+    text = F.make_valid_utf8(text_or_empty())
+    found = docs.select(whole_row(), find_personal_data(text).alias("found"))
     redacted = F.coalesce("found.redacted", "row.text")
     return unpack_row(found, text=redacted, spans=F.col("found.spans"))
 
