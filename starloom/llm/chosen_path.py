@@ -138,8 +138,9 @@ def _mean_similarity() -> Column:
 
     Where a share p of the sets has a bit, two of them agree on it with chance p² + (1 - p)².
     """
-    leanings = (F.avg(2 * F.getbit("bits", F.lit(bit)) - 1) for bit in range(64))
-    return F.aggregate(F.array(*leanings), F.lit(0.0), lambda total, x: total + x * x) / 64
+    leanings = F.array(*(F.sum(2.0 * F.getbit("bits", F.lit(bit)) - 1) for bit in range(64)))
+    squares = F.aggregate(leanings, F.lit(0.0), lambda total, leaning: total + leaning * leaning)
+    return squares / 64 / F.count("*") ** 2
 
 
 def _compare_exhaustively(members: DataFrame, forest: Forest) -> DataFrame:
