@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import frequent_pairs
@@ -66,8 +66,7 @@ def group_sets(source: Source, min_orders: int = 5, one_in: int = 500) -> DataFr
         grown = checkpoint(_grow_sets(growing))
         counts = grown.groupBy("items").agg(F.sum("baskets").alias("count"))
         levels.append(checkpoint(counts.where(F.col("count") >= needed)))
-        unfinished = grown.where(F.size("rest") > 0)
-        growing = salted_join(unfinished, levels[-1], ["items"], ["rest"], counts=levels[-1])
+        growing = _worth_growing(grown, levels[-1])
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("group_set"),
         F.size("items").alias("set_size"),
@@ -76,6 +75,16 @@ def group_sets(source: Source, min_orders: int = 5, one_in: int = 500) -> DataFr
     )
 
 
+def _worth_growing(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rows of frequent sets, with only such items left as were frequent in the last place."""
+    same_start = Window.partitionBy(F.slice("items", 1, F.size("items") - 1))
+    endings = F.collect_list(F.element_at("items", -1)).over(same_start)
+    known = frequent.select("items", endings.alias("endings"))
+    unfinished = sets.where(F.size("rest") > 0)
+    joined = salted_join(unfinished, known, ["items"], ["rest"], counts=frequent)
+    return joined.select("items", "baskets", F.array_intersect("rest", "endings").alias("rest"))
+
+
 def _grow_sets(sets: DataFrame) -> DataFrame:
     """Extend ``items`` by each item of the ``rest``, adding up the ``baskets`` of equal rows."""
     return (
