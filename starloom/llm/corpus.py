@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
+from starloom.operators.merging import top_per_key
+from starloom.operators.skew import salted_join
+from starloom.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["rank", "version"]
@@ -35,6 +38,35 @@ def id_of_rank(rank: Column) -> Column:
     return F.nullif(rank, F.lit(_RANK_OF_NULL))
 
 
+def repeated_documents(rows: DataFrame) -> DataFrame:
+    """The ``KEY`` and ``count`` of rows of each document that is listed more than once."""
+    return checkpoint(rows.groupBy(*KEY).count().where(F.col("count") > 1))
+
+
+def join_documents(
+    rows: DataFrame, per_document: DataFrame, repeats: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to one row per document, which splits a much repeated document.
+
+    ``repeats`` is stored, and has the join's key and the ``count`` of each repeated one. Nothing
+    tells such rows apart, so they are salted by the partition that they come from.
+    """
+    key = repeats.drop("count").columns
+    if repeats.isEmpty():
+        return rows.join(per_document, key, how)
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return salted_join(tagged, per_document, key, ["_origin"], how, repeats).drop("_origin")
+
+
+def join_documents_once(rows: DataFrame, per_document: DataFrame, repeats: DataFrame) -> DataFrame:
+    """An inner :func:`join_documents` that gives one row each. Only repeats are shuffled twice."""
+    if repeats.isEmpty():
+        return rows.join(per_document, KEY)
+    single = join_documents(rows, per_document.join(repeats, KEY, "left_anti"), repeats)
+    repeated = join_documents(rows, per_document.join(repeats, KEY, "left_semi"), repeats)
+    return single.unionByName(top_per_key(repeated, KEY, [F.col("rank")]))
+
+
 def whole_row() -> Column:
     """All columns in one struct named ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -23,6 +23,7 @@ from starloom.llm.corpus import (
     KEY,
     document_key,
     id_of_rank,
+    join_documents,
     running_totals,
     text_or_empty,
     unpack_row,
@@ -46,7 +47,12 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     if min_block_chars < 1:
         raise ValueError("a block must have at least one character")
     ship_library(docs.sparkSession)
-    hashed = checkpoint(docs.select(*document_key(), _hashed_lines()).dropDuplicates(KEY))
+    hashed = checkpoint(
+        docs.select(*document_key(), _hashed_lines())
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("count"), F.any_value("lines").alias("lines"))
+    )
+    repeats = hashed.select(*KEY, "count").where(F.col("count") > 1)
     page_lines = max(_PAGE_LINES, min_block_chars)
     pairs = checkpoint(_overlapping_pages(hashed, page_lines, min_block_chars))
     pages = _pages_with_neighbours(hashed, page_lines)
@@ -68,7 +74,7 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     text = F.col("row.text")
     remaining = let(F.split(text, "\n"), lambda lines: _without_lines(lines, removed))
     return unpack_row(
-        docs.select(whole_row(), *document_key()).join(blocks, KEY, "left"),
+        join_documents(docs.select(whole_row(), *document_key()), blocks, repeats, "left"),
         text=F.when(F.col("blocks").isNull(), text).otherwise(remaining),
         n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
         blocks=F.coalesce("blocks", F.array().cast(_BLOCKS)),

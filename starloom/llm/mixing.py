@@ -12,10 +12,10 @@ counts, also one that repeats another or lacks an id. No rows give no rows.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import WORD, document_key, text_or_empty, whole_row
+from starloom.llm.corpus import WORD, document_key, join_documents, text_or_empty, whole_row
 from starloom.operators.ordered import nulls_last, number_rows, scan_by_range, sum_before
 from starloom.operators.skew import lookup, salted_join
 from starloom.runtime import checkpoint, literal_frame
@@ -82,19 +82,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     The one copy per source that meets the budget is cut after its last taken word, and
     ``n_chars``, if there is such a column, is set to its new length.
     """
-    shares = (
-        _plan(docs, mixture)
-        .where((F.col("size") > 0) & (F.col("epochs") + F.col("extra") > 0))
-        .groupBy(*_ORDER)
-        .agg(*(F.max(name).alias(name) for name in ("size", "epochs")), F.sum("extra").alias("sum"))
-    )
     size = F.col("size")
-    twins_before = F.row_number().over(Window.partitionBy(*_ORDER).orderBy(*_ORDER)) - 1
     last_copy = F.col("epochs") + (F.col("extra") > 0).cast("long")
     copies = (
-        docs.select(whole_row(), *_random_order(mixture.seed))
-        .join(shares, _ORDER)
-        .withColumn("extra", _clamp(F.col("sum") - twins_before * size, size))
+        _rows_with_shares(docs, mixture)
         .where(last_copy > 0)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), last_copy)))
     )
@@ -150,6 +141,30 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _rows_with_shares(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` of the documents that are taken, with its ``size``, ``epochs`` and ``extra``.
+
+    Equal rows are neighbours in the order and so get equal shares, unless a source is cut among
+    them. Only those are numbered, to tell which lie before the cut.
+    """
+    size, count, extra = F.col("size"), F.col("count"), F.col("extra")
+    alike = (F.max(name).alias(name) for name in ("size", "epochs"))
+    totals = F.count("*").alias("count"), F.sum(extra).alias("extra")
+    shares = checkpoint(_plan(docs, mixture).groupBy(*_ORDER).agg(*alike, *totals))
+    repeats = shares.select(*_ORDER, count).where(count > 1)
+    taken = shares.where((size > 0) & (F.col("epochs") + extra > 0))
+    is_divided = (count > 1) & (extra > 0) & (extra < count * size)
+
+    rows = docs.select(whole_row(), *_random_order(mixture.seed))
+    placed = join_documents(rows, taken.where(~is_divided), repeats).withColumn("before", F.lit(0))
+    if not taken.where(is_divided).isEmpty():
+        divided = join_documents(rows, taken.where(is_divided), repeats)
+        numbered = checkpoint(divided.withColumn("twin", F.monotonically_increasing_id()))
+        summed = scan_by_range(numbered, _ORDER, ["twin"], before=sum_before(size))
+        placed = placed.unionByName(summed.drop("twin"))
+    return placed.withColumn("extra", _clamp(extra - F.col("before"), size))
+
+
 def _random_order(seed: int) -> list[Column]:
     rank, version = document_key()
     return [F.xxhash64(F.lit(seed), rank, version, "source").alias("draw"), rank]

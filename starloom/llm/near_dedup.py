@@ -15,11 +15,19 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.chosen_path import Forest, MinHasher, candidate_links
-from starloom.llm.corpus import KEY, document_key, id_of_rank, text_or_empty, whole_row
+from starloom.llm.corpus import (
+    KEY,
+    document_key,
+    id_of_rank,
+    join_documents_once,
+    repeated_documents,
+    text_or_empty,
+    whole_row,
+)
 from starloom.llm.exact_links import Verifier
 from starloom.llm.hashing import shingle_set
 from starloom.llm.shipping import ship_library
@@ -55,7 +63,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``kept`` marks the first document of each group.
     """
     sketches = _sketch(docs, similarity)
-    groups = checkpoint(_group_sets(docs, sketches, similarity))
+    groups = checkpoint(_group_sets(docs, sketches, repeated_documents(sketches), similarity))
     return salted_join(sketches, groups, ["digest"], KEY, counts=groups).select(
         id_of_rank(F.col("rank")).alias("doc_id"),
         F.col("size").alias("n_shingles"),
@@ -66,15 +74,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group: that of its first document."""
-    groups = _group_sets(docs, _sketch(docs, similarity), similarity)
+    sketches = _sketch(docs, similarity)
+    repeats = repeated_documents(sketches)
+    groups = _group_sets(docs, sketches, repeats, similarity)
     leaders = checkpoint(groups.where(F.col("first") == F.col("leader")).select("leader.*"))
-    return (
-        docs.select(whole_row(), *document_key())
-        .join(leaders, KEY, "left_semi")
-        .withColumn("turn", F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)))
-        .where(F.col("turn") == 1)
-        .select("row.*")
-    )
+    rows = docs.select(whole_row(), *document_key())
+    return join_documents_once(rows, leaders, repeats).select("row.*")
 
 
 def _forest(similarity: Similarity) -> Forest:
@@ -105,7 +110,9 @@ def _sketch_batches(
         yield pa.record_batch(columns, [*KEY, "size", "digest", "signature", "bits"])
 
 
-def _group_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _group_sets(
+    docs: DataFrame, sketches: DataFrame, repeats: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Per distinct set: ``digest``, ``count`` of rows, ``first`` document and group ``leader``."""
     alike = (F.any_value(name).alias(name) for name in ("size", "signature", "bits"))
     sets = checkpoint(
@@ -118,7 +125,7 @@ def _group_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     candidates = checkpoint(sets.join(clusters, "id").select("cluster", "id", "size", "first.*"))
 
     verifier = Verifier(similarity.shingle_words, similarity.percent, similarity.group_size)
-    members = verifier.deal_blocks(candidates).join(_texts(docs), KEY).dropDuplicates(KEY)
+    members = join_documents_once(_texts(docs), verifier.deal_blocks(candidates), repeats)
     roots = _with_roots(checkpoint(verifier.components(checkpoint(members))))
 
     linked = checkpoint(sets.select("id", "first").join(roots, "id"))

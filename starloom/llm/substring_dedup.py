@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
 from starloom.llm.chunking import GEAR_BYTES, cut_points
-from starloom.llm.corpus import KEY, document_key, unpack_row, whole_row
+from starloom.llm.corpus import (
+    KEY,
+    document_key,
+    join_documents,
+    repeated_documents,
+    unpack_row,
+    whole_row,
+)
 from starloom.llm.shipping import ship_library
 
 _DIGEST = ["digest_head", "digest_tail"]
@@ -59,8 +66,9 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     text = F.col("row.text")
     remaining = let(text.cast("binary"), lambda encoded: _without(encoded, F.col("spans")))
     removed = F.aggregate("spans", F.lit(0), lambda size, span: size + span["end"] - span["start"])
+    rows = docs.select(whole_row(), *document_key())
     return unpack_row(
-        docs.select(whole_row(), *document_key()).join(repeated_spans(docs, chunking), KEY, "left"),
+        join_documents(rows, repeated_spans(docs, chunking), repeated_documents(rows), "left"),
         text=F.when(F.col("spans").isNull(), text).otherwise(remaining),
         removed_bytes=F.zeroifnull(removed).cast("long"),
         spans=F.coalesce("spans", F.array().cast(_SPANS)),
