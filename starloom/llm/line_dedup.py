@@ -9,9 +9,10 @@
    shared line and its two neighbours, on either side. So a pair costs little however long they are.
 
 Lines end at a line feed and are compared, without outer white space, by length and a 64-bit hash.
-The first holder of a line always keeps it. As in any diff, of two blocks that changed places only
-one is aligned. Repeats within one document stay. Null and empty texts come back as they are.
-"Earlier" and repeated rows are as in :func:`starloom.llm.corpus.document_key`.
+The first holder of a line always keeps it. What one alignment leaves is aligned again, so blocks
+that changed places go too. A block that repeats only within one document stays. Null and empty
+texts come back as they are. "Earlier" and repeated rows are as in
+:func:`starloom.llm.corpus.document_key`.
 """
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ from starloom.llm.corpus import (
     unpack_row,
     whole_row,
 )
-from starloom.llm.patience import common_blocks
+from starloom.llm.patience import heavy_blocks
 from starloom.llm.shipping import ship_library
 from starloom.operators.skew import salted_join
 from starloom.runtime import checkpoint
@@ -142,8 +143,7 @@ def _aligner(min_chars: int):
         return list(zip(*(field.to_numpy().tolist() for field in lines.values.flatten())))
 
     def long_blocks(lines: list, earlier: list) -> list[tuple[int, int]]:
-        blocks = ((start, start + count) for start, _, count in common_blocks(lines, earlier))
-        return [(a, b) for a, b in blocks if sum(chars for _, chars in lines[a:b]) >= min_chars]
+        return heavy_blocks(lines, earlier, [chars for _, chars in lines], min_chars)
 
     @F.arrow_udf("array<struct<start int, end int>>")
     def align(later: pa.Array, earlier: pa.Array) -> pa.Array:

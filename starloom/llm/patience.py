@@ -1,13 +1,41 @@
-"""Patience diff: the blocks that two sequences have in common, in order."""
+"""Patience diff: the blocks that two sequences have in common."""
 
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 Match = tuple[int, int]
 
 
+def heavy_blocks(
+    one: Sequence[Hashable], two: Sequence[Hashable], weights: Sequence[int], min_weight: int
+) -> list[tuple[int, int]]:
+    """The start and end in ``one`` of the common blocks whose ``weights`` add up to enough.
+
+    A single alignment keeps the order, so it misses a block that has moved or that ``one`` has
+    twice. Every heavy run of shared items that it leaves is therefore aligned again, on its own.
+    """
+    shared, before = set(two), list(accumulate(weights, initial=0))
+
+    def heavy(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return [(a, b) for a, b in ranges if before[b] - before[a] >= min_weight]
+
+    def shared_runs(start: int, end: int) -> list[tuple[int, int]]:
+        runs = groupby(range(start, end), key=lambda place: one[place] in shared)
+        return [(run[0], run[-1] + 1) for run in (list(run) for known, run in runs if known)]
+
+    found, pending = [], [(0, len(one))]
+    while pending:
+        start, end = pending.pop()
+        blocks = [(start + a, start + a + n) for a, _, n in common_blocks(one[start:end], two)]
+        found += heavy(blocks)
+        fences = [(start, start), *(heavy(blocks) or blocks), (end, end)]
+        for (_, gap_start), (gap_end, _) in pairwise(fences):
+            pending += heavy(shared_runs(gap_start, gap_end))
+    return sorted(found)
+
+
 def common_blocks(one: Sequence[Hashable], two: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """Each aligned block as its start in ``one``, its start in ``two`` and its length.
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm.line_dedup import dedup_lines
-from starloom.llm.patience import common_blocks
+from starloom.llm.patience import common_blocks, heavy_blocks
 from tests.llm.support import documents, in_order, odd_rows, prose, records
 from tests.support import rows_of
 
@@ -27,6 +27,33 @@ def test_unique_lines_anchor_the_alignment_and_repeated_ones_follow():
     assert common_blocks("CDEAB", "ABCDE") == [(0, 2, 3)]
 
 
+@settings(database=None, deadline=None)
+@given(st.text("abcdef"), st.text("abcdef"), st.integers(1, 4))
+def test_heavy_blocks_are_disjoint_heavy_and_really_shared(one, two, min_weight):
+    blocks = heavy_blocks(one, two, [1] * len(one), min_weight)
+    assert all(end - start >= min_weight and one[start:end] in two for start, end in blocks)
+    assert all(end <= start for (_, end), (start, _) in pairwise(blocks))
+    if min_weight == 1:
+        assert sum(end - start for start, end in blocks) == sum(item in two for item in one)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.sampled_from(["ABC", "DEFG", "HIJ", "KLMNO", "x"])))
+def test_blocks_are_found_in_any_order_and_any_number_of_times(pieces):
+    one = "".join(pieces)
+    blocks = heavy_blocks(one, "ABC-DEFG-HIJKLMNO", [1] * len(one), 3)
+    assert "".join(one[start:end] for start, end in blocks) == one.replace("x", "")
+
+
+def test_paragraphs_that_changed_places_leave_the_later_document(spark):
+    first, second, third, own = (prose(Random(seed), 15) for seed in range(4))
+    menu = ["Home", "News", "About"]
+    texts = [[first, second, third, *menu], [*menu, third, own, second, first, third]]
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, texts))))
+    left = [text.split("\n") for _, text in rows_of(result.select("doc_id", "text"))]
+    assert left == [texts[0], [*menu, own]]
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_common_blocks_leave_every_document_but_the_first(spark):
     random = Random(7)
