@@ -10,7 +10,7 @@ empty text, which is too short. A text of n words costs n log n.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,7 @@ RULES = (
     Rule("duplicate_lines", lambda m: 100 * m.n_dup_lines > 30 * m.n_lines),
     Rule("small_vocabulary", lambda m: m.n_distinct_words * m.n_distinct_words < m.n_words),
     Rule("abusive", lambda m: (m.n_insults >= 2) & (1000 * m.n_insults > m.n_words)),
+    Rule("stuttering", lambda m: 100 * m.n_echoes > 30 * m.n_words),
 )
 _BITS = {rule.name: 1 << position for position, rule in enumerate(RULES)}
 
@@ -74,17 +75,24 @@ class Policy:
 
 
 BASE_POLICY = Policy(1, required=("too_short", "repeated_windows"))
-PROSE_POLICY = Policy(
+FIRST_PROSE_POLICY = Policy(
     2,
     required=(*BASE_POLICY.required, "many_symbols", "shouting", "small_vocabulary", "abusive"),
     advisory=("few_letters", "odd_word_length", "duplicate_lines"),
     tolerated=1,
 )
+PROSE_POLICY = replace(
+    FIRST_PROSE_POLICY, version=3, required=(*FIRST_PROSE_POLICY.required, "stuttering")
+)
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, the measurements and ``fail_bits``, with a bit per failed rule."""
-    return _evaluate(docs, F.col("doc_id"))
+    """Per row: ``doc_id``, the measurements and ``fail_bits``, with a bit per failed rule.
+
+    ``rule_bits`` has a bit per rule that was evaluated, since a stored ledger outlives the list.
+    """
+    evaluated = F.lit(rule_mask(_BITS)).cast("long")
+    return _evaluate(docs, F.col("doc_id")).withColumn("rule_bits", evaluated)
 
 
 def store_quality_ledger(docs: DataFrame, folder: str) -> DataFrame:
@@ -93,9 +101,12 @@ def store_quality_ledger(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
-    """The ledger with the policy's verdict ``kept`` and its ``policy_version``."""
-    verdict = {"kept": policy.keeps(F.col("fail_bits")), "policy_version": F.lit(policy.version)}
-    return ledger.withColumns(verdict)
+    """The ledger with the policy's verdict ``kept`` and its ``policy_version``.
+
+    A row measured before one of the policy's rules existed is an error, and not a pass.
+    """
+    kept = policy.keeps(_bits_for(ledger, [policy]))
+    return ledger.withColumns({"kept": kept, "policy_version": F.lit(policy.version)})
 
 
 def drop_low_quality(docs: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
@@ -122,7 +133,7 @@ def rule_ablations(
         for name, bit in _BITS.items()
     )
     return (
-        ledger.groupBy("fail_bits")
+        ledger.groupBy(_bits_for(ledger, policies).alias("fail_bits"))
         .agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
         .select("documents", "words", F.inline(F.array(*cases)))
         .groupBy("policy_version", "rule")
@@ -134,6 +145,16 @@ def rule_ablations(
     )
 
 
+def _bits_for(ledger: DataFrame, policies: Sequence[Policy]) -> Column:
+    """``fail_bits``, checked against ``rule_bits`` where the ledger has that column."""
+    if "rule_bits" not in ledger.columns:
+        return F.col("fail_bits")
+    needed = rule_mask(name for policy in policies for name in policy.required + policy.advisory)
+    is_complete = F.col("rule_bits").bitwiseAND(needed) == needed
+    outdated = F.raise_error("the ledger is older than a rule of the policy; measure again")
+    return F.when(is_complete, F.col("fail_bits")).otherwise(outdated)
+
+
 def _evaluate(docs: DataFrame, carried: Column) -> DataFrame:
     """The carried column, the measurements and the bits."""
     split = with_columns_once(
@@ -151,6 +172,9 @@ def _measurements() -> dict[str, Column]:
     def matches(pattern: str) -> Column:
         return F.regexp_count("text", F.lit(pattern))
 
+    def echoes_the_last(word: Column, i: Column) -> Column:
+        return word == F.get("words", i - 1)
+
     word_chars = F.length(F.concat_ws("", "words"))
     return {
         "n_words": F.size("words"),
@@ -163,6 +187,7 @@ def _measurements() -> dict[str, Column]:
         "n_letters": word_chars - matches(r"[^a-z \p{L}\p{M}\s]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_insults": matches(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
+        "n_echoes": F.size(F.filter("words", echoes_the_last)),
     }
 
 

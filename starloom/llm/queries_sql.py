@@ -30,7 +30,8 @@ WITH split AS (
            length(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS letters,
            len(regexp_extract_all(body, '\p{{Lu}}')) AS capitals,
            len([run FOR run IN regexp_extract_all(body, '\pL+')
-                IF regexp_full_match(run, '(?i)({"|".join(INSULTS)})s?')]) AS insults
+                IF regexp_full_match(run, '(?i)({"|".join(INSULTS)})s?')]) AS insults,
+           len([i FOR i IN range(1, len(words)) IF words[i] = words[i + 1]]) AS echoes
     FROM split LEFT JOIN repeats USING (doc_id)
 ), judged AS (
     SELECT *, (n_words < 20)::BIGINT
@@ -41,12 +42,13 @@ WITH split AS (
         + 32 * (word_chars NOT BETWEEN 3 * n_words AND 12 * n_words)::INT
         + 64 * (10 * n_dup_lines > 3 * n_lines)::INT
         + 128 * (vocabulary * vocabulary < n_words)::INT
-        + 256 * (insults >= 2 AND 1000 * insults > n_words)::INT AS fail_bits
+        + 256 * (insults >= 2 AND 1000 * insults > n_words)::INT
+        + 512 * (10 * echoes > 3 * n_words)::INT AS fail_bits
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        fail_bits & 3 > 0 AS base_failed, fail_bits IN (0, 16, 32, 64) AS kept, fail_bits,
-       2 AS policy_version
+       3 AS policy_version
 FROM judged
 """
 

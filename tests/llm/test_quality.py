@@ -3,6 +3,9 @@
 from collections import Counter
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from starloom.llm import quality, queries, queries_sql
 from starloom.llm.corpus import read_table
 from tests.llm.support import documents, in_order, odd_rows, prose, run_sql_on_documents, words_of
@@ -60,8 +63,23 @@ def test_policies_and_ablations_come_from_the_bits_alone(spark):
         assert [row[0] for row in rows_of(verdicts)] == kept
     assert rows_of(quality.rule_ablations(ledger).where("documents_regained > 0")) == [
         (1, "too_short", 2, 2, 1010),
-        (2, "duplicate_lines", 1, 1, 100_000),
-        (2, "few_letters", 2, 1, 100_000),
-        (2, "shouting", 2, 1, 100),
-        (2, "too_short", 2, 1, 10),
+        (3, "duplicate_lines", 1, 1, 100_000),
+        (3, "few_letters", 2, 1, 100_000),
+        (3, "shouting", 2, 1, 100),
+        (3, "too_short", 2, 1, 10),
     ]
+
+
+def test_a_new_rule_binds_only_the_new_policy_which_refuses_an_older_ledger(spark):
+    words = prose(Random(3), 40).split()
+    rows = [(1, " ".join([*words, "very", "very"])), (2, " ".join(sorted(words * 3)))]
+    ledger = quality.quality_ledger(documents(spark, rows))
+    older = ledger.withColumn("rule_bits", F.lit(quality.rule_mask(["stuttering"]) - 1))
+
+    def verdicts(stored, policy):
+        return rows_of(quality.apply_policy(stored, policy).select("n_echoes", "kept"))
+
+    assert verdicts(ledger, quality.PROSE_POLICY) == [(1, True), (80, False)]
+    assert verdicts(older, quality.FIRST_PROSE_POLICY) == [(1, True), (80, True)]
+    with pytest.raises(Exception, match="measure again"):
+        verdicts(older, quality.PROSE_POLICY)
