@@ -21,7 +21,7 @@ from starloom.operators.skew import lookup
 from starloom.plans import dimensions
 from starloom.plans.calendar import FIRST_DAY, calendar
 from starloom.plans.star import CLOSING_DAY
-from starloom.runtime import checkpoint, concurrently
+from starloom.runtime import checkpoint, concurrently, sums
 from starloom.sources.operational import FolderSource, SnapshotSource, Source
 from starloom.warehouse import star
 from starloom.warehouse.table import Table, TableSpec, Warehouse
@@ -117,19 +117,18 @@ class DimensionLoader:
     def _store(self, table: Table, extract: _Extract) -> LoadAudit:
         load_month = month_key(shop_time(F.col("data_carga")))
         stamped = stamp(extract.rows, self.loaded_at).withColumn("ano_mes", load_month)
-        counts = extract.copies.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*"))
-        staged, [(source_rows, ids)], colliding = concurrently(
+        staged, source, colliding = concurrently(
             table.spark,
             lambda: table.stage(stamped),
-            counts.collect,
+            lambda: sums(extract.copies, rows=F.col("copies"), ids=F.lit(1)),
             lambda: None if extract.shared_labels is None else extract.shared_labels.count(),
         )
         audit = LoadAudit(
             table.spec.name,
-            source_rows,
-            duplicate_rows=source_rows - ids,
+            source["rows"],
+            duplicate_rows=source["rows"] - source["ids"],
             rejected_rows=0,
-            stored_rows=table.read_folders(staged.folders).count(),
+            stored_rows=sums(table.read_folders(staged.folders), rows=F.lit(1))["rows"],
             colliding_labels=colliding,
         ).verified()
         notes = {"run_id": self.run_id, "audit": asdict(audit)}

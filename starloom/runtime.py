@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -75,6 +75,18 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def sums(rows: DataFrame, /, **values: Column) -> dict[str, int]:
+    """The sum of each integer expression over all rows, 0 over none, without a closing shuffle.
+
+    The sums are observed in the job's last stage, where a task that runs again counts only once.
+    """
+    observation = Observation()
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in values)
+    terms = rows.select(*(value.alias(name) for name, value in values.items()))
+    terms.observe(observation, *totals).write.format("noop").mode("append").save()
+    return observation.get
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of numbers and text as a DataFrame, without starting Python workers."""
     struct = StructType.fromDDL(schema)

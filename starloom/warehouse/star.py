@@ -71,7 +71,7 @@ PRODUCTS = TableSpec(
 )
 
 PRODUCT_GROUPS = TableSpec(
-    "dim_produto_grupo", f"id bigint, descricao string, {_STAMP}", sort_by=("id",)
+    "dim_produto_grupo", f"id bigint, descricao string, {_STAMP}", sort_by=("id",), read_whole=True
 )
 
 CALENDAR = TableSpec(

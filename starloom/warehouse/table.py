@@ -38,6 +38,9 @@ class TableSpec:
 
     With ``ids_per_range``, the table is partitioned by such ranges of its first sort column, an
     integer, so that work on a few ids reads and rewrites only their ranges.
+
+    A table that is only ever ``read_whole`` gains nothing from files with disjoint key ranges, so
+    each of its files is sorted alone, which spares a shuffle.
     """
 
     name: str
@@ -46,6 +49,7 @@ class TableSpec:
     partition_by: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
     ids_per_range: int | None = None
+    read_whole: bool = False
 
     @property
     def partition_column(self) -> str | None:
@@ -134,7 +138,9 @@ class Table:
         if spec.ids_per_range:
             rows = rows.withColumn(_RANGE, self._range())
         partition_by = [spec.partition_column] if spec.partition_column else []
-        if spec.sort_by:
+        if spec.read_whole:
+            rows = rows.sortWithinPartitions(*partition_by, *spec.sort_by)
+        elif spec.sort_by:
             rows = sort_by_range(rows, [*partition_by, *spec.sort_by])
         else:
             rows = rows.hint("rebalance", *partition_by)

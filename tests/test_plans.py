@@ -6,7 +6,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.audits import sources as source_audits
 from starloom.jobs import exports
+from starloom.jobs.dimensions import DimensionLoader
+from starloom.mining import baskets
 from starloom.operators import paging
 from starloom.operators.as_of import as_of_join
 from starloom.operators.cleaning import first_per_key
@@ -15,8 +18,9 @@ from starloom.operators.skew import key_set, lookup, salted_join
 from starloom.plans.fact import join_skus, sales_fact
 from starloom.plans.messages import VERSIONED_PRODUCTS, accepted_products
 from starloom.plans.star import PlannedStar
+from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
-from tests.support import plan_of, sample_folder, spark_settings
+from tests.support import plan_of, sample_folder, spark_settings, write_source
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -145,3 +149,44 @@ def test_a_page_sorts_only_the_rows_around_it(skewed, offset):
     assert sorter.call_args.args[0].count() < ROWS / 10
     values = sorted(skewed.toArrow()["value"].to_pylist())[offset : offset + 10]
     assert sorted(page.select("row_num", "value").collect()) == list(enumerate(values, offset + 1))
+
+
+@pytest.mark.parametrize("groups", [[], [(1, "Meias"), (1, "Meia"), (2, "Saias"), (None, None)]])
+def test_a_small_dimension_is_loaded_and_audited_in_five_jobs(spark, warehouse, tmp_path, groups):
+    folder, context = write_source(tmp_path / "source", grupos=groups), spark.sparkContext
+    context.setJobGroup(folder, "load the product groups")
+    try:
+        audit = DimensionLoader(FolderSource(spark, folder), warehouse).product_groups()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (audit.source_rows, audit.stored_rows) == (len(groups), len(dict(groups)))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(folder)) <= 5
+
+
+def test_price_outliers_meet_their_orders_once_and_split_the_hot_sku(spark, skewed):
+    source = {
+        "pedido_itens": skewed.selectExpr(
+            "pmod(value, 5000) AS pedido", "1 AS item", "key AS sku", "1 + pmod(value, 7) AS preco"
+        ),
+        "pedidos": spark.range(5000).selectExpr(
+            "id AS pedido", "timestamp_ntz'2025-01-01' AS data_venda"
+        ),
+    }
+    with patch.object(source_audits, "checkpoint", wraps=checkpoint) as stored:
+        # With a factor of 0 every line is an outlier, so the result shows where all lines went.
+        outliers = source_audits.price_outliers(source, factor=0, min_lines=1)
+    (lines,) = (call.args[0] for call in stored.call_args_list)
+    assert re.findall(r"hashpartitioning\((\w+)#", plan_of(lines.select("*"))) == ["pedido"] * 2
+    assert "hashpartitioning(pedido" not in plan_of(outliers)
+    with spark_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert 1 / 32 <= largest_task_share(outliers) < 0.1
+
+
+def test_sets_that_start_with_one_hot_group_grow_in_many_tasks_by_one_shuffle(skewed):
+    sets = skewed.selectExpr("array(key) AS items", "array(value) AS rest", "1 AS baskets")
+    grown = baskets._grow_sets(sets)
+    assert plan_of(grown).count(") Exchange") == 1
+    assert 1 / 32 <= largest_task_share(grown) < 0.1
+    with spark_settings(skewed.sparkSession, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        frequent = checkpoint(sets.groupBy("items").count().where(F.col("count") > ROWS / 10))
+        assert 1 / 96 <= largest_task_share(baskets._worth_growing(sets, frequent)) < 0.05
