@@ -6,7 +6,8 @@ range. Only keys and sizes take part, and the rows are exchanged once, after the
 counts also tell each task where its slots start, so a shard is numbered by several tasks.
 
 Equal texts are neighbours in that order and share a shard, unless they outweigh one. A null text
-has no bytes. Every row is placed, also one without an id; rows equal in id and text stay together.
+has no bytes. Every row is placed, also one without an id. Rows equal in id and text stay together
+too; if they outweigh a shard, they are numbered to tell them apart and the search is run again.
 A shard may be empty where there are few documents or one outweighs a shard.
 """
 
@@ -19,7 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import document_key, text_or_empty, unpack_row, whole_row
+from starloom.llm.corpus import KEY, document_key, text_or_empty, unpack_row, whole_row
+from starloom.operators.ordered import number_rows
+from starloom.operators.skew import split_hot
 from starloom.runtime import checkpoint, shuffle_partitions
 
 ROW_OVERHEAD_BYTES = 16
@@ -54,13 +57,14 @@ class Probe(NamedTuple):
 def assign_shards(docs: DataFrame, sharding: Sharding) -> DataFrame:
     """Per row: ``shard``, gapless ``slot`` from 0, ``size``, and the row as the struct ``row``."""
     rank, version = document_key()
-    text_part = F.shiftleft(F.shiftrightunsigned(version, 64 - _TEXT_BITS), _ID_BITS)
-    key = text_part + F.shiftrightunsigned(F.xxhash64(rank), 64 - _ID_BITS)
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    keyed = docs.select(whole_row(), key.alias("key"), size.alias("size"), rank, version)
+    keyed = docs.select(whole_row(), _key(version, rank), size.alias("size"), rank, version)
 
     parts = ceil(shuffle_partitions(docs.sparkSession) / sharding.shards)
-    starts = find_splitters(checkpoint(keyed.select("key", "size")), sharding, parts)
+    starts, crowded = find_splitters(keyed, sharding, parts)
+    if crowded:
+        keyed = _spread(keyed, crowded)
+        starts, _ = find_splitters(keyed, sharding, parts)
     first_slots = [
         start.rows_below - starts[part - part % parts].rows_below
         for part, start in enumerate(starts)
@@ -88,11 +92,15 @@ def write_shards(docs: DataFrame, sharding: Sharding, folder: str) -> None:
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def find_splitters(sizes: DataFrame, sharding: Sharding, parts: int = 1) -> list[Probe]:
-    """The first key of each shard's ``parts`` ranges, for stored rows of ``key`` and ``size``.
+def find_splitters(
+    rows: DataFrame, sharding: Sharding, parts: int = 1
+) -> tuple[list[Probe], set[int]]:
+    """The first key of each shard's ``parts`` ranges, for rows with a ``key`` and a ``size``.
 
+    Also returns the keys, at most one per range, whose several rows are too heavy to stay together.
     A round returns at most 256 counts per range, whatever the number of rows.
     """
+    sizes, crowded = checkpoint(rows.select("key", "size")), set()
     ranges = sharding.shards * parts
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shard_bytes = total / sharding.shards
@@ -115,8 +123,22 @@ def find_splitters(sizes: DataFrame, sharding: Sharding, parts: int = 1) -> list
             within_heavy_group = bits < _ID_BITS
             if not close and bits and (divisible or within_heavy_group):
                 narrowed[number] = low
+            elif not close and divisible:
+                crowded.add(low.key)
         unsettled = narrowed
-    return sorted(splitters)
+    return sorted(splitters), crowded
+
+
+def _key(version: Column, identity: Column) -> Column:
+    text_part = F.shiftleft(F.shiftrightunsigned(version, 64 - _TEXT_BITS), _ID_BITS)
+    return (text_part + F.shiftrightunsigned(F.xxhash64(identity), 64 - _ID_BITS)).alias("key")
+
+
+def _spread(keyed: DataFrame, crowded: set[int]) -> DataFrame:
+    """Give the rows of the crowded keys new ones, from their number instead of their id."""
+    ordinary, twins = split_hot(keyed, "key", sorted(crowded))
+    own_key = _key(F.col("version"), F.col("row_num"))
+    return ordinary.union(number_rows(twins, KEY).withColumn("key", own_key).drop("row_num"))
 
 
 def _probe(sizes: DataFrame, starts: set[Probe], bits: int) -> dict[Probe, list[Probe]]:

@@ -39,6 +39,20 @@ def test_bytes_are_even_and_only_a_group_that_outweighs_a_shard_is_split(spark):
     assert rows_of(again) == rows_of(placed.drop("text", "size"))
 
 
+def test_a_repeated_row_that_outweighs_a_shard_is_split_too(spark):
+    random = Random(6)
+    rows = [*enumerate(prose(random, 20) for _ in range(4000)), *[(None, prose(random, 30))] * 2000]
+    docs, columns = documents(spark, rows), ["row.doc_id", "shard", "slot", "size"]
+    placed, weights = assign_shards(docs, Sharding(5)).select(columns).toArrow(), Counter()
+    for row in placed.to_pylist():
+        weights[row["shard"]] += row["size"]
+    assert_gapless(placed.to_pylist())
+    assert len(placed) == 6000 and len(weights) == 5
+    assert max(weights.values()) < 1.01 * min(weights.values())
+    again = assign_shards(docs.repartition(7), Sharding(5))
+    assert rows_of(again.select(columns)) == rows_of(placed)
+
+
 def test_the_query_places_odd_rows_with_one_exchange(spark, folder_of):
     shards = byte_balanced_shards(spark, folder_of(odd_rows()))
     assert plan_of(shards).count(") Exchange") == 1
