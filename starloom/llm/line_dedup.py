@@ -1,22 +1,24 @@
 """Line deduplication by aligning each document with the earlier ones that it overlaps.
 
-1. Every line is hashed, and the corpus tells how often it occurs and which document has it first.
-2. Wherever a document has enough consecutive text that was seen earlier, the rarest line of that
-   stretch names its first holder as a partner. Rarity is relative, so no line is too frequent to
-   count, and n copies make n - 1 pairs.
-3. The line hashes of each pair are aligned by patience diff, and the common blocks that are long
-   enough are deleted from the later document. Long documents are aligned by pages: the one with the
-   shared line and its two neighbours, on either side. So a pair costs little however long they are.
-
-Lines end at a line feed and are compared, without outer white space, by length and a 64-bit hash.
-The first holder of a line always keeps it. What one alignment leaves is aligned again, so blocks
-that changed places go too. A block that repeats only within one document stays. Null and empty
-texts come back as they are. "Earlier" and repeated rows are as in
-:func:`starloom.llm.corpus.document_key`.
+1. Every line is hashed, and so is every stretch: the shortest run of lines that is long enough for
+   a block, from each line on and up to each line.
+2. A stretch that an earlier document has names a partner: the page on which the whole stretch first
+   occurs. No stretch is too frequent to count, and n copies make n - 1 pairs.
+3. The line hashes of each pair of pages, with their neighbours on either side, are aligned by
+   patience diff, so a pair costs little however long the documents are. The common blocks that are
+   long enough are deleted from the later document, and so is any shared stretch that they miss.
+
+So a line goes exactly if it lies in a long enough run of lines that an earlier document has too.
+Pages and alignment decide only how those lines are reported as blocks.
+
+Lines end at a line feed and lose their outer white space. They and their stretches are compared by
+length and a 64-bit hash. The first holder of a line always keeps it. A block that repeats only
+within one document stays. Null and empty texts come back as they are. "Earlier" and repeated rows
+are as in :func:`starloom.llm.corpus.document_key`.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.binding import let
@@ -25,13 +27,13 @@ from starloom.llm.corpus import (
     document_key,
     id_of_rank,
     join_documents,
-    running_totals,
     text_or_empty,
     unpack_row,
     whole_row,
 )
 from starloom.llm.patience import heavy_blocks
 from starloom.llm.shipping import ship_library
+from starloom.llm.stretches import Span, keyed_stretches, outermost
 from starloom.operators.skew import salted_join
 from starloom.runtime import checkpoint
 
@@ -57,21 +59,17 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     page_lines = max(_PAGE_LINES, min_block_chars)
     pairs = checkpoint(_overlapping_pages(hashed, page_lines, min_block_chars))
     pages = _pages_with_neighbours(hashed, page_lines)
-    block = F.struct(
-        *((F.col(edge) + F.col("first_line")).alias(edge) for edge in ("start", "end")),
-        id_of_rank(F.col("partner.rank")).alias("source_doc_id"),
-    )
+    block = F.struct("start", "end", id_of_rank(F.col("partner.rank")).alias("source_doc_id"))
     partners = pages.select("page", "lines").toDF("partner", "earlier")
-    aligned = F.inline(_aligner(min_block_chars)("lines", "earlier"))
+    aligned = F.inline(_aligner(min_block_chars)("lines", "earlier", "first_line", "stretches"))
     blocks = (
         salted_join(pairs, partners, ["partner"], ["page"])
         .join(pages, "page")
-        .select("page.*", "partner", "first_line", aligned)
+        .select("page.*", "partner", aligned)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )
-    numbers = F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1))
-    removed = F.array_distinct(F.flatten(numbers))
+    removed = _line_numbers(F.col("blocks"))
     text = F.col("row.text")
     remaining = let(F.split(text, "\n"), lambda lines: _without_lines(lines, removed))
     return unpack_row(
@@ -108,51 +106,72 @@ def _pages_with_neighbours(hashed: DataFrame, page_lines: int) -> DataFrame:
 
 
 def _overlapping_pages(hashed: DataFrame, page_lines: int, min_chars: int) -> DataFrame:
-    """Each ``page`` of a later document with each ``partner`` page of an earlier one."""
-
-    def placed(line: Column, end: Column) -> Column:
-        return line.withField("offset", end - line["chars"])
+    """Each ``page`` with each earlier ``partner`` page and the ``stretches`` first seen there.
 
-    numbered = F.posexplode(F.zip_with("lines", running_totals(F.col("lines.chars")), placed))
-    lines = (
-        hashed.select(*KEY, numbered.alias("number", "line"))
-        .select(*KEY, _page_of(F.col("number"), page_lines), "line.*")
-        .where(F.col("chars") > 0)
-    )
+    A stretch belongs to the page on which it starts.
+    """
+    found = hashed.select(*KEY, F.inline(_stretch_finder(min_chars)("lines")))
+    stretches = found.withColumn("page", _page_of(F.col("start"), page_lines)).drop(*KEY)
     holders = checkpoint(
-        lines.groupBy("hash")
-        .agg(F.count("*").alias("count"), F.min("page").alias("first"))
+        stretches.groupBy("hash", "chars")
+        .agg(F.count("*").alias("count"), F.min("page").alias("partner"))
         .where(F.col("count") > 1)
     )
-    seen = salted_join(lines, holders, ["hash"], ["page"], counts=holders).where(
-        F.col("first").dropFields("number") < F.struct(*KEY)
+    return (
+        salted_join(stretches, holders, ["hash", "chars"], ["page"], counts=holders)
+        .where(F.col("partner").dropFields("number") < F.col("page").dropFields("number"))
+        .groupBy("page", "partner")
+        .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     )
-    stretch = Window.partitionBy(*KEY).orderBy("offset").rangeBetween(0, min_chars - 1)
-    chars = F.sum("chars").over(stretch)
-    unbroken = chars == F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset")
-    rarest = F.min(F.struct("count", "first")).over(stretch)
-    partner = F.when(unbroken & (chars >= min_chars), rarest["first"])
-    return seen.select("page", partner.alias("partner")).dropna().distinct()
+
+
+def _stretch_finder(min_chars: int):
+    """A function of a column of lines that gives their stretches."""
+    fields = {"start": pa.int32(), "end": pa.int32(), "hash": pa.int64(), "chars": pa.int32()}
+
+    @F.arrow_udf("array<struct<start int, end int, hash long, chars int>>")
+    def find(documents: pa.Array) -> pa.Array:
+        found = [keyed_stretches(_as_tuples(lines), min_chars) for lines in documents]
+        return pa.array(found, pa.list_(pa.struct(fields)))
+
+    return find
 
 
 def _aligner(min_chars: int):
-    """A function of two columns of lines that gives the first one's long common blocks."""
-    ranges = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    """A function of a pair of pages that gives the later one's long common blocks.
 
-    def as_tuples(lines: pa.ListScalar) -> list[tuple[int, int]]:
-        return list(zip(*(field.to_numpy().tolist() for field in lines.values.flatten())))
+    An alignment may match a stretch's lines elsewhere, and blank lines may draw a stretch out
+    beyond the pages. The pair's stretches that lie in no aligned block are therefore blocks too.
+    """
+    ranges = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
-    def long_blocks(lines: list, earlier: list) -> list[tuple[int, int]]:
-        return heavy_blocks(lines, earlier, [chars for _, chars in lines], min_chars)
+    def long_blocks(lines: list, earlier: list, first: int, shared: list[Span]) -> list[Span]:
+        aligned = heavy_blocks(lines, earlier, [chars for _, chars in lines], min_chars)
+        return outermost([(first + start, first + end) for start, end in aligned] + shared)
 
     @F.arrow_udf("array<struct<start int, end int>>")
-    def align(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = map(long_blocks, map(as_tuples, later), map(as_tuples, earlier))
+    def align(later: pa.Array, earlier: pa.Array, first: pa.Array, shared: pa.Array) -> pa.Array:
+        pages = map(_as_tuples, later), map(_as_tuples, earlier)
+        found = map(long_blocks, *pages, first.to_pylist(), map(_as_tuples, shared))
         return pa.array(list(found), ranges)
 
     return align
 
 
+def _as_tuples(structs: pa.ListScalar) -> list[tuple[int, int]]:
+    return list(zip(*(field.to_numpy().tolist() for field in structs.values.flatten())))
+
+
+def _line_numbers(blocks: Column) -> Column:
+    """The lines of sorted blocks. Each skips those of the one before, as overlaps may be long."""
+
+    def further_lines(block: Column, place: Column) -> Column:
+        start, last = F.greatest(block["start"], F.get(blocks, place - 1)["end"]), block["end"] - 1
+        return F.sequence(F.least(start, last), last)
+
+    return F.array_distinct(F.flatten(F.transform(blocks, further_lines)))
+
+
 def _without_lines(lines: Column, removed: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")

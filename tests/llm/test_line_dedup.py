@@ -1,6 +1,6 @@
 """Patience diff, and the blocks that it takes out of later documents."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -91,3 +91,58 @@ def test_very_long_documents_may_overlap_thousands_of_others(spark):
     rows = [(0, anthology), *enumerate(lines, 1), (9999, "\n".join(["Digest", *lines[3000:]]))]
     result = rows_of(dedup_lines(documents(spark, rows)).select("doc_id", "text"))
     assert [text for _, text in result] == [anthology, *[""] * 3000, *lines[3000:], "Digest"]
+
+
+def left_by_brute_force(texts, min_chars=50):
+    """Each text's lines that lie in no long enough run of lines that an earlier text has too."""
+    seen, left = set(), []
+    for lines in texts:
+        spans = combinations(range(len(lines) + 1), 2)
+        runs = {(a, b): tuple(lines[a:b]) for a, b in spans}
+        runs = {span: run for span, run in runs.items() if sum(map(len, run)) >= min_chars}
+        removed = {n for span, run in runs.items() if run in seen for n in range(*span)}
+        left.append("\n".join(line for n, line in enumerate(lines) if n not in removed))
+        seen.update(runs.values())
+    return left
+
+
+def left_by_dedup(spark, texts, min_chars=50):
+    """What remains of each text. Every block must be long enough and occur in its source."""
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    result = sorted(records(dedup_lines(docs, min_chars)), key=lambda row: row["doc_id"])
+    for row in result:
+        removed = set()
+        for start, end, source in (block.values() for block in row["blocks"]):
+            run = texts[row["doc_id"]][start:end]
+            assert source < row["doc_id"] and sum(map(len, run)) >= min_chars
+            assert "\n".join(["", *run, ""]) in "\n".join(["", *texts[source], ""])
+            removed.update(range(start, end))
+        assert row["n_removed_lines"] == len(removed)
+    return [row["text"] for row in result]
+
+
+def test_a_block_goes_although_its_lines_first_appeared_apart(spark):
+    a, b = "a" * 30, "b" * 30
+    texts = [[a, "x"], [b, "y"], *[[a, b]] * 4]
+    left = left_by_dedup(spark, texts)
+    assert left == left_by_brute_force(texts)
+    assert left[2:] == [f"{a}\n{b}", "", "", ""]
+
+
+def test_a_block_goes_although_its_lines_also_align_elsewhere(spark):
+    a, b = "a" * 30, "b" * 30
+    assert left_by_dedup(spark, [[a, "x", a, b], [a, b]])[1] == ""
+
+
+def test_short_lines_go_with_a_long_one_that_first_appeared_alone(spark):
+    long = "a" * 60
+    texts = [[long], *[["Home", long]] * 2, *[[long, "Share"]] * 2]
+    assert left_by_dedup(spark, texts) == [long, "Home", "", "Share", ""]
+
+
+@pytest.mark.parametrize("min_chars", [1, 50, 120])
+def test_the_same_lines_go_as_by_brute_force(spark, min_chars):
+    random = Random(min_chars)
+    lines = ["", *(letter * n for letter in "abc" for n in (1, 12, 25, 30, 49, 50))]
+    texts = [random.choices(lines, k=random.randint(1, 20)) for _ in range(300)]
+    assert left_by_dedup(spark, texts, min_chars) == left_by_brute_force(texts, min_chars)
