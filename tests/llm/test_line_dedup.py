@@ -146,3 +146,21 @@ def test_the_same_lines_go_as_by_brute_force(spark, min_chars):
     lines = ["", *(letter * n for letter in "abc" for n in (1, 12, 25, 30, 49, 50))]
     texts = [random.choices(lines, k=random.randint(1, 20)) for _ in range(300)]
     assert left_by_dedup(spark, texts, min_chars) == left_by_brute_force(texts, min_chars)
+
+
+def test_a_block_goes_wherever_it_lies_in_a_long_earlier_document(spark):
+    texts = []
+    for place in (127, 300, 383, 600, 998):
+        heading, common = f"heading {place}".ljust(30, "."), f"common {place}".ljust(30, ".")
+        book = [f"{place}:{n}" for n in range(1000)]
+        book[3], book[place : place + 2] = heading, [heading, common]
+        texts += [book, *[[common]] * 3, [heading, common]]
+    expected = ["" if len(lines) == 2 else "\n".join(lines) for lines in texts]
+    assert left_by_dedup(spark, texts) == expected
+
+
+def test_a_block_goes_however_many_blank_lines_it_spans(spark):
+    blanks = [""] * 1000
+    block = [*blanks, "a" * 30, *blanks, "b" * 30, *blanks]
+    texts = [["one", *block, "two"], ["three", "four", *block, "five"]]
+    assert left_by_dedup(spark, texts) == ["\n".join(texts[0]), "three\nfour\nfive"]
