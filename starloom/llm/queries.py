@@ -84,13 +84,16 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in one of 40 shards of nearly equal bytes, with its checksum."""
-    checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", checksum)
-    return assign_shards(docs, Sharding(shards=40)).select(
-        "row.doc_id",
+    """Each document's place in one of 40 shards of nearly equal bytes, with its checksum.
+
+    The checksum is that of the text as it arrives in its shard.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    placed = assign_shards(docs, Sharding(shards=40)).select("row.*", "size", "shard", "slot")
+    return placed.select(
+        "doc_id",
         "size",
-        "row.text_crc32",
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

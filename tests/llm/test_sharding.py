@@ -63,6 +63,12 @@ def test_the_query_places_odd_rows_with_one_exchange(spark, folder_of):
     assert_gapless(records(shards))
 
 
+def test_the_query_takes_its_checksums_from_the_exchanged_texts(spark, folder_of):
+    plan = plan_of(byte_balanced_shards(spark, folder_of(odd_rows())))
+    before, after = plan.split(") Exchange")
+    assert "crc32(" not in before and "crc32(" in after
+
+
 def test_written_files_hold_each_shard_in_slot_order(spark, tmp_path):
     random = Random(5)
     docs = documents(spark, [(n, prose(random, 5)) for n in range(300)])
