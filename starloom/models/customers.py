@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +29,22 @@ def churn_scores(fact: DataFrame, cutoff: date) -> DataFrame:
     snapshots = checkpoint(_snapshots(fact, cutoff))
     recency, tenure, orders = F.col("recency_days"), F.col("tenure_days"), F.col("orders")
     usual_pause = (tenure - recency + 365) / orders
-    features = F.array(
+    features = [
         *(F.log1p(column) for column in (recency, tenure, orders, recency / usual_pause)),
         *(F.log1p(f"orders_{days}d") for days in _LOOK_BACKS),
         F.sqrt(F.least(recency, F.lit(max(_LOOK_BACKS)))),
-    )
-    described = snapshots.withColumn("features", array_to_vector(features))
+    ]
+    described = snapshots.withColumn("features", array_to_vector(F.array(*features)))
     past, present = (described.where(F.col("years_back") == years) for years in (1, 0))
 
     examples, churners = past.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
     if 0 < churners < examples:
         model = LogisticRegression(labelCol="churned", regParam=0.001, tol=1e-4).fit(past)
-        present, probability = model.transform(present), vector_to_array("probability")[1]
+        # Only the weights go to the tasks. The model's summary holds the session, which cannot be
+        # serialised once any job in it has observed metrics.
+        terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+        log_odds = sum(feature * weight for feature, weight in terms) + model.intercept
+        probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((churners + 1) / (examples + 2))
     return present.select(CUSTOMER, recency, "churned", probability.alias("churn_probability"))

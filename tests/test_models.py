@@ -17,7 +17,7 @@ from starloom.models.customers import churn_scores, segment_customers
 from starloom.models.forecast import forecast_groups
 from starloom.plans.fact import sales_fact
 from starloom.reports import estimates
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, sums
 from starloom.sources.operational import FolderSource
 from starloom.warehouse.star import FACT
 from tests.odd_tables import write_odd_tables
@@ -144,6 +144,14 @@ def test_churn_scores_rank_better_than_recency_and_are_calibrated(fact):
     assert ((result.churn_probability - churned) ** 2).mean() < 0.9 * churned.var(ddof=0)
 
 
+def test_churn_is_scored_in_a_session_that_has_observed_metrics(spark):
+    assert sums(spark.range(3), rows=F.lit(1)) == {"rows": 3}
+    sales = [(customer, 1, date(2023, 2, 1), 1) for customer in (1, 2)]
+    sales += [(customer, 1, date(year, 12, 1), 1) for customer in (3, 4) for year in (2023, 2024)]
+    chances = [row[-1] for row in rows_of(churn_scores(small_fact(spark, sales), NEW_YEAR))]
+    assert 0 < chances[3] == chances[2] < 0.5 < chances[1] == chances[0] < 1
+
+
 def test_churn_without_anything_to_learn_from(spark):
     sales = [(1, 1, date(2024, 12, 31), 1), (2, 1, date(2024, 1, 1), 1), (2, 1, NEW_YEAR, 1)]
     sales += [(1, 1, date(2026, 1, 1), 1), (3, 1, NEW_YEAR, 1)]
