@@ -4,22 +4,27 @@ Each class has its own distribution over products: its members' purchases, pulle
 shop's. Customers start in random classes and move, round after round, to the class whose *other*
 members best explain their purchases. A product's score is its weight in the customer's class.
 Every purchase counts, no two products are ever paired, and a purchase meets at most one count per
-class.
+class. Customers move in blocks, and a product's counts are sent once to each block that bought it.
 
 No customer is scored against the whole catalogue either. Products that nobody in the class bought
 rank as in the shop, so the exact best are among the first of the class's list and of the shop's.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.operators.merging import best_per_key
 from starloom.operators.ordered import number_rows
 from starloom.operators.skew import count_up, lookup, salted_join
 from starloom.plans.fact import CUSTOMER, SKU, sales_fact
-from starloom.runtime import checkpoint, shuffle_partitions
+from starloom.runtime import checkpoint
 from starloom.sources.operational import FolderSource
 
 # Chosen by learning from the years to 2023 and counting hits in 2024.
@@ -27,7 +32,11 @@ CLASSES = 128
 ROUNDS = 5
 PRIOR_PURCHASES = 2000.0
 _WHOLE_SHOP = -1
-_PORTION = 500
+# A task holds one block of purchases, and spreads one step of them over the classes at a time.
+_BLOCK_PURCHASES = 5_000_000
+_STEP = 4096
+# So many products from the top of each class's list are broadcast.
+_SHORTLIST = 1000
 
 
 def recommend(fact: DataFrame, skus: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
@@ -45,24 +54,64 @@ def owned_products(fact: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
 
 def learn_tastes(owned: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS) -> DataFrame:
     """Each customer's ``taste`` and ``count`` of products."""
+    cores = owned.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(owned.count() / _BLOCK_PURCHASES))
+    block = F.pmod(F.hash(CUSTOMER), F.lit(blocks))
     at_random = F.pmod(F.xxhash64(CUSTOMER), F.lit(classes))
-    members = checkpoint(owned.groupBy(CUSTOMER).count().withColumn("taste", at_random))
-    shop = checkpoint(_shop_weights(owned))
+    baskets = checkpoint(_baskets(owned).withColumns({"block": block, "taste": at_random}))
+    shop = checkpoint(_shop_weights(owned, F.sort_array(F.collect_set(block)).alias("blocks")))
     for _ in range(rounds):
-        members = checkpoint(_likeliest_tastes(owned, members, shop, classes))
-    return members
+        baskets = checkpoint(_likeliest_tastes(baskets, shop, classes))
+    return baskets.select(CUSTOMER, "count", "taste")
 
 
 def best_new_products(owned: DataFrame, members: DataFrame, places: int) -> DataFrame:
     """The products of the highest weight in each member's class that the member does not own."""
+    baskets = checkpoint(members.join(_baskets(owned).drop("count"), CUSTOMER))
     shop = _shop_weights(owned)
-    per_class = lookup(_class_buyers(lookup(owned, members, [CUSTOMER])), shop, ["produto"])
+    per_class = lookup(_class_buyers(baskets), shop, ["produto"])
     lists = per_class.select("taste", "produto", (F.col("buyers") + F.col("prior")).alias("score"))
     lists = lists.union(shop.select(F.lit(_WHOLE_SHOP), "produto", "prior"))
     ranked = number_rows(lists, ["taste", F.desc("score"), "produto"], "position")
     extent = F.min("position").alias("first"), F.count("*").alias("size")
-    spans = ranked.groupBy("taste").agg(*extent)
+    spans = checkpoint(ranked.groupBy("taste").agg(*extent))
 
+    owns_few = F.col("count") + places <= _SHORTLIST
+    return _from_shortlists(baskets.where(owns_few), ranked, spans, places).union(
+        _from_whole_lists(baskets.where(~owns_few), ranked, spans, places)
+    )
+
+
+def _from_shortlists(
+    baskets: DataFrame, ranked: DataFrame, spans: DataFrame, places: int
+) -> DataFrame:
+    """The best new products, without a shuffle, of customers who cannot exhaust a shortlist."""
+    is_near_top = F.col("position") - F.col("first") < _SHORTLIST
+    tops = ranked.join(F.broadcast(spans), "taste").where(is_near_top)
+    of_shop = tops.where(F.col("taste") == _WHOLE_SHOP).select("produto", "score")
+    scores = checkpoint(
+        of_shop.crossJoin(F.broadcast(spans.select("taste")))
+        .union(tops.select("produto", "score", "taste"))
+        .groupBy("taste", "produto")
+        .agg(F.max("score").alias("score"))
+    )
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "produto")))
+    shortlists = scores.groupBy("taste").agg(best_first["produto"].alias("shortlist"))
+    new = F.array_except(F.slice("shortlist", 1, (F.col("count") + places).cast("int")), "products")
+    return (
+        baskets.join(F.broadcast(shortlists), "taste")
+        .select(CUSTOMER, "taste", F.posexplode(F.slice(new, 1, places)).alias("ahead", "produto"))
+        .join(F.broadcast(scores), ["taste", "produto"])
+        .select(CUSTOMER, (F.col("ahead") + 1).alias("place"), "produto", "score")
+    )
+
+
+def _from_whole_lists(
+    baskets: DataFrame, ranked: DataFrame, spans: DataFrame, places: int
+) -> DataFrame:
+    """The best new products of any customers, however far down the lists they lie."""
+    members = baskets.select(CUSTOMER, "count", "taste")
+    owned = baskets.select(CUSTOMER, F.explode("products").alias("produto"))
     both_lists = members.withColumn("taste", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))))
     enough = F.least(F.col("count") + places, F.col("size"))
     slots = count_up(both_lists.join(F.broadcast(spans), "taste"), enough, "depth").select(
@@ -78,45 +127,85 @@ def best_new_products(owned: DataFrame, members: DataFrame, places: int) -> Data
     return best.select(CUSTOMER, "place", "produto", "score")
 
 
-def _shop_weights(owned: DataFrame) -> DataFrame:
-    """Each product's ``count`` of buyers, and the ``prior`` weight that it has in every class."""
-    prior = F.col("count") * (PRIOR_PURCHASES / max(owned.count(), 1))
-    return owned.groupBy("produto").count().withColumn("prior", prior)
+def _baskets(owned: DataFrame) -> DataFrame:
+    """Each customer's ``products``, at most the whole catalogue, and their ``count``."""
+    products = F.collect_list("produto").alias("products")
+    return owned.groupBy(CUSTOMER).agg(F.count("*").alias("count"), products)
+
+
+def _shop_weights(owned: DataFrame, *more: Column) -> DataFrame:
+    """The ``prior`` weight that each product has in every class, beside any ``more`` aggregates."""
+    prior = F.count("*") * (PRIOR_PURCHASES / max(owned.count(), 1))
+    return owned.groupBy("produto").agg(prior.alias("prior"), *more)
 
 
-def _class_buyers(purchases: DataFrame) -> DataFrame:
+def _class_buyers(baskets: DataFrame) -> DataFrame:
+    purchases = baskets.select("taste", F.explode("products").alias("produto"))
     return purchases.groupBy("produto", "taste").agg(F.count("*").alias("buyers"))
 
 
-def _likeliest_tastes(
-    owned: DataFrame, members: DataFrame, shop: DataFrame, classes: int
-) -> DataFrame:
-    """One round. A customer who shares no product with anybody stays where they are."""
-    purchases = checkpoint(salted_join(owned, members, [CUSTOMER], ["produto"], counts=members))
-    offers = F.collect_list(F.struct(F.col("taste").alias("option"), "buyers")).alias("offers")
-    per_product = _class_buyers(purchases).groupBy("produto").agg(offers).join(shop, "produto")
-    totals = members.groupBy(F.col("taste").alias("option")).agg(F.sum("count").alias("total"))
-
-    # A customer's purchases meet before they fan out over the classes, so that they add up at once.
-    portion = F.pmod(F.xxhash64("produto"), F.ceil(F.col("count") / _PORTION))
-    is_own = (F.col("option") == F.col("taste")).cast("int")
-    # Summed in whole millionths, so that the order of the rows cannot tip a choice.
-    support = F.floor(1e6 * F.log1p((F.col("buyers") - is_own) / F.col("prior")))
-    dilution = F.col("count") * F.log(F.col("total") - is_own * F.col("count") + PRIOR_PURCHASES)
-    likelihood = F.col("support") - F.floor(1e6 * dilution)
-    without_ties = F.when(F.col("support") > 0, likelihood * classes + F.col("option"))
-    return (
-        salted_join(purchases, per_product.drop("count"), ["produto"], [CUSTOMER], counts=shop)
-        .repartition(shuffle_partitions(owned.sparkSession), CUSTOMER, portion)
-        .select(CUSTOMER, "count", "taste", "prior", F.inline("offers"))
-        .groupBy(CUSTOMER, "count", "taste", "option")
-        .agg(F.sum(support).alias("support"))
-        .join(F.broadcast(totals), "option")
-        .groupBy(CUSTOMER, "count")
-        .agg(F.coalesce(F.max_by("option", without_ties), F.max("taste")).alias("taste"))
+def _offers(baskets: DataFrame, shop: DataFrame, classes: int) -> DataFrame:
+    """Each product's classes and their ``buyers``, once for every ``block`` that bought it."""
+    option = F.col("taste").cast("byte" if classes <= 128 else "int").alias("option")
+    # Sorted, the counts form runs that compress well.
+    offers = F.sort_array(F.collect_list(F.struct(F.col("buyers").cast("int").alias("n"), option)))
+    per_product = _class_buyers(baskets).groupBy("produto").agg(offers.alias("offers"))
+    return per_product.join(shop, "produto").select(
+        F.explode("blocks").alias("block"),
+        "produto",
+        "prior",
+        F.col("offers.option").alias("options"),
+        F.col("offers.n").alias("buyers"),
     )
 
 
+def _likeliest_tastes(baskets: DataFrame, shop: DataFrame, classes: int) -> DataFrame:
+    """One round. A customer who shares no product with anybody stays where they are."""
+    totals, every_class = np.zeros(classes), np.arange(classes)
+    for taste, total in baskets.groupBy("taste").sum("count").collect():
+        totals[taste] = total
+    schema = baskets.schema.toNullable()
+    layout = to_arrow_schema(schema)
+
+    def move(members: pa.Table, offers: pa.Table) -> pa.Table:
+        products, priors = offers["produto"].to_numpy(), offers["prior"].to_numpy()
+        options = pc.list_flatten(offers["options"]).to_numpy()
+        buyers = pc.list_flatten(offers["buyers"]).to_numpy()
+        widths = pc.list_value_length(offers["options"]).to_numpy()
+        ends, by_id = widths.cumsum(), products.argsort()
+        ids = products[by_id]
+
+        def likeliest(bought: np.ndarray, counts: np.ndarray, tastes: np.ndarray) -> np.ndarray:
+            owners = np.arange(len(counts)).repeat(counts)
+            support = np.zeros((len(counts), classes))
+            for start in range(0, len(bought), _STEP):
+                rows = by_id[ids.searchsorted(bought[start : start + _STEP])]
+                width = widths[rows]
+                cells = (ends[rows] - width.cumsum()).repeat(width) + np.arange(width.sum())
+                owner, option = owners[start : start + _STEP].repeat(width), options[cells]
+                others = buyers[cells] - (option == tastes[owner])
+                # Summed in whole millionths, so that the order of the rows cannot tip a choice.
+                terms = np.floor(1e6 * np.log1p(others / priors[rows].repeat(width)))
+                np.add.at(support.reshape(-1), owner * classes + option, terms)
+            count, is_own = counts[:, None], every_class == tastes[:, None]
+            dilution = count * np.log(totals - is_own * count + PRIOR_PURCHASES)
+            likelihood = np.where(support > 0, support - np.floor(1e6 * dilution), -np.inf)
+            last_best = classes - 1 - likelihood[:, ::-1].argmax(axis=1)
+            return np.where(support.any(axis=1), last_best, tastes)
+
+        moved = [
+            likeliest(*map(np.asarray, (some["products"].flatten(), some["count"], some["taste"])))
+            for some in members.to_batches(_STEP)
+        ]
+        return members.drop_columns("taste").append_column("taste", moved).cast(layout)
+
+    offered = _offers(baskets, shop, classes)
+    # Renaming gives this side columns of its own, as both sides stem from the baskets.
+    own = baskets.toDF(*baskets.columns)
+    blocks = own.groupBy("block").cogroup(offered.groupBy("block"))
+    return blocks.applyInArrow(move, schema)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`recommend` at the start of 2025, over a folder of source tables."""
     source = FolderSource(spark, data_dir)

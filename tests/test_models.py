@@ -228,6 +228,49 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     assert rows_of(result.drop("produto")) == expected
 
 
+@pytest.fixture
+def purchases():
+    """Pairs of customer and product. One customer owns nearly all, and one shares nothing."""
+    rng = random.Random(4)
+    pairs = {(rng.randrange(1, 200), int(40 * rng.random() ** 2)) for _ in range(900)}
+    return sorted(pairs | {(0, product) for product in range(39)} | {(200, 99)})
+
+
+def test_a_product_reaches_a_block_once_and_customers_move_to_their_likeliest_class(
+    spark, purchases, monkeypatch
+):
+    owned = frame(spark, "fk_id_cliente bigint, produto bigint", purchases)
+    offers, sent = recommendations._offers, []
+    monkeypatch.setattr(recommendations, "_STEP", 7)
+    monkeypatch.setattr(recommendations, "_offers", lambda *a: sent.append(offers(*a)) or sent[-1])
+    before, after = (
+        {row[0]: row[2] for row in rows_of(recommendations.learn_tastes(owned, 6, rounds))}
+        for rounds in (0, 1)
+    )
+    routes = rows_of(sent[0].select("block", "produto"))
+    assert len(routes) == len(set(routes)) < len(purchases)
+
+    pull, buyers = recommendations.PRIOR_PURCHASES, Counter(p for _, p in purchases)
+    prior = {product: count * (pull / len(purchases)) for product, count in buyers.items()}
+    for customer, taste in before.items():
+        basket, choices = [p for c, p in purchases if c == customer], []
+        for option in range(6):
+            others = Counter(p for c, p in purchases if c != customer and before[c] == option)
+            if support := sum(math.floor(1e6 * math.log1p(others[p] / prior[p])) for p in basket):
+                dilution = len(basket) * math.log(others.total() + pull)
+                choices.append((support - math.floor(1e6 * dilution), option))
+        assert after[customer] == (max(choices)[1] if choices else taste)
+
+
+def test_shortlists_and_whole_lists_recommend_the_same(spark, purchases, monkeypatch):
+    owned = frame(spark, "fk_id_cliente bigint, produto bigint", purchases)
+    members, results = recommendations.learn_tastes(owned, classes=6, rounds=0), []
+    for length in (0, 8):
+        monkeypatch.setattr(recommendations, "_SHORTLIST", length)
+        results.append(rows_of(recommendations.best_new_products(owned, members, places=3)))
+    assert results[0] == results[1] != []
+
+
 def test_predicted_groups_beat_the_commonest_group(source):
     result = predict_groups(source).toPandas()
     labelled = result.dropna(subset="known_group")
