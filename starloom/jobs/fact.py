@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import in_years, month_keys, year_of
 from starloom.jobs.audit import LoadAudit, LoadError, load_time, stamp
 from starloom.operators.merging import sum_per_key, without_zero_rows
+from starloom.operators.ordered import group_by_range
 from starloom.operators.profiling import null_counts
 from starloom.operators.pruning import within_span
 from starloom.plans.fact import FACT_COLUMNS, loadable, priced_lines, quarantined
@@ -241,10 +242,11 @@ def sum_fact(warehouse: Warehouse) -> DataFrame:
     Unit price, salesperson and group are not amounts, so they keep their least value. A sale that
     its reversal cancels disappears. The result has its own table, because sums outgrow a line's.
     """
-    lines = current_fact(warehouse).drop("data_carga").withColumn("merged_rows", F.lit(1))
+    ranges = group_by_range(current_fact(warehouse).drop("data_carga"), FACT_SORT_KEY)
+    lines = ranges.withColumn("merged_rows", F.lit(1))
     summed = sum_per_key(lines, FACT_SORT_KEY, [*ADDITIVE_MEASURES, "merged_rows"])
     table = warehouse.create(SUMMED_FACT)
-    table.replace(without_zero_rows(summed, ADDITIVE_MEASURES))
+    table.replace(table.stage(without_zero_rows(summed, ADDITIVE_MEASURES), in_ranges=True))
     return table.read().drop("ano_mes")
 
 

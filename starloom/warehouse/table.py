@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.operators.ordered import sort_by_range
 from starloom.operators.skew import key_set, lookup
 from starloom.runtime import literal_frame, scratch_folder
-from starloom.sources.files import VersionedDocument, matching_names
+from starloom.sources.files import PARQUET_CODEC, VersionedDocument, matching_names
 from starloom.sources.operational import conform
 
 _RANGE = "faixa"
@@ -127,8 +127,11 @@ class Table:
             raise ValueError(f"{self.spec.name} was built with {stored}, not {wanted}")
         return self
 
-    def stage(self, rows: DataFrame | Staged) -> Staged:
-        """Write rows by column name, in the table's layout. Large partitions take many tasks."""
+    def stage(self, rows: DataFrame | Staged, *, in_ranges: bool = False) -> Staged:
+        """Write rows by column name, in the table's layout. Large partitions take many tasks.
+
+        Rows that already lie ``in_ranges`` of the sort key are sorted where they are.
+        """
         if isinstance(rows, Staged):
             return rows
         spec, write = self.spec, f"write={uuid.uuid4().hex}"
@@ -138,13 +141,14 @@ class Table:
         if spec.ids_per_range:
             rows = rows.withColumn(_RANGE, self._range())
         partition_by = [spec.partition_column] if spec.partition_column else []
-        if spec.read_whole:
+        if spec.read_whole or in_ranges:
             rows = rows.sortWithinPartitions(*partition_by, *spec.sort_by)
         elif spec.sort_by:
             rows = sort_by_range(rows, [*partition_by, *spec.sort_by])
         else:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write}")
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(f"{self._data}/{write}", compression=PARQUET_CODEC)
         if not partition_by:
             return Staged([write])
         names = matching_names(self.spark, f"{self._data}/{write}/{spec.partition_column}=*")
