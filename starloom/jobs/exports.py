@@ -79,7 +79,10 @@ def _write_flat(named: DataFrame, star: Star, folder: str) -> DataFrame:
         "quantidade_vendida", "valor_desconto", "valor_liquido", "ano_mes",
         *_flat_names(_LOOKUPS),
     )
-    return write_folder(flat.hint("rebalance", "ano_mes"), folder, partition_by=["ano_mes"])
+    # Each task writes its own share of a month. Gathering the months would move every name once per
+    # line, which weighs more than both joins. An order's lines stay together and so compress well.
+    in_order = flat.sortWithinPartitions("ano_mes", "id_venda")
+    return write_folder(in_order, folder, partition_by=["ano_mes"])
 
 
 def export_by_salesperson(fact: DataFrame, folder: str) -> DataFrame:

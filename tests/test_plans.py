@@ -139,7 +139,20 @@ def test_the_flat_export_shuffles_its_lines_by_sku_order_and_month_only(spark, s
         star = PlannedStar.of_folder(spark, source.folder)
         plan = plan_of(exports.export_flat_source_sales(source, star, "unwritten"))
     of_lines = r"\) Exchange\nInput .*item#.*\nArguments: hashpartitioning\((\w+)#"
-    assert re.findall(of_lines, plan) == ["sku", "pedido", "ano_mes"]
+    assert re.findall(of_lines, plan) == ["sku", "pedido"]
+
+
+def test_the_flat_export_is_stored_by_month_without_shuffling_a_customer_name_per_line(
+    spark, source, tmp_path
+):
+    with patch.object(exports, "write_folder", wraps=exports.write_folder) as write:
+        star = PlannedStar.of_folder(spark, source.folder)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            flat = exports.export_flat_source_sales(source, star, str(tmp_path / "flat"))
+    shuffled = re.findall(r"\) Exchange\nInput (.*item#.*)", plan_of(write.call_args.args[0]))
+    assert shuffled and not any("customer_name" in columns for columns in shuffled)
+    months = {f"ano_mes={sold:%Y%m}" for (sold,) in flat.select("data_venda").collect()}
+    assert {folder.name for folder in (tmp_path / "flat").glob("ano_mes=*")} == months
 
 
 @pytest.mark.parametrize("offset", [0, 40_000, ROWS - 5])
