@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import EXACT_TIMES
 from starloom.functions.numbers import PRODUCT_SUM, or_zero
 from starloom.operators.merging import latest_per_key
+from starloom.operators.ordered import group_by_range
+from starloom.operators.pruning import without_keys
 from starloom.operators.skew import key_set
 from starloom.plans.changes import ORDER_LINES, ORDERS
 from starloom.plans.envelopes import POSITION_TYPE, as_change_log
 from starloom.plans.fact import gross
-from starloom.runtime import concurrently
+from starloom.runtime import checkpoint, concurrently
 from starloom.sources.operational import Source
 from starloom.sources.schemas import SOURCE_TABLES
 from starloom.streaming.envelopes import EnvelopeLog
@@ -33,18 +35,26 @@ ORDER_DOCUMENTS = TableSpec(
 def nest_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each header with its ``line_count``, its ``gross`` and a ``document`` with its lines.
 
-    A document is one value, so an order's lines must fit in a row.
+    A document is one value, so an order's lines must fit in a row. Headers and lines meet in ranges
+    of order ids, so the much longer documents can be stored where they are made.
     """
-    per_order = lines.groupBy("pedido").agg(
-        F.count("*").alias("line_count"),
+    header = F.struct(*ORDERS.values).alias("header")
+    both = lines.select(*ORDER_LINES.key, *ORDER_LINES.values).unionByName(
+        headers.select("pedido", header), allowMissingColumns=True
+    )
+    is_line = F.col("header").isNull()
+    line = F.when(is_line, F.struct("item", *ORDER_LINES.values))
+    per_order = group_by_range(both, ["pedido"]).groupBy("pedido").agg(
+        F.collect_list("header").alias("headers"),
+        F.count_if(is_line).alias("line_count"),
         F.sum(gross()).alias("gross"),
-        F.sort_array(F.collect_list(F.struct("item", *ORDER_LINES.values))).alias("itens"),
+        F.sort_array(F.collect_list(line)).alias("itens"),
     )
-    nested = F.struct("pedido", *ORDERS.values, F.coalesce("itens", F.array()).alias("itens"))
-    return headers.join(per_order, "pedido", "left").select(
+    nested = F.struct("pedido", *ORDERS.values, "itens")
+    return per_order.select("*", F.inline("headers")).select(
         "pedido",
         *ORDERS.values,
-        F.zeroifnull("line_count").alias("line_count"),
+        "line_count",
         or_zero(F.col("gross"), PRODUCT_SUM).alias("gross"),
         F.to_json(nested, {**EXACT_TIMES, "ignoreNullFields": "false"}).alias("document"),
     )
@@ -71,7 +81,8 @@ class OrderCollection:
             self.warehouse.spark, lambda: self.orders.seed(source), lambda: self.lines.seed(source)
         )
         nested = nest_orders(self.orders.read(), self.lines.read())
-        self.documents.append(nested.withColumn("revision", F.lit(0)), {"seeded": True})
+        staged = self.documents.stage(nested.withColumn("revision", F.lit(0)), in_ranges=True)
+        self.documents.append(staged, {"seeded": True})
 
     def follow(self, source: Source, envelopes: DataFrame, *, every: str | None = None) -> None:
         """Seed the collection if need be, then apply the stream of records."""
@@ -79,8 +90,12 @@ class OrderCollection:
         consume(envelopes, self.warehouse, ORDER_DOCUMENTS.name, self._apply, every=every)
 
     def read(self) -> DataFrame:
-        """The current orders."""
-        return self.documents.read().dropna(subset=["document"]).drop("revision")
+        """The current orders. Only the documents of revised ones are shuffled."""
+        stored, is_seeded = self.documents.read_unmerged(), F.col("revision") == 0
+        revised = stored.where(~is_seeded)
+        untouched = without_keys(stored.where(is_seeded), revised.select("pedido"))
+        current = untouched.unionByName(ORDER_DOCUMENTS.merge(revised))
+        return current.dropna(subset=["document"]).drop("revision")
 
     def _apply(self, batch: Batch) -> None:
         changes = as_change_log(self.log.store(batch))
@@ -90,7 +105,12 @@ class OrderCollection:
             lambda: self.orders.store(batch, changes),
             lambda: self.lines.store(batch, changes),
         )
-        nested = nest_orders(self.orders.read(touched), self.lines.read(touched))
+        headers, lines = concurrently(
+            self.warehouse.spark,
+            lambda: checkpoint(self.orders.read(touched).drop("last_lsn")),
+            lambda: checkpoint(self.lines.read(touched).drop("last_lsn")),
+        )
+        nested = nest_orders(headers, lines)
         revision = 2 * self.documents.version
         removals = touched.withColumn("revision", F.lit(revision))
         current = nested.withColumn("revision", F.lit(revision + 1))

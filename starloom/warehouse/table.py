@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import sort_by_range
+from starloom.operators.pruning import probably_among
 from starloom.operators.skew import key_set, lookup
 from starloom.runtime import literal_frame, scratch_folder
 from starloom.sources.files import PARQUET_CODEC, VersionedDocument, matching_names
@@ -102,8 +103,12 @@ class Table:
         folders, span = self.folders(), F.lit(True)
         if self._has_range_id(keys):
             folders, span = self._ranges_of(keys)
-        matching = lookup(self._scan(folders).where(span), keys, keys.columns, "left_semi")
-        return self._merged(matching, folders)
+        likely = probably_among(self._scan(folders).where(span), keys)
+        return self._merged(lookup(likely, keys, keys.columns, "left_semi"), folders)
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all writes side by side, for a reader who knows which need merging."""
+        return self._scan(self.folders())
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, whether published or staged."""

@@ -6,10 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starloom.jobs.fact import FactLoader, sum_fact
+from starloom.operators import pruning
+from starloom.streaming.order_documents import OrderCollection
 from starloom.warehouse.star import FACT_SORT_KEY, SUMMED_FACT
-from tests.support import plan_of, rows_of, source_of, spark_settings
+from tests.support import frame, plan_of, rows_of, source_of, spark_settings
 
 ORDER_COUNT = 400
 
@@ -45,6 +48,13 @@ def written_plans(monkeypatch):
     return lambda: [plan_of(rows) for rows in plans]
 
 
+def largest_shuffle(rows):
+    """Compute the rows, and tell the most rows that any one shuffle moved."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan_of(rows))
+    return max(map(float, counts))
+
+
 def test_the_fact_is_summed_and_stored_in_key_order_by_one_shuffle(
     source, warehouse, written_plans
 ):
@@ -57,3 +67,26 @@ def test_the_fact_is_summed_and_stored_in_key_order_by_one_shuffle(
     runs = sorted(list(zip(*file.select(FACT_SORT_KEY).to_pydict().values())) for file in files)
     keys = [key for run in runs for key in run]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_keys_are_left_out_exactly_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(pruning, "_FILTER_WORDS", words)
+    values, unwanted = [None, 2**40, 7, *range(-200, 200)], [None, 0, *range(-300, 300, 5)]
+    rows = frame(spark, "key bigint", [(value,) for value in values])
+    keys = frame(spark, "key int", [(value,) for value in unwanted])
+    kept = sorted((value,) for value in values if value not in unwanted)
+    assert rows_of(pruning.without_keys(rows, keys)) == kept
+
+
+def test_untouched_documents_are_shuffled_neither_to_be_stored_nor_to_be_read(
+    source, warehouse, written_plans
+):
+    collection = OrderCollection(warehouse)
+    collection.seed(source)
+    assert not re.search(r"\) Exchange\nInput .*document#", written_plans()[-1])
+    changes = {"revision": F.lit(4), "document": F.when(F.col("pedido") == 1, "{}")}
+    documents = collection.documents
+    documents.append(documents.read().where("pedido < 2").withColumns(changes))
+    assert rows_of(collection.read()) == rows_of(documents.read().drop("revision"))[1:]
+    assert largest_shuffle(collection.read()) < 10
