@@ -10,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.pruning import without_keys
 from starloom.operators.skew import lookup
 from starloom.plans.fact import loadable, quarantined
 from starloom.runtime import checkpoint
@@ -88,7 +89,7 @@ def _revise_fact(
     revised = loadable(_lines(revisions), "data_carga")
     if months is not None:
         revised = revised.where(F.col("ano_mes").isin(list(months)))
-    return lookup(stored, _orders(revisions), ["id_venda"], "left_anti").unionByName(revised)
+    return without_keys(stored, _orders(revisions)).unionByName(revised)
 
 
 def _orders(revisions: DataFrame) -> DataFrame:

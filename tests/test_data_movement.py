@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.jobs.fact import FactLoader, sum_fact
 from starloom.operators import pruning
 from starloom.streaming.order_documents import OrderCollection
+from starloom.warehouse.revisions import REVISIONS, current_fact
 from starloom.warehouse.star import FACT_SORT_KEY, SUMMED_FACT
 from tests.support import frame, plan_of, rows_of, source_of, spark_settings
 
@@ -90,3 +91,12 @@ def test_untouched_documents_are_shuffled_neither_to_be_stored_nor_to_be_read(
     documents.append(documents.read().where("pedido < 2").withColumns(changes))
     assert rows_of(collection.read()) == rows_of(documents.read().drop("revision"))[1:]
     assert largest_shuffle(collection.read()) < 10
+
+
+def test_reading_a_revised_fact_shuffles_only_the_revised_orders(spark, source, warehouse):
+    FactLoader(source, warehouse).backfill()
+    removed = frame(spark, REVISIONS.schema, [{"id_venda": 0, "revision": 1}])
+    warehouse.create(REVISIONS).append(removed)
+    orders = rows_of(current_fact(warehouse).select("id_venda"))
+    assert orders == [(n,) for n in range(1, ORDER_COUNT) for _ in range(2)]
+    assert largest_shuffle(current_fact(warehouse)) < 10
