@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup
+from starloom.operators.pruning import without_keys
 
 
 def apply_changes(snapshot: DataFrame, latest: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -13,6 +13,6 @@ def apply_changes(snapshot: DataFrame, latest: DataFrame, key: Sequence[str]) ->
 
     ``latest`` holds one change per key. Columns that only it has are null on untouched rows.
     """
-    untouched = lookup(snapshot, latest.select(*key), key, "left_anti")
+    untouched = without_keys(snapshot, latest.select(*key))
     current = latest.where(~F.col("deleted")).drop("deleted")
     return untouched.unionByName(current, allowMissingColumns=True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.fact import FactLoader, sum_fact
 from starloom.operators import pruning
+from starloom.operators.changes import apply_changes
+from starloom.plans.fact import sales_fact
 from starloom.streaming.order_documents import OrderCollection
 from starloom.warehouse.revisions import REVISIONS, current_fact
 from starloom.warehouse.star import FACT_SORT_KEY, SUMMED_FACT
@@ -100,3 +102,16 @@ def test_reading_a_revised_fact_shuffles_only_the_revised_orders(spark, source,
     orders = rows_of(current_fact(warehouse).select("id_venda"))
     assert orders == [(n,) for n in range(1, ORDER_COUNT) for _ in range(2)]
     assert largest_shuffle(current_fact(warehouse)) < 10
+
+
+def test_a_year_of_the_fact_shuffles_only_its_own_lines(source):
+    year = sales_fact(source, [2022])
+    assert largest_shuffle(year) == year.count() == ORDER_COUNT / 2
+
+
+def test_applying_changes_shuffles_only_the_changed_rows(source):
+    orders = source["pedidos"]
+    latest = orders.where("pedido < 2").withColumn("deleted", F.col("pedido") == 0)
+    current = apply_changes(orders, latest, ["pedido"])
+    assert largest_shuffle(current) < 10
+    assert rows_of(current) == rows_of(orders)[1:]
