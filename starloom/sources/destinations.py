@@ -9,6 +9,7 @@ from typing import Protocol
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import EXACT_TIMES
 from starloom.operators.ordered import sort_by_range
@@ -174,8 +175,22 @@ class Courier:
 def _where_sums_differ(
     rows: DataFrame, arrived: DataFrame, target: TargetTable
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides without the keys whose sums agree, for the store may have merged those rows."""
+    """Both sides without the keys whose sums agree, for the store may have merged those rows.
+
+    Equal rows cancel out first, so the costly sums are taken only for the keys that remain.
+    """
+    signed = rows.withColumn("_sign", F.lit(1)).union(arrived.withColumn("_sign", F.lit(-1)))
+    surplus = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus"))
+    rows, arrived = _with_keys_of(surplus.where("_surplus <> 0"), rows, arrived, target)
     wanted, held = target.resolve(rows), target.resolve(arrived)
     unmatched = wanted.union(held).groupBy(*wanted.columns).count().where("count = 1")
+    return _with_keys_of(unmatched, rows, arrived, target)
+
+
+def _with_keys_of(
+    unmatched: DataFrame, rows: DataFrame, arrived: DataFrame, target: TargetTable
+) -> tuple[DataFrame, DataFrame]:
     keys = key_set(unmatched.select(*target.sort_key))
+    if keys.isEmpty():
+        return rows.limit(0), arrived.limit(0)
     return tuple(lookup(side, keys, target.sort_key, "left_semi") for side in (rows, arrived))

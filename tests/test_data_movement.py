@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from starloom.jobs.fact import FactLoader, sum_fact
 from starloom.operators import pruning
 from starloom.operators.changes import apply_changes
 from starloom.plans.fact import sales_fact
+from starloom.sources.destinations import Courier, FolderDestination
+from starloom.sources.targets import TargetTable, WritePolicy
 from starloom.streaming.order_documents import OrderCollection
 from starloom.warehouse.revisions import REVISIONS, current_fact
 from starloom.warehouse.star import FACT_SORT_KEY, SUMMED_FACT
@@ -115,3 +118,16 @@ def test_applying_changes_shuffles_only_the_changed_rows(source):
     current = apply_changes(orders, latest, ["pedido"])
     assert largest_shuffle(current) < 10
     assert rows_of(current) == rows_of(orders)[1:]
+
+
+def test_a_second_delivery_sums_only_the_keys_whose_rows_differ(spark, tmp_path):
+    schema = "id bigint, amount bigint"
+    target = TargetTable("sales", schema, ["id"], WritePolicy.SUM, measures=["amount"])
+    courier = Courier(FolderDestination(spark, str(tmp_path)), retries=0)
+    courier.deliver(frame(spark, schema, [(1, 5), (1, 5), (2, 7)]), target)
+    rows = frame(spark, schema, [(1, 5), (1, 5), (2, 3), (2, 4), (3, 9)])
+    resolve = TargetTable.resolve
+    with patch.object(TargetTable, "resolve", autospec=True, side_effect=resolve) as spy:
+        assert courier.deliver(rows, target, whole_scope=True) == 1
+    assert {row[0] for call in spy.call_args_list for row in rows_of(call.args[1])} == {2, 3}
+    assert rows_of(courier.read(target)) == [(1, 10), (2, 7), (3, 9)]
